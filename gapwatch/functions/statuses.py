@@ -11,6 +11,9 @@ NO_DATA = "NO_DATA"
 ERROR_DATA = "ERROR_DATA"
 KNOWN_STATUSES = [HAS_DATA, NO_DATA, ERROR_DATA]
 
+# A failure that is worth logging but not an alert.
+WARNING = "WARNING"
+
 # Status of a day without alerts.
 OK = "OK"
 

@@ -15,6 +15,7 @@ from gapwatch.workspace import checkpointed
 
 PRESENCE_LOG = "presence_log"
 CONTENT_LOG = "content_log"
+VOLUME_LOG = "volume_log"
 
 
 def outcome_log(spark: SparkSession, folder: str, name: str) -> Table:
@@ -38,6 +39,14 @@ def check_content(
     return _logged(outcomes, outcome_log(spark, folder, CONTENT_LOG))
 
 
+def check_volume(
+    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec], folder: str
+) -> DataFrame:
+    """Log for every day with rows whether there are about as many as usual."""
+    outcomes = warehouse_checks.daily_volume(_warehouse(spark, data_dir, specs))
+    return _logged(outcomes, outcome_log(spark, folder, VOLUME_LOG))
+
+
 def _warehouse(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> Warehouse:
     return [(spec, spark.read.parquet(parquet_path(data_dir, spec.name))) for spec in specs]
 

@@ -9,7 +9,7 @@ from gapwatch.functions.csv_fields import Reading
 from gapwatch.jobs.outputs import line_quarantine
 from gapwatch.operators import deliveries, results, snapshots, verdicts
 from gapwatch.period import Period
-from gapwatch.sources.tables import Table
+from gapwatch.sources.tables import RowPerDayTable, Table
 
 
 def delivery_result_table(spark: SparkSession, folder: str) -> Table:
@@ -17,7 +17,7 @@ def delivery_result_table(spark: SparkSession, folder: str) -> Table:
         "check_day date, outcome string, status string, no_data_tables array<string>, "
         "error_data_tables array<string>"
     )
-    return Table(spark, f"{folder}/delivery_results", schema, file_format="json")
+    return RowPerDayTable(spark, f"{folder}/delivery_results", schema, file_format="json")
 
 
 def run_delivery_results(

@@ -14,7 +14,7 @@ from gapwatch.operators.checks import dated_rows, logged_since, parse_checks
 from gapwatch.period import Period
 from gapwatch.sources.datasets import CHECK_LOG, no_rows
 from gapwatch.sources.raw_files import AlertInputs
-from gapwatch.sources.tables import Table
+from gapwatch.sources.tables import RowPerDayTable, Table
 from gapwatch.workspace import cached
 
 
@@ -105,13 +105,13 @@ def run_unresolved_alert(
 
 def html_outbox(spark: SparkSession, folder: str) -> Table:
     schema = "check_day date, route string, due boolean, subject string, html string"
-    return Table(spark, f"{folder}/html_outbox", f"{schema}, {ENVELOPE_SCHEMA}")
+    return RowPerDayTable(spark, f"{folder}/html_outbox", f"{schema}, {ENVELOPE_SCHEMA}")
 
 
 def unresolved_outbox(spark: SparkSession, folder: str) -> Table:
     """One row per day: a mail if it is `due`, else the notice that the day was complete."""
     schema = "check_day date, outcome string, due boolean, subject string, body string"
-    return Table(spark, f"{folder}/unresolved_outbox", f"{schema}, {ENVELOPE_SCHEMA}")
+    return RowPerDayTable(spark, f"{folder}/unresolved_outbox", f"{schema}, {ENVELOPE_SCHEMA}")
 
 
 def _has_result(spark: SparkSession, day: date, folder: str) -> bool:

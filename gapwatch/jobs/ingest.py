@@ -58,9 +58,9 @@ def document_table(spark: SparkSession, folder: str) -> Table:
     schema = (
         "run_id bigint, site string, written_at timestamp_ntz, readable boolean, status string, "
         "message string, no_data_tables array<string>, error_data_tables array<string>, "
-        "completed_at timestamp_ntz, consistent boolean, written_month date"
+        "completed_at timestamp_ntz, consistent boolean, written_on date"
     )
-    return Table(spark, f"{folder}/documents", schema, "written_month")
+    return Table(spark, f"{folder}/documents", schema, "written_on")
 
 
 def load_log_lines(log_lines: DataFrame, folder: str, reading: Reading = Reading.FULL) -> DataFrame:
@@ -122,7 +122,7 @@ def load_documents(documents: DataFrame, folder: str) -> DataFrame:
     quarantine = document_quarantine(spark, folder, "documents")
     with cached(decode_documents(documents)) as decoded:
         table.upsert(decoded, ["run_id"])
-        quarantine.add_missing(decoded.where(~F.col("readable")))
+        quarantine.add_missing(decoded.where(~F.col("readable")), ["run_id"])
     return table.read()
 
 

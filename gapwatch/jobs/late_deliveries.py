@@ -52,7 +52,7 @@ def merge_into_log(log_lines: DataFrame, folder: str) -> DataFrame:
     """Upsert delivered checks into the stored log, rewriting only the days they fall on."""
     spark = log_lines.sparkSession
     unusable = deliveries.lines_without_check(deliveries.log_records(log_lines))
-    line_quarantine(spark, folder, "merged_log").upsert(unusable, ["file_name", "line_no"])
+    line_quarantine(spark, folder, "merged_log").add_missing(unusable, deliveries.LINE_KEY)
     table = merged_log_table(spark, folder)
     table.merge(merges.as_merged_log(deliveries.delivered_checks(log_lines)), merges.merge_logs)
     return table.read().withColumn("origin", merges.origin())
@@ -80,7 +80,7 @@ def upsert_table_status(
         in_step = F.col("file_date").isin(dates[start : start + deliveries_per_step])
         changes = merges.table_status(deliveries.delivered_checks(log_lines.where(in_step)))
         table.merge(changes, merges.merge_table_status)
-        applied.upsert(pending.where(in_step), ["file_name"])
+        applied.add_missing(pending.where(in_step), ["file_name"])
     return table.read()
 
 

@@ -16,9 +16,9 @@ def notification_outbox(spark: SparkSession, folder: str) -> Table:
     """One row per run with its route; those that are `due` are mails."""
     schema = (
         "run_id bigint, site string, route string, due boolean, subject string, html string, "
-        f"{ENVELOPE_SCHEMA}, written_month date"
+        f"{ENVELOPE_SCHEMA}, written_on date"
     )
-    return Table(spark, f"{folder}/notification_outbox", schema, "written_month")
+    return Table(spark, f"{folder}/notification_outbox", schema, "written_on")
 
 
 def run_notifications(
@@ -30,5 +30,5 @@ def run_notifications(
     quarantine = document_quarantine(spark, folder, "notification_outbox")
     with cached(decode_documents(documents)) as decoded:
         outbox.upsert(envelope.address(with_html_mail(decoded, escape)), ["run_id"])
-        quarantine.add_missing(decoded.where(~F.col("readable")))
+        quarantine.add_missing(decoded.where(~F.col("readable")), ["run_id"])
     return outbox.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.sources.datasets import RESULT_DOCUMENTS
-from gapwatch.sources.tables import KeyedTable, Table
+from gapwatch.sources.tables import KeyedTable, RowPerDayTable, Table
 
 ENVELOPE_SCHEMA = "sender string, recipient string, charset string"
 
@@ -31,13 +31,13 @@ def result_table(spark: SparkSession, folder: str) -> Table:
         "check_day date, status string, message string, no_data_tables array<string>, "
         "error_data_tables array<string>, timestamp string"
     )
-    return Table(spark, f"{folder}/results", schema, file_format="json")
+    return RowPerDayTable(spark, f"{folder}/results", schema, file_format="json")
 
 
 def text_outbox(spark: SparkSession, folder: str) -> Table:
     """One row per day. A day that needs no mail has a row too, which replaces an outdated one."""
     schema = f"check_day date, due boolean, subject string, body string, {ENVELOPE_SCHEMA}"
-    return Table(spark, f"{folder}/text_outbox", schema)
+    return RowPerDayTable(spark, f"{folder}/text_outbox", schema)
 
 
 def audit_table(spark: SparkSession, folder: str) -> Table:

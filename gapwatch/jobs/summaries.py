@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwatch.operators import sketches
 from gapwatch.operators.checks import parse_checks
 from gapwatch.period import Period
-from gapwatch.sources.tables import Table
+from gapwatch.sources.tables import RowPerDayTable, Table
 
 
 def summary_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/failure_summaries", "check_day date, sketch binary")
+    return RowPerDayTable(spark, f"{folder}/failure_summaries", "check_day date, sketch binary")
 
 
 def summarise_failures(log: DataFrame, folder: str, period: Period | None = None) -> DataFrame:

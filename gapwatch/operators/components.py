@@ -1,19 +1,28 @@
 """Connected components by randomised contraction.
 
-In each pass every node moves to the neighbour, or stays with itself, whose hash is least, and the
-graph is rebuilt between the nodes that were moved to. A fresh hash per pass shrinks any graph, a
-long chain too, by a constant share, so the number of passes grows with the logarithm of the largest
-component (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass every node moves to the node of least hash that it can reach within one task's share
+of the edges, and the graph is rebuilt between the nodes that were moved to. A node always sees its
+own neighbours, so a fresh hash per pass shrinks any graph, a long chain too, by a constant share
+(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A component whose
+edges fall to one task is finished in a single pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.operators.relational import skew_safe_join
 from gapwatch.workspace import checkpointed
 
+# A task holds this many Arrow batches of edges at a time, by default a million edges.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of the undirected edges `source`-`target` with its `component`.
@@ -35,14 +44,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+    def least_reachable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while share := list(islice(batches, _BATCHES_AT_ONCE)):
+            rows = pd.concat(share)
+            codes, nodes = pd.factorize(rows[["source", "target"]].to_numpy().ravel())
+            ranks = np.empty(len(nodes), dtype=np.int64)
+            ranks[codes] = rows[["source_rank", "target_rank"]].to_numpy().ravel()
+            by_rank = np.argsort(ranks)
+            ends = np.argsort(by_rank)[codes].reshape(-1, 2)
+            root = np.arange(len(nodes))
+            while (root[ends[:, 0]] != root[ends[:, 1]]).any():
+                np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+                while (root[root] != root).any():
+                    root = root[root]
+            least = by_rank[root]
+            yield pd.DataFrame({"node": nodes[by_rank], "rank": ranks[least], "to": nodes[least]})
 
-    ends = edges.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        F.least(ranked("source"), ranked("target")).alias("choice"),
+    ranked = edges.withColumns(
+        {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
+    )
+    return (
+        ranked.mapInPandas(least_reachable, "node string, rank bigint, `to` string")
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "to"))["to"].alias("component"))
     )
-    return ends.groupBy("node").agg(F.min("choice")["node"].alias("component"))
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:

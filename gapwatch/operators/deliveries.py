@@ -18,6 +18,7 @@ from gapwatch.operators.relational import computed_once
 from gapwatch.period import Period
 
 LINE_COLUMNS = ("file_name", "file_date", "line_no", "line")
+LINE_KEY = ("file_name", "line_no")
 
 BROKEN = "broken"
 TOO_FEW_FIELDS = "too_few_fields"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions import documents as decode
@@ -18,30 +20,33 @@ _UNCHECKED = "UNCHECKED"
 
 
 def decode_documents(documents: DataFrame) -> DataFrame:
-    """Add `written_month`, `readable` and, where the body is, its content as typed columns.
+    """Add `written_on`, `readable` and, where the body is, its content as typed columns.
 
     Those are `status`, `message`, the two lists, `completed_at`, `report_date`, and `consistent`,
     which tells whether the status is the one the lists imply.
     """
-    parsed = computed_once(documents, "_parsed", decode.parse_object(F.col("body")))
-    checked = F.when(decode.is_readable(F.col("_parsed")), F.col("_parsed"))
     members = F.col("_members")
-    readable = members.isNotNull()
-    decoded = computed_once(parsed, "_members", checked).select(
-        *documents.columns,
-        F.trunc(F.col("written_at").cast("date"), "month").alias("written_month"),
-        readable.alias("readable"),
-        decode.as_text(members["status"]).alias("status"),
-        decode.as_text(members["message"]).alias("message"),
-        *(F.when(readable, decode.as_list(members[name])).alias(name) for name in TABLE_LISTS),
-        parse_iso_time(decode.as_text(members["timestamp"])).alias("completed_at"),
-    )
+    parsed = computed_once(documents, "_members", decode.parse_object(F.col("body")))
+    content = {
+        "status": decode.as_text(members["status"]),
+        "message": decode.as_text(members["message"]),
+        **{name: decode.as_list(members[name]) for name in TABLE_LISTS},
+        "completed_at": parse_iso_time(decode.as_text(members["timestamp"])),
+    }
     derived = {
         "report_date": decode.report_date(F.col("message"), F.col("written_at")),
         "consistent": F.col("status").eqNullSafe(worst_status(*map(F.col, TABLE_LISTS))),
     }
-    return decoded.withColumns(
-        {name: F.when(F.col("readable"), value) for name, value in derived.items()}
+
+    def if_readable(columns: dict[str, Column]) -> dict[str, Column]:
+        return {name: F.when(F.col("readable"), value) for name, value in columns.items()}
+
+    return (
+        computed_once(parsed, "readable", decode.is_readable(members))
+        .withColumn("written_on", F.col("written_at").cast("date"))
+        .withColumns(if_readable(content))
+        .withColumns(if_readable(derived))
+        .drop("_members")
     )
 
 
@@ -58,7 +63,8 @@ def last_runs(readable: DataFrame, *facts: Column) -> DataFrame:
 def digest(decoded: DataFrame) -> DataFrame:
     """Per report date, how many sites ended in each state and how many tables they list."""
     lists = [F.col(name) for name in TABLE_LISTS]
-    state = F.when(decode.says_nothing_checked(lists[0]), _UNCHECKED).otherwise(worst_status(*lists))
+    unchecked = decode.says_nothing_checked(F.col("no_data_tables"))
+    state = F.when(unchecked, _UNCHECKED).otherwise(worst_status(*lists))
     tables = F.filter(F.array_union(*lists), lambda entry: ~entry.contains(NO_CHECKS_MARKER))
     checked = F.col("state") != _UNCHECKED
     return (
@@ -73,3 +79,27 @@ def digest(decoded: DataFrame) -> DataFrame:
             F.sum(F.col("runs") - 1).alias("superseded_runs"),
         )
     )
+
+
+def silent_stretches(decoded: DataFrame, until: date) -> DataFrame:
+    """The runs of days up to `until` on which a site wrote no readable result.
+
+    A site is expected to report from the day of its first document on, readable or not.
+    """
+    days = (
+        decoded.where(F.col("written_on") <= until)
+        .groupBy("site", "written_on")
+        .agg(F.bool_or("readable").alias("reported"))
+    )
+    by_day = Window.partitionBy("site").orderBy("written_on")
+    first_day = F.date_add("written_on", F.col("reported").cast("int"))
+    last_day = F.coalesce(F.date_sub(F.lead("written_on").over(by_day), 1), F.lit(until))
+    return (
+        days.withColumn("place", F.row_number().over(by_day))
+        .where(F.col("reported") | (F.col("place") == 1))
+        .select("site", first_day.alias("first_day"), last_day.alias("last_day"))
+        .withColumns(
+            {"days": F.datediff("last_day", "first_day") + 1, "ongoing": F.col("last_day") == until}
+        )
+        .where(F.col("days") > 0)
+    )

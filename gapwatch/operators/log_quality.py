@@ -1,4 +1,4 @@
-"""The state of the log itself: its defects, and what its failure notes say."""
+"""The state of the log itself: its defects, its failure notes and its delivered files."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from gapwatch.functions.statuses import KNOWN_STATUSES, is_failing
 from gapwatch.functions.text import normalised_note, note_outline, trimmed
 from gapwatch.functions.times import parse_check_time
-from gapwatch.operators.checks import with_schema_name
-from gapwatch.operators.relational import reduce_by
+from gapwatch.operators.checks import is_check, with_schema_name
+from gapwatch.operators.deliveries import is_broken, log_records
+from gapwatch.operators.relational import reduce_by, skew_safe_join
+from gapwatch.workspace import checkpointed
 
 
 def defects_by_schema(log: DataFrame) -> DataFrame:
@@ -71,3 +73,36 @@ def note_patterns(checks: DataFrame) -> DataFrame:
             F.max("last_day").alias("last_day"),
         )
     )
+
+
+def file_report(lines: DataFrame) -> DataFrame:
+    """Per delivered file, how many lines needed repair or gave no check, and how many came late.
+
+    `copy_of` names the first delivered file with the same data lines, if there is an earlier one.
+    Files are compared by a 128-bit fingerprint that is combined line by line, in any order.
+    """
+    file = ["file_name", "file_date"]
+    fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2))
+    contents = checkpointed(
+        log_records(lines)
+        .groupBy(*file)
+        .agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(is_broken()).alias("broken_lines"),
+            F.count_if("repaired").alias("repaired_lines"),
+            F.count_if(is_check()).alias("checks"),
+            F.count_if(is_check() & (F.col("check_day") < F.col("file_date"))).alias("late_checks"),
+            F.concat_ws(":", *fingerprint).alias("content"),
+        )
+    )
+    originals = contents.groupBy("content").agg(
+        F.min(F.struct("file_date", "file_name"))["file_name"].alias("copy_of")
+    )
+    compared = skew_safe_join(contents, originals, ["content"]).drop("content")
+    return (
+        lines.select(*file)
+        .distinct()
+        .join(compared, file, "left")
+        .fillna(0)
+        .withColumn("copy_of", F.nullif("copy_of", "file_name"))
+    )

@@ -61,10 +61,8 @@ def outages(checks: DataFrame, watch_list: DataFrame, block_days: int = 16) -> D
         "unexpected",
     )
     at_edge = (F.col("recoveries_before") == 0) | F.col("recovered_at").isNull()
-    pieces = (
-        _join_up(times, ["tbl_name", "block"])
-        .where(at_edge | (F.col("down_times") > 0))
-        .withColumn("inside_block", F.when(~at_edge, F.col("block")))
+    pieces = _join_up(times, ["tbl_name", "block"]).withColumn(
+        "inside_block", F.when(~at_edge, F.col("block"))
     )
     return (
         _join_up(pieces, ["tbl_name", "inside_block"])
@@ -141,12 +139,19 @@ def same_day_recoveries(timeline: DataFrame) -> DataFrame:
 
 
 def _join_up(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge consecutive pieces of a timeline up to and including each one that has recovered."""
-    earlier = (
-        Window.partitionBy(*keys).orderBy("begins_at").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    """Merge consecutive pieces of a timeline up to and including each one that has recovered.
+
+    An up time that follows another ends no outage and is dropped.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("begins_at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    context = {
+        "recoveries_before": F.count("recovered_at").over(earlier),
+        "was_up": F.lag("recovered_at").over(in_order).isNotNull(),
+    }
     return (
-        pieces.withColumn("recoveries_before", F.count("recovered_at").over(earlier))
+        pieces.withColumns(context)
+        .where((F.col("down_times") > 0) | ~F.col("was_up"))
         .groupBy(*keys, "recoveries_before")
         .agg(
             F.min("begins_at").alias("begins_at"),

@@ -63,6 +63,11 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Asked for by number, they aren't coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sliced_join(
     left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = 500
 ) -> DataFrame:
@@ -77,12 +82,11 @@ def sliced_join(
         .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
         .where(F.col("_slices") > 1)
     )
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = F.coalesce("_slices", F.lit(1))
 
     def dealt(rows: DataFrame, slice_number: Column) -> DataFrame:
         rows = skew_safe_join(rows, crowded, [key], "left").withColumn("_slice", slice_number)
-        return rows.drop("_slices").repartition(partitions, key, "_slice")
+        return rows.drop("_slices").repartition(shuffle_partitions(rows), key, "_slice")
 
     visiting = dealt(left, F.explode(F.sequence(F.lit(0), slices - 1)))
     resident = dealt(right, F.pmod(F.xxhash64(*right.columns), slices))

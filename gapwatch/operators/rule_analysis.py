@@ -21,11 +21,11 @@ from gapwatch.operators.verdicts import (
     deciding_checks,
     is_alerted,
     judge,
+    judge_by_entries,
     table_days,
     with_unexpected,
-    with_verdict,
 )
-from gapwatch.operators.watch_list import with_watch_entry
+from gapwatch.operators.watch_list import least_entries, with_shared_masks
 
 
 def rule_disagreements(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
@@ -34,9 +34,8 @@ def rule_disagreements(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     `fired` is `job` for the daily alert rule and `requirement` for the unresolved-failure rule,
     which is replayed as of the end of each day.
     """
-    days = with_verdict(
-        with_watch_entry(table_days(checks, *unresolved.closing_state()), watch_list)
-    )
+    judged = judge(table_days(checks, *unresolved.closing_state()), watch_list)
+    days = with_shared_masks(judged, watch_list)
     return days.where(is_alerted() != unresolved.is_reported()).select(
         *TABLE_DAY,
         F.when(is_alerted(), "job").otherwise("requirement").alias("fired"),
@@ -97,14 +96,34 @@ def numbering_impact(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     """Tables whose alerted days would change if weekdays were numbered as in cron."""
     as_written = judge(deciding_checks(checks), watch_list).withColumn("actual", is_alerted())
     as_cron = judge(as_written.drop(*VERDICT_COLUMNS), watch_list, Numbering.CRON)
-    actual, common = F.col("actual"), is_alerted()
+    return _alert_counts(as_cron.withColumn("common", is_alerted()), "actual", "common")
+
+
+def list_change_impact(checks: DataFrame, current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Tables whose alerted days would have differed under a proposed watch list."""
+    both = current.withColumn("proposed", F.lit(False)).unionByName(
+        proposed.withColumn("proposed", F.lit(True))
+    )
+    entries = least_entries(both, ["tbl_name", "proposed"])
+    days = (
+        judge_by_entries(deciding_checks(checks), entries, ["tbl_name"])
+        .where(is_alerted())
+        .groupBy(*TABLE_DAY)
+        .agg((~F.bool_and("proposed")).alias("current"), F.bool_or("proposed").alias("proposed"))
+    )
+    return _alert_counts(days, "current", "proposed")
+
+
+def _alert_counts(days: DataFrame, before: str, after: str) -> DataFrame:
+    """Per table, its alerted days by each of two flags, if they differ on any day."""
+    was, would_be = F.col(before), F.col(after)
     return (
-        as_cron.groupBy("tbl_name")
+        days.groupBy("tbl_name")
         .agg(
-            F.count_if(actual).alias("alerts_actual"),
-            F.count_if(common).alias("alerts_common"),
-            F.count_if(actual & ~common).alias("days_silenced"),
-            F.count_if(common & ~actual).alias("days_added"),
+            F.count_if(was).alias(f"alerts_{before}"),
+            F.count_if(would_be).alias(f"alerts_{after}"),
+            F.count_if(was & ~would_be).alias("days_silenced"),
+            F.count_if(would_be & ~was).alias("days_added"),
         )
         .where(F.col("days_silenced") + F.col("days_added") > 0)
     )

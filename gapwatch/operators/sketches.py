@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer needs a big shuffle."""
+"""Estimates from summaries of bounded size, where an exact answer would need a large shuffle."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.functions.statuses import HAS_DATA, has_status, is_failing
+from gapwatch.functions.statuses import is_failing
 from gapwatch.functions.times import second_of_day
-from gapwatch.operators.checks import TABLE_DAY, with_schema_name
-from gapwatch.operators.watch_list import only_watched
+from gapwatch.operators.checks import with_schema_name
 from gapwatch.period import Period
 
 # 2^14 registers: at most 16 KiB per day and a standard error of 0.8%.
@@ -41,36 +40,29 @@ def trailing_failing_tables(
     ages = F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1)))
     looking_back = period.calendar(summaries.sparkSession).withColumn("age", ages)
     by_day = summaries.withColumnRenamed("check_day", "summary_day")
+
+    def within(days: int) -> Column:
+        sketches = F.when(F.col("age") < days, F.col("sketch"))
+        return _distinct_tables(sketches).alias(f"tables_{days}d")
+
     return (
         looking_back.join(by_day, F.col("summary_day") == F.date_sub("check_day", "age"), "left")
         .groupBy("check_day")
-        .agg(
-            *(
-                _distinct_tables(F.when(F.col("age") < span, F.col("sketch"))).alias(f"tables_{span}d")
-                for span in spans
-            )
-        )
+        .agg(*map(within, spans))
     )
 
 
 def arrival_quantiles(
-    checks: DataFrame,
-    watch_list: DataFrame,
-    percents: Sequence[int] = (50, 90, 99),
-    accuracy: int = 1000,
+    arrivals: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Per schema and month, by which second of the day its tables' data is first confirmed.
 
     Each quantile is a real arrival whose rank is off by at most one in `accuracy`.
     """
-    arrivals = (
-        checks.where(has_status(HAS_DATA))
-        .groupBy(*TABLE_DAY)
-        .agg(second_of_day(F.min("check_time")).alias("second"))
-    )
-    quantiles = F.percentile_approx("second", [percent / 100 for percent in percents], accuracy)
+    shares = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx(second_of_day(F.col("arrived_at")), shares, accuracy)
     return (
-        with_schema_name(only_watched(arrivals, watch_list))
+        with_schema_name(arrivals)
         .groupBy("schema_name", F.trunc("check_day", "month").alias("month"))
         .agg(
             F.count("*").alias("arrivals"),

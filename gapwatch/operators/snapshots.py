@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from gapwatch.functions.csv_fields import Reading
 from gapwatch.operators.checks import TABLE_DAY
 from gapwatch.operators.deliveries import delivery_dates, list_records
-from gapwatch.operators.relational import computed_once, skew_safe_join
-from gapwatch.operators.verdicts import deciding_checks, is_alerted, with_verdict
-from gapwatch.operators.watch_list import list_rows, watch_entries
+from gapwatch.operators.relational import computed_once
+from gapwatch.operators.verdicts import deciding_checks, is_alerted, judge_by_entries
+from gapwatch.operators.watch_list import least_entries, list_rows
 
 DELETE = "delete"
 KEEP = "keep"
@@ -105,10 +105,10 @@ def alerts_as_of_snapshots(checks: DataFrame, lines: DataFrame) -> DataFrame:
     dates = _date_array(delivery_dates(lines))
     in_force = F.array_max(F.filter(dates, lambda day: day <= F.col("check_day")))
     keys = ["tbl_name", "list_date"]
-    entries = watch_entries(list_records(lines).withColumnRenamed("file_date", "list_date"), keys)
+    entries = least_entries(list_records(lines).withColumnRenamed("file_date", "list_date"), keys)
     failures = computed_once(deciding_checks(checks), "list_date", in_force)
     return (
-        with_verdict(skew_safe_join(failures, entries, keys))
+        judge_by_entries(failures, entries, keys)
         .where(is_alerted())
         .select(*TABLE_DAY, "status", "check_time", "schedule", "list_date")
     )

@@ -20,7 +20,7 @@ from gapwatch.functions.statuses import (
     is_failing,
 )
 from gapwatch.functions.text import schema_of
-from gapwatch.functions.times import weekday
+from gapwatch.functions.times import second_of_day, weekday
 from gapwatch.operators.checks import SCHEMA_DAY, TABLE_DAY, with_schema_name
 from gapwatch.operators.relational import fill_days, newest, reduce_by
 from gapwatch.operators.verdicts import is_alerted, judge, table_days
@@ -163,7 +163,8 @@ def rolling_rates(judged: DataFrame, period: Period, spans: Sequence[int] = (7,
 def most_alerted(checks: DataFrame, watch_list: DataFrame, top: int = 10) -> DataFrame:
     """Each schema's `top` tables by alerted days, and on how many of those data came after all."""
     last_data = F.max(F.when(has_status(HAS_DATA), F.col("check_time"))).alias("last_data_time")
-    alerts = judge(table_days(checks, last_data).where(is_failing()), watch_list).where(is_alerted())
+    failures = table_days(checks, last_data).where(is_failing())
+    alerts = judge(failures, watch_list).where(is_alerted())
     tables = alerts.groupBy("tbl_name").agg(
         F.count("*").alias("alert_days"),
         F.count_if(F.col("last_data_time") > F.col("check_time")).alias("recovered_days"),
@@ -174,7 +175,7 @@ def most_alerted(checks: DataFrame, watch_list: DataFrame, top: int = 10) -> Dat
     with_totals = (
         with_schema_name(tables)
         .groupingSets([keys, keys[:1]], *keys)
-        .agg(F.sum("alert_days").alias("alert_days"), F.sum("recovered_days").alias("recovered_days"))
+        .agg(*(F.sum(name).alias(name) for name in ("alert_days", "recovered_days")))
     )
     ranking = Window.partitionBy("schema_name").orderBy(F.desc("alert_days"), "tbl_name")
     return (
@@ -238,3 +239,28 @@ def spikes(
         (F.col("history_days") >= min_history)
         & (F.col("failing_tables") >= F.col("usual") * factor + margin)
     )
+
+
+def arrivals(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Per watched table and day with data, when that was first confirmed."""
+    days = (
+        checks.where(has_status(HAS_DATA))
+        .groupBy(*TABLE_DAY)
+        .agg(F.min("check_time").alias("arrived_at"))
+    )
+    return only_watched(days, watch_list)
+
+
+def delayed_arrivals(
+    arrivals: DataFrame, look_back: int = 14, min_history: int = 7, min_delay_seconds: int = 3600
+) -> DataFrame:
+    """Arrivals well after the latest time of day among the table's `look_back` previous ones."""
+    previous = Window.partitionBy("tbl_name").orderBy("check_day").rowsBetween(-look_back, -1)
+    compared = arrivals.withColumn("second", second_of_day(F.col("arrived_at"))).select(
+        *arrivals.columns,
+        F.count("*").over(previous).alias("compared_days"),
+        (F.col("second") - F.max("second").over(previous)).alias("delay_seconds"),
+    )
+    return compared.where(
+        (F.col("compared_days") >= min_history) & (F.col("delay_seconds") >= min_delay_seconds)
+    )

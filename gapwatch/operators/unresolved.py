@@ -18,7 +18,7 @@ from gapwatch.functions.statuses import is_failing
 from gapwatch.operators.checks import OWN_SCHEDULE
 from gapwatch.operators.relational import skew_safe_join
 from gapwatch.operators.results import NO_CHECKS, had_outcome
-from gapwatch.operators.watch_list import list_rows, with_watch_entry
+from gapwatch.operators.watch_list import list_rows, with_shared_masks
 
 ALERT = "alert"
 COMPLETE = "complete"
@@ -35,7 +35,7 @@ def closing_state() -> tuple[Column, Column]:
 
 
 def is_reported() -> Column:
-    """Whether the rule fires for a row with a closing state and a watch entry."""
+    """Whether the rule fires for a row with a closing state and `shared_masks`."""
     excused = ~F.col("inherits") & covers(F.col("shared_masks"), F.col("last_check_time"))
     return F.col("still_failing") & ~excused
 
@@ -59,7 +59,7 @@ def unresolved_alert(dated_rows: DataFrame, watch_list: DataFrame, run_day: date
 
     Any row shows that the checker ran, even one without a name or for an unwatched table.
     """
-    tables = with_watch_entry(
+    tables = with_shared_masks(
         dated_rows.groupBy("tbl_name").agg(*closing_state()), watch_list, "left"
     )
     reported = F.when(F.col("inherits").isNotNull() & is_reported(), F.col("tbl_name"))

@@ -10,6 +10,8 @@ checked all day long weighs no more in the join than any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from gapwatch.operators.relational import (
     skew_safe_join,
     unpacked,
 )
-from gapwatch.operators.watch_list import watch_entries, with_watch_entry
+from gapwatch.operators.watch_list import least_entries, with_shared_masks
 
 VERDICT_COLUMNS = ("schedule", "gap_expected", "alert_status")
 
@@ -59,30 +61,33 @@ def judge(
     watch_list: DataFrame | None,
     numbering: Numbering = Numbering.SATURDAY_ZERO,
 ) -> DataFrame:
-    """Keep the watched checks and add the columns of `with_verdict`.
+    """Keep the watched checks and add the `VERDICT_COLUMNS`.
 
-    Without a watch list every table counts, with its own schedule.
+    These are the `schedule` in effect, `gap_expected`, and `alert_status`, which is the check's
+    status if it calls for an alert and null otherwise. Without a watch list every table counts,
+    with its own schedule.
     """
     if watch_list is None:
         own = F.col(OWN_SCHEDULE)
-        return _judged_by(checks, own, compile_schedule(own, numbering))
-    watched = skew_safe_join(checks, watch_entries(watch_list, numbering=numbering), ["tbl_name"])
-    return with_verdict(watched, numbering).select(*checks.columns, *VERDICT_COLUMNS)
-
+        return _with_verdict(checks, own, compile_schedule(own, numbering))
+    entries = least_entries(watch_list, numbering=numbering)
+    return judge_by_entries(checks, entries, ["tbl_name"], numbering)
 
-def with_verdict(watched: DataFrame, numbering: Numbering = Numbering.SATURDAY_ZERO) -> DataFrame:
-    """Judge checks that carry their table's watch entry.
 
-    Adds the `schedule` in effect, `gap_expected`, and `alert_status`, which is the check's status
-    if it calls for an alert and null otherwise.
-    """
+def judge_by_entries(
+    checks: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    numbering: Numbering = Numbering.SATURDAY_ZERO,
+) -> DataFrame:
+    """`judge`, with the result of `least_entries` for any keys in place of the watch list."""
     own, listed = F.col(OWN_SCHEDULE), F.col("listed_schedule")
     own_wins = F.col("inherits") & (listed.isNull() | own.isNull() | (own < listed))
-    return _judged_by(
-        watched,
+    return _with_verdict(
+        skew_safe_join(checks, entries, keys),
         F.when(own_wins, own).otherwise(listed),
         F.when(own_wins, compile_schedule(own, numbering)).otherwise(F.col("listed_masks")),
-    )
+    ).drop("listed_schedule", "listed_masks", "inherits")
 
 
 def is_alerted() -> Column:
@@ -99,7 +104,7 @@ def with_unexpected(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
 
     A check is `unexpected` if it fails and at least one schedule in effect doesn't cover it.
     """
-    watched = with_watch_entry(checks, watch_list)
+    watched = with_shared_masks(checks, watch_list)
     own_masks = F.when(F.col("inherits") & is_failing(), compile_schedule(F.col(OWN_SCHEDULE)))
     moment = data_time(F.col("check_time"))
     expected_by_all = covers(F.col("shared_masks"), moment) & (
@@ -110,6 +115,15 @@ def with_unexpected(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     )
 
 
+def first_triggers(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Per watched table and day, the oldest NO_DATA or ERROR_DATA check that is unexpected."""
+    unexpected = with_unexpected(checks.where(is_alertable()), watch_list).where("unexpected")
+    trigger = F.struct(
+        F.col("check_time").alias("trigger_time"), F.col("status").alias("trigger_status")
+    )
+    return unpacked(reduce_by(unexpected, TABLE_DAY, F.min(trigger).alias("trigger")), "trigger")
+
+
 def explained(judged: DataFrame) -> DataFrame:
     """Judged checks with the moment that was tested, its weekday and the verdict as a word."""
     moment = data_time(F.col("check_time"))
@@ -139,13 +153,8 @@ def audit_lines(judged: DataFrame) -> DataFrame:
     )
 
 
-def _judged_by(checks: DataFrame, schedule: Column, masks: Column) -> DataFrame:
-    return (
-        computed_once(checks, "_masks", masks)
-        .select(
-            *checks.columns,
-            schedule.alias("schedule"),
-            covers(F.col("_masks"), data_time(F.col("check_time"))).alias("gap_expected"),
-        )
-        .withColumn("alert_status", F.when(is_alertable() & ~F.col("gap_expected"), F.col("status")))
-    )
+def _with_verdict(checks: DataFrame, schedule: Column, masks: Column) -> DataFrame:
+    gap_expected = covers(F.col("_masks"), data_time(F.col("check_time")))
+    alert_status = F.when(is_alertable() & ~gap_expected, F.col("status"))
+    columns = dict(zip(VERDICT_COLUMNS, (schedule, gap_expected, alert_status), strict=True))
+    return computed_once(checks, "_masks", masks).withColumns(columns).drop("_masks")

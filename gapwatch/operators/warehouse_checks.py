@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwatch.functions.statuses import ERROR_DATA, HAS_DATA, NO_DATA
+from gapwatch.functions.statuses import ERROR_DATA, HAS_DATA, NO_DATA, WARNING
 from gapwatch.operators.checks import OWN_SCHEDULE
 
 REPEATED_KEY = "repeated key"
@@ -50,16 +50,13 @@ def daily_presence(warehouse: Warehouse) -> DataFrame:
     Rows without a date belong to no day. Each counted day also spells out the empty days that
     follow it.
     """
-    counted = _union(
-        rows.select(F.lit(spec.name).alias("tbl_name"), spec.data_day()) for spec, rows in warehouse
-    )
-    days = counted.where(F.col("data_day").isNotNull()).groupBy("tbl_name", "data_day").count()
     next_day = F.lead("data_day").over(Window.partitionBy("tbl_name").orderBy("data_day"))
     stretch = F.sequence("data_day", F.coalesce(F.date_sub(next_day, 1), "data_day"))
-    row_count = F.when(F.col("offset") == 0, F.col("count")).otherwise(0)
+    row_count = F.when(F.col("offset") == 0, F.col("row_count")).otherwise(0)
     return (
-        days.withColumn("stretch", stretch)
-        .select("tbl_name", "count", F.posexplode("stretch").alias("offset", "data_day"))
+        _row_counts(warehouse)
+        .withColumn("stretch", stretch)
+        .select("tbl_name", "row_count", F.posexplode("stretch").alias("offset", "data_day"))
         .select(
             "tbl_name",
             "data_day",
@@ -80,6 +77,33 @@ def daily_content(warehouse: Warehouse) -> DataFrame:
     return _union(_table_content(spec, rows) for spec, rows in warehouse)
 
 
+def daily_volume(
+    warehouse: Warehouse, look_back: int = 28, min_history: int = 7, tolerance: float = 2.0
+) -> DataFrame:
+    """Per table and day with rows, WARNING if their number is far from the usual, else HAS_DATA.
+
+    A half-loaded or doubly loaded day passes the presence check. It is caught here if it differs by
+    more than the factor `tolerance` from the median of the `look_back` previous days with rows.
+    """
+    previous = Window.partitionBy("tbl_name").orderBy("data_day").rowsBetween(-look_back, -1)
+    row_count, usual = F.col("row_count"), F.col("usual_rows")
+    median = F.when(
+        F.count("*").over(previous) >= min_history, F.percentile(row_count, 0.5).over(previous)
+    )
+    unusual = (row_count * tolerance < usual) | (row_count > usual * tolerance)
+    comparison = F.when(unusual, F.concat(F.lit("usually "), F.floor(usual)))
+    days = _row_counts(warehouse).withColumn("usual_rows", median)
+    return days.select(
+        "tbl_name",
+        "data_day",
+        F.date_add("data_day", 1).alias("check_day"),
+        row_count,
+        usual,
+        F.when(unusual, WARNING).otherwise(HAS_DATA).alias("status"),
+        F.concat_ws(", ", _rows_note(row_count), comparison).alias("note"),
+    )
+
+
 def as_log_rows(outcomes: DataFrame, clock_time: str = "06:00:00") -> DataFrame:
     """Outcomes in the five text columns of the check log, dated on their `check_day`."""
     return outcomes.select(
@@ -91,6 +115,14 @@ def as_log_rows(outcomes: DataFrame, clock_time: str = "06:00:00") -> DataFrame:
     )
 
 
+def _row_counts(warehouse: Warehouse) -> DataFrame:
+    days = _union(
+        rows.select(F.lit(spec.name).alias("tbl_name"), spec.data_day()) for spec, rows in warehouse
+    )
+    dated = days.where(F.col("data_day").isNotNull())
+    return dated.groupBy("tbl_name", "data_day").agg(F.count("*").alias("row_count"))
+
+
 def _table_content(spec: TableSpec, rows: DataFrame) -> DataFrame:
     tests = spec.row_defects()
     per_key = (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions import schedules
@@ -41,33 +41,35 @@ def only_watched(rows: DataFrame, watch_list: DataFrame) -> DataFrame:
     return skew_safe_join(rows, watched_names(watch_list), ["tbl_name"], "left_semi")
 
 
-def watch_entries(
+def least_entries(
     watch_list: DataFrame,
     keys: Sequence[str] = ("tbl_name",),
     numbering: Numbering = Numbering.SATURDAY_ZERO,
 ) -> DataFrame:
-    """One row per name that stands for all its list rows, so that joining multiplies nothing.
+    """One row per name with the least of its schedules, the one that wins a tie.
 
-    * `listed_schedule`, `listed_masks`: the least of its schedules, which wins a tie.
-    * `inherits`: whether some row has no schedule and so defers to the check's own.
-    * `shared_masks`: the moments that all its schedules cover.
+    `inherits` tells whether some row of the name has no schedule and so defers to the check's own.
     """
-    listed = F.col("listed_schedule")
     entries = (
-        with_listed_masks(list_rows(watch_list), numbering)
+        list_rows(watch_list)
         .groupBy(*keys)
-        .agg(
-            F.min(listed).alias("listed_schedule"),
-            F.bool_or(listed.isNull()).alias("inherits"),
-            schedules.intersection(F.col("listed_masks"), listed.isNotNull()).alias("shared_masks"),
-        )
+        .agg(F.min("listed_schedule").alias("listed_schedule"), _inherits())
     )
     return with_listed_masks(entries, numbering)
 
 
-def with_watch_entry(rows: DataFrame, watch_list: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of `watch_entries`. An inner join drops unwatched tables."""
-    return skew_safe_join(rows, watch_entries(watch_list), ["tbl_name"], how)
+def with_shared_masks(rows: DataFrame, watch_list: DataFrame, how: str = "inner") -> DataFrame:
+    """Add `inherits` and `shared_masks`, the moments that all of a table's listed schedules cover.
+
+    That answers whether *some* schedule leaves a moment uncovered without a row per schedule.
+    """
+    shared = schedules.intersection(F.col("listed_masks"), F.col("listed_schedule").isNotNull())
+    entries = (
+        with_listed_masks(list_rows(watch_list))
+        .groupBy("tbl_name")
+        .agg(shared.alias("shared_masks"), _inherits())
+    )
+    return skew_safe_join(rows, entries, ["tbl_name"], how)
 
 
 def pair_with_list_rows(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def pair_with_list_rows(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     """
     pairs = skew_safe_join(checks, with_listed_masks(list_rows(watch_list)), ["tbl_name"])
     own, listed = F.col(OWN_SCHEDULE), F.col("listed_schedule")
-    masks = F.when(listed.isNull(), schedules.compile_schedule(own)).otherwise(F.col("listed_masks"))
+    own_masks = schedules.compile_schedule(own)
+    masks = F.when(listed.isNull(), own_masks).otherwise(F.col("listed_masks"))
     source = F.when(listed.isNotNull(), "list").when(own.isNotNull(), "log").otherwise("none")
     return computed_once(pairs, "masks", masks).select(
         *checks.columns,
@@ -86,3 +89,7 @@ def pair_with_list_rows(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
         source.alias("schedule_source"),
         schedules.covers(F.col("masks"), data_time(F.col("check_time"))).alias("gap_expected"),
     )
+
+
+def _inherits() -> Column:
+    return F.bool_or(F.col("listed_schedule").isNull()).alias("inherits")

@@ -56,3 +56,10 @@ def data_content_check_job(
 ) -> DataFrame:
     """For every table and day with rows, whether they are sound, and a note on their defects."""
     return checker.check_content(spark, data_dir, tables, scratch_folder(spark, "content"))
+
+
+def data_volume_check_job(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[TableSpec] = SALES_TABLES
+) -> DataFrame:
+    """For every table and day with rows, a warning if there are far fewer or more than usual."""
+    return checker.check_volume(spark, data_dir, tables, scratch_folder(spark, "volume"))

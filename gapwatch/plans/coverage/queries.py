@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapwatch.operators import coverage, exports, mails
+from gapwatch.operators import coverage, documents, exports, mails
 from gapwatch.operators.checks import dated_rows, logged_since
 from gapwatch.period import Period
 from gapwatch.plans.defaults import EXPORT_OVERLAP, HISTORY, RUN_DAY
 from gapwatch.plans.inputs import checks_and_list, read_checks
-from gapwatch.sources.datasets import CHECK_EXPORT, CHECK_LOG, WATCH_LIST
+from gapwatch.sources.datasets import CHECK_EXPORT, CHECK_LOG, RESULT_DOCUMENTS, WATCH_LIST
 
 
 def day_coverage(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
@@ -51,3 +51,9 @@ def export_log_reconciliation(
     """The checks that the database export and the log don't agree on."""
     export = CHECK_EXPORT.read(spark, data_dir)
     return exports.reconcile(read_checks(spark, data_dir, period), export, period)
+
+
+def silent_sites(spark: SparkSession, data_dir: str, *, run_day: date = RUN_DAY) -> DataFrame:
+    """The runs of days on which a site left no readable result, and so could raise no alert."""
+    decoded = documents.decode_documents(RESULT_DOCUMENTS.read(spark, data_dir))
+    return documents.silent_stretches(decoded, run_day)

@@ -64,6 +64,11 @@ def failure_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.spikes(trends.failure_volumes(*checks_and_list(spark, data_dir)))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a table's data came, but at least an hour later than it lately has."""
+    return trends.delayed_arrivals(trends.arrivals(*checks_and_list(spark, data_dir)))
+
+
 def schema_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mass alerts folded into one incident per schema and day."""
     return incidents.incidents(judged_days(spark, data_dir))

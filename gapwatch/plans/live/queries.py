@@ -39,7 +39,7 @@ def stream_recovery_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts of check outcomes per schema and hour."""
     log, folder = CHECK_LOG.read_stream(spark, data_dir), scratch_folder(spark, "hourly-counts")
-    return monitoring.live_hourly_counts(log, folder).catch_up().drop("month")
+    return monitoring.live_hourly_counts(log, folder).catch_up().drop("check_day")
 
 
 def stream_silent_tables(

@@ -52,7 +52,7 @@ def result_documents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result documents as typed rows, flagged where unreadable or at odds with themselves."""
     folder = scratch_folder(spark, "documents")
     loaded = ingest.load_documents(RESULT_DOCUMENTS.read(spark, data_dir), folder)
-    return loaded.drop("written_month")
+    return loaded.drop("written_on")
 
 
 def check_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.jobs import summaries
-from gapwatch.operators import activity, co_failures, log_quality, sketches
+from gapwatch.operators import activity, co_failures, log_quality, sketches, trends
 from gapwatch.period import Period
 from gapwatch.plans.defaults import HISTORY
 from gapwatch.plans.inputs import checks_and_list, read_checks
-from gapwatch.sources.datasets import CHECK_LOG
+from gapwatch.sources.datasets import CHECK_LOG, CHECK_LOG_LINES
 from gapwatch.workspace import scratch_folder
 
 
@@ -18,6 +18,11 @@ def check_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_quality.defects_by_schema(CHECK_LOG.read(spark, data_dir))
 
 
+def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered log file, its broken, repaired and late lines, and whether it is a copy."""
+    return log_quality.file_report(CHECK_LOG_LINES.read(spark, data_dir))
+
+
 def failure_note_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes of failing checks grouped into patterns, to show the common causes."""
     return log_quality.note_patterns(read_checks(spark, data_dir))
@@ -54,7 +59,7 @@ def approx_failing_table_counts(
 
 def approx_arrival_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what time of day each schema's data is usually confirmed, month by month."""
-    return sketches.arrival_quantiles(*checks_and_list(spark, data_dir))
+    return sketches.arrival_quantiles(trends.arrivals(*checks_and_list(spark, data_dir)))
 
 
 def approx_frequent_failure_notes(spark: SparkSession, data_dir: str) -> DataFrame:

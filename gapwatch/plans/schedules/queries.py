@@ -81,3 +81,9 @@ def point_in_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past alerts replayed with the watch list that was in force on each day."""
     lines = WATCH_LIST_LINES.read(spark, data_dir)
     return snapshots.alerts_as_of_snapshots(read_checks(spark, data_dir), lines)
+
+
+def watch_list_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the newest snapshot: the past alerts it would have silenced or added."""
+    proposed = snapshots.newest_watch_list(WATCH_LIST_LINES.read(spark, data_dir))
+    return rule_analysis.list_change_impact(*checks_and_list(spark, data_dir), proposed)

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """An input that can be read at once or followed as a stream."""
+    """An input that can be read at once or followed as a stream.
+
+    `spread_by` is set where decoding a row costs far more than shuffling it; see `spread`.
+    """
 
     name: str
     schema: str
+    spread_by: tuple[str, ...] = ()
 
     def path(self, data_dir: str) -> str:
         return parquet_path(data_dir, self.name)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return spread(rows, self.spread_by) if self.spread_by else rows
 
     def read_stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
@@ -28,14 +35,30 @@ class Dataset:
         """The dataset's files as they appear, oldest first."""
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(pattern)
+        return file_reader(spark, True, files_per_batch).schema(self.schema).parquet(pattern)
+
+
+def file_reader(
+    spark: SparkSession, live: bool = False, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrameReader | DataStreamReader:
+    """A reader for the files that are there now or, if `live`, for those that keep coming."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if live else spark.read
 
 
 def parquet_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal a scan out to all cores if it would otherwise leave most of them idle.
+
+    Splits are sized by compressed bytes, and repetitive text packs a great deal of work into few.
+    A large input has splits enough and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -49,19 +72,21 @@ _FILE_LINES = "file_name string, file_date date, line_no bigint, line string"
 CHECK_LOG = Dataset("check_log", _LOG_ROWS)
 """One row per logged check, all text. The last column is the checker's copy of the schedule."""
 
-CHECK_EXPORT = Dataset("check_export", _LOG_ROWS)
+CHECK_EXPORT = Dataset("check_export", _LOG_ROWS, ("tbl_name", "check_date"))
 """The log as the warehouse database exports it, with padded names and twelve-hour times."""
 
 WATCH_LIST = Dataset("watched_tables", "full_tbl_schema_name string, data_non_exists_time string")
 """The tables that matter, each with the schedule of its expected gaps."""
 
-CHECK_LOG_LINES = Dataset("check_log_lines", _FILE_LINES)
+CHECK_LOG_LINES = Dataset("check_log_lines", _FILE_LINES, ("file_name", "line_no"))
 """The log's CSV files as delivered, one row per line."""
 
-WATCH_LIST_LINES = Dataset("watch_list_lines", _FILE_LINES)
+WATCH_LIST_LINES = Dataset("watch_list_lines", _FILE_LINES, ("file_name", "line_no"))
 """The watch list's CSV files; all files of one `file_date` make a snapshot of the whole list."""
 
 RESULT_DOCUMENTS = Dataset(
-    "result_documents", "run_id bigint, site string, written_at timestamp_ntz, body string"
+    "result_documents",
+    "run_id bigint, site string, written_at timestamp_ntz, body string",
+    ("run_id",),
 )
 """The JSON results that the alert jobs of other sites left for the notifier."""

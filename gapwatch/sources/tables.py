@@ -13,7 +13,7 @@ from gapwatch.sources.folders import Folder
 from gapwatch.workspace import cached
 
 PLACEHOLDER = "_placeholder"
-"""Column that is true in a row which only holds a partition's place, and null in real rows.
+"""Column that is true in the single row of an emptied partition, and null in real rows.
 
 Spark replaces just the partitions that get a row, so this is how a rerun empties one.
 """
@@ -21,9 +21,11 @@ Spark replaces just the partitions that get a row, so this is how a rerun emptie
 Partitions = Iterable[object] | DataFrame
 """Partition values, or rows that stand for the partitions they fall into."""
 
+# Spark skips files and folders whose names start with an underscore.
 _STAGING = "_staging"
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
+_TO_REPLACE = "_TO_REPLACE"
 
 
 class Table:
@@ -51,8 +53,7 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The stored partition values, as text."""
-        prefix = f"{self.partition_by}="
-        return [n.removeprefix(prefix) for n in self._folder.names() if n.startswith(prefix)]
+        return self._partitions_in(self._folder)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that `rows` fall into, as text."""
@@ -62,7 +63,7 @@ class Table:
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions or of all. Other folders aren't even listed."""
         stored = self.partitions()
-        wanted = stored if partitions is None else self._stored_among(partitions)
+        wanted = stored if partitions is None else self._among(stored, partitions)
         if not wanted:
             return self._empty
         folders = [f"{self.path}/{self.partition_by}={value}" for value in wanted]
@@ -72,7 +73,7 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty the other given ones."""
         self.recover()
-        self._write(self._laid_out(rows, partitions), self.path)
+        self._swap(self._laid_out(rows), self._among(self.partitions(), partitions))
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Like `replace`, for rows that were computed from these very partitions.
@@ -80,11 +81,14 @@ class Table:
         The stored rows may be the only copy, and Spark swaps partitions one by one. The new rows
         are therefore staged in full first, so that `recover` can complete a swap cut short.
         """
-        if not self._stored_among(partitions):
+        outdated = self._among(self.partitions(), partitions)
+        if not outdated:
             self.replace(rows)
             return
         with self._folder.child(f"{_STAGING}/{uuid.uuid4().hex}").until_success() as staged:
-            self._write(self._laid_out(rows, partitions), staged.path)
+            self._write(self._laid_out(rows), staged.path)
+            for value in outdated:
+                staged.mark(self._marker(value))
             staged.mark(_COMPLETE)
             self._publish(staged)
 
@@ -116,45 +120,63 @@ class Table:
         """Insert `rows`, replacing stored rows with the same non-null keys in their partition."""
 
         def newer_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            kept = stored.join(changes, list(keys), "left_anti")
-            return kept.unionByName(changes.select(*stored.columns))
+            return stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+        return self.merge(rows.select(*self._empty.columns), newer_wins)
 
-        return self.merge(rows, newer_wins)
+    def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose keys aren't stored yet, null equalling null. Nothing is rewritten.
 
-    def add_missing(self, rows: DataFrame) -> None:
-        """Append, once each, the rows that aren't stored yet. No stored file is rewritten."""
+        The keys must be unique among `rows`.
+        """
         self.recover()
-        stored, new = self.read(rows), rows.select(*self._empty.columns).distinct()
-        same = [new[name].eqNullSafe(stored[name]) for name in new.columns]
+        stored, new = self.read(rows), rows.select(*self._empty.columns)
+        same = [new[key].eqNullSafe(stored[key]) for key in keys]
         self._write(self._laid_out(new.join(stored, same, "left_anti")), self.path, "append")
 
     def _partition_value(self) -> Column:
         return F.col(self.partition_by)
 
-    def _stored_among(self, partitions: Partitions) -> list[str]:
-        stored = self.partitions()
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and spread a large one over many tasks."""
+        return rows.hint("rebalance", self.partition_by)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        extras = {
+            self.partition_by: self._partition_value(),
+            PLACEHOLDER: F.lit(None).cast("boolean"),
+        }
+        return self._distributed(rows.select(*self._empty.columns).withColumns(extras))
+
+    def _partitions_in(self, folder: Folder) -> list[str]:
+        prefix = f"{self.partition_by}="
+        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+
+    def _among(self, stored: list[str], partitions: Partitions) -> list[str]:
         if not stored:
             return []
         values = self.partitions_of(partitions) if isinstance(partitions, DataFrame) else partitions
         return sorted(set(map(str, values)).intersection(stored))
 
-    def _laid_out(self, rows: DataFrame, partitions: Partitions = ()) -> DataFrame:
-        """The rows to write, with a placeholder for each given partition that exists."""
-        rows = rows.select(*self._empty.columns).withColumns(
-            {self.partition_by: self._partition_value(), PLACEHOLDER: F.lit(None).cast("boolean")}
-        )
-        if outdated := self._stored_among(partitions):
-            value_type = rows.schema[self.partition_by].dataType.simpleString()
-            values = F.split(F.lit("/".join(outdated)), "/").cast(f"array<{value_type}>")
-            placeholders = self.spark.range(0, 1, numPartitions=1).select(
-                F.explode(values).alias(self.partition_by), F.lit(True).alias(PLACEHOLDER)
+    def _marker(self, value: str) -> str:
+        return f"{self.partition_by}={value}/{_TO_REPLACE}"
+
+    def _swap(self, rows: DataFrame, outdated: Sequence[str]) -> None:
+        """Write `rows`. An outdated partition that still has its marker afterwards got none."""
+        for value in outdated:
+            self._folder.mark(self._marker(value))
+        self._write(rows, self.path)
+        if emptied := [v for v in outdated if self._folder.child(self._marker(v)).exists()]:
+            value = F.col("value").cast(rows.schema[self.partition_by].dataType)
+            placeholders = (
+                self.spark.range(0, 1, numPartitions=1)
+                .select(F.explode(F.lit(emptied)).alias("value"))
+                .select(value.alias(self.partition_by), F.lit(True).alias(PLACEHOLDER))
             )
-            rows = rows.unionByName(placeholders, allowMissingColumns=True)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", self.partition_by)
+            self._write(self._empty.unionByName(placeholders, allowMissingColumns=True), self.path)
 
     def _publish(self, staged: Folder) -> None:
-        self._write(self._load(staged.path, [staged.path]), self.path)
+        self._swap(self._load(staged.path, [staged.path]), self._partitions_in(staged))
         staged.mark(_PUBLISHED)
 
     def _load(self, base_path: str, paths: list[str]) -> DataFrame:
@@ -171,6 +193,13 @@ class Table:
         )
 
 
+class RowPerDayTable(Table):
+    """A table with one row per `check_day`, whose cost lies in creating files and not in bytes."""
+
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+
+
 class KeyedTable(Table):
     """A table without a date to go by, partitioned into buckets by a hash of `key`.
 

@@ -10,8 +10,9 @@ from gapwatch.functions.statuses import is_alertable
 from gapwatch.operators import merges, outages, results, verdicts
 from gapwatch.operators.checks import TABLE_DAY, parse_checks
 from gapwatch.operators.watch_list import only_watched
-from gapwatch.sources.tables import Table
-from gapwatch.streaming.running import LiveJob, each_batch, with_progress
+from gapwatch.sources.tables import RowPerDayTable, Table
+from gapwatch.streaming.running import LiveJob, each_batch
+from gapwatch.workspace import cached
 
 
 def live_day_results(log: DataFrame, watch_list: DataFrame, folder: str) -> LiveJob:
@@ -22,7 +23,7 @@ def live_day_results(log: DataFrame, watch_list: DataFrame, folder: str) -> Live
         "check_day date, status string, no_data_tables array<string>, "
         "error_data_tables array<string>"
     )
-    day_results = Table(spark, f"{folder}/live_results", schema, file_format="json")
+    day_results = RowPerDayTable(spark, f"{folder}/live_results", schema, file_format="json")
 
     def update(checks: DataFrame) -> None:
         days = judged_days.merge(checks, partial(merges.rejudge, watch_list=watch_list))
@@ -32,17 +33,19 @@ def live_day_results(log: DataFrame, watch_list: DataFrame, folder: str) -> Live
 
 
 def live_first_alerts(log: DataFrame, watch_list: DataFrame, folder: str) -> LiveJob:
-    """Append one alert per table and day to an outbox, as soon as a check fails unexpectedly."""
-    failures = verdicts.with_unexpected(parse_checks(log).where(is_alertable()), watch_list)
-    alerts = (
-        failures.where("unexpected")
-        .select(*TABLE_DAY, "check_time", "status")
-        .withColumnsRenamed({"check_time": "trigger_time", "status": "trigger_status"})
-        .dropDuplicates(TABLE_DAY)
-    )
-    outbox = f"{folder}/first_alert_outbox"
-    writer = with_progress(alerts.writeStream.format("parquet").option("path", outbox), outbox)
-    return LiveJob(writer, lambda: log.sparkSession.read.schema(alerts.schema).parquet(outbox))
+    """Append one alert per table and day to an outbox, as soon as a check fails unexpectedly.
+
+    The outbox is its own record of what has been raised, so a restart repeats nothing.
+    """
+    schema = "tbl_name string, check_day date, trigger_time timestamp_ntz, trigger_status string"
+    outbox = Table(log.sparkSession, f"{folder}/first_alert_outbox", schema)
+
+    def raise_new(checks: DataFrame) -> None:
+        with cached(verdicts.first_triggers(checks, watch_list)) as alerts:
+            outbox.add_missing(alerts, TABLE_DAY)
+
+    failures = parse_checks(log).where(is_alertable())
+    return LiveJob(each_batch(failures, raise_new, outbox.path), outbox.read)
 
 
 def live_recovery_notices(log: DataFrame, watch_list: DataFrame, folder: str) -> LiveJob:

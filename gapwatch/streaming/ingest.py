@@ -24,7 +24,8 @@ def live_checks(log_lines: DataFrame, folder: str) -> LiveJob:
 
     def load(batch: DataFrame) -> None:
         with cached(batch) as records:
-            store.add_missing(records.where(is_check()).select(*CHECK_COLUMNS))
-            quarantine.add_missing(deliveries.lines_without_check(records))
+            checks = records.where(is_check()).select(*CHECK_COLUMNS).distinct()
+            store.add_missing(checks, CHECK_COLUMNS)
+            quarantine.add_missing(deliveries.lines_without_check(records), deliveries.LINE_KEY)
 
     return LiveJob(each_batch(deliveries.log_records(log_lines), load, store.path), store.read)

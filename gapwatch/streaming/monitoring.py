@@ -46,22 +46,21 @@ def live_hourly_counts(log: DataFrame, folder: str) -> LiveJob:
     """
     schema = (
         "schema_name string, hour_start timestamp_ntz, checks bigint, has_data bigint, "
-        "no_data bigint, error_data bigint, other bigint, month date"
+        "no_data bigint, error_data bigint, other bigint, check_day date"
     )
-    table = Table(log.sparkSession, f"{folder}/hourly_counts", schema, "month")
+    table = Table(log.sparkSession, f"{folder}/hourly_counts", schema)
     hour_start = F.col("check_day").cast("timestamp_ntz") + F.make_dt_interval(
         hours=F.hour("check_time")
     )
     known = {status.lower(): F.count_if(has_status(status)) for status in KNOWN_STATUSES}
     counts = (
         with_schema_name(parse_checks(log))
-        .groupBy("schema_name", hour_start.alias("hour_start"))
+        .groupBy("schema_name", "check_day", hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("checks"),
             *(count.alias(name) for name, count in known.items()),
             (F.count("*") - sum(known.values())).alias("other"),
         )
-        .withColumn("month", F.trunc(F.col("hour_start").cast("date"), "month"))
     )
 
     def update(changed: DataFrame) -> None:

@@ -24,7 +24,8 @@ def live_notifications(documents: DataFrame, folder: str) -> LiveJob:
         "site string, report_date string, run_id bigint, subject string, due boolean, "
         "written_at timestamp_ntz"
     )
-    outbox = KeyedTable(spark, f"{folder}/pending_notifications", schema, key="report_date")
+    # A report date is text taken from a message, so it isn't trusted to name a folder.
+    outbox = KeyedTable(spark, f"{folder}/pending_notifications", schema, "report_date", buckets=64)
     quarantine = document_quarantine(spark, folder, "pending_notifications")
 
     def last_wins(stored: DataFrame, runs: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def live_notifications(documents: DataFrame, folder: str) -> LiveJob:
     def update(batch: DataFrame) -> None:
         with cached(batch) as decoded:
             outbox.merge(decoded.where("readable"), last_wins)
-            quarantine.add_missing(decoded.where(~F.col("readable")))
+            quarantine.add_missing(decoded.where(~F.col("readable")), ["run_id"])
 
     runs = decode_documents(documents).select(
         *documents.columns,

@@ -26,17 +26,15 @@ class LiveJob:
         return self.read()
 
 
-def with_progress(writer: DataStreamWriter, output_path: str) -> DataStreamWriter:
-    """Keep a stream's checkpoint beside its output, since each is only valid with the other."""
-    return writer.option("checkpointLocation", f"{output_path}_progress")
-
-
 def each_batch(
     stream: DataFrame, apply: Callable[[DataFrame], object], output_path: str
 ) -> DataStreamWriter:
-    """A writer that hands each batch of new or updated rows to `apply`."""
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch)
-
-    return with_progress(stream.writeStream.outputMode("update").foreachBatch(handle), output_path)
+    """A writer that hands each batch of new or updated rows to `apply`.
+
+    The stream's checkpoint is kept beside its output, since each is only valid with the other.
+    """
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{output_path}_progress")
+        .foreachBatch(lambda batch, _batch_id: apply(batch))
+    )
