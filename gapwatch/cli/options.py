@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.functions.csv_fields import Reading
+from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.jobs.outputs import Envelope
 from gapwatch.operators.warehouse_checks import TableSpec
 from gapwatch.period import Period
@@ -66,6 +67,9 @@ def declare(parser: ArgumentParser, function: Callable[..., object]) -> None:
     for name, parameter in parameters.items():
         if name == "inputs":
             parser.add_argument("--log", required=True, metavar="PATH")
+            parser.add_argument(
+                "--log-by-day", action="store_true", help="the log is a store written by load-log"
+            )
             parser.add_argument("--watch-list", metavar="PATH", help="without it, all tables count")
         elif name == "envelope":
             parser.add_argument("--sender", required=True, metavar="ADDRESS")
@@ -88,9 +92,13 @@ def arguments(
         if name == "spark":
             return spark
         if name == "inputs":
-            file_format = "parquet" if args.parquet else "csv"
-            return raw_files.AlertInputs(
-                args.log, args.watch_list, file_format, args.reading, _csv_options(args)
+            return AlertInputs(
+                log_path=args.log,
+                watch_list_path=args.watch_list,
+                file_format="parquet" if args.parquet else "csv",
+                reading=args.reading,
+                csv_options=_csv_options(args),
+                log_by_day=args.log_by_day,
             )
         if name == "envelope":
             return Envelope(args.sender, args.recipient)

@@ -27,11 +27,15 @@ class Reading(Enum):
     """They are lost, as with a plain CSV reader."""
 
 
+def is_sound(line: Column) -> Column:
+    """Whether every field is either free of quotes or wholly enclosed in them."""
+    return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def split_line(line: Column) -> Column:
-    """The fields of a line, still quoted; null if a quote is unclosed or inside a bare field."""
-    sound = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    """The fields of a line, still quoted; null unless the line is sound."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(sound, with_quotes)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_sound(line), with_quotes)
 
 
 def field_value(fields: Column, position: int) -> Column:

@@ -97,18 +97,24 @@ def covers_day(masks: Column, day: Column) -> Column:
     )
 
 
-def covers(masks: Column, moment: Column) -> Column:
-    """Whether all five fields admit a moment; false for null masks. Seconds play no part.
+def covers(masks: Column, moment: Column, days_later: Column | int = 0) -> Column:
+    """Whether all five fields admit a moment, or the same clock time some days later.
 
-    `masks` is read five times, so pass a stored column rather than `compile_schedule` itself.
+    False for null masks. Seconds play no part. `masks` is read five times, so pass a stored column
+    rather than `compile_schedule` itself.
     """
     return (
-        covers_day(masks, moment)
+        covers_day(masks, F.date_add(moment.cast("date"), days_later))
         & admits(masks, HOURS, F.hour(moment))
         & admits(masks, MINUTES, F.minute(moment))
     )
 
 
+def expects_gap(masks: Column, check_time: Column) -> Column:
+    """Whether a schedule covers the moment that a check speaks about, one day before it ran."""
+    return covers(masks, check_time, days_later=-1)
+
+
 def intersection(masks: Column, among: Column) -> Column:
     """Aggregate: masks of the moments that every schedule `among` the group's rows covers.
 

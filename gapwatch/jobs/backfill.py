@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.jobs.daily import evaluate
+from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.jobs.outputs import Envelope, audit_table, result_table, text_outbox
 from gapwatch.operators import mails, results, verdicts
-from gapwatch.operators.checks import parse_checks
 from gapwatch.period import Period
-from gapwatch.sources.raw_files import AlertInputs
 
 
 def backfill_results(
@@ -62,7 +61,8 @@ def backfill_audit(
     spark: SparkSession, inputs: AlertInputs, folder: str, period: Period | None = None
 ) -> DataFrame:
     """Rebuild the audit trail of a period, or of every day that the log has checks for."""
-    checks = parse_checks(inputs.require_log(spark), period)
+    inputs.require_log(spark)
+    checks = inputs.read_checks(spark, period)
     judged = verdicts.judge(verdicts.deciding_checks(checks), inputs.read_watch_list(spark))
     table = audit_table(spark, folder)
     days = None if period is None else period.days()

@@ -32,10 +32,10 @@ def run_delivery_results(
     lines = log_lines.where(period.contains(F.col("file_date")))
     snapshot = snapshots.newest_snapshot_lines(list_lines)
     line_quarantine(spark, folder, "delivery_results_log").replace(
-        deliveries.broken_lines(deliveries.log_records(lines)), period.days()
+        deliveries.broken_lines(lines), period.days()
     )
     line_quarantine(spark, folder, "delivery_results_list").replace(
-        deliveries.broken_lines(deliveries.list_records(snapshot)), snapshot
+        deliveries.broken_lines(snapshot), snapshot
     )
     on_time = deliveries.delivered_checks(lines, reading).where("check_day = file_date")
     watch_list = snapshots.newest_watch_list(list_lines, reading)

@@ -8,12 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.jobs.outputs import ENVELOPE_SCHEMA, Envelope, audit_table, result_table, text_outbox
 from gapwatch.operators import mails, results, unresolved, verdicts
-from gapwatch.operators.checks import dated_rows, logged_since, parse_checks
+from gapwatch.operators.checks import dated_rows, logged_since
 from gapwatch.period import Period
-from gapwatch.sources.datasets import CHECK_LOG, no_rows
-from gapwatch.sources.raw_files import AlertInputs
 from gapwatch.sources.tables import RowPerDayTable, Table
 from gapwatch.workspace import cached
 
@@ -28,10 +27,9 @@ class Evaluation:
 
 def evaluate(spark: SparkSession, period: Period, inputs: AlertInputs) -> Evaluation:
     """Judge a period. Without a log every day is `no_file`; without a list all tables count."""
-    log = inputs.read_log(spark)
-    checks = parse_checks(_or_empty(spark, log), period)
+    checks = inputs.read_checks(spark, period)
     judged = verdicts.judge(verdicts.table_days(checks), inputs.read_watch_list(spark))
-    days = period.calendar(spark).withColumn("has_file", F.lit(log is not None))
+    days = period.calendar(spark).withColumn("has_file", F.lit(inputs.has_log(spark)))
     return Evaluation(judged, results.day_outcomes(judged, days))
 
 
@@ -57,7 +55,8 @@ def run_check_stage(
 ) -> DataFrame:
     """Judge a day and store its JSON result for the notifier."""
     table = result_table(spark, folder)
-    table.replace(results.result_documents(evaluate(spark, Period.of_day(run_day), inputs).outcomes))
+    outcomes = evaluate(spark, Period.of_day(run_day), inputs).outcomes
+    table.replace(results.result_documents(outcomes))
     return table.read([run_day])
 
 
@@ -93,10 +92,8 @@ def run_unresolved_alert(
     spark: SparkSession, run_day: date, inputs: AlertInputs, folder: str, envelope: Envelope
 ) -> DataFrame:
     """Mail the tables whose newest check still fails, or record a notice that none does."""
-    log = _or_empty(spark, inputs.read_log(spark))
-    alert = unresolved.unresolved_alert(
-        dated_rows(logged_since(log, run_day)), inputs.require_watch_list(spark), run_day
-    )
+    rows = dated_rows(logged_since(inputs.read_log(spark), run_day))
+    alert = unresolved.unresolved_alert(rows, inputs.require_watch_list(spark), run_day)
     outbox = unresolved_outbox(spark, folder)
     is_mail = ~results.had_outcome(unresolved.COMPLETE)
     outbox.replace(envelope.address(alert.withColumn("due", is_mail)))
@@ -116,7 +113,3 @@ def unresolved_outbox(spark: SparkSession, folder: str) -> Table:
 
 def _has_result(spark: SparkSession, day: date, folder: str) -> bool:
     return day.isoformat() in result_table(spark, folder).partitions()
-
-
-def _or_empty(spark: SparkSession, log: DataFrame | None) -> DataFrame:
-    return no_rows(spark, CHECK_LOG.schema) if log is None else log

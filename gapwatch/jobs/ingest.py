@@ -92,7 +92,8 @@ def load_export(export: DataFrame, watch_list: DataFrame, folder: str) -> DataFr
     """Load the database export as checks by day, with names that match the watch list."""
     spark = export.sparkSession
     rows = exports.export_rows(export).withColumn("reason", exports.export_objection())
-    rejected = rows.where(F.col("reason").isNotNull()).withColumn("tbl_name", F.col("exported_name"))
+    as_exported = rows.withColumn("tbl_name", F.col("exported_name"))
+    rejected = as_exported.where(F.col("reason").isNotNull())
     row_quarantine(spark, folder, "exported_checks").replace(rejected, _ROW_REASONS)
     table = exported_check_table(spark, folder)
     table.replace(exports.with_watch_flags(rows.where(F.col("reason").isNull()), watch_list))
@@ -130,5 +131,5 @@ def _load_unbroken(
     lines: DataFrame, records: DataFrame, table: Table, folder: str, name: str
 ) -> DataFrame:
     table.replace(records.where(~deliveries.is_broken()), lines)
-    line_quarantine(table.spark, folder, name).replace(deliveries.broken_lines(records), lines)
+    line_quarantine(table.spark, folder, name).replace(deliveries.broken_lines(lines), lines)
     return table.read()

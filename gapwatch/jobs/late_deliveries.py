@@ -100,6 +100,7 @@ def restate_alerts(
     """
     spark = log_lines.sparkSession
     table, report = judged_day_table(spark, folder), restatement_table(spark, folder)
+    table.recover()
     delivered_by = deliveries.delivery_dates(log_lines)[-1:]
     late = deliveries.delivered_checks(log_lines).where(period.contains(F.col("check_day")))
     failures = checkpointed(verdicts.deciding_checks(late))

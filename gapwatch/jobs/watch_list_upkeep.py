@@ -37,10 +37,9 @@ def sync_watch_list(list_lines: DataFrame, folder: str) -> DataFrame:
     """Bring the stored list in line with the newest snapshot and report the action per name."""
     spark = list_lines.sparkSession
     lines = snapshots.newest_snapshot_lines(list_lines)
-    records = deliveries.list_records(lines)
-    line_quarantine(spark, folder, "watch_list").replace(deliveries.broken_lines(records), lines)
+    line_quarantine(spark, folder, "watch_list").replace(deliveries.broken_lines(lines), lines)
     stored, actions = stored_list(spark, folder), action_table(spark, folder)
-    new = checkpointed(snapshots.settled_schedules(records))
+    new = checkpointed(snapshots.settled_schedules(deliveries.list_records(lines)))
     actions.overwrite(snapshots.sync_actions(stored.read(), new))
     stored.overwrite(new)
     return actions.read()
@@ -57,7 +56,7 @@ def record_history(list_lines: DataFrame, folder: str) -> DataFrame:
     table.recover()
     history = table.read()
     (last_change,) = history.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()
-    unseen = list_lines if last_change is None else list_lines.where(F.col("file_date") > last_change)
+    unseen = list_lines.where(F.col("file_date") > last_change) if last_change else list_lines
     if dates := deliveries.delivery_dates(unseen):
         table.rewrite(snapshots.extend_history(history, unseen, dates), table.partitions())
     return table.read()

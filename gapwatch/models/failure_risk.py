@@ -15,7 +15,6 @@ from gapwatch.functions.statuses import is_failing
 from gapwatch.functions.times import is_weekend, weekday
 from gapwatch.models import ModelRun
 from gapwatch.operators.checks import TABLE_DAY
-from gapwatch.operators.relational import skew_safe_join
 from gapwatch.operators.watch_list import least_entries
 from gapwatch.period import Period
 from gapwatch.workspace import checkpointed
@@ -43,7 +42,7 @@ def risk_examples(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     data_day = F.date_sub("check_day", 1)
     by_day = Window.partitionBy("tbl_name").orderBy("check_day")
     return (
-        skew_safe_join(days, least_entries(watch_list), ["tbl_name"])
+        days.join(least_entries(watch_list), "tbl_name")
         .select(
             *days.columns,
             covers_day(F.col("listed_masks"), data_day).alias("gap_listed"),

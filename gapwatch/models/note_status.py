@@ -18,6 +18,8 @@ from gapwatch.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
+_WORD_OR_SIGN = r"[\p{L}\p{M}_]+|\S"
+
 
 def fit_note_model(checks: DataFrame) -> PipelineModel:
     """Logistic regression on the hashed words of the notes that have a known status.
@@ -35,7 +37,7 @@ def fit_note_model(checks: DataFrame) -> PipelineModel:
         F.lit("").alias("text"), F.col("id").alias("label"), F.lit(1).alias("count")
     )
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}_]+|\S", gaps=False),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD_OR_SIGN, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14, binary=True),
         LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-3),
     ]

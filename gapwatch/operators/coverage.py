@@ -13,7 +13,13 @@ from gapwatch.functions.text import folded_name
 from gapwatch.functions.times import days_from_to
 from gapwatch.operators.checks import TABLE_DAY
 from gapwatch.operators.relational import skew_safe_join
-from gapwatch.operators.watch_list import list_rows, only_watched, watched_names, with_listed_masks
+from gapwatch.operators.watch_list import (
+    list_rows,
+    only_watched,
+    only_watched_checks,
+    watched_names,
+    with_listed_masks,
+)
 from gapwatch.period import Period
 from gapwatch.workspace import checkpointed
 
@@ -22,7 +28,7 @@ def daily_coverage(dated_rows: DataFrame, watch_list: DataFrame, period: Period)
     """Per day of the period, how much was logged and how much of the watch list was reached."""
     names = watched_names(watch_list)
     per_table = dated_rows.groupBy(*TABLE_DAY).count()
-    flagged = skew_safe_join(per_table, names.withColumn("watched", F.lit(1)), ["tbl_name"], "left")
+    flagged = per_table.join(names.withColumn("watched", F.lit(1)), "tbl_name", "left")
     per_day = checkpointed(
         flagged.groupBy("check_day").agg(
             F.sum("count").alias("log_rows"),
@@ -44,7 +50,7 @@ def daily_coverage(dated_rows: DataFrame, watch_list: DataFrame, period: Period)
 
 def checked_days(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     """Every `check_day` on which at least one watched table was checked."""
-    return only_watched(checks, watch_list).select("check_day").distinct()
+    return only_watched_checks(checks, watch_list).select("check_day").distinct()
 
 
 def unchecked_days(checks: DataFrame, watch_list: DataFrame, period: Period) -> DataFrame:
@@ -113,8 +119,8 @@ def freshness(checks: DataFrame, watch_list: DataFrame, run_day: date) -> DataFr
     listed = with_listed_masks(list_rows(watch_list).distinct())
     days_stale = F.col("days_stale")
     offsets = F.when(days_stale > 0, F.sequence(F.lit(0), days_stale - 1))
-    load_time = F.col("last_data_time") + F.make_dt_interval(F.col("offset"))
-    excused_offset = F.when(covers(F.col("listed_masks"), load_time), F.col("offset"))
+    excused = covers(F.col("listed_masks"), F.col("last_data_time"), days_later=F.col("offset"))
+    excused_offset = F.when(excused, F.col("offset"))
     return (
         skew_safe_join(listed, seen, ["tbl_name"], "left")
         .withColumn("offset", F.explode_outer(offsets))

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.functions.csv_fields import Reading, field_value, last_column, split_line
+from gapwatch.functions.csv_fields import Reading, field_value, is_sound, last_column, split_line
 from gapwatch.operators.checks import is_check, why_no_check, with_check_time
 from gapwatch.operators.relational import computed_once
 from gapwatch.period import Period
@@ -47,8 +47,10 @@ def is_broken() -> Column:
     return F.col("field_count").isNull()
 
 
-def broken_lines(records: DataFrame) -> DataFrame:
-    return _rejected(records, F.when(is_broken(), BROKEN))
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that cannot be split into fields, in the shape of a quarantine."""
+    broken = _data_lines(lines).where(~is_sound(F.col("line")))
+    return broken.withColumns({"reason": F.lit(BROKEN), "field_count": F.lit(None).cast("int")})
 
 
 def lines_without_check(records: DataFrame) -> DataFrame:
@@ -82,11 +84,14 @@ def delivery_calendar(lines: DataFrame, period: Period) -> DataFrame:
     return days.fillna({"has_file": False})
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+
+
 def _records(lines: DataFrame, names: Sequence[str], reading: Reading) -> DataFrame:
     """Data lines with named fields, `field_count`, `repaired` and the last field read cut."""
-    data_lines = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     fields, last = F.col("fields"), len(names) - 1
-    return computed_once(data_lines, "fields", split_line(F.col("line"))).select(
+    return computed_once(_data_lines(lines), "fields", split_line(F.col("line"))).select(
         *LINE_COLUMNS,
         *(field_value(fields, position).alias(name) for position, name in enumerate(names[:last])),
         last_column(fields, last, reading).alias(names[last]),

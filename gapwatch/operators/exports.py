@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.functions.schedules import compile_schedule, covers
+from gapwatch.functions.schedules import compile_schedule, covers, expects_gap
 from gapwatch.functions.statuses import is_failing, verdict
 from gapwatch.functions.text import trimmed
-from gapwatch.functions.times import data_time, parse_export_time, whole_seconds
+from gapwatch.functions.times import parse_export_time, whole_seconds
 from gapwatch.operators.checks import NO_NAME, OWN_SCHEDULE, is_check, why_no_check
 from gapwatch.operators.relational import computed_once, reduce_by, skew_safe_join
 from gapwatch.operators.watch_list import watched_names
@@ -48,7 +48,7 @@ def both_day_verdicts(export: DataFrame) -> DataFrame:
         "check_time",
         F.col(OWN_SCHEDULE).alias("schedule"),
         verdict(covers(masks, moment)).alias("same_day_verdict"),
-        verdict(covers(masks, data_time(moment))).alias("prior_day_verdict"),
+        verdict(expects_gap(masks, moment)).alias("prior_day_verdict"),
     )
 
 

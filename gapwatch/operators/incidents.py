@@ -66,9 +66,8 @@ def likely_causes(
     began_at = F.col("began_at")
     spread_seconds = F.greatest(seconds_between(began_at, F.col("spread_until")), F.lit(1))
     timing = 1 - seconds_between(began_at, F.col("first_failed_at")) / spread_seconds
-    earlier = (
-        Window.partitionBy("tbl_name").orderBy("check_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy("tbl_name").orderBy("check_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     history = F.sum("timing_score").over(earlier) / (F.count("*").over(earlier) + 1)
     suspects = checkpointed(
         skew_safe_join(with_schema_name(alerts), mass_failures, SCHEMA_DAY, "left")

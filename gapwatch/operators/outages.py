@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwatch.functions.statuses import is_failing
+from gapwatch.functions.statuses import HAS_DATA, has_status, is_failing
 from gapwatch.functions.text import schema_of
 from gapwatch.functions.times import seconds_between
 from gapwatch.operators.checks import TABLE_DAY
 from gapwatch.operators.relational import with_positions
-from gapwatch.operators.verdicts import with_unexpected
+from gapwatch.operators.verdicts import judge_failures
 from gapwatch.operators.watch_list import only_watched
 from gapwatch.workspace import checkpointed
 
@@ -47,10 +47,11 @@ def outages(checks: DataFrame, watch_list: DataFrame, block_days: int = 16) -> D
     of `block_days`. Only a block's first and last piece can reach beyond it, so just those two are
     then ordered over the table's whole history and joined up.
     """
+    # Only failures go through the join: a table that isn't watched is left without down times.
+    successes = checks.where(has_status(HAS_DATA)).withColumn("unexpected", F.lit(False))
+    judged = judge_failures(checks, watch_list).unionByName(successes)
     down_time = F.when(F.col("down"), F.col("check_time"))
-    times = timeline(
-        with_unexpected(checks, watch_list), F.bool_or("unexpected").alias("unexpected")
-    ).select(
+    times = timeline(judged, F.bool_or("unexpected").alias("unexpected")).select(
         "tbl_name",
         F.floor(F.unix_date("check_day") / block_days).alias("block"),
         F.col("check_time").alias("begins_at"),

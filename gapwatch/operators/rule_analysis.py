@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_fields import Reading
 from gapwatch.functions.schedules import Numbering
-from gapwatch.functions.statuses import is_alertable, is_failing
+from gapwatch.functions.statuses import is_alertable
 from gapwatch.operators import unresolved
 from gapwatch.operators.checks import OWN_SCHEDULE, TABLE_DAY
 from gapwatch.operators.deliveries import delivered_checks
@@ -22,10 +22,10 @@ from gapwatch.operators.verdicts import (
     is_alerted,
     judge,
     judge_by_entries,
+    judge_failures,
     table_days,
-    with_unexpected,
 )
-from gapwatch.operators.watch_list import least_entries, with_shared_masks
+from gapwatch.operators.watch_list import least_entries, shared_entries
 
 
 def rule_disagreements(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def rule_disagreements(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     which is replayed as of the end of each day.
     """
     judged = judge(table_days(checks, *unresolved.closing_state()), watch_list)
-    days = with_shared_masks(judged, watch_list)
+    days = judged.join(shared_entries(watch_list), "tbl_name")
     return days.where(is_alerted() != unresolved.is_reported()).select(
         *TABLE_DAY,
         F.when(is_alerted(), "job").otherwise("requirement").alias("fired"),
@@ -52,7 +52,7 @@ def masked_failures(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     """
     hidden_time = F.when(F.col("unexpected") & is_alertable(), F.col("check_time"))
     days = deciding_checks(
-        with_unexpected(checks.where(is_failing()), watch_list),
+        judge_failures(checks, watch_list),
         F.min(hidden_time).alias("first_hidden_time"),
         F.count_distinct(hidden_time).alias("hidden_times"),
     )

@@ -18,7 +18,7 @@ from gapwatch.functions.statuses import is_failing
 from gapwatch.operators.checks import OWN_SCHEDULE
 from gapwatch.operators.relational import skew_safe_join
 from gapwatch.operators.results import NO_CHECKS, had_outcome
-from gapwatch.operators.watch_list import list_rows, with_shared_masks
+from gapwatch.operators.watch_list import list_rows, shared_entries
 
 ALERT = "alert"
 COMPLETE = "complete"
@@ -59,9 +59,8 @@ def unresolved_alert(dated_rows: DataFrame, watch_list: DataFrame, run_day: date
 
     Any row shows that the checker ran, even one without a name or for an unwatched table.
     """
-    tables = with_shared_masks(
-        dated_rows.groupBy("tbl_name").agg(*closing_state()), watch_list, "left"
-    )
+    states = dated_rows.groupBy("tbl_name").agg(*closing_state())
+    tables = states.join(shared_entries(watch_list), "tbl_name", "left")
     reported = F.when(F.col("inherits").isNotNull() & is_reported(), F.col("tbl_name"))
     summary = tables.agg(
         F.count("*").alias("tables"), F.sort_array(F.collect_list(reported)).alias("reported")

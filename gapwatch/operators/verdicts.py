@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions import messages
-from gapwatch.functions.schedules import Numbering, compile_schedule, covers
+from gapwatch.functions.schedules import Numbering, compile_schedule, expects_gap
 from gapwatch.functions.statuses import is_alertable, is_failing, verdict
 from gapwatch.functions.times import data_time, weekday
 from gapwatch.operators.checks import OWN_SCHEDULE, TABLE_DAY
@@ -27,7 +27,7 @@ from gapwatch.operators.relational import (
     skew_safe_join,
     unpacked,
 )
-from gapwatch.operators.watch_list import least_entries, with_shared_masks
+from gapwatch.operators.watch_list import least_entries, shared_entries
 
 VERDICT_COLUMNS = ("schedule", "gap_expected", "alert_status")
 
@@ -47,8 +47,11 @@ def table_days(checks: DataFrame, *measures: Column) -> DataFrame:
     The check's columns are null on a day without failures. The result is itself a frame of
     checks, so stored table days can be reduced again together with newly arrived checks.
     """
+    # Most checks pass, and their texts would only make the rows heavier to sort.
+    texts = {name: F.when(is_failing(), F.col(name)) for name in ("note", OWN_SCHEDULE)}
     deciding = newest_check(among=is_failing()).alias("deciding")
-    return unpacked(reduce_by(checks, TABLE_DAY, deciding, *measures), "deciding")
+    days = reduce_by(checks.withColumns(texts), TABLE_DAY, deciding, *measures)
+    return unpacked(days, "deciding")
 
 
 def deciding_checks(checks: DataFrame, *measures: Column) -> DataFrame:
@@ -61,7 +64,7 @@ def judge(
     watch_list: DataFrame | None,
     numbering: Numbering = Numbering.SATURDAY_ZERO,
 ) -> DataFrame:
-    """Keep the watched checks and add the `VERDICT_COLUMNS`.
+    """Keep the deciding checks of watched tables and add the `VERDICT_COLUMNS`.
 
     These are the `schedule` in effect, `gap_expected`, and `alert_status`, which is the check's
     status if it calls for an alert and null otherwise. Without a watch list every table counts,
@@ -84,7 +87,7 @@ def judge_by_entries(
     own, listed = F.col(OWN_SCHEDULE), F.col("listed_schedule")
     own_wins = F.col("inherits") & (listed.isNull() | own.isNull() | (own < listed))
     return _with_verdict(
-        skew_safe_join(checks, entries, keys),
+        checks.join(entries, list(keys)),
         F.when(own_wins, own).otherwise(listed),
         F.when(own_wins, compile_schedule(own, numbering)).otherwise(F.col("listed_masks")),
     ).drop("listed_schedule", "listed_masks", "inherits")
@@ -99,25 +102,25 @@ def alerts(checks: DataFrame, watch_list: DataFrame | None) -> DataFrame:
     return judge(deciding_checks(checks), watch_list).where(is_alerted())
 
 
-def with_unexpected(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """Keep the watched checks and judge each alone, whatever else its day holds.
+def judge_failures(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Keep the failing checks of watched tables and judge each alone, whatever else its day holds.
 
-    A check is `unexpected` if it fails and at least one schedule in effect doesn't cover it.
+    A failure is `unexpected` if at least one schedule in effect for it expects no gap.
     """
-    watched = with_shared_masks(checks, watch_list)
-    own_masks = F.when(F.col("inherits") & is_failing(), compile_schedule(F.col(OWN_SCHEDULE)))
-    moment = data_time(F.col("check_time"))
-    expected_by_all = covers(F.col("shared_masks"), moment) & (
-        ~F.col("inherits") | covers(F.col("own_masks"), moment)
+    failures = skew_safe_join(checks.where(is_failing()), shared_entries(watch_list), ["tbl_name"])
+    own_masks = F.when(F.col("inherits"), compile_schedule(F.col(OWN_SCHEDULE)))
+    check_time = F.col("check_time")
+    expected_by_all = expects_gap(F.col("shared_masks"), check_time) & (
+        ~F.col("inherits") | expects_gap(F.col("own_masks"), check_time)
     )
-    return computed_once(watched, "own_masks", own_masks).select(
-        *checks.columns, (is_failing() & ~expected_by_all).alias("unexpected")
+    return computed_once(failures, "own_masks", own_masks).select(
+        *checks.columns, (~expected_by_all).alias("unexpected")
     )
 
 
 def first_triggers(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     """Per watched table and day, the oldest NO_DATA or ERROR_DATA check that is unexpected."""
-    unexpected = with_unexpected(checks.where(is_alertable()), watch_list).where("unexpected")
+    unexpected = judge_failures(checks.where(is_alertable()), watch_list).where("unexpected")
     trigger = F.struct(
         F.col("check_time").alias("trigger_time"), F.col("status").alias("trigger_status")
     )
@@ -154,7 +157,7 @@ def audit_lines(judged: DataFrame) -> DataFrame:
 
 
 def _with_verdict(checks: DataFrame, schedule: Column, masks: Column) -> DataFrame:
-    gap_expected = covers(F.col("_masks"), data_time(F.col("check_time")))
+    gap_expected = expects_gap(F.col("_masks"), F.col("check_time"))
     alert_status = F.when(is_alertable() & ~gap_expected, F.col("status"))
     columns = dict(zip(VERDICT_COLUMNS, (schedule, gap_expected, alert_status), strict=True))
     return computed_once(checks, "_masks", masks).withColumns(columns).drop("_masks")

@@ -2,6 +2,9 @@
 
 The list is kept by hand, so a name may appear several times and with different schedules. It also
 grows with the warehouse, so nothing here forces a broadcast.
+
+Checks, of which one table may have any number, meet the list in a `skew_safe_join`. Rows that are
+already reduced to table days use a plain join, whose partitioning later steps per table reuse.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions import schedules
 from gapwatch.functions.schedules import Numbering
-from gapwatch.functions.times import data_time
 from gapwatch.operators.checks import OWN_SCHEDULE
 from gapwatch.operators.relational import computed_once, skew_safe_join
 
@@ -37,8 +39,13 @@ def watched_names(watch_list: DataFrame) -> DataFrame:
 
 
 def only_watched(rows: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """The rows whose `tbl_name` is on the list, each once."""
-    return skew_safe_join(rows, watched_names(watch_list), ["tbl_name"], "left_semi")
+    """The rows whose `tbl_name` is on the list, each once, for rows reduced to table days."""
+    return rows.join(watched_names(watch_list), "tbl_name", "left_semi")
+
+
+def only_watched_checks(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """`only_watched` for rows that aren't reduced."""
+    return skew_safe_join(checks, watched_names(watch_list), ["tbl_name"], "left_semi")
 
 
 def least_entries(
@@ -58,18 +65,17 @@ def least_entries(
     return with_listed_masks(entries, numbering)
 
 
-def with_shared_masks(rows: DataFrame, watch_list: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `inherits` and `shared_masks`, the moments that all of a table's listed schedules cover.
+def shared_entries(watch_list: DataFrame) -> DataFrame:
+    """One row per name with `inherits` and `shared_masks`, the moments all its schedules cover.
 
     That answers whether *some* schedule leaves a moment uncovered without a row per schedule.
     """
     shared = schedules.intersection(F.col("listed_masks"), F.col("listed_schedule").isNotNull())
-    entries = (
+    return (
         with_listed_masks(list_rows(watch_list))
         .groupBy("tbl_name")
         .agg(shared.alias("shared_masks"), _inherits())
     )
-    return skew_safe_join(rows, entries, ["tbl_name"], how)
 
 
 def pair_with_list_rows(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def pair_with_list_rows(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
         *checks.columns,
         F.coalesce(listed, own).alias("schedule"),
         source.alias("schedule_source"),
-        schedules.covers(F.col("masks"), data_time(F.col("check_time"))).alias("gap_expected"),
+        schedules.expects_gap(F.col("masks"), F.col("check_time")).alias("gap_expected"),
     )
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.jobs import backfill, csv_results, daily, notifications
+from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.operators import documents, mails, results, unresolved, verdicts
 from gapwatch.operators.checks import logged_since, parse_checks
 from gapwatch.operators.watch_list import pair_with_list_rows
@@ -20,7 +21,6 @@ from gapwatch.sources.datasets import (
     WATCH_LIST,
     WATCH_LIST_LINES,
 )
-from gapwatch.sources.raw_files import AlertInputs
 from gapwatch.workspace import scratch_folder
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.operators import verdicts
 from gapwatch.operators.checks import parse_checks
 from gapwatch.period import Period
 from gapwatch.sources.datasets import CHECK_LOG, WATCH_LIST
-from gapwatch.sources.raw_files import AlertInputs
 
 
 def alert_inputs(data_dir: str) -> AlertInputs:

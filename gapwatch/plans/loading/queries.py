@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.jobs import ingest, late_deliveries, watch_list_upkeep
+from gapwatch.operators.checks import OWN_SCHEDULE
 from gapwatch.period import Period
 from gapwatch.plans.defaults import HISTORY
 from gapwatch.sources.datasets import (
@@ -60,7 +61,7 @@ def check_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "merged-log")
     late_deliveries.seed_merged_log(CHECK_LOG.read(spark, data_dir), folder)
     merged = late_deliveries.merge_into_log(CHECK_LOG_LINES.read(spark, data_dir), folder)
-    return merged.select("tbl_name", "check_time", "status", "note", "data_non_exists_time", "origin")
+    return merged.select("tbl_name", "check_time", "status", "note", OWN_SCHEDULE, "origin")
 
 
 def table_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""Spark sessions with the settings that the jobs are tuned for. The jobs run in any other, too."""
 
 from __future__ import annotations
 
@@ -20,8 +20,29 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
+    # Jobs share their first steps, so compiled stages are worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A local disk lists a few years of day folders faster than a Spark job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    # Without native libraries Hadoop starts a process for every file it creates. These halve the
+    # files, by leaving out checksum files, and make starting a process cheap.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
+}
+
 
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to `spark-submit`."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def local_session(
+    app_name: str, cores: int = 8, overrides: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session on this one Linux machine, for trials and tests."""
+    parallelism = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(app_name, {**LOCAL_SETTINGS, **parallelism, **(overrides or {})})

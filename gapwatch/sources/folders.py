@@ -5,48 +5,51 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A path, resolved through the session's Hadoop file systems."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path)
-        self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, files: JavaObject, location: JavaObject, path: str) -> None:
+        self._files = files
+        self._location = location
+        self.path = path
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Folder:
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return cls(location.getFileSystem(spark._jsc.hadoopConfiguration()), location, path)
 
     def child(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path.rstrip('/')}/{name}")
+        location = self._location.suffix(f"/{name}")
+        return Folder(self._files, location, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
         """Whether the path, which may be a glob pattern, names anything."""
         return bool(self._files.globStatus(self._location))
 
-    def names(self) -> list[str]:
-        """The names of the direct children, sorted; none if the folder is absent."""
-        if not self._files.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+    def names(self) -> Iterator[str]:
+        """The names of the direct children; none if the folder is absent."""
+        if self._files.exists(self._location):
+            for entry in self._files.listStatus(self._location):
+                yield entry.getPath().getName()
 
-    def mark(self, name: str) -> None:
-        """Put an empty marker file into the folder."""
-        self._files.createNewFile(self.child(name)._location)
+    def create(self) -> None:
+        """Make this folder, which must be new."""
+        if self._files.exists(self._location):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._location)
 
     def create_for_session(self) -> None:
         """Make this new folder, to be removed when the application ends."""
-        self._create()
+        self.create()
         self._files.deleteOnExit(self._location)
 
     @contextmanager
     def until_success(self) -> Iterator[Folder]:
         """Make this new folder and remove it after the block. If the block fails, it stays."""
-        self._create()
+        self.create()
         yield self
         self._files.delete(self._location, True)
-
-    def _create(self) -> None:
-        if self._files.exists(self._location):
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._location)

@@ -1,4 +1,8 @@
-"""Partitioned output tables that a job can rerun over without doubling or losing rows."""
+"""Partitioned output tables that a job can rerun over without doubling or losing rows.
+
+A table is plain partitioned Parquet or JSON, written with Spark's dynamic partition overwrite, so
+any other tool can read it.
+"""
 
 from __future__ import annotations
 
@@ -12,21 +16,9 @@ from gapwatch.sources.datasets import no_rows
 from gapwatch.sources.folders import Folder
 from gapwatch.workspace import cached
 
-PLACEHOLDER = "_placeholder"
-"""Column that is true in the single row of an emptied partition, and null in real rows.
-
-Spark replaces just the partitions that get a row, so this is how a rerun empties one.
-"""
-
 Partitions = Iterable[object] | DataFrame
 """Partition values, or rows that stand for the partitions they fall into."""
 
-# Spark skips files and folders whose names start with an underscore.
-_STAGING = "_staging"
-_COMPLETE = "_COMPLETE"
-_PUBLISHED = "_PUBLISHED"
-_TO_REPLACE = "_TO_REPLACE"
-
 
 class Table:
     """A folder of Parquet or JSON files with one subfolder per value of `partition_by`.
@@ -47,57 +39,62 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self.file_format = file_format
-        self._folder = Folder(spark, path)
         self._empty = no_rows(spark, schema)
-        self._stored_schema = f"{schema}, {PLACEHOLDER} boolean"
+        self._folder = Folder.at(spark, path)
+        # Readers skip folders whose names start with an underscore.
+        self._staging = self._folder.child("_staging")
 
     def partitions(self) -> list[str]:
         """The stored partition values, as text."""
-        return self._partitions_in(self._folder)
+        prefix = f"{self.partition_by}="
+        names = self._folder.names()
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that `rows` fall into, as text."""
-        values = rows.select(self._partition_value()).distinct().collect()
-        return sorted(str(value) for (value,) in values)
+        values = rows.select(self._partition_value().cast("string")).distinct().collect()
+        return sorted(value for (value,) in values)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions or of all. Other folders aren't even listed."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else self._among(stored, partitions)
+        wanted = self.partitions() if partitions is None else self._stored_among(partitions)
         if not wanted:
             return self._empty
         folders = [f"{self.path}/{self.partition_by}={value}" for value in wanted]
-        rows = self._load(self.path, [self.path] if wanted == stored else folders)
-        return rows.where(F.col(PLACEHOLDER).isNull()).select(*self._empty.columns)
+        rows = self.spark.read.load(
+            self.path if partitions is None else folders,
+            self.file_format,
+            self._empty.schema,
+            basePath=self.path,
+        )
+        return self._own_columns(rows)
 
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty the other given ones."""
         self.recover()
-        self._swap(self._laid_out(rows), self._among(self.partitions(), partitions))
+        self._overwrite(rows, self._stored_among(partitions))
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
         """Like `replace`, for rows that were computed from these very partitions.
 
         The stored rows may be the only copy, and Spark swaps partitions one by one. The new rows
         are therefore staged in full first, so that `recover` can complete a swap cut short.
         """
-        outdated = self._among(self.partitions(), partitions)
+        outdated = self._stored_among(partitions)
         if not outdated:
             self.replace(rows)
             return
-        with self._folder.child(f"{_STAGING}/{uuid.uuid4().hex}").until_success() as staged:
-            self._write(self._laid_out(rows), staged.path)
-            for value in outdated:
-                staged.mark(self._marker(value))
-            staged.mark(_COMPLETE)
-            self._publish(staged)
+        with self._staging.child(uuid.uuid4().hex).until_success() as staged:
+            self._own_columns(rows).write.parquet(staged.child("rows").path)
+            with staged.child("swapping").until_success():
+                self._overwrite(self._staged_rows(staged), outdated)
 
     def recover(self) -> None:
         """Complete a `rewrite` that was stopped while its partitions were being swapped."""
-        staging = self._folder.child(_STAGING)
-        for staged in map(staging.child, staging.names()):
-            if staged.child(_COMPLETE).exists() and not staged.child(_PUBLISHED).exists():
-                self._publish(staged)
+        for staged in map(self._staging.child, self._staging.names()):
+            if staged.child("swapping").exists() and not staged.child("recovered").exists():
+                self._write(self._staged_rows(staged), "overwrite")
+                staged.child("recovered").create()
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -112,8 +109,8 @@ class Table:
             self.replace(combine(self._empty, changes))
             return self.partitions()
         with cached(changes):
-            touched = self.partitions_of(changes)
-            self.rewrite(combine(self.read(touched), changes), touched)
+            if touched := self.partitions_of(changes):
+                self.rewrite(combine(self.read(touched), changes), touched)
         return touched
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -122,7 +119,7 @@ class Table:
         def newer_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
-        return self.merge(rows.select(*self._empty.columns), newer_wins)
+        return self.merge(self._own_columns(rows), newer_wins)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys aren't stored yet, null equalling null. Nothing is rewritten.
@@ -130,9 +127,9 @@ class Table:
         The keys must be unique among `rows`.
         """
         self.recover()
-        stored, new = self.read(rows), rows.select(*self._empty.columns)
+        stored, new = self.read(rows), self._own_columns(rows)
         same = [new[key].eqNullSafe(stored[key]) for key in keys]
-        self._write(self._laid_out(new.join(stored, same, "left_anti")), self.path, "append")
+        self._write(new.join(stored, same, "left_anti"), "append")
 
     def _partition_value(self) -> Column:
         return F.col(self.partition_by)
@@ -141,55 +138,37 @@ class Table:
         """Give a small partition one file, and spread a large one over many tasks."""
         return rows.hint("rebalance", self.partition_by)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        extras = {
-            self.partition_by: self._partition_value(),
-            PLACEHOLDER: F.lit(None).cast("boolean"),
-        }
-        return self._distributed(rows.select(*self._empty.columns).withColumns(extras))
-
-    def _partitions_in(self, folder: Folder) -> list[str]:
-        prefix = f"{self.partition_by}="
-        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._empty.columns)
 
-    def _among(self, stored: list[str], partitions: Partitions) -> list[str]:
-        if not stored:
+    def _stored_among(self, partitions: Partitions) -> list[str]:
+        if not (stored := self.partitions()):
             return []
         values = self.partitions_of(partitions) if isinstance(partitions, DataFrame) else partitions
         return sorted(set(map(str, values)).intersection(stored))
 
-    def _marker(self, value: str) -> str:
-        return f"{self.partition_by}={value}/{_TO_REPLACE}"
-
-    def _swap(self, rows: DataFrame, outdated: Sequence[str]) -> None:
-        """Write `rows`. An outdated partition that still has its marker afterwards got none."""
-        for value in outdated:
-            self._folder.mark(self._marker(value))
-        self._write(rows, self.path)
-        if emptied := [v for v in outdated if self._folder.child(self._marker(v)).exists()]:
-            value = F.col("value").cast(rows.schema[self.partition_by].dataType)
-            placeholders = (
-                self.spark.range(0, 1, numPartitions=1)
-                .select(F.explode(F.lit(emptied)).alias("value"))
-                .select(value.alias(self.partition_by), F.lit(True).alias(PLACEHOLDER))
-            )
-            self._write(self._empty.unionByName(placeholders, allowMissingColumns=True), self.path)
-
-    def _publish(self, staged: Folder) -> None:
-        self._swap(self._load(staged.path, [staged.path]), self._partitions_in(staged))
-        staged.mark(_PUBLISHED)
-
-    def _load(self, base_path: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema).format(self.file_format)
-        return reader.option("basePath", base_path).load(paths)
-
-    def _write(self, rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    def _staged_rows(self, staged: Folder) -> DataFrame:
+        return self.spark.read.schema(self._empty.schema).parquet(staged.child("rows").path)
+
+    def _overwrite(self, rows: DataFrame, outdated: Sequence[str]) -> None:
+        """Write `rows`, and an empty file over each outdated partition that gets none of them.
+
+        Dynamic overwrite leaves such a partition as it was, which shows in an old file surviving.
+        """
+        folders = [self._folder.child(f"{self.partition_by}={value}") for value in outdated]
+        old_files = [next((n for n in f.names() if n.startswith("part-")), None) for f in folders]
+        self._write(rows, "overwrite")
+        nothing = self._empty.drop(self.partition_by)
+        for folder, old_file in zip(folders, old_files, strict=True):
+            if old_file and folder.child(old_file).exists():
+                nothing.write.save(folder.path, self.file_format, "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        keyed = self._own_columns(rows).withColumn(self.partition_by, self._partition_value())
         (
-            rows.write.format(self.file_format)
-            .mode(mode)
-            .options(partitionOverwriteMode="dynamic", ignoreNullFields=True)
-            .partitionBy(self.partition_by)
-            .save(path)
+            self._distributed(keyed)
+            .write.options(partitionOverwriteMode="dynamic", ignoreNullFields=True)
+            .save(self.path, self.file_format, mode, self.partition_by)
         )
 
 
@@ -210,8 +189,7 @@ class KeyedTable(Table):
         self, spark: SparkSession, path: str, schema: str, key: str = "tbl_name", buckets: int = 8
     ) -> None:
         super().__init__(spark, path, schema, partition_by="bucket")
-        self._stored_schema += ", bucket int"
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""

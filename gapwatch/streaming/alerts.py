@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gapwatch.functions.statuses import is_alertable
 from gapwatch.operators import merges, outages, results, verdicts
 from gapwatch.operators.checks import TABLE_DAY, parse_checks
-from gapwatch.operators.watch_list import only_watched
+from gapwatch.operators.watch_list import only_watched_checks
 from gapwatch.sources.tables import RowPerDayTable, Table
 from gapwatch.streaming.running import LiveJob, each_batch
 from gapwatch.workspace import cached
@@ -63,7 +63,7 @@ def live_recovery_notices(log: DataFrame, watch_list: DataFrame, folder: str) ->
     notices = Table(spark, f"{folder}/recovery_notices", schema)
 
     def extend(stored: DataFrame, checks: DataFrame) -> DataFrame:
-        return outages.extend_timeline(stored, only_watched(checks, watch_list))
+        return outages.extend_timeline(stored, only_watched_checks(checks, watch_list))
 
     def update(checks: DataFrame) -> None:
         days = timelines.merge(checks, extend)

@@ -101,7 +101,8 @@ def live_silences(
     def update(checks: DataFrame) -> None:
         spans = activity.slot_spans(checks, "tbl_name", max_pause).drop("slot")
         stretches.merge(only_watched(spans, watch_list), extend)
-        silences.overwrite(activity.silences(stretches.read(), horizon or datetime.now(), max_pause))
+        until = horizon or datetime.now()
+        silences.overwrite(activity.silences(stretches.read(), until, max_pause))
 
     checks = parse_checks(log).select("tbl_name", "check_time")
     if horizon is not None:

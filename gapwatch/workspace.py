@@ -27,14 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     temporary = Path(tempfile.gettempdir(), f"gapwatch-{uuid.uuid4().hex}").as_uri()
-    Folder(spark, temporary).create_for_session()
+    Folder.at(spark, temporary).create_for_session()
     context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder, kept until the application ends."""
-    folder = Folder(spark, shared_folder(spark)).child(f"{label}-{uuid.uuid4().hex}")
+    folder = Folder.at(spark, shared_folder(spark)).child(f"{label}-{uuid.uuid4().hex}")
     folder.create_for_session()
     return folder.path
 
