@@ -27,9 +27,7 @@ LOCAL_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A local disk lists a few years of day folders faster than a Spark job to list them starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
-    # Without native libraries Hadoop starts a process for every file it creates. These halve the
-    # files, by leaving out checksum files, and make starting a process cheap.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # Without native libraries Hadoop starts a process for every file it creates; vfork is quicker.
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
 }
 

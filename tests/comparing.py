@@ -48,13 +48,15 @@ def assert_same_rows(
     )
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the statement's columns, in its order and types, and its rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result has the statement's columns, in order and type, and its rows. Counts those."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES[str(kind)] for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 def _comparable(value: object) -> object:
