@@ -89,8 +89,9 @@ def frequent_notes(checks: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(note, {tracked})").alias("sketch"),
             F.count("*").alias("checks"),
         )
+        # Without a key, an empty log would have Spark merge no sketches, which it cannot do.
+        .groupBy(F.lit("all"))
         .agg(merged, F.sum("checks").alias("total_checks"))
-        .where(F.col("total_checks") > 0)
     )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
     return overall.select(estimates.alias("note", "estimated_checks"), "total_checks").where(
