@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.sources.datasets import RESULT_DOCUMENTS
-from gapwatch.sources.tables import KeyedTable, RowPerDayTable, Table
+from gapwatch.sources.tables import RowPerDayTable, Table
 
 ENVELOPE_SCHEMA = "sender string, recipient string, charset string"
 
@@ -56,4 +56,5 @@ def line_quarantine(spark: SparkSession, folder: str, name: str) -> Table:
 
 def document_quarantine(spark: SparkSession, folder: str, name: str) -> Table:
     """The result documents that were kept out of the table `name` because they can't be read."""
-    return KeyedTable(spark, f"{folder}/{name}_quarantine", RESULT_DOCUMENTS.schema, "run_id", 1)
+    schema = f"{RESULT_DOCUMENTS.schema}, written_on date"
+    return Table(spark, f"{folder}/{name}_quarantine", schema, "written_on")

@@ -32,9 +32,9 @@ def weekly_profiles(checks: DataFrame, watch_list: DataFrame, min_days: int = 14
 def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
     """Add each profile's `cluster` by k-means. Equal profiles always share one."""
     points = checkpointed(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    # Spark's k-means fails unless it has two different points.
-    (varied,) = points.agg(F.min("profile") != F.max("profile")).first()
-    if not varied:
+    # Spark's k-means fails unless its first steps find `k` different points, and at least two.
+    k = points.select("profile").distinct().limit(clusters).count()
+    if k < 2:
         return points.drop("features").withColumn("cluster", F.lit(0))
-    learner = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster")
+    learner = KMeans(k=k, initSteps=5, seed=seed, tol=0.01, predictionCol="cluster")
     return learner.fit(points).transform(points).drop("features")

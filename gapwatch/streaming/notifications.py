@@ -39,6 +39,7 @@ def live_notifications(documents: DataFrame, folder: str) -> LiveJob:
 
     runs = decode_documents(documents).select(
         *documents.columns,
+        "written_on",
         "readable",
         "report_date",
         html_subject().alias("subject"),

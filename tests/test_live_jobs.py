@@ -111,7 +111,7 @@ def test_notifications_follow_the_last_run(spark, awkward_dir, tmp_path):
     documents = RESULT_DOCUMENTS.read(spark, awkward_dir)
     unreadable = decode_documents(documents).where("NOT readable").select(*documents.columns)
     quarantine = document_quarantine(spark, feed.folder, "pending_notifications")
-    assert_same_rows(quarantine.read(), unreadable)
+    assert_same_rows(quarantine.read().drop("written_on"), unreadable)
 
 
 def test_a_late_failure_withdraws_a_notice_and_touches_no_other_day(spark, tmp_path):

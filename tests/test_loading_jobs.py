@@ -106,7 +106,8 @@ def test_unreadable_documents_are_kept_and_reruns_double_nothing(spark, folder):
     assert_same_rows(loaded.select("run_id", "readable"), [(1, True), (2, False), (3, True)])
     assert_same_rows(outbox.where("due").select("run_id", "recipient"), [(1, ENVELOPE.recipient)])
     for name in ("documents", "notification_outbox"):
-        assert_same_rows(document_quarantine(spark, folder, name).read(), DOCUMENTS[1:2])
+        quarantine = document_quarantine(spark, folder, name).read()
+        assert_same_rows(quarantine, [(*DOCUMENTS[1], MONDAY)])
 
 
 def test_delivery_results_rerun_one_day_and_set_broken_lines_aside(spark, folder):

@@ -96,9 +96,9 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir):
     assert len(placed) == len(dict(placed))
 
 
-@pytest.mark.parametrize("different", [0, 1, 2])
+@pytest.mark.parametrize("different", [0, 1, 2, 7])
 def test_fewer_different_profiles_than_clusters(spark, different):
-    share = F.floor(F.col("id") / 3) / 2
+    share = F.floor(F.col("id") / 3) / 8
     profiles = spark.range(3 * different).select(F.array_repeat(share, 7).alias("profile"))
     clusters = weekly_profiles.cluster_profiles(profiles).select("cluster")
     assert_same_rows(clusters, [(number,) for number in range(different)] * 3)
