@@ -1 +1,5 @@
-"""Column expressions: times, statuses, schedules, CSV fields, JSON documents and mail texts."""
+"""Column expressions: times, statuses, schedules, CSV fields, JSON documents and mail texts.
+
+Building a column takes a call into the JVM for each of its parts, so those in constant use are
+cached. Columns are immutable and belong to no session.
+"""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -83,6 +83,12 @@ def compile_schedule(schedule: Column, numbering: Numbering = Numbering.SATURDAY
     return F.when(has_five_fields(schedule), masks)
 
 
+@cache
+def masks_of(column: str, numbering: Numbering = Numbering.SATURDAY_ZERO) -> Column:
+    """`compile_schedule` of the column with the given name."""
+    return compile_schedule(F.col(column), numbering)
+
+
 def admits(masks: Column, field: Field, value: Column) -> Column:
     return F.bit_get(masks[field.position], value) == 1
 
@@ -115,6 +121,12 @@ def expects_gap(masks: Column, check_time: Column) -> Column:
     return covers(masks, check_time, days_later=-1)
 
 
+@cache
+def gap_expected_by(masks: str) -> Column:
+    """`expects_gap` for the row's `check_time` and the column of masks with the given name."""
+    return expects_gap(F.col(masks), F.col("check_time"))
+
+
 def intersection(masks: Column, among: Column) -> Column:
     """Aggregate: masks of the moments that every schedule `among` the group's rows covers.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.jobs.outputs import ENVELOPE_SCHEMA, Envelope, audit_table, result_table, text_outbox
-from gapwatch.operators import mails, results, unresolved, verdicts
+from gapwatch.operators import coverage, mails, results, unresolved, verdicts
 from gapwatch.operators.checks import dated_rows, logged_since
 from gapwatch.period import Period
 from gapwatch.sources.tables import RowPerDayTable, Table
@@ -27,8 +27,13 @@ class Evaluation:
 
 def evaluate(spark: SparkSession, period: Period, inputs: AlertInputs) -> Evaluation:
     """Judge a period. Without a log every day is `no_file`; without a list all tables count."""
-    checks = inputs.read_checks(spark, period)
-    judged = verdicts.judge(verdicts.table_days(checks), inputs.read_watch_list(spark))
+    checks, watch_list = inputs.read_checks(spark, period), inputs.read_watch_list(spark)
+    if inputs.is_columnar:
+        # A second scan of two columns costs less than sorting the passing checks with the rest.
+        failures = verdicts.judge(verdicts.deciding_checks(checks), watch_list)
+        judged = results.with_checked_days(failures, coverage.checked_days(checks, watch_list))
+    else:
+        judged = verdicts.judge(verdicts.table_days(checks), watch_list)
     days = period.calendar(spark).withColumn("has_file", F.lit(inputs.has_log(spark)))
     return Evaluation(judged, results.day_outcomes(judged, days))
 

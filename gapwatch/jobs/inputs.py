@@ -35,6 +35,10 @@ class AlertInputs:
     csv_options: Mapping[str, str] = field(default_factory=dict)
     log_by_day: bool = False
 
+    @property
+    def is_columnar(self) -> bool:
+        return self.log_by_day or self.file_format in ("parquet", "orc")
+
     def has_log(self, spark: SparkSession) -> bool:
         return Folder.at(spark, self.log_path).exists()
 

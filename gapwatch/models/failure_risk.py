@@ -15,6 +15,8 @@ from gapwatch.functions.statuses import is_failing
 from gapwatch.functions.times import is_weekend, weekday
 from gapwatch.models import ModelRun
 from gapwatch.operators.checks import TABLE_DAY
+from gapwatch.operators.day_sets import each_day, table_months
+from gapwatch.operators.relational import spread_by
 from gapwatch.operators.watch_list import least_entries
 from gapwatch.period import Period
 from gapwatch.workspace import checkpointed
@@ -38,13 +40,14 @@ def risk_examples(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     those of a failure over all these days, over the same weekday, and over the days on which the
     listed schedule expected the same as for this one.
     """
-    days = checks.groupBy(*TABLE_DAY).agg(F.bool_or(is_failing()).alias("failed"))
+    months = spread_by(table_months(checks, failed=is_failing()), "tbl_name")
     data_day = F.date_sub("check_day", 1)
     by_day = Window.partitionBy("tbl_name").orderBy("check_day")
     return (
-        days.join(least_entries(watch_list), "tbl_name")
+        each_day(months.join(least_entries(watch_list), "tbl_name"), "failed")
         .select(
-            *days.columns,
+            *TABLE_DAY,
+            "failed",
             covers_day(F.col("listed_masks"), data_day).alias("gap_listed"),
             is_weekend(data_day).alias("weekend_data"),
         )

@@ -12,14 +12,9 @@ from gapwatch.functions.statuses import HAS_DATA, has_status, is_failing
 from gapwatch.functions.text import folded_name
 from gapwatch.functions.times import days_from_to
 from gapwatch.operators.checks import TABLE_DAY
+from gapwatch.operators.day_sets import each_day, watched_months
 from gapwatch.operators.relational import skew_safe_join
-from gapwatch.operators.watch_list import (
-    list_rows,
-    only_watched,
-    only_watched_checks,
-    watched_names,
-    with_listed_masks,
-)
+from gapwatch.operators.watch_list import list_rows, only_watched, watched_names, with_listed_masks
 from gapwatch.period import Period
 from gapwatch.workspace import checkpointed
 
@@ -48,9 +43,10 @@ def daily_coverage(dated_rows: DataFrame, watch_list: DataFrame, period: Period)
     )
 
 
-def checked_days(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+def checked_days(checks: DataFrame, watch_list: DataFrame | None) -> DataFrame:
     """Every `check_day` on which at least one watched table was checked."""
-    return only_watched_checks(checks, watch_list).select("check_day").distinct()
+    months = watched_months(checks, watch_list)
+    return each_day(months.groupBy("month").agg(F.bit_or("checked").alias("checked")))
 
 
 def unchecked_days(checks: DataFrame, watch_list: DataFrame, period: Period) -> DataFrame:

@@ -6,8 +6,8 @@ line after the header. It is *broken* if its quotes don't make sound CSV.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,11 +88,16 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
 
 
-def _records(lines: DataFrame, names: Sequence[str], reading: Reading) -> DataFrame:
-    """Data lines with named fields, `field_count`, `repaired` and the last field read cut."""
+def _records(lines: DataFrame, names: tuple[str, ...], reading: Reading) -> DataFrame:
+    split = computed_once(_data_lines(lines), "fields", split_line(F.col("line")))
+    return split.select(*LINE_COLUMNS, *_record_columns(names, reading))
+
+
+@cache
+def _record_columns(names: tuple[str, ...], reading: Reading) -> tuple[Column, ...]:
+    """A split line's named fields, the last one also read cut, `field_count` and `repaired`."""
     fields, last = F.col("fields"), len(names) - 1
-    return computed_once(_data_lines(lines), "fields", split_line(F.col("line"))).select(
-        *LINE_COLUMNS,
+    return (
         *(field_value(fields, position).alias(name) for position, name in enumerate(names[:last])),
         last_column(fields, last, reading).alias(names[last]),
         last_column(fields, last, Reading.CUT).alias("cut_schedule"),

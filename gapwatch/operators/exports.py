@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.functions.schedules import compile_schedule, covers, expects_gap
+from gapwatch.functions.schedules import covers, expects_gap, masks_of
 from gapwatch.functions.statuses import is_failing, verdict
 from gapwatch.functions.text import trimmed
 from gapwatch.functions.times import parse_export_time, whole_seconds
@@ -42,7 +42,7 @@ def both_day_verdicts(export: DataFrame) -> DataFrame:
     """Each exported failure judged by its own schedule, at check time and a day earlier."""
     failures = export_rows(export).where(is_check() & is_failing())
     masks, moment = F.col("masks"), F.col("check_time")
-    return computed_once(failures, "masks", compile_schedule(F.col(OWN_SCHEDULE))).select(
+    return computed_once(failures, "masks", masks_of(OWN_SCHEDULE)).select(
         "tbl_name",
         "status",
         "check_time",

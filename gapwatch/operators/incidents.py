@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwatch.functions.statuses import ERROR_DATA, NO_DATA, is_failing
+from gapwatch.functions.statuses import ERROR_DATA, NO_DATA, has_status
 from gapwatch.functions.text import note_outline
 from gapwatch.functions.times import seconds_between
-from gapwatch.operators.checks import SCHEMA_DAY, with_schema_name
+from gapwatch.operators import verdicts
+from gapwatch.operators.checks import SCHEMA_DAY, TABLE_DAY, with_schema_name
 from gapwatch.operators.relational import skew_safe_join
 from gapwatch.operators.trends import schema_days
-from gapwatch.operators.verdicts import deciding_checks, is_alerted, judge, table_days
 from gapwatch.workspace import checkpointed
 
 CAUSE_WEIGHTS = {"timing_score": 0.5, "note_score": 0.2, "history_score": 0.3}
@@ -31,14 +31,17 @@ class IncidentRule:
         return (alerted >= self.min_tables) & (alerted >= F.col("checked_tables") * self.min_share)
 
 
-def incidents(judged: DataFrame, rule: IncidentRule = IncidentRule()) -> DataFrame:
+def incidents(
+    checks: DataFrame, watch_list: DataFrame, rule: IncidentRule = IncidentRule()
+) -> DataFrame:
     """One row per incident, standing for all the alerts of its schema and day."""
-    any_bad_data = F.bool_or(F.col("alert_status") == ERROR_DATA)
     return schema_days(
-        judged,
-        F.when(any_bad_data, ERROR_DATA).otherwise(NO_DATA).alias("status"),
-        F.sort_array(F.collect_list(F.when(is_alerted(), F.col("tbl_name")))).alias("tables"),
-        F.min(F.when(is_alerted(), F.col("check_time"))).alias("first_alert_time"),
+        checks,
+        watch_list,
+        verdicts.alerts(checks, watch_list),
+        F.when(F.bool_or(has_status(ERROR_DATA)), ERROR_DATA).otherwise(NO_DATA).alias("status"),
+        F.sort_array(F.collect_list("tbl_name")).alias("tables"),
+        F.min("check_time").alias("first_alert_time"),
     ).where(rule.is_met())
 
 
@@ -54,17 +57,17 @@ def likely_causes(
       the same symptom, while the faulty one tends to say something else.
     * `history_score`: how often its earlier alerts led an incident rather than standing alone.
     """
-    failed_at = F.min(F.when(is_failing(), F.col("check_time"))).alias("first_failed_at")
-    alerted_at = F.when(is_alerted(), F.col("first_failed_at"))
-    mass_failures = schema_days(
-        judge(table_days(checks, failed_at), watch_list),
-        F.min(alerted_at).alias("began_at"),
-        F.max(alerted_at).alias("spread_until"),
-    ).where(rule.is_met())
-    alerts = judge(deciding_checks(checks, failed_at), watch_list).where(is_alerted())
+    failures = verdicts.deciding_checks(checks, F.min("check_time").alias("first_failed_at"))
+    alerts = checkpointed(
+        verdicts.judge(failures, watch_list)
+        .where(verdicts.is_alerted())
+        .select(*TABLE_DAY, "status", "first_failed_at", note_outline("note").alias("note_outline"))
+    )
+    span = F.min("first_failed_at").alias("began_at"), F.max("first_failed_at").alias("ended_at")
+    mass_failures = schema_days(checks, watch_list, alerts, *span).where(rule.is_met())
 
     began_at = F.col("began_at")
-    spread_seconds = F.greatest(seconds_between(began_at, F.col("spread_until")), F.lit(1))
+    spread_seconds = F.greatest(seconds_between(began_at, F.col("ended_at")), F.lit(1))
     timing = 1 - seconds_between(began_at, F.col("first_failed_at")) / spread_seconds
     by_day = Window.partitionBy("tbl_name").orderBy("check_day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
@@ -77,7 +80,7 @@ def likely_causes(
             "tbl_name",
             "status",
             "first_failed_at",
-            note_outline("note").alias("note_outline"),
+            "note_outline",
             timing.alias("timing_score"),
         )
         .withColumn("history_score", F.coalesce(history, F.lit(0.0)))

@@ -10,7 +10,7 @@ from gapwatch.functions.text import normalised_note, note_outline, trimmed
 from gapwatch.functions.times import parse_check_time
 from gapwatch.operators.checks import is_check, with_schema_name
 from gapwatch.operators.deliveries import is_broken, log_records
-from gapwatch.operators.relational import reduce_by, skew_safe_join
+from gapwatch.operators.relational import skew_safe_join
 from gapwatch.workspace import checkpointed
 
 
@@ -25,15 +25,21 @@ def defects_by_schema(log: DataFrame) -> DataFrame:
         return F.sum(F.when(where, F.col(count)).otherwise(0))
 
     name, status = F.col("tbl_name"), F.col("status")
-    times = reduce_by(
-        log.groupBy(*log.columns).agg(F.count("*").alias("copies")),
-        ["tbl_name", "check_date"],
-        F.sum("copies").alias("log_rows"),
-        total("copies", status.isNull()).alias("null_statuses"),
-        total("copies", ~status.isin(KNOWN_STATUSES)).alias("other_statuses"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        (F.min(status) != F.max(status)).alias("conflicting"),
-    ).withColumn("valid", parse_check_time(F.col("check_date")).isNotNull())
+    # Statuses are compared by hash, because a minimum over text would have Spark sort the log.
+    status_hash = F.when(status.isNotNull(), F.xxhash64(status))
+    times = (
+        log.groupBy(*log.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("tbl_name", "check_date")
+        .agg(
+            F.sum("copies").alias("log_rows"),
+            total("copies", status.isNull()).alias("null_statuses"),
+            total("copies", ~status.isin(KNOWN_STATUSES)).alias("other_statuses"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            (F.min(status_hash) != F.max(status_hash)).alias("conflicting"),
+        )
+        .withColumn("valid", parse_check_time(F.col("check_date")).isNotNull())
+    )
     counts = {
         "log_rows": F.sum("log_rows"),
         "tables": name.isNotNull().cast("bigint"),

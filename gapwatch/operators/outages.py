@@ -16,7 +16,7 @@ from gapwatch.functions.statuses import HAS_DATA, has_status, is_failing
 from gapwatch.functions.text import schema_of
 from gapwatch.functions.times import seconds_between
 from gapwatch.operators.checks import TABLE_DAY
-from gapwatch.operators.relational import with_positions
+from gapwatch.operators.relational import skew_safe_join, with_positions
 from gapwatch.operators.verdicts import judge_failures
 from gapwatch.operators.watch_list import only_watched
 from gapwatch.workspace import checkpointed
@@ -33,11 +33,10 @@ def timeline(checks: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def extend_timeline(stored: DataFrame, checks: DataFrame) -> DataFrame:
-    """A stored timeline with further checks folded in, in whatever order they come."""
-    times = checks.where(F.col("status").isNotNull()).withColumn("down", is_failing())
-    both = stored.unionByName(times.select(*stored.columns))
-    return both.groupBy(*TABLE_DAY, "check_time").agg(F.bool_or("down").alias("down"))
+def up_and_down_times(checks: DataFrame) -> DataFrame:
+    """The checks that have a status, cut down to table, time and whether they found it `down`."""
+    with_status = checks.where(F.col("status").isNotNull())
+    return with_status.select(*TABLE_DAY, "check_time", is_failing().alias("down"))
 
 
 def outages(checks: DataFrame, watch_list: DataFrame, block_days: int = 16) -> DataFrame:
@@ -107,10 +106,15 @@ def recovery_statistics(outages: DataFrame) -> DataFrame:
 
 
 def flapping_days(checks: DataFrame, watch_list: DataFrame, min_flips: int = 3) -> DataFrame:
-    """Days on which a watched table changed between up and down at least `min_flips` times."""
+    """Days on which a watched table changed between up and down at least `min_flips` times.
+
+    A failure makes two flips at most, which rules out most days before any checks are sorted.
+    """
+    failures = checks.where(is_failing()).groupBy(*TABLE_DAY).count()
+    suspects = only_watched(failures.where(2 * F.col("count") >= min_flips), watch_list)
     was_down = F.lag("down").over(Window.partitionBy(*TABLE_DAY).orderBy("check_time"))
     days = (
-        timeline(checks)
+        timeline(skew_safe_join(checks, suspects, TABLE_DAY, "left_semi"))
         .withColumn("flipped", F.col("down") != was_down)
         .groupBy(*TABLE_DAY)
         .agg(
@@ -120,22 +124,27 @@ def flapping_days(checks: DataFrame, watch_list: DataFrame, min_flips: int = 3)
             F.max_by("down", "check_time").alias("ends_down"),
         )
     )
-    return only_watched(days.where(F.col("flips") >= min_flips), watch_list)
+    return days.where(F.col("flips") >= min_flips)
 
 
-def same_day_recoveries(timeline: DataFrame) -> DataFrame:
-    """Tables and days whose last down time is followed by an up time on the same day."""
-    down_time = F.when(F.col("down"), F.col("check_time"))
-    afterwards = F.when(F.col("check_time") > F.col("last_down"), F.col("check_time"))
-    return (
-        timeline.withColumn("last_down", F.max(down_time).over(Window.partitionBy(*TABLE_DAY)))
+def same_day_recoveries(times: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Watched tables and days whose last down time is followed by an up time on the same day.
+
+    `times` are `up_and_down_times`. Repeats among them change nothing.
+    """
+    failures = (
+        times.where("down")
         .groupBy(*TABLE_DAY)
         .agg(
-            F.min(down_time).alias("first_failed_at"),
-            F.max(down_time).alias("last_failed_at"),
-            F.min(afterwards).alias("recovered_at"),
+            F.min("check_time").alias("first_failed_at"),
+            F.max("check_time").alias("last_failed_at"),
         )
-        .where(F.col("recovered_at").isNotNull())
+    )
+    return (
+        skew_safe_join(times.where("NOT down"), only_watched(failures, watch_list), TABLE_DAY)
+        .where(F.col("check_time") > F.col("last_failed_at"))
+        .groupBy(*failures.columns)
+        .agg(F.min("check_time").alias("recovered_at"))
     )
 
 

@@ -63,9 +63,12 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions. Asked for by number, they aren't coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to fan out over all the session's shuffle partitions.
+
+    Adaptive execution would go by their few bytes and leave the work to a handful of tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def sliced_join(
@@ -86,7 +89,7 @@ def sliced_join(
 
     def dealt(rows: DataFrame, slice_number: Column) -> DataFrame:
         rows = skew_safe_join(rows, crowded, [key], "left").withColumn("_slice", slice_number)
-        return rows.drop("_slices").repartition(shuffle_partitions(rows), key, "_slice")
+        return spread_by(rows.drop("_slices"), key, "_slice")
 
     visiting = dealt(left, F.explode(F.sequence(F.lit(0), slices - 1)))
     resident = dealt(right, F.pmod(F.xxhash64(*right.columns), slices))

@@ -18,6 +18,11 @@ EVALUATED = "evaluated"
 TABLE_LISTS = ("no_data_tables", "error_data_tables")
 
 
+def with_checked_days(judged_failures: DataFrame, checked_days: DataFrame) -> DataFrame:
+    """Judged failures plus an empty row per checked day, which stands for its passing tables."""
+    return judged_failures.unionByName(checked_days, allowMissingColumns=True)
+
+
 def checked_day_outcomes(judged: DataFrame) -> DataFrame:
     """The `outcome`, `status` and lists of alerted tables of each day among judged table days.
 

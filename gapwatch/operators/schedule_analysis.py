@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions import schedules
-from gapwatch.functions.schedules import FIELDS, HOURS, MINUTES, compile_schedule
+from gapwatch.functions.schedules import FIELDS, HOURS, MINUTES, masks_of
 from gapwatch.functions.statuses import HAS_DATA, NO_DATA, has_status
 from gapwatch.functions.times import weekday
-from gapwatch.operators.checks import OWN_SCHEDULE, TABLE_DAY
-from gapwatch.operators.relational import computed_once, skew_safe_join
+from gapwatch.operators.checks import OWN_SCHEDULE
+from gapwatch.operators.day_sets import each_day, table_months
+from gapwatch.operators.relational import computed_once, skew_safe_join, spread_by
 from gapwatch.operators.snapshots import settled_schedules
 from gapwatch.operators.watch_list import list_rows, pair_with_list_rows
 from gapwatch.period import Period
@@ -25,7 +26,7 @@ def value_sets(log: DataFrame, watch_list: DataFrame) -> DataFrame:
     texts = log.select(OWN_SCHEDULE).union(watch_list.select(OWN_SCHEDULE)).toDF("schedule")
     schedule = F.col("schedule")
     compiled = texts.where(schedule.isNotNull()).distinct()
-    return compiled.withColumn("masks", compile_schedule(schedule)).select(
+    return compiled.withColumn("masks", masks_of("schedule")).select(
         "schedule",
         F.size(schedules.split_fields(schedule)).alias("field_count"),
         *(schedules.admitted_values(F.col("masks"), field).alias(field.name) for field in FIELDS),
@@ -57,7 +58,7 @@ def problems(watch_list: DataFrame) -> DataFrame:
     found = F.array(*(F.when(test, problem) for problem, test in tests.items()))
     return (
         skew_safe_join(pairs, conflicts, ["tbl_name"])
-        .withColumn("masks", compile_schedule(schedule))
+        .withColumn("masks", masks_of("listed_schedule"))
         .select("tbl_name", schedule.alias("schedule"), F.explode(found).alias("problem"))
         .where(F.col("problem").isNotNull())
     )
@@ -78,7 +79,7 @@ def gap_calendar(watch_list: DataFrame, period: Period) -> DataFrame:
 
     minutes = sum(minutes_in(hour) for hour in range(HOURS.low, HOURS.high + 1))
     return (
-        computed_once(listed, "masks", compile_schedule(F.col("listed_schedule")))
+        computed_once(listed, "masks", masks_of("listed_schedule"))
         .where(~schedules.covers_nothing(masks))
         .withColumn("data_day", days)
         .where(schedules.covers_day(masks, F.col("data_day")))
@@ -100,7 +101,7 @@ def drift(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
             F.max("check_time").alias("last_check_time"),
         )
     )
-    same_values = F.coalesce(compile_schedule(own) == compile_schedule(listed), F.lit(False))
+    same_values = F.coalesce(masks_of("own_schedule") == masks_of("listed_schedule"), F.lit(False))
     return (
         skew_safe_join(copies, list_rows(watch_list).distinct(), ["tbl_name"])
         .where(own != listed)
@@ -123,12 +124,8 @@ def outdated_gaps(
     min_data_share: Fraction = Fraction(1, 2),
 ) -> DataFrame:
     """Tables that mostly do get data in their expected gaps, where an outage would be excused."""
-    days = (
-        pair_with_list_rows(checks, watch_list.distinct())
-        .where("gap_expected")
-        .groupBy(*TABLE_DAY)
-        .agg(F.bool_or(has_status(HAS_DATA)).alias("had_data"))
-    )
+    in_gaps = pair_with_list_rows(checks, watch_list.distinct()).where("gap_expected")
+    days = each_day(table_months(in_gaps, had_data=has_status(HAS_DATA)), "had_data")
     gap_days, days_with_data = F.count("*"), F.count_if("had_data")
     tables = days.groupBy("tbl_name").agg(
         gap_days.alias("gap_days"),
@@ -146,12 +143,12 @@ def suggested_gaps(
 
     Only days that found data or found none are evidence, and each speaks for the day before it.
     """
+    evidence = checks.where(F.col("status").isin(HAS_DATA, NO_DATA))
+    months = spread_by(table_months(evidence, had_data=has_status(HAS_DATA)), "tbl_name")
     weekdays = (
-        checks.where(F.col("status").isin(HAS_DATA, NO_DATA))
-        .groupBy(*TABLE_DAY)
-        .agg(F.bool_and(has_status(NO_DATA)).alias("empty"))
+        each_day(months, "had_data")
         .groupBy("tbl_name", weekday(F.date_sub("check_day", 1)).alias("weekday"))
-        .agg(F.count("*").alias("days"), F.count_if("empty").alias("empty_days"))
+        .agg(F.count("*").alias("days"), F.count_if(~F.col("had_data")).alias("empty_days"))
     )
     is_gap = _often("empty_days", "days", min_days, min_empty_share)
     tables = weekdays.groupBy("tbl_name").agg(

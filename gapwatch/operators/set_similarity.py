@@ -23,7 +23,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.operators.relational import shuffle_partitions, skew_safe_join, sliced_join
+from gapwatch.operators.relational import skew_safe_join, sliced_join, spread_by
 from gapwatch.workspace import checkpointed
 
 
@@ -60,8 +60,7 @@ def similar_sets(sets: DataFrame, likeness: Likeness, width: int | None = None)
     `shared_days`. `width`, the number of days in a signature, affects only the cost.
     """
     width = width or _width_for(sets)
-    # The sets are few in bytes but each fans out into many signatures, so they are spread out.
-    ordered = checkpointed(_rarest_first(sets).repartition(shuffle_partitions(sets), "set_id"))
+    ordered = checkpointed(spread_by(_rarest_first(sets), "set_id"))
     size = F.size("days")
 
     as_larger = likeness.overlap_as_larger(size)

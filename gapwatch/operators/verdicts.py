@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions import messages
-from gapwatch.functions.schedules import Numbering, compile_schedule, expects_gap
+from gapwatch.functions.schedules import Numbering, gap_expected_by, masks_of
 from gapwatch.functions.statuses import is_alertable, is_failing, verdict
 from gapwatch.functions.times import data_time, weekday
 from gapwatch.operators.checks import OWN_SCHEDULE, TABLE_DAY
@@ -71,8 +71,7 @@ def judge(
     with its own schedule.
     """
     if watch_list is None:
-        own = F.col(OWN_SCHEDULE)
-        return _with_verdict(checks, own, compile_schedule(own, numbering))
+        return _with_verdict(checks, F.col(OWN_SCHEDULE), masks_of(OWN_SCHEDULE, numbering))
     entries = least_entries(watch_list, numbering=numbering)
     return judge_by_entries(checks, entries, ["tbl_name"], numbering)
 
@@ -89,7 +88,7 @@ def judge_by_entries(
     return _with_verdict(
         checks.join(entries, list(keys)),
         F.when(own_wins, own).otherwise(listed),
-        F.when(own_wins, compile_schedule(own, numbering)).otherwise(F.col("listed_masks")),
+        F.when(own_wins, masks_of(OWN_SCHEDULE, numbering)).otherwise(F.col("listed_masks")),
     ).drop("listed_schedule", "listed_masks", "inherits")
 
 
@@ -108,10 +107,9 @@ def judge_failures(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     A failure is `unexpected` if at least one schedule in effect for it expects no gap.
     """
     failures = skew_safe_join(checks.where(is_failing()), shared_entries(watch_list), ["tbl_name"])
-    own_masks = F.when(F.col("inherits"), compile_schedule(F.col(OWN_SCHEDULE)))
-    check_time = F.col("check_time")
-    expected_by_all = expects_gap(F.col("shared_masks"), check_time) & (
-        ~F.col("inherits") | expects_gap(F.col("own_masks"), check_time)
+    own_masks = F.when(F.col("inherits"), masks_of(OWN_SCHEDULE))
+    expected_by_all = gap_expected_by("shared_masks") & (
+        ~F.col("inherits") | gap_expected_by("own_masks")
     )
     return computed_once(failures, "own_masks", own_masks).select(
         *checks.columns, (~expected_by_all).alias("unexpected")
@@ -157,7 +155,7 @@ def audit_lines(judged: DataFrame) -> DataFrame:
 
 
 def _with_verdict(checks: DataFrame, schedule: Column, masks: Column) -> DataFrame:
-    gap_expected = expects_gap(F.col("_masks"), F.col("check_time"))
+    gap_expected = gap_expected_by("_masks")
     alert_status = F.when(is_alertable() & ~gap_expected, F.col("status"))
     columns = dict(zip(VERDICT_COLUMNS, (schedule, gap_expected, alert_status), strict=True))
     return computed_once(checks, "_masks", masks).withColumns(columns).drop("_masks")

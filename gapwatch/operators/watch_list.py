@@ -30,8 +30,7 @@ def list_rows(watch_list: DataFrame) -> DataFrame:
 
 def with_listed_masks(rows: DataFrame, numbering: Numbering = Numbering.SATURDAY_ZERO) -> DataFrame:
     """Compile `listed_schedule` on the list's side of a join, once for all of a table's checks."""
-    masks = schedules.compile_schedule(F.col("listed_schedule"), numbering)
-    return rows.withColumn("listed_masks", masks)
+    return rows.withColumn("listed_masks", schedules.masks_of("listed_schedule", numbering))
 
 
 def watched_names(watch_list: DataFrame) -> DataFrame:
@@ -86,14 +85,14 @@ def pair_with_list_rows(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     """
     pairs = skew_safe_join(checks, with_listed_masks(list_rows(watch_list)), ["tbl_name"])
     own, listed = F.col(OWN_SCHEDULE), F.col("listed_schedule")
-    own_masks = schedules.compile_schedule(own)
+    own_masks = schedules.masks_of(OWN_SCHEDULE)
     masks = F.when(listed.isNull(), own_masks).otherwise(F.col("listed_masks"))
     source = F.when(listed.isNotNull(), "list").when(own.isNotNull(), "log").otherwise("none")
     return computed_once(pairs, "masks", masks).select(
         *checks.columns,
         F.coalesce(listed, own).alias("schedule"),
         source.alias("schedule_source"),
-        schedules.expects_gap(F.col("masks"), F.col("check_time")).alias("gap_expected"),
+        schedules.gap_expected_by("masks").alias("gap_expected"),
     )
 
 

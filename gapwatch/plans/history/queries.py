@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwatch.operators import incidents, outages, trends, verdicts
 from gapwatch.period import Period
 from gapwatch.plans.defaults import HISTORY, HISTORY_AFTER_FIRST_DAY
-from gapwatch.plans.inputs import checks_and_list, judged_days
+from gapwatch.plans.inputs import checks_and_list
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,19 +34,19 @@ def alert_changes(
     spark: SparkSession, data_dir: str, *, period: Period = HISTORY_AFTER_FIRST_DAY
 ) -> DataFrame:
     """Each day's alerts compared with the day before: new, ongoing, changed or gone."""
-    return trends.changes(judged_days(spark, data_dir, period.with_lead_in(1)), period)
+    return trends.changes(*checks_and_list(spark, data_dir, period.with_lead_in(1)), period)
 
 
 def monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly availability per table, per schema and overall; expected gaps don't count."""
-    return trends.availability_by_month(judged_days(spark, data_dir))
+    return trends.availability_by_month(*checks_and_list(spark, data_dir))
 
 
 def rolling_alert_rates(
     spark: SparkSession, data_dir: str, *, period: Period = HISTORY
 ) -> DataFrame:
     """Each schema's alert rate over the last 7 and 28 days, for every day."""
-    return trends.rolling_rates(judged_days(spark, data_dir), period)
+    return trends.rolling_rates(*checks_and_list(spark, data_dir), period)
 
 
 def noisiest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mass alerts folded into one incident per schema and day."""
-    return incidents.incidents(judged_days(spark, data_dir))
+    return incidents.incidents(*checks_and_list(spark, data_dir))
 
 
 def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:

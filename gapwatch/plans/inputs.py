@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.jobs.inputs import AlertInputs
-from gapwatch.operators import verdicts
 from gapwatch.operators.checks import parse_checks
 from gapwatch.period import Period
 from gapwatch.sources.datasets import CHECK_LOG, WATCH_LIST
@@ -23,9 +22,3 @@ def checks_and_list(
     spark: SparkSession, data_dir: str, period: Period | None = None
 ) -> tuple[DataFrame, DataFrame]:
     return read_checks(spark, data_dir, period), WATCH_LIST.read(spark, data_dir)
-
-
-def judged_days(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
-    """Every checked day of every watched table, judged by the daily alert rule."""
-    checks, watch_list = checks_and_list(spark, data_dir, period)
-    return verdicts.judge(verdicts.table_days(checks), watch_list)

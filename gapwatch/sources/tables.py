@@ -121,6 +121,10 @@ class Table:
 
         return self.merge(self._own_columns(rows), newer_wins)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as they are. A rerun adds them again, so readers must not mind repeats."""
+        self._write(rows, "append")
+
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys aren't stored yet, null equalling null. Nothing is rewritten.
 
@@ -129,7 +133,7 @@ class Table:
         self.recover()
         stored, new = self.read(rows), self._own_columns(rows)
         same = [new[key].eqNullSafe(stored[key]) for key in keys]
-        self._write(new.join(stored, same, "left_anti"), "append")
+        self.append(new.join(stored, same, "left_anti"))
 
     def _partition_value(self) -> Column:
         return F.col(self.partition_by)

@@ -6,17 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gapwatch.functions.statuses import is_alertable
-from gapwatch.operators import merges, outages, results, verdicts
+from gapwatch.functions.statuses import is_alertable, is_failing
+from gapwatch.operators import coverage, merges, outages, results, verdicts
 from gapwatch.operators.checks import TABLE_DAY, parse_checks
-from gapwatch.operators.watch_list import only_watched_checks
 from gapwatch.sources.tables import RowPerDayTable, Table
 from gapwatch.streaming.running import LiveJob, each_batch
 from gapwatch.workspace import cached
 
 
 def live_day_results(log: DataFrame, watch_list: DataFrame, folder: str) -> LiveJob:
-    """Keep the JSON result of every checked day current, also when its checks come late."""
+    """Keep the JSON result of every checked day current, also when its checks come late.
+
+    Only each table's deciding failure of a day is remembered. A passing check can show that the
+    checker ran, but never changes a verdict.
+    """
     spark = log.sparkSession
     judged_days = Table(spark, f"{folder}/live_judged_days", merges.JUDGED_SCHEMA)
     schema = (
@@ -24,10 +27,13 @@ def live_day_results(log: DataFrame, watch_list: DataFrame, folder: str) -> Live
         "error_data_tables array<string>"
     )
     day_results = RowPerDayTable(spark, f"{folder}/live_results", schema, file_format="json")
+    rejudge = partial(merges.rejudge, watch_list=watch_list)
 
     def update(checks: DataFrame) -> None:
-        days = judged_days.merge(checks, partial(merges.rejudge, watch_list=watch_list))
-        day_results.replace(results.checked_day_outcomes(judged_days.read(days)))
+        judged_days.merge(checks.where(is_failing()), rejudge)
+        with cached(coverage.checked_days(checks, watch_list)) as days:
+            judged = results.with_checked_days(judged_days.read(days), days)
+            day_results.replace(results.checked_day_outcomes(judged))
 
     return LiveJob(each_batch(parse_checks(log), update, day_results.path), day_results.read)
 
@@ -52,7 +58,8 @@ def live_recovery_notices(log: DataFrame, watch_list: DataFrame, folder: str) ->
     """Keep a notice for each table and day on which data came after the last failure.
 
     A late failure can fall between two successes, so each day's up and down times are kept and
-    the notices of the days that a batch touches are drawn from them afresh.
+    the notices of the days that a batch touches are drawn from them afresh. Times are only ever
+    appended, as one that a replayed batch stores twice changes no notice.
     """
     spark = log.sparkSession
     timelines = Table(spark, f"{folder}/live_timelines", outages.TIMELINE_SCHEMA)
@@ -62,12 +69,10 @@ def live_recovery_notices(log: DataFrame, watch_list: DataFrame, folder: str) ->
     )
     notices = Table(spark, f"{folder}/recovery_notices", schema)
 
-    def extend(stored: DataFrame, checks: DataFrame) -> DataFrame:
-        return outages.extend_timeline(stored, only_watched_checks(checks, watch_list))
-
-    def update(checks: DataFrame) -> None:
-        days = timelines.merge(checks, extend)
-        notices.replace(outages.same_day_recoveries(timelines.read(days)), days)
+    def update(times: DataFrame) -> None:
+        timelines.append(times)
+        days = timelines.partitions_of(times)
+        notices.replace(outages.same_day_recoveries(timelines.read(days), watch_list), days)
 
-    checks = parse_checks(log).select(*TABLE_DAY, "check_time", "status")
-    return LiveJob(each_batch(checks, update, notices.path), notices.read)
+    times = outages.up_and_down_times(parse_checks(log))
+    return LiveJob(each_batch(times, update, notices.path), notices.read)
