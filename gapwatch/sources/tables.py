@@ -169,9 +169,13 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         keyed = self._own_columns(rows).withColumn(self.partition_by, self._partition_value())
+        # Hadoop publishes all finished tasks with the job's attempt number. Left at its default,
+        # that includes those of a stopped write, whose rows this one is about to write again.
+        attempt = uuid.uuid4().int % (1 << 31)
         (
             self._distributed(keyed)
             .write.options(partitionOverwriteMode="dynamic", ignoreNullFields=True)
+            .option("mapreduce.job.application.attempt.id", attempt)
             .save(self.path, self.file_format, mode, self.partition_by)
         )
 

@@ -69,6 +69,14 @@ def test_add_missing_skips_stored_keys_even_if_null(spark, table):
     assert_same_rows(table.read(), [*STORED, (THIRD, "d", 5)])
 
 
+def test_the_finished_tasks_of_a_stopped_write_are_never_published(spark, table):
+    rows = frame(spark, SCHEMA, [(THIRD, "d", 5)])
+    left_behind = Path(table.path, "_temporary", "0", "task_202403250750_0001_m_000000")
+    rows.write.parquet(str(left_behind), partitionBy="check_day")
+    table.add_missing(rows, ["name"])
+    assert_same_rows(table.read(), [*STORED, (THIRD, "d", 5)])
+
+
 def test_a_swap_that_lost_a_partition_is_completed_by_the_next_write(spark, table, monkeypatch):
     def drop_partition_and_stop(*_):
         shutil.rmtree(Path(table.path, "check_day=2024-03-01"))
