@@ -76,6 +76,9 @@ def declare(parser: ArgumentParser, function: Callable[..., object]) -> None:
             parser.add_argument("--recipient", required=True, metavar="ADDRESS")
         elif name in INPUT_DATASETS:
             parser.add_argument(_flag(name), required=True, metavar="PATH")
+        elif name == "run_day" and parameter.default is parameter.empty:
+            today = {"default": date.today(), "help": "the day to judge, by default today"}
+            parser.add_argument(_flag(name), **(_OPTIONS[name] | today))
         elif name not in ("spark", "reading"):
             required = parameter.default is parameter.empty
             parser.add_argument(_flag(name), required=required, **_OPTIONS[name])

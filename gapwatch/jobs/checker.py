@@ -1,4 +1,7 @@
-"""The jobs that test warehouse tables and write the outcomes as a check log."""
+"""The jobs that test warehouse tables and write the outcomes as a check log.
+
+Run them once without a `period` for the tables' whole history, and then daily for the run day.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.operators import warehouse_checks
 from gapwatch.operators.warehouse_checks import TableSpec, Warehouse
+from gapwatch.period import Period
 from gapwatch.sources.datasets import CHECK_LOG, parquet_path
 from gapwatch.sources.tables import Table
 from gapwatch.workspace import checkpointed
@@ -24,26 +28,38 @@ def outcome_log(spark: SparkSession, folder: str, name: str) -> Table:
 
 
 def check_presence(
-    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec], folder: str
+    spark: SparkSession,
+    data_dir: str,
+    specs: Sequence[TableSpec],
+    folder: str,
+    period: Period | None = None,
 ) -> DataFrame:
     """Log for every day whether each table holds rows for the day before."""
-    outcomes = warehouse_checks.daily_presence(_warehouse(spark, data_dir, specs))
+    outcomes = warehouse_checks.daily_presence(_warehouse(spark, data_dir, specs), period)
     return _logged(outcomes, outcome_log(spark, folder, PRESENCE_LOG))
 
 
 def check_content(
-    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec], folder: str
+    spark: SparkSession,
+    data_dir: str,
+    specs: Sequence[TableSpec],
+    folder: str,
+    period: Period | None = None,
 ) -> DataFrame:
     """Log for every day with rows whether they keep their table's rules, and which they break."""
-    outcomes = warehouse_checks.daily_content(_warehouse(spark, data_dir, specs))
+    outcomes = warehouse_checks.daily_content(_warehouse(spark, data_dir, specs), period)
     return _logged(outcomes, outcome_log(spark, folder, CONTENT_LOG))
 
 
 def check_volume(
-    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec], folder: str
+    spark: SparkSession,
+    data_dir: str,
+    specs: Sequence[TableSpec],
+    folder: str,
+    period: Period | None = None,
 ) -> DataFrame:
     """Log for every day with rows whether there are about as many as usual."""
-    outcomes = warehouse_checks.daily_volume(_warehouse(spark, data_dir, specs))
+    outcomes = warehouse_checks.daily_volume(_warehouse(spark, data_dir, specs), period)
     return _logged(outcomes, outcome_log(spark, folder, VOLUME_LOG))
 
 

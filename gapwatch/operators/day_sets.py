@@ -15,11 +15,6 @@ from gapwatch.operators.watch_list import only_watched
 TABLE_MONTH = ["tbl_name", "month"]
 
 
-def with_month(rows: DataFrame) -> DataFrame:
-    """Add `month`, the first day of the month of `check_day`."""
-    return rows.withColumn("month", F.trunc("check_day", "month"))
-
-
 def table_months(checks: DataFrame, **conditions: Column) -> DataFrame:
     """Per table and month, the set of `checked` days, and of those that meet each condition.
 
@@ -27,7 +22,8 @@ def table_months(checks: DataFrame, **conditions: Column) -> DataFrame:
     """
     day = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("check_day"))
     sets = (F.bit_or(F.when(met, day).otherwise(0)).alias(name) for name, met in conditions.items())
-    return with_month(checks).groupBy(*TABLE_MONTH).agg(F.bit_or(day).alias("checked"), *sets)
+    month = F.trunc("check_day", "month").alias("month")
+    return checks.groupBy("tbl_name", month).agg(F.bit_or(day).alias("checked"), *sets)
 
 
 def watched_months(
@@ -38,11 +34,6 @@ def watched_months(
     return months if watch_list is None else only_watched(months, watch_list)
 
 
-def holds_check_day(days: str) -> Column:
-    """Whether a set of days of the row's month holds its `check_day`; null for a null set."""
-    return F.bit_get(days, F.dayofmonth("check_day")) == 1
-
-
 def each_day(months: DataFrame, *conditions: str) -> DataFrame:
     """One row per `check_day` among the `checked` ones, with each named set turned into a flag."""
 

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwatch.functions.statuses import ERROR_DATA, NO_DATA, has_status
+from gapwatch.functions.statuses import ERROR_DATA, NO_DATA
 from gapwatch.functions.text import note_outline
 from gapwatch.functions.times import seconds_between
-from gapwatch.operators import verdicts
 from gapwatch.operators.checks import SCHEMA_DAY, TABLE_DAY, with_schema_name
+from gapwatch.operators.day_sets import each_day, watched_months
 from gapwatch.operators.relational import skew_safe_join
 from gapwatch.operators.trends import schema_days
+from gapwatch.operators.verdicts import deciding_checks, is_alerted, judge
 from gapwatch.workspace import checkpointed
 
 CAUSE_WEIGHTS = {"timing_score": 0.5, "note_score": 0.2, "history_score": 0.3}
@@ -31,17 +32,14 @@ class IncidentRule:
         return (alerted >= self.min_tables) & (alerted >= F.col("checked_tables") * self.min_share)
 
 
-def incidents(
-    checks: DataFrame, watch_list: DataFrame, rule: IncidentRule = IncidentRule()
-) -> DataFrame:
+def incidents(judged: DataFrame, rule: IncidentRule = IncidentRule()) -> DataFrame:
     """One row per incident, standing for all the alerts of its schema and day."""
+    any_bad_data = F.bool_or(F.col("alert_status") == ERROR_DATA)
     return schema_days(
-        checks,
-        watch_list,
-        verdicts.alerts(checks, watch_list),
-        F.when(F.bool_or(has_status(ERROR_DATA)), ERROR_DATA).otherwise(NO_DATA).alias("status"),
-        F.sort_array(F.collect_list("tbl_name")).alias("tables"),
-        F.min("check_time").alias("first_alert_time"),
+        judged,
+        F.when(any_bad_data, ERROR_DATA).otherwise(NO_DATA).alias("status"),
+        F.sort_array(F.collect_list(F.when(is_alerted(), F.col("tbl_name")))).alias("tables"),
+        F.min(F.when(is_alerted(), F.col("check_time"))).alias("first_alert_time"),
     ).where(rule.is_met())
 
 
@@ -57,14 +55,13 @@ def likely_causes(
       the same symptom, while the faulty one tends to say something else.
     * `history_score`: how often its earlier alerts led an incident rather than standing alone.
     """
-    failures = verdicts.deciding_checks(checks, F.min("check_time").alias("first_failed_at"))
+    failures = deciding_checks(checks, F.min("check_time").alias("first_failed_at"))
     alerts = checkpointed(
-        verdicts.judge(failures, watch_list)
-        .where(verdicts.is_alerted())
+        judge(failures, watch_list)
+        .where(is_alerted())
         .select(*TABLE_DAY, "status", "first_failed_at", note_outline("note").alias("note_outline"))
     )
-    span = F.min("first_failed_at").alias("began_at"), F.max("first_failed_at").alias("ended_at")
-    mass_failures = schema_days(checks, watch_list, alerts, *span).where(rule.is_met())
+    mass_failures = _alert_spans(alerts, watched_months(checks, watch_list)).where(rule.is_met())
 
     began_at = F.col("began_at")
     spread_seconds = F.greatest(seconds_between(began_at, F.col("ended_at")), F.lit(1))
@@ -89,6 +86,21 @@ def likely_causes(
     return _ranked(_with_note_score(suspects), top)
 
 
+def _alert_spans(alerts: DataFrame, months: DataFrame) -> DataFrame:
+    """Per schema and alerted day, the tables checked and alerted, and when those began to fail."""
+    checked = each_day(with_schema_name(months)).groupBy(*SCHEMA_DAY).count()
+    return (
+        with_schema_name(alerts)
+        .groupBy(*SCHEMA_DAY)
+        .agg(
+            F.count("*").alias("alerted_tables"),
+            F.min("first_failed_at").alias("began_at"),
+            F.max("first_failed_at").alias("ended_at"),
+        )
+        .join(checked.withColumnRenamed("count", "checked_tables"), SCHEMA_DAY)
+    )
+
+
 def _with_note_score(suspects: DataFrame) -> DataFrame:
     same_note = [*SCHEMA_DAY, "note_outline"]
     rarity = 1 - F.col("count") / F.col("alerted_tables")

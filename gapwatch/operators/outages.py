@@ -106,15 +106,10 @@ def recovery_statistics(outages: DataFrame) -> DataFrame:
 
 
 def flapping_days(checks: DataFrame, watch_list: DataFrame, min_flips: int = 3) -> DataFrame:
-    """Days on which a watched table changed between up and down at least `min_flips` times.
-
-    A failure makes two flips at most, which rules out most days before any checks are sorted.
-    """
-    failures = checks.where(is_failing()).groupBy(*TABLE_DAY).count()
-    suspects = only_watched(failures.where(2 * F.col("count") >= min_flips), watch_list)
+    """Days on which a watched table changed between up and down at least `min_flips` times."""
     was_down = F.lag("down").over(Window.partitionBy(*TABLE_DAY).orderBy("check_time"))
     days = (
-        timeline(skew_safe_join(checks, suspects, TABLE_DAY, "left_semi"))
+        timeline(checks)
         .withColumn("flipped", F.col("down") != was_down)
         .groupBy(*TABLE_DAY)
         .agg(
@@ -124,7 +119,7 @@ def flapping_days(checks: DataFrame, watch_list: DataFrame, min_flips: int = 3)
             F.max_by("down", "check_time").alias("ends_down"),
         )
     )
-    return days.where(F.col("flips") >= min_flips)
+    return only_watched(days.where(F.col("flips") >= min_flips), watch_list)
 
 
 def same_day_recoveries(times: DataFrame, watch_list: DataFrame) -> DataFrame:

@@ -5,16 +5,16 @@ Each comparison reduces the log once and judges the result twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_fields import Reading
 from gapwatch.functions.schedules import Numbering
-from gapwatch.functions.statuses import is_alertable
+from gapwatch.functions.statuses import is_alertable, is_failing
 from gapwatch.operators import unresolved
-from gapwatch.operators.checks import OWN_SCHEDULE, TABLE_DAY
+from gapwatch.operators.checks import OWN_SCHEDULE, TABLE_DAY, with_schema_name
 from gapwatch.operators.deliveries import delivered_checks
-from gapwatch.operators.relational import newest
+from gapwatch.operators.relational import newest, reduce_by, unpacked
 from gapwatch.operators.snapshots import newest_watch_list
 from gapwatch.operators.verdicts import (
     VERDICT_COLUMNS,
@@ -23,6 +23,7 @@ from gapwatch.operators.verdicts import (
     judge,
     judge_by_entries,
     judge_failures,
+    newest_check,
     table_days,
 )
 from gapwatch.operators.watch_list import least_entries, shared_entries
@@ -114,6 +115,41 @@ def list_change_impact(checks: DataFrame, current: DataFrame, proposed: DataFram
     return _alert_counts(days, "current", "proposed")
 
 
+def run_hour_impact(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Per schema and `run_hour` from 1 to 24, what a daily run at that hour would have alerted.
+
+    A run sees only the checks before it. Of its `alerts`, the `premature` ones no longer stand at
+    the end of the day, while the `missed` ones arise only after it. Each table's alert is followed
+    as a step up or down per hour with failures, so the log is judged once for all 24 runs.
+    """
+    failures = checks.where(is_failing()).withColumn("hour", F.hour("check_time"))
+    hourly = reduce_by(failures, [*TABLE_DAY, "hour"], newest_check().alias("deciding"))
+    by_hour = Window.partitionBy(*TABLE_DAY).orderBy("hour")
+    whole_day = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    alerted, stands = is_alerted().cast("int"), F.col("stands")
+    trace = {
+        "step": alerted - F.lag(alerted, 1, 0).over(by_hour),
+        "stands": F.last(is_alerted()).over(whole_day),
+    }
+    seen = F.col("hour") < F.col("run_hour")
+
+    def steps(among: Column) -> Column:
+        return F.sum(F.when(among, F.col("step")).otherwise(0))
+
+    return (
+        with_schema_name(judge(unpacked(hourly, "deciding"), watch_list).withColumns(trace))
+        .groupBy("schema_name", "hour", stands)
+        .agg(F.sum("step").alias("step"))
+        .withColumn("run_hour", F.explode(F.sequence(F.lit(1), F.lit(24))))
+        .groupBy("schema_name", "run_hour")
+        .agg(
+            steps(seen).alias("alerts"),
+            steps(seen & ~stands).alias("premature"),
+            steps(~seen & stands).alias("missed"),
+        )
+    )
+
+
 def _alert_counts(days: DataFrame, before: str, after: str) -> DataFrame:
     """Per table, its alerted days by each of two flags, if they differ on any day."""
     was, would_be = F.col(before), F.col(after)

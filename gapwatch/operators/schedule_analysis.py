@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions import schedules
 from gapwatch.functions.schedules import FIELDS, HOURS, MINUTES, masks_of
-from gapwatch.functions.statuses import HAS_DATA, NO_DATA, has_status
+from gapwatch.functions.statuses import ERROR_DATA, HAS_DATA, NO_DATA, has_status
 from gapwatch.functions.times import weekday
+from gapwatch.operators import verdicts
 from gapwatch.operators.checks import OWN_SCHEDULE
-from gapwatch.operators.day_sets import each_day, table_months
+from gapwatch.operators.day_sets import TABLE_MONTH, each_day, table_months, watched_months
 from gapwatch.operators.relational import computed_once, skew_safe_join, spread_by
 from gapwatch.operators.snapshots import settled_schedules
 from gapwatch.operators.watch_list import list_rows, pair_with_list_rows
@@ -164,6 +165,31 @@ def suggested_gaps(
     )
 
 
+def backtest_gaps(suggestions: DataFrame, checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """How `suggested_gaps` fare on other days' checks, per watched table that has any.
+
+    Of the checked days that fall in a suggested gap, `days_with_data` prove it wrong. Of the
+    table's `alerts`, adding the gap would have `silenced` some, among them `silenced_errors`, which
+    report bad data rather than none.
+    """
+    had_data = watched_months(checks, watch_list, had_data=has_status(HAS_DATA))
+    alerted = table_months(verdicts.alerts(checks, watch_list), error=has_status(ERROR_DATA))
+    months = had_data.join(alerted.withColumnRenamed("checked", "alerted"), TABLE_MONTH, "left")
+    compiled = suggestions.withColumn("masks", masks_of("suggested_schedule"))
+    in_gap = schedules.covers_day(F.col("masks"), F.date_sub("check_day", 1))
+    return (
+        each_day(months.join(compiled, "tbl_name"), "had_data", "alerted", "error")
+        .groupBy("tbl_name", "suggested_schedule")
+        .agg(
+            F.count_if(in_gap).alias("gap_days"),
+            F.count_if(in_gap & F.col("had_data")).alias("days_with_data"),
+            F.count_if("alerted").alias("alerts"),
+            F.count_if(in_gap & F.col("alerted")).alias("silenced"),
+            F.count_if(in_gap & F.col("error")).alias("silenced_errors"),
+        )
+    )
+
+
 def _often(hits: str, total: str, min_total: int, min_share: Fraction) -> Column:
     """Whether there are enough cases and enough hits among them, in exact arithmetic."""
     enough_hits = F.col(hits) * min_share.denominator >= F.col(total) * min_share.numerator

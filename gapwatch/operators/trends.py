@@ -21,17 +21,10 @@ from gapwatch.functions.statuses import (
 )
 from gapwatch.functions.text import schema_of
 from gapwatch.functions.times import second_of_day, weekday
-from gapwatch.operators import verdicts
 from gapwatch.operators.checks import SCHEMA_DAY, TABLE_DAY, with_schema_name
-from gapwatch.operators.day_sets import (
-    TABLE_MONTH,
-    each_day,
-    holds_check_day,
-    table_months,
-    watched_months,
-    with_month,
-)
+from gapwatch.operators.day_sets import each_day, watched_months
 from gapwatch.operators.relational import fill_days, newest, reduce_by
+from gapwatch.operators.verdicts import is_alerted, judge, table_days
 from gapwatch.operators.watch_list import only_watched
 from gapwatch.period import Period
 
@@ -69,61 +62,54 @@ def streaks(alerts: DataFrame, period: Period, min_days: int = 2) -> DataFrame:
     )
 
 
-def changes(checks: DataFrame, watch_list: DataFrame, period: Period) -> DataFrame:
+def changes(judged: DataFrame, period: Period) -> DataFrame:
     """How each table's alert differs from the day before, for the days of a period.
 
-    `checks` must reach one day further back. An alert that is gone was `cleared` only if the table
+    `judged` must reach one day further back. An alert that is gone was `cleared` only if the table
     was checked again; otherwise it is `unchecked`.
     """
     by_day = Window.partitionBy("tbl_name").orderBy("check_day")
 
-    def status_on(offset: int) -> Column:
-        adjacent = F.lead("check_day", offset).over(by_day) == F.date_add("check_day", offset)
-        return F.when(adjacent, F.lead("status", offset).over(by_day))
-
-    def comparison(offset: int, status: str, previous: str) -> Column:
-        return F.struct(
-            F.date_add("check_day", offset).alias("check_day"),
-            F.col(status).alias("status"),
-            F.col(previous).alias("previous_status"),
-        )
+    def is_checked(days_later: int) -> Column:
+        neighbour = F.lead("check_day", days_later).over(by_day)
+        return neighbour.eqNullSafe(F.date_add("check_day", days_later))
 
-    # Each alert speaks for its own day, and the last of a run also for the day after.
-    own_day, day_after = comparison(0, "status", "before"), comparison(1, "after", "status")
-    days = (
-        verdicts.alerts(checks, watch_list)
-        .withColumns({"before": status_on(-1), "after": status_on(1)})
-        .select("tbl_name", F.inline(F.array(own_day, F.when(F.isnull("after"), day_after))))
-        .where(period.contains(F.col("check_day")))
-    )
-    status, previous = F.col("status"), F.col("previous_status")
+    status, previous = F.col("alert_status"), F.col("previous_status")
     change = (
         F.when(previous.isNull(), "new")
+        .when(status.isNull(), "cleared")
         .when(status == previous, "ongoing")
-        .when(status.isNotNull(), "changed")
-        .when(holds_check_day("checked"), "cleared")
-        .otherwise("unchecked")
+        .otherwise("changed")
+    )
+    own_day = F.struct("check_day", status.alias("status"), previous, change.alias("change"))
+    unchecked_day_after = F.struct(
+        F.date_add("check_day", 1).alias("check_day"),
+        F.lit(None).cast("string").alias("status"),
+        status.alias("previous_status"),
+        F.lit("unchecked").alias("change"),
     )
+    context = {
+        "previous_status": F.when(is_checked(-1), F.lag(status).over(by_day)),
+        "skipped_next": ~is_checked(1),
+    }
+    days = F.array(own_day, F.when(F.col("skipped_next"), unchecked_day_after))
     return (
-        with_month(days)
-        .join(table_months(checks), TABLE_MONTH, "left")
-        .select(*TABLE_DAY, status, previous, change.alias("change"))
+        judged.withColumns(context)
+        .select("tbl_name", F.inline(days))
+        .where(period.contains(F.col("check_day")) & F.coalesce("status", previous).isNotNull())
     )
 
 
-def availability_by_month(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+def availability_by_month(judged: DataFrame) -> DataFrame:
     """The share of checked days without an alert, per month at table, schema and overall level."""
-    alerted = (
-        with_month(verdicts.alerts(checks, watch_list))
-        .groupBy(*TABLE_MONTH)
-        .agg(
-            F.count_if(has_status(NO_DATA)).alias("no_data_days"),
-            F.count_if(has_status(ERROR_DATA)).alias("error_days"),
-        )
+    counts = {
+        "checked_days": F.count("*"),
+        "no_data_days": F.count_if(F.col("alert_status") == NO_DATA),
+        "error_days": F.count_if(F.col("alert_status") == ERROR_DATA),
+    }
+    tables = judged.groupBy(F.trunc("check_day", "month").alias("month"), "tbl_name").agg(
+        *(count.alias(name) for name, count in counts.items())
     )
-    checked = watched_months(checks, watch_list).withColumn("checked_days", F.bit_count("checked"))
-    tables = checked.join(alerted, TABLE_MONTH, "left").fillna(0)
-    counts = ["checked_days", "no_data_days", "error_days"]
     keys = ["month", "schema_name", "tbl_name"]
     levels = (
         with_schema_name(tables)
@@ -146,26 +132,20 @@ def availability_by_month(checks: DataFrame, watch_list: DataFrame) -> DataFrame
     )
 
 
-def schema_days(
-    checks: DataFrame, watch_list: DataFrame, alerts: DataFrame, *measures: Column
-) -> DataFrame:
-    """Per schema and checked day, `checked_tables`, `alerted_tables` and measures of its alerts."""
-    checked = (
-        each_day(with_schema_name(watched_months(checks, watch_list)))
-        .groupBy(*SCHEMA_DAY)
-        .agg(F.count("*").alias("checked_tables"))
-    )
-    alerted = (
-        with_schema_name(alerts)
+def schema_days(judged: DataFrame, *measures: Column) -> DataFrame:
+    """Per schema and day, its `checked_tables`, `alerted_tables` and any further aggregates."""
+    return (
+        with_schema_name(judged)
         .groupBy(*SCHEMA_DAY)
-        .agg(F.count("*").alias("alerted_tables"), *measures)
+        .agg(
+            F.count("*").alias("checked_tables"),
+            F.count("alert_status").alias("alerted_tables"),
+            *measures,
+        )
     )
-    return checked.join(alerted, SCHEMA_DAY, "left").fillna({"alerted_tables": 0})
 
 
-def rolling_rates(
-    checks: DataFrame, watch_list: DataFrame, period: Period, spans: Sequence[int] = (7, 28)
-) -> DataFrame:
+def rolling_rates(judged: DataFrame, period: Period, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Per schema and day of the period, the share of tables alerted over each trailing span."""
     by_day = Window.partitionBy("schema_name").orderBy("check_day")
 
@@ -175,16 +155,15 @@ def rolling_rates(
             F.sum("alerted_tables").over(trailing), F.sum("checked_tables").over(trailing)
         )
 
-    counts = schema_days(checks, watch_list, verdicts.alerts(checks, watch_list))
-    days = fill_days(counts, "schema_name", period)
+    days = fill_days(schema_days(judged), "schema_name", period)
     return days.withColumns({f"rate_{span}d": rate(span) for span in spans})
 
 
 def most_alerted(checks: DataFrame, watch_list: DataFrame, top: int = 10) -> DataFrame:
     """Each schema's `top` tables by alerted days, and on how many of those data came after all."""
     last_data = F.max(F.when(has_status(HAS_DATA), F.col("check_time"))).alias("last_data_time")
-    failures = verdicts.table_days(checks, last_data).where(is_failing())
-    alerts = verdicts.judge(failures, watch_list).where(verdicts.is_alerted())
+    failures = table_days(checks, last_data).where(is_failing())
+    alerts = judge(failures, watch_list).where(is_alerted())
     tables = alerts.groupBy("tbl_name").agg(
         F.count("*").alias("alert_days"),
         F.count_if(F.col("last_data_time") > F.col("check_time")).alias("recovered_days"),

@@ -1,4 +1,8 @@
-"""The checker itself: tests of warehouse tables whose outcomes fill the check log."""
+"""The checker itself: tests of warehouse tables whose outcomes fill the check log.
+
+Each test covers a table's whole history, or just a `period` of check days. A check looks at the
+rows dated the day before it, and with a period the other days are filtered out in the scan.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,8 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.statuses import ERROR_DATA, HAS_DATA, NO_DATA, WARNING
 from gapwatch.operators.checks import OWN_SCHEDULE
+from gapwatch.operators.relational import skew_safe_join
+from gapwatch.period import Period
 
 REPEATED_KEY = "repeated key"
 
@@ -22,7 +28,8 @@ class TableSpec:
 
     `required` columns may not be null, and `key` columns together may not repeat within a day.
     `rules` maps the name of a defect to a SQL condition that sound rows meet. As with a SQL
-    constraint, a row for which the condition is null passes.
+    constraint, a row for which the condition is null passes. `references` maps a column to the
+    `table.column`, among the tables under watch, that must hold each of its non-null values.
     """
 
     name: str
@@ -30,10 +37,15 @@ class TableSpec:
     key: Sequence[str] = ()
     required: Sequence[str] = ()
     rules: Mapping[str, str] = field(default_factory=dict)
+    references: Mapping[str, str] = field(default_factory=dict)
 
     def data_day(self) -> Column:
         return F.col(self.date_column).cast("date").alias("data_day")
 
+    def is_dated_in(self, data_days: Period | None) -> Column:
+        day = F.col(self.date_column).cast("date")
+        return day.isNotNull() if data_days is None else data_days.contains(day)
+
     def row_defects(self) -> dict[str, Column]:
         """The defects that show in a single row, each with its never-null test."""
         missing = {f"missing {name}": F.col(name).isNull() for name in self.required}
@@ -41,21 +53,24 @@ class TableSpec:
         return missing | broken
 
 
-Warehouse = Iterable[tuple[TableSpec, DataFrame]]
+Warehouse = Sequence[tuple[TableSpec, DataFrame]]
 
 
-def daily_presence(warehouse: Warehouse) -> DataFrame:
-    """Per table and day from its first row to its last, the `row_count` and the `status`.
+def daily_presence(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
+    """Per table and day, the `row_count` and the `status`.
 
-    Rows without a date belong to no day. Each counted day also spells out the empty days that
-    follow it.
+    Without a period the days run from a table's first row to its last. Rows without a date belong
+    to no day. Each counted day also spells out the empty days that follow it.
     """
+    data_days = period and period.shifted(-1)
+    counts = _row_counts(warehouse, data_days)
+    if data_days:
+        counts = _with_both_ends(counts, [spec.name for spec, _ in warehouse], data_days)
     next_day = F.lead("data_day").over(Window.partitionBy("tbl_name").orderBy("data_day"))
     stretch = F.sequence("data_day", F.coalesce(F.date_sub(next_day, 1), "data_day"))
     row_count = F.when(F.col("offset") == 0, F.col("row_count")).otherwise(0)
     return (
-        _row_counts(warehouse)
-        .withColumn("stretch", stretch)
+        counts.withColumn("stretch", stretch)
         .select("tbl_name", "row_count", F.posexplode("stretch").alias("offset", "data_day"))
         .select(
             "tbl_name",
@@ -68,32 +83,43 @@ def daily_presence(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def daily_content(warehouse: Warehouse) -> DataFrame:
+def daily_content(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Per table and day with rows, the number of `bad_rows` and a `note` that counts each defect.
 
     The `status` is ERROR_DATA if any row is bad, else HAS_DATA. Rows without a date belong to no
     day. All rows that share a key are bad, as nothing tells which of them is right.
     """
-    return _union(_table_content(spec, rows) for spec, rows in warehouse)
+    data_days = period and period.shifted(-1)
+    tables = {spec.name: rows for spec, rows in warehouse}
+    return _union(
+        _table_content(spec, rows.where(spec.is_dated_in(data_days)), tables)
+        for spec, rows in warehouse
+    )
 
 
 def daily_volume(
-    warehouse: Warehouse, look_back: int = 28, min_history: int = 7, tolerance: float = 2.0
+    warehouse: Warehouse,
+    period: Period | None = None,
+    look_back: int = 28,
+    min_history: int = 7,
+    tolerance: float = 2.0,
 ) -> DataFrame:
     """Per table and day with rows, WARNING if their number is far from the usual, else HAS_DATA.
 
     A half-loaded or doubly loaded day passes the presence check. It is caught here if it differs by
-    more than the factor `tolerance` from the median of the `look_back` previous days with rows.
+    more than the factor `tolerance` from the median of the days with rows among the `look_back`
+    before it.
     """
-    previous = Window.partitionBy("tbl_name").orderBy("data_day").rowsBetween(-look_back, -1)
+    by_day = Window.partitionBy("tbl_name").orderBy(F.unix_date("data_day"))
+    previous = by_day.rangeBetween(-look_back, -1)
     row_count, usual = F.col("row_count"), F.col("usual_rows")
     median = F.when(
         F.count("*").over(previous) >= min_history, F.percentile(row_count, 0.5).over(previous)
     )
     unusual = (row_count * tolerance < usual) | (row_count > usual * tolerance)
     comparison = F.when(unusual, F.concat(F.lit("usually "), F.floor(usual)))
-    days = _row_counts(warehouse).withColumn("usual_rows", median)
-    return days.select(
+    counts = _row_counts(warehouse, period and period.shifted(-1).with_lead_in(look_back))
+    days = counts.withColumn("usual_rows", median).select(
         "tbl_name",
         "data_day",
         F.date_add("data_day", 1).alias("check_day"),
@@ -102,6 +128,7 @@ def daily_volume(
         F.when(unusual, WARNING).otherwise(HAS_DATA).alias("status"),
         F.concat_ws(", ", _rows_note(row_count), comparison).alias("note"),
     )
+    return days.where(period.contains(F.col("check_day"))) if period else days
 
 
 def as_log_rows(outcomes: DataFrame, clock_time: str = "06:00:00") -> DataFrame:
@@ -115,24 +142,36 @@ def as_log_rows(outcomes: DataFrame, clock_time: str = "06:00:00") -> DataFrame:
     )
 
 
-def _row_counts(warehouse: Warehouse) -> DataFrame:
-    days = _union(
-        rows.select(F.lit(spec.name).alias("tbl_name"), spec.data_day()) for spec, rows in warehouse
+def _row_counts(warehouse: Warehouse, data_days: Period | None) -> DataFrame:
+    dated = _union(
+        rows.where(spec.is_dated_in(data_days)).select(
+            F.lit(spec.name).alias("tbl_name"), spec.data_day()
+        )
+        for spec, rows in warehouse
     )
-    dated = days.where(F.col("data_day").isNotNull())
     return dated.groupBy("tbl_name", "data_day").agg(F.count("*").alias("row_count"))
 
 
-def _table_content(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _with_both_ends(counts: DataFrame, names: Sequence[str], data_days: Period) -> DataFrame:
+    """Give every table a count for the first and the last day, also one that has no rows at all."""
+    ends = [(name, day, 0) for name in names for day in (data_days.first, data_days.last)]
+    both = counts.union(counts.sparkSession.createDataFrame(ends, counts.schema))
+    return both.groupBy("tbl_name", "data_day").agg(F.sum("row_count").alias("row_count"))
+
+
+def _table_content(spec: TableSpec, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     tests = spec.row_defects()
-    per_key = (
-        rows.where(F.col(spec.date_column).isNotNull())
-        .groupBy(spec.data_day(), *spec.key)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.count_if(reduce(or_, tests.values(), F.lit(False))).alias("_bad"),
-            F.array(*(F.count_if(test) for test in tests.values())).alias("_defects"),
-        )
+    for column, target in spec.references.items():
+        table, _, key = target.rpartition(".")
+        found = f"_found_{column}"
+        keys = tables[table].select(F.col(key).try_cast(rows.schema[column].dataType).alias(column))
+        known = keys.distinct().withColumn(found, F.lit(True))
+        rows = skew_safe_join(rows, known, [column], "left")
+        tests[f"{column} not in {table}"] = F.col(column).isNotNull() & F.col(found).isNull()
+    per_key = rows.groupBy(spec.data_day(), *spec.key).agg(
+        F.count("*").alias("_rows"),
+        F.count_if(reduce(or_, tests.values(), F.lit(False))).alias("_bad"),
+        F.array(*(F.count_if(test) for test in tests.values())).alias("_defects"),
     )
     repeated = F.when(F.lit(bool(spec.key)) & (F.col("_rows") > 1), F.col("_rows"))
     defects = {name: F.sum(F.col("_defects")[i]) for i, name in enumerate(tests)}

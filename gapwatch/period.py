@@ -34,6 +34,9 @@ class Period:
         """The same period starting `days` earlier."""
         return Period(self.first - timedelta(days=days), self.last)
 
+    def shifted(self, days: int) -> Period:
+        return Period(self.first + timedelta(days=days), self.last + timedelta(days=days))
+
     def contains(self, day: Column) -> Column:
         return day.between(F.lit(self.first), F.lit(self.last))
 

@@ -18,6 +18,8 @@ WITH tested AS (
         'price not positive': l_extendedprice <= 0,
         'discount out of range': l_discount < 0 OR l_discount > 1,
         'unknown return flag': l_returnflag NOT IN ('A', 'N', 'R'),
+        'l_orderkey not in orders':
+            l_orderkey NOT IN (SELECT o_orderkey FROM orders WHERE o_orderkey IS NOT NULL),
         'repeated key': count(*) OVER (PARTITION BY data_day, l_orderkey, l_linenumber) > 1
     }
     FROM lineitem

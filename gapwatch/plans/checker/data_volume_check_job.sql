@@ -11,7 +11,8 @@ WITH counted AS (
     SELECT *, CASE WHEN count(*) OVER previous >= 7 THEN median(row_count) OVER previous END AS usual
     FROM counted
     WINDOW previous AS (
-        PARTITION BY tbl_name ORDER BY data_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+        PARTITION BY tbl_name ORDER BY data_day
+        RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
     )
 )
 SELECT tbl_name, data_day, data_day + 1 AS check_day, row_count, usual AS usual_rows,

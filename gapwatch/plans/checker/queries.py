@@ -32,6 +32,7 @@ SALES_TABLES = (
             "discount out of range": "l_discount BETWEEN 0 AND 1",
             "unknown return flag": "l_returnflag IN ('A', 'N', 'R')",
         },
+        references={"l_orderkey": "orders.o_orderkey"},
     ),
     TableSpec(
         "events",

@@ -13,6 +13,7 @@ DELIVERY_DAYS = Period(date(2024, 3, 26), date(2024, 4, 7))
 COMING_DAYS = Period(date(2024, 3, 26), date(2024, 4, 30))
 EXPORT_OVERLAP = Period(date(2023, 12, 1), date(2023, 12, 7))
 
+MODEL_TRAINING_DAYS = Period(date(2023, 12, 1), date(2024, 2, 29))
 MODEL_TEST_DAYS = Period(date(2024, 3, 1), RUN_DAY)
 FORECAST_TRAINING_DAYS = Period(date(2023, 12, 1), date(2024, 3, 11))
 FORECAST_DAYS = Period(date(2024, 3, 12), RUN_DAY)

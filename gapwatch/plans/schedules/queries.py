@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.operators import exports, rule_analysis, schedule_analysis, snapshots
 from gapwatch.period import Period
-from gapwatch.plans.defaults import COMING_DAYS
+from gapwatch.plans.defaults import COMING_DAYS, MODEL_TEST_DAYS, MODEL_TRAINING_DAYS
 from gapwatch.plans.inputs import checks_and_list, read_checks
 from gapwatch.sources.datasets import (
     CHECK_EXPORT,
@@ -50,6 +50,18 @@ def suggest_gap_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_analysis.suggested_gaps(read_checks(spark, data_dir))
 
 
+def suggested_schedule_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training: Period = MODEL_TRAINING_DAYS,
+    period: Period = MODEL_TEST_DAYS,
+) -> DataFrame:
+    """The schedules suggested by earlier days, tried on a period: the alerts they would silence."""
+    suggestions = schedule_analysis.suggested_gaps(read_checks(spark, data_dir, training))
+    return schedule_analysis.backtest_gaps(suggestions, *checks_and_list(spark, data_dir, period))
+
+
 def export_schedule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported failures judged both at their check time and a day earlier."""
     return exports.both_day_verdicts(CHECK_EXPORT.read(spark, data_dir))
@@ -65,6 +77,11 @@ def hidden_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_analysis.masked_failures(*checks_and_list(spark, data_dir))
 
 
+def alert_run_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per schema and hour of the day, the alerts that a run at that hour would raise and miss."""
+    return rule_analysis.run_hour_impact(*checks_and_list(spark, data_dir))
+
+
 def csv_truncation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that arise or vanish when a plain CSV read cuts unquoted schedules."""
     return rule_analysis.truncation_impact(

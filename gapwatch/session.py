@@ -11,6 +11,8 @@ SETTINGS = {
     # Hot tables and large days are split by adaptive execution, in joins and before writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checks compress so well that a megabyte of them is seconds of work, or a file for every day.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python line behind every column takes longer than building the plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state goes to disk, as a row per table of a large warehouse outgrows the heap.
@@ -28,7 +30,10 @@ LOCAL_SETTINGS = {
     # A local disk lists a few years of day folders faster than a Spark job to list them starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
     # Without native libraries Hadoop starts a process for every file it creates; vfork is quicker.
-    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-Djdk.lang.Process.launchMechanism=vfork "
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
 }
 
 

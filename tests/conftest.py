@@ -9,14 +9,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gapwatch.session import local_session
+from gapwatch.session import LOCAL_SETTINGS, local_session
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, whose skipped hour the test data falls into."""
-    session = local_session("gapwatch tests", 4, {"spark.sql.session.timeZone": "America/New_York"})
+    java_options = "spark.driver.extraJavaOptions"
+    settings = {
+        "spark.sql.session.timeZone": "America/New_York",
+        # On inputs this small, the optimising compiler costs more than it saves.
+        java_options: f"{LOCAL_SETTINGS[java_options]} -XX:TieredStopAtLevel=1",
+    }
+    session = local_session("gapwatch tests", 4, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -9,6 +9,7 @@ import pytest
 from gapwatch.jobs import checker, daily
 from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.operators.warehouse_checks import TableSpec
+from gapwatch.period import Period
 from tests import awkward
 from tests.comparing import assert_same_rows
 
@@ -68,3 +69,34 @@ def test_a_half_loaded_day_gets_a_warning(spark, write_payments, folder):
     outcomes = checker.check_volume(spark, write_payments(rows[:-6]), [PAYMENTS], folder)
     warnings = outcomes.where("status = 'WARNING'").select("data_day", "note")
     assert_same_rows(warnings, [(date(2024, 1, 9), "4 rows, usually 10")])
+
+
+def test_a_daily_run_logs_a_table_that_stopped_getting_rows(spark, write_payments, folder):
+    for day in (date(2024, 1, 2), date(2024, 1, 3), date(2024, 1, 3)):
+        checker.check_presence(spark, write_payments(ROWS), [PAYMENTS], folder, Period.of_day(day))
+    log = checker.outcome_log(spark, folder, checker.PRESENCE_LOG).read()
+    expected = [("2024-01-02 06:00:00", "HAS_DATA"), ("2024-01-03 06:00:00", "NO_DATA")]
+    assert_same_rows(log.select("check_date", "status"), expected)
+
+
+@pytest.mark.parametrize(
+    "job", [checker.check_presence, checker.check_content, checker.check_volume]
+)
+def test_a_period_gives_its_part_of_the_whole_history(spark, write_payments, folder, job):
+    days = [day for day in awkward.days("2024-01-01", 50) if day.day % 6]
+    data_dir = write_payments([(n % 20, day, 1.0) for day in days for n in range(day.day)])
+    period = Period(date(2024, 1, 31), date(2024, 2, 7))
+    whole = job(spark, data_dir, [PAYMENTS], folder).collect()
+    expected = [row for row in whole if row.check_day in period.days()]
+    assert len({row.status for row in expected}) == 2
+    assert_same_rows(job(spark, data_dir, [PAYMENTS], folder, period), expected)
+
+
+def test_rows_that_refer_to_nothing_are_bad(spark, write_payments, tmp_path, folder):
+    refunds = [(payment, date(2024, 2, 1)) for payment in (4, 6, 7, 7, None)]
+    awkward.write_parquet(tmp_path / "refunds.parquet", "payment bigint, day date", refunds)
+    specs = [PAYMENTS, TableSpec("refunds", "day", references={"payment": "payments.id"})]
+    run_day = Period.of_day(date(2024, 2, 2))
+    outcomes = checker.check_content(spark, write_payments(ROWS), specs, folder, run_day)
+    expected = [(5, 2, "payment not in payments: 2 rows")]
+    assert_same_rows(outcomes.select("row_count", "bad_rows", "note"), expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -39,6 +40,12 @@ def test_every_command_explains_itself(capsys):
         assert "usage: gapwatch" in capsys.readouterr().out
 
 
+def test_a_daily_job_is_for_today_unless_told_otherwise():
+    before = date.today()
+    args = build_parser().parse_args(["check-stage", "--log", "log.csv", "--folder", "out"])
+    assert before <= args.run_day <= date.today()
+
+
 def test_a_daily_job_from_csv_files(spark, run, files, folder):
     run(
         *("text-alert", "--run-day", "2024-03-25", "--folder", folder, "--multi-line"),

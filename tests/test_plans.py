@@ -19,6 +19,7 @@ from gapwatch.plans.catalog import all_queries
 SHUFFLES = {
     "alert_changes": 4,
     "alert_rule_disagreements": 4,
+    "alert_run_hours": 5,
     "alert_streaks": 3,
     "approx_arrival_quantiles": 4,
     "check_log_profile": 4,
