@@ -47,20 +47,30 @@ def last_column(fields: Column, position: int, reading: Reading) -> Column:
     """The text of the last column, which starts at a zero-based position."""
     if reading is Reading.CUT:
         return field_value(fields, position)
-    return unquoted(F.array_join(F.slice(fields, position + 1, F.array_size(fields)), ","))
+    count = F.array_size(fields)
+    joined = _all_unquoted(F.array_join(F.slice(fields, position + 1, count), ","))
+    return F.when(count > position + 1, joined).otherwise(field_value(fields, position))
 
 
 def record_tail(record: Column, position: int) -> Column:
     """Everything from the field at a zero-based position on, in a record that may span lines."""
     pattern = rf'(?s)\A[\r\n]*+(?:(?:"{_QUOTED_TEXT}")?+[^,]*+,){{{position}}}(.*?)\r?\n?\z'
-    return unquoted(F.regexp_extract(record, pattern, 1))
+    return _all_unquoted(F.regexp_extract(record, pattern, 1))
 
 
-def unquoted(text: Column) -> Column:
-    """One or more fields without enclosing quotes and with inner ones single; null if empty."""
-    inner = F.regexp_replace(text, f'"({_QUOTED_TEXT})"', "$1")
+def unquoted(field: Column) -> Column:
+    """A sound field without its enclosing quotes and with inner ones single; null if empty."""
+    return _text(field, F.substring(field, 2, F.length(field) - 2))
+
+
+def _all_unquoted(fields: Column) -> Column:
+    """`unquoted` for the text of several fields with the commas between them."""
+    return _text(fields, F.regexp_replace(fields, f'"({_QUOTED_TEXT})"', "$1"))
+
+
+def _text(written: Column, inside_quotes: Column) -> Column:
     return (
-        F.when(text.isin("", '""'), None)
-        .when(text.contains('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(text)
+        F.when(written.isin("", '""'), None)
+        .when(written.contains('"'), F.replace(inside_quotes, F.lit('""'), F.lit('"')))
+        .otherwise(written)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Accepted shapes: `2024-03-25 07:50:00`, `2024-03-25T07:50:00.123456` and
 # `25-MAR-24 07.50.00.123456 AM`. A cast alone would also take shorter and zoned forms.
-CHECK_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+CHECK_TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 ISO_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 EXPORT_TIME_SHAPE = r"(?i)\A\d\d-[a-z]{3}-\d\d (0[1-9]|1[0-2])\.\d\d\.[0-5]\d\.\d{6} [ap]m\z"
 MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
@@ -26,8 +26,17 @@ _EPOCH = datetime(1970, 1, 1)
 
 
 def parse_check_time(text: Column) -> Column:
-    """The moment written exactly as `yyyy-MM-dd HH:mm:ss`, else null."""
-    return F.when(text.rlike(CHECK_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    """The moment written exactly as `yyyy-MM-dd HH:mm:ss`, else null.
+
+    This runs on every row of the log, so it does without a regular expression. With the separators
+    in place and a digit at each end, the cast accepts nothing but digits in between.
+    """
+    raw, length = text.cast("binary"), len(CHECK_TIME_LAYOUT)
+    shaped = (F.length(raw) == length) & (text >= "0001") & raw.substr(-1, 1).between(b"0", b"9")
+    for position, sign in enumerate(CHECK_TIME_LAYOUT, 1):
+        if not sign.isalpha():
+            shaped &= raw.substr(position, 1) == sign.encode()
+    return F.when(shaped, text.try_cast("timestamp_ntz"))
 
 
 def parse_iso_time(text: Column) -> Column:

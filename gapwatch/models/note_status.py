@@ -6,7 +6,7 @@ import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ _WORD_OR_SIGN = r"[\p{L}\p{M}_]+|\S"
 
 
 def fit_note_model(checks: DataFrame) -> PipelineModel:
-    """Logistic regression on the hashed words of the notes that have a known status.
+    """Naive Bayes on the hashed words of the notes that have a known status, fitted in one pass.
 
     Notes that differ only in their numbers become one weighted example. An empty example per
     status keeps all three outcomes in the model, whatever the history holds.
@@ -39,7 +39,7 @@ def fit_note_model(checks: DataFrame) -> PipelineModel:
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD_OR_SIGN, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14, binary=True),
-        LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-3),
+        NaiveBayes(weightCol="count", smoothing=0.1),
     ]
     training = examples.unionByName(priors).withColumn("text", normalised_note("text"))
     return Pipeline(stages=stages).fit(checkpointed(training))

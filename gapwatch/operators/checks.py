@@ -7,6 +7,7 @@ A *check* is a log row with a table name and a valid time. Frames of checks have
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def logged_in(log: DataFrame, period: Period) -> DataFrame:
 
 def with_check_time(log: DataFrame) -> DataFrame:
     """All log rows with `check_time` and `check_day`, both null where the time isn't valid."""
-    rows = computed_once(log, "check_time", parse_check_time(F.col("check_date")))
+    rows = computed_once(log, "check_time", _logged_time())
     return rows.withColumn("check_day", F.col("check_time").cast("date"))
 
 
@@ -87,3 +88,8 @@ def distinct_checks(checks: DataFrame) -> DataFrame:
 
 def with_schema_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("schema_name", schema_of("tbl_name"))
+
+
+@cache
+def _logged_time() -> Column:
+    return parse_check_time(F.col("check_date"))

@@ -44,13 +44,18 @@ def unpacked(rows: DataFrame, struct: str) -> DataFrame:
 
 
 def skew_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    also: Column | None = None,
 ) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
 
     Spark doesn't split a skewed join that shares its partitioning with an aggregate before or
     after it. Comparing the keys as bytes gives the join a partitioning of its own. Whether
-    `right` is small enough to broadcast remains Spark's decision, by its size.
+    `right` is small enough to broadcast remains Spark's decision, by its size. Rows with equal
+    keys match only if they `also` meet a further condition, where one is given.
     """
 
     def as_bytes(name: str) -> Column:
@@ -60,7 +65,8 @@ def skew_safe_join(
     first, *others = keys
     equal = [as_bytes(first) == as_bytes(aliases[first])]
     equal += [F.col(key) == F.col(aliases[key]) for key in others]
-    return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    condition = equal if also is None else [*equal, also]
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -16,7 +16,7 @@ from gapwatch.operators.checks import OWN_SCHEDULE
 from gapwatch.operators.day_sets import TABLE_MONTH, each_day, table_months, watched_months
 from gapwatch.operators.relational import computed_once, skew_safe_join, spread_by
 from gapwatch.operators.snapshots import settled_schedules
-from gapwatch.operators.watch_list import list_rows, pair_with_list_rows
+from gapwatch.operators.watch_list import checks_in_gaps, list_rows
 from gapwatch.period import Period
 
 MINUTES_PER_DAY = 24 * 60
@@ -125,7 +125,7 @@ def outdated_gaps(
     min_data_share: Fraction = Fraction(1, 2),
 ) -> DataFrame:
     """Tables that mostly do get data in their expected gaps, where an outage would be excused."""
-    in_gaps = pair_with_list_rows(checks, watch_list.distinct()).where("gap_expected")
+    in_gaps = checks_in_gaps(checks, watch_list)
     days = each_day(table_months(in_gaps, had_data=has_status(HAS_DATA)), "had_data")
     gap_days, days_with_data = F.count("*"), F.count_if("had_data")
     tables = days.groupBy("tbl_name").agg(

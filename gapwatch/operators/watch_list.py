@@ -10,6 +10,7 @@ already reduced to table days use a plain join, whose partitioning later steps p
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from gapwatch.functions import schedules
 from gapwatch.functions.schedules import Numbering
 from gapwatch.operators.checks import OWN_SCHEDULE
-from gapwatch.operators.relational import computed_once, skew_safe_join
+from gapwatch.operators.relational import skew_safe_join
 
 
 def list_rows(watch_list: DataFrame) -> DataFrame:
@@ -85,16 +86,29 @@ def pair_with_list_rows(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     """
     pairs = skew_safe_join(checks, with_listed_masks(list_rows(watch_list)), ["tbl_name"])
     own, listed = F.col(OWN_SCHEDULE), F.col("listed_schedule")
-    own_masks = schedules.masks_of(OWN_SCHEDULE)
-    masks = F.when(listed.isNull(), own_masks).otherwise(F.col("listed_masks"))
     source = F.when(listed.isNotNull(), "list").when(own.isNotNull(), "log").otherwise("none")
-    return computed_once(pairs, "masks", masks).select(
+    return pairs.select(
         *checks.columns,
         F.coalesce(listed, own).alias("schedule"),
         source.alias("schedule_source"),
-        schedules.gap_expected_by("masks").alias("gap_expected"),
+        _pair_expects_gap().alias("gap_expected"),
     )
 
 
+def checks_in_gaps(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """The watched checks for which some schedule in effect expects a gap, each once."""
+    listed = with_listed_masks(list_rows(watch_list).distinct())
+    return skew_safe_join(checks, listed, ["tbl_name"], "left_semi", also=_pair_expects_gap())
+
+
+@cache
+def _pair_expects_gap() -> Column:
+    """Whether a list row's schedule, or the check's own if the row has none, expects a gap."""
+    own = F.array(schedules.masks_of(OWN_SCHEDULE))
+    by_own = F.exists(own, lambda masks: schedules.expects_gap(masks, F.col("check_time")))
+    by_listed = schedules.gap_expected_by("listed_masks")
+    return F.when(F.col("listed_schedule").isNull(), by_own).otherwise(by_listed)
+
+
 def _inherits() -> Column:
     return F.bool_or(F.col("listed_schedule").isNull()).alias("inherits")

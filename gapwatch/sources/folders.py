@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A path, resolved through the session's Hadoop file systems."""
 
-    def __init__(self, files: JavaObject, location: JavaObject, path: str) -> None:
+    def __init__(self, jvm: JVMView, files: JavaObject, location: JavaObject, path: str) -> None:
+        self._jvm = jvm
         self._files = files
         self._location = location
         self.path = path
@@ -20,21 +21,26 @@ class Folder:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Folder:
         location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        return cls(location.getFileSystem(spark._jsc.hadoopConfiguration()), location, path)
+        files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        return cls(spark._jvm, files, location, path)
 
     def child(self, name: str) -> Folder:
         location = self._location.suffix(f"/{name}")
-        return Folder(self._files, location, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self._jvm, self._files, location, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
         """Whether the path, which may be a glob pattern, names anything."""
         return bool(self._files.globStatus(self._location))
 
-    def names(self) -> Iterator[str]:
+    def names(self) -> list[str]:
         """The names of the direct children; none if the folder is absent."""
-        if self._files.exists(self._location):
-            for entry in self._files.listStatus(self._location):
-                yield entry.getPath().getName()
+        if not self._files.exists(self._location):
+            return []
+        # The paths cross to Python as one text, rather than in several calls for each.
+        entries = self._files.listStatus(self._location)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def create(self) -> None:
         """Make this folder, which must be new."""

@@ -46,6 +46,14 @@ def covers(schedule: str | None, moment: datetime) -> bool:
     return sets is not None and all(map(set.__contains__, sets, parts))
 
 
+def check_time(text: str | None) -> datetime | None:
+    try:
+        moment = datetime.fromisoformat(text or "")
+    except ValueError:
+        return None
+    return moment if moment.replace(tzinfo=None).isoformat(" ", "seconds") == text else None
+
+
 def weekday(day: date) -> int:
     return WEEKDAY_NAMES.index(day.strftime("%a"))
 
@@ -63,7 +71,7 @@ def read_checks(data_dir: str) -> list[Check]:
     return [
         Check(name, status, time, note, schedule)
         for name, status, text, note, schedule in read_rows(data_dir, "check_log")
-        if name is not None and (time := _check_time(text))
+        if name is not None and (time := check_time(text))
     ]
 
 
@@ -125,14 +133,6 @@ def _admitted(field: str, values: range) -> Iterator[int]:
     return (v for v in values if field == "*" or any(low <= v <= high for low, high in bounds))
 
 
-def _check_time(text: str | None) -> datetime | None:
-    try:
-        moment = datetime.fromisoformat(text or "")
-    except ValueError:
-        return None
-    return moment if moment.replace(tzinfo=None).isoformat(" ", "seconds") == text else None
-
-
 def _in_effect(check: Check, listed: dict[str, list[str | None]]) -> list[str | None]:
     return [check.schedule if schedule is None else schedule for schedule in listed[check.name]]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from datetime import datetime
+from itertools import combinations, product
 from random import Random
 
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from gapwatch.functions import csv_fields, documents, messages, times
 from gapwatch.functions.csv_fields import Reading
 from gapwatch.functions.text import folded_name, normalised_note, note_outline, schema_of
-from tests import awkward
+from tests import awkward, brute_force
 from tests.builders import evaluated, text
 
 
@@ -32,6 +33,17 @@ def test_check_times_have_one_exact_form(spark):
     assert_evaluates(spark, times.parse_check_time(text()), cases)
 
 
+def test_no_two_wrong_characters_make_a_check_time(spark):
+    sound = "0010-03-21 07:50:01"
+    texts = {
+        f"{sound[:first]}{one}{sound[first + 1 : second]}{other}{sound[second + 1 :]}"
+        for first, second in combinations(range(len(sound)), 2)
+        for one, other in product([*"019 \t\0-+:.TZé", ""], repeat=2)
+    }
+    cases = {altered: brute_force.check_time(altered) for altered in texts}
+    assert_evaluates(spark, times.parse_check_time(text()), cases)
+
+
 def test_export_times_use_the_twelve_hour_clock(spark):
     cases = {
         "28-NOV-23 02.39.39.685463 PM": datetime(2023, 11, 28, 14, 39, 39, 685463),
