@@ -18,6 +18,7 @@ from gapwatch.jobs import (
     ingest,
     late_deliveries,
     notifications,
+    predictions,
     summaries,
     watch_list_upkeep,
 )
@@ -30,6 +31,7 @@ from gapwatch.streaming.notifications import live_notifications
 
 BATCH_JOBS = {
     "text-alert": daily.run_text_alert,
+    "schema-alerts": daily.run_schema_alerts,
     "html-alert": daily.run_html_alert,
     "check-stage": daily.run_check_stage,
     "mail-stage": daily.run_mail_stage,
@@ -55,6 +57,8 @@ BATCH_JOBS = {
     "sync-watch-list": watch_list_upkeep.sync_watch_list,
     "record-list-history": watch_list_upkeep.record_history,
     "summarise-failures": summaries.summarise_failures,
+    "train-failure-risk": predictions.train_failure_risk,
+    "predict-failure-risk": predictions.predict_failure_risk,
     "check-presence": checker.check_presence,
     "check-content": checker.check_content,
     "check-volume": checker.check_volume,

@@ -55,6 +55,7 @@ _OPTIONS = {
     "escape": {"action": "store_true", "help": "escape markup in names and messages"},
     "resume": {"action": "store_true", "help": "reuse the day's stored result if there is one"},
     "rebuild": {"action": "store_true", "help": "also redo the days that are already stored"},
+    "tables_per_mail": {"type": int, "metavar": "N", "help": "most tables that one mail names"},
     "days_per_step": {"type": int, "metavar": "N", "help": "days to store at a time"},
     "deliveries_per_step": {"type": int, "metavar": "N", "help": "deliveries to apply at a time"},
     "max_pause_hours": {"type": int, "metavar": "N", "help": "longest pause that is no silence"},

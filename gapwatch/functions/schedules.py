@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gapwatch.functions.reuse import built_once
 from gapwatch.functions.times import weekday
 
 NUMBER_OR_RANGE = r"\A[0-9]+(-[0-9]+)?\z"
@@ -83,7 +84,7 @@ def compile_schedule(schedule: Column, numbering: Numbering = Numbering.SATURDAY
     return F.when(has_five_fields(schedule), masks)
 
 
-@cache
+@built_once
 def masks_of(column: str, numbering: Numbering = Numbering.SATURDAY_ZERO) -> Column:
     """`compile_schedule` of the column with the given name."""
     return compile_schedule(F.col(column), numbering)
@@ -121,7 +122,7 @@ def expects_gap(masks: Column, check_time: Column) -> Column:
     return covers(masks, check_time, days_later=-1)
 
 
-@cache
+@built_once
 def gap_expected_by(masks: str) -> Column:
     """`expects_gap` for the row's `check_time` and the column of masks with the given name."""
     return expects_gap(F.col(masks), F.col("check_time"))

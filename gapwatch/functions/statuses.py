@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gapwatch.functions.reuse import built_once
+
 # Outcomes logged by the checker.
 HAS_DATA = "HAS_DATA"
 NO_DATA = "NO_DATA"
@@ -24,19 +24,19 @@ MATCH = "MATCH"
 UNMATCH = "UNMATCH"
 
 
-@cache
+@built_once
 def has_status(status: str) -> Column:
     """Whether the row's `status` is exactly the given one; never null."""
     return F.col("status").eqNullSafe(status)
 
 
-@cache
+@built_once
 def is_failing() -> Column:
     """Whether the row has a `status` other than HAS_DATA, known or not; never null."""
     return F.col("status").isNotNull() & (F.col("status") != HAS_DATA)
 
 
-@cache
+@built_once
 def is_alertable() -> Column:
     """Whether the row's `status` is one that the daily alert reports; never null."""
     return has_status(NO_DATA) | has_status(ERROR_DATA)

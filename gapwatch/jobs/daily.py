@@ -1,4 +1,4 @@
-"""The daily alert, in its three forms. A rerun replaces the output of its day and no other."""
+"""The daily alert, in its several forms. A rerun replaces the output of its day and no other."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ class Evaluation:
 def evaluate(spark: SparkSession, period: Period, inputs: AlertInputs) -> Evaluation:
     """Judge a period. Without a log every day is `no_file`; without a list all tables count."""
     checks, watch_list = inputs.read_checks(spark, period), inputs.read_watch_list(spark)
-    if inputs.is_columnar:
+    if inputs.is_columnar and len(period) > 1:
         # A second scan of two columns costs less than sorting the passing checks with the rest.
         failures = verdicts.judge(verdicts.deciding_checks(checks), watch_list)
         judged = results.with_checked_days(failures, coverage.checked_days(checks, watch_list))
@@ -55,6 +55,26 @@ def run_text_alert(
     return outbox.read([run_day]).where("due")
 
 
+def run_schema_alerts(
+    spark: SparkSession,
+    run_day: date,
+    inputs: AlertInputs,
+    folder: str,
+    envelope: Envelope,
+    tables_per_mail: int = 200,
+) -> DataFrame:
+    """Put a day's alerts into the outbox as mails per schema, each of bounded size.
+
+    This is the form for a large warehouse, as no step gathers all of a day's alerted names.
+    """
+    checks = inputs.read_checks(spark, Period.of_day(run_day))
+    alerts = verdicts.alerts(checks, inputs.read_watch_list(spark))
+    parts = mails.mail_parts(alerts, tables_per_mail).withColumn("due", F.lit(True))
+    outbox = schema_outbox(spark, folder)
+    outbox.replace(envelope.address(parts), [run_day])
+    return outbox.read([run_day])
+
+
 def run_check_stage(
     spark: SparkSession, run_day: date, inputs: AlertInputs, folder: str
 ) -> DataFrame:
@@ -105,6 +125,14 @@ def run_unresolved_alert(
     return outbox.read([run_day])
 
 
+def schema_outbox(spark: SparkSession, folder: str) -> Table:
+    schema = (
+        "check_day date, schema_name string, first_table string, tables bigint, due boolean, "
+        f"subject string, body string, {ENVELOPE_SCHEMA}"
+    )
+    return Table(spark, f"{folder}/schema_outbox", schema)
+
+
 def html_outbox(spark: SparkSession, folder: str) -> Table:
     schema = "check_day date, route string, due boolean, subject string, html string"
     return RowPerDayTable(spark, f"{folder}/html_outbox", f"{schema}, {ENVELOPE_SCHEMA}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-import uuid
+from datetime import UTC, date, datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,8 +17,9 @@ from gapwatch.models import ModelRun
 from gapwatch.operators.checks import TABLE_DAY
 from gapwatch.operators.day_sets import each_day, table_months
 from gapwatch.operators.relational import spread_by
-from gapwatch.operators.watch_list import least_entries
+from gapwatch.operators.watch_list import least_entries, watched_names
 from gapwatch.period import Period
+from gapwatch.sources.folders import Folder
 from gapwatch.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -65,7 +66,7 @@ def train_and_score(
     """Learn from the days before a period, save the model and score the period with the saved copy.
 
     The metrics are the mean squared error of the probabilities and that of always predicting the
-    training days' share of failures.
+    training days' share of failures. They are stored with the model, last, and so mark it complete.
     """
     examples = checkpointed(
         risk_examples(checks.where(F.col("check_day") <= test_period.last), watch_list)
@@ -74,15 +75,44 @@ def train_and_score(
     # Features take few values, so the fit iterates over a small weighted table of their mixes.
     training = checkpointed(examples.where(~in_test).groupBy(*FEATURES, "failed").count())
 
-    model_path = f"{folder}/failure_risk_models/{test_period.first}-{uuid.uuid4().hex}"
-    _fit(training).save(model_path)
-    model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(examples.where(in_test).withColumn("features", _vector())).select(
+    spark = checks.sparkSession
+    saved = _saved_models(spark, folder).child(f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    _fit(training).save(saved.path)
+    scored = _scored(examples.where(in_test), LogisticRegressionModel.load(saved.path))
+    errors, report = _errors(scored, training), saved.child("metrics").path
+    errors.write.json(report)
+    metrics = spark.read.json(report, errors.schema).first().asDict()
+    logger.info("Saved the failure model at %s; on the test days: %s", saved.path, metrics)
+    return ModelRun(scored, metrics)
+
+
+def newest_model(spark: SparkSession, folder: str) -> LogisticRegressionModel:
+    """The last model that `train_and_score` completed in a folder."""
+    models = _saved_models(spark, folder)
+    for saved in map(models.child, sorted(models.names(), reverse=True)):
+        if saved.child("metrics/part-*").exists():
+            return LogisticRegressionModel.load(saved.path)
+    raise FileNotFoundError(f"{models.path} holds no model; train one first")
+
+
+def risk_on(
+    day: date, checks: DataFrame, watch_list: DataFrame, model: LogisticRegressionModel
+) -> DataFrame:
+    """Each watched table's `probability` of failing on a day, judged by the checks before it."""
+    awaited = watched_names(watch_list).withColumn("check_day", F.lit(day))
+    history = checks.where(F.col("check_day") < day)
+    examples = risk_examples(history.unionByName(awaited, allowMissingColumns=True), watch_list)
+    return _scored(examples.where(F.col("check_day") == day), model).drop("failed")
+
+
+def _saved_models(spark: SparkSession, folder: str) -> Folder:
+    return Folder.at(spark, f"{folder}/failure_risk_models")
+
+
+def _scored(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    return model.transform(examples.withColumn("features", _vector())).select(
         *TABLE_DAY, "failed", vector_to_array(F.col("probability"))[1].alias("probability")
     )
-    metrics = _errors(scored, training)
-    logger.info("Saved the failure model at %s; on the test days: %s", model_path, metrics)
-    return ModelRun(scored, metrics)
 
 
 def _odds(*context: Column) -> Column:
@@ -116,11 +146,10 @@ def _one_example_per_label(spark: SparkSession) -> DataFrame:
     )
 
 
-def _errors(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
+def _errors(scored: DataFrame, training: DataFrame) -> DataFrame:
     failed = F.col("failed").cast("double")
     share = F.try_divide(F.sum(failed * F.col("count")), F.sum("count"))
-    errors = scored.withColumn("baseline", training.agg(share).scalar()).agg(
+    return scored.withColumn("baseline", training.agg(share).scalar()).agg(
         F.avg((F.col("probability") - failed) ** 2).alias("squared_error"),
         F.avg((F.col("baseline") - failed) ** 2).alias("baseline_squared_error"),
     )
-    return errors.first().asDict()

@@ -7,11 +7,11 @@ A *check* is a log row with a table name and a valid time. Frames of checks have
 from __future__ import annotations
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapwatch.functions.reuse import built_once
 from gapwatch.functions.text import schema_of
 from gapwatch.functions.times import parse_check_time
 from gapwatch.operators.relational import computed_once
@@ -90,6 +90,6 @@ def with_schema_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("schema_name", schema_of("tbl_name"))
 
 
-@cache
+@built_once
 def _logged_time() -> Column:
     return parse_check_time(F.col("check_date"))

@@ -7,12 +7,12 @@ line after the header. It is *broken* if its quotes don't make sound CSV.
 from __future__ import annotations
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_fields import Reading, field_value, is_sound, last_column, split_line
+from gapwatch.functions.reuse import built_once
 from gapwatch.operators.checks import is_check, why_no_check, with_check_time
 from gapwatch.operators.relational import computed_once
 from gapwatch.period import Period
@@ -93,7 +93,7 @@ def _records(lines: DataFrame, names: tuple[str, ...], reading: Reading) -> Data
     return split.select(*LINE_COLUMNS, *_record_columns(names, reading))
 
 
-@cache
+@built_once
 def _record_columns(names: tuple[str, ...], reading: Reading) -> tuple[Column, ...]:
     """A split line's named fields, the last one also read cut, `field_count` and `repaired`."""
     fields, last = F.col("fields"), len(names) - 1

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions import messages
-from gapwatch.functions.statuses import ERROR_DATA, NO_DATA, OK, is_failing, worst_status
+from gapwatch.functions.statuses import ERROR_DATA, NO_DATA, is_failing, worst_status
 from gapwatch.functions.times import iso_text
 
 # How far the evaluation of a day got.
@@ -29,27 +29,22 @@ def checked_day_outcomes(judged: DataFrame) -> DataFrame:
     A list holds all the day's alerted names, because that is what a result says. Nothing else is
     gathered per day, and `mails.mail_parts` is the form whose rows stay small at any size.
     """
-    days = judged.groupBy("check_day").agg(
-        F.when(F.bool_or(is_failing()), EVALUATED).otherwise(NO_FAILURES).alias("outcome"),
-        alerted_with(NO_DATA).alias("no_data_tables"),
-        alerted_with(ERROR_DATA).alias("error_data_tables"),
-    )
-    return days.withColumn("status", worst_status(*map(F.col, TABLE_LISTS)))
+    return _per_day(judged, without_failures=F.lit(NO_FAILURES))
 
 
 def day_outcomes(judged: DataFrame, days: DataFrame) -> DataFrame:
-    """`checked_day_outcomes` for every row of `days`, whether anything was checked or not.
+    """`checked_day_outcomes`, and a row for each of the `days` on which nothing was checked.
 
     `days` has a `check_day` and `has_file`. A log without watched checks means that the checker
     didn't run, which is an alert. A day whose log never came is passed as OK.
     """
-    has_file = F.col("has_file")
-    return days.join(checked_day_outcomes(judged), "check_day", "left").select(
-        "check_day",
-        F.coalesce("outcome", F.when(has_file, NO_CHECKS).otherwise(NO_FILE)).alias("outcome"),
-        F.coalesce("status", F.when(has_file, NO_DATA).otherwise(OK)).alias("status"),
-        *(F.coalesce(name, F.array()).alias(name) for name in TABLE_LISTS),
+    rows = judged.withColumn("checked", F.lit(True)).unionByName(days, allowMissingColumns=True)
+    without_failures = (
+        F.when(F.bool_or("checked"), NO_FAILURES)
+        .when(F.bool_or("has_file"), NO_CHECKS)
+        .otherwise(NO_FILE)
     )
+    return _per_day(rows, without_failures)
 
 
 def alerted_with(status: str) -> Column:
@@ -89,3 +84,14 @@ def result_documents(outcomes: DataFrame) -> DataFrame:
         "error_data_tables",
         F.when(had_outcome(EVALUATED), iso_text(F.localtimestamp())).alias("timestamp"),
     )
+
+
+def _per_day(rows: DataFrame, without_failures: Column) -> DataFrame:
+    days = rows.groupBy("check_day").agg(
+        F.when(F.bool_or(is_failing()), EVALUATED).otherwise(without_failures).alias("outcome"),
+        alerted_with(NO_DATA).alias("no_data_tables"),
+        alerted_with(ERROR_DATA).alias("error_data_tables"),
+    )
+    by_lists = worst_status(*map(F.col, TABLE_LISTS))
+    status = F.when(had_outcome(NO_CHECKS), NO_DATA).otherwise(by_lists)
+    return days.select("check_day", "outcome", status.alias("status"), *TABLE_LISTS)

@@ -10,12 +10,12 @@ already reduced to table days use a plain join, whose partitioning later steps p
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions import schedules
+from gapwatch.functions.reuse import built_once
 from gapwatch.functions.schedules import Numbering
 from gapwatch.operators.checks import OWN_SCHEDULE
 from gapwatch.operators.relational import skew_safe_join
@@ -40,12 +40,8 @@ def watched_names(watch_list: DataFrame) -> DataFrame:
 
 def only_watched(rows: DataFrame, watch_list: DataFrame) -> DataFrame:
     """The rows whose `tbl_name` is on the list, each once, for rows reduced to table days."""
-    return rows.join(watched_names(watch_list), "tbl_name", "left_semi")
-
-
-def only_watched_checks(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """`only_watched` for rows that aren't reduced."""
-    return skew_safe_join(checks, watched_names(watch_list), ["tbl_name"], "left_semi")
+    # Spark would move a semi join below the reduction, and look up every single check.
+    return rows.join(watched_names(watch_list), "tbl_name")
 
 
 def least_entries(
@@ -101,13 +97,13 @@ def checks_in_gaps(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     return skew_safe_join(checks, listed, ["tbl_name"], "left_semi", also=_pair_expects_gap())
 
 
-@cache
+@built_once
 def _pair_expects_gap() -> Column:
     """Whether a list row's schedule, or the check's own if the row has none, expects a gap."""
     own = F.array(schedules.masks_of(OWN_SCHEDULE))
     by_own = F.exists(own, lambda masks: schedules.expects_gap(masks, F.col("check_time")))
-    by_listed = schedules.gap_expected_by("listed_masks")
-    return F.when(F.col("listed_schedule").isNull(), by_own).otherwise(by_listed)
+    own_applies = F.col("listed_schedule").isNull() & F.col(OWN_SCHEDULE).isNotNull()
+    return F.when(own_applies, by_own).otherwise(schedules.gap_expected_by("listed_masks"))
 
 
 def _inherits() -> Column:

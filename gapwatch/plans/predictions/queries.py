@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gapwatch.models import failure_risk, note_status, volume_forecast, weekly_profiles
+from gapwatch.jobs import predictions
+from gapwatch.models import note_status, volume_forecast, weekly_profiles
 from gapwatch.period import Period
-from gapwatch.plans.defaults import FORECAST_DAYS, FORECAST_TRAINING_DAYS, MODEL_TEST_DAYS
+from gapwatch.plans.defaults import FORECAST_DAYS, FORECAST_TRAINING_DAYS, MODEL_TEST_DAYS, RUN_DAY
 from gapwatch.plans.inputs import checks_and_list, read_checks
+from gapwatch.sources.datasets import CHECK_LOG, WATCH_LIST
 from gapwatch.workspace import scratch_folder
 
 
@@ -15,9 +19,19 @@ def next_day_failure_model(
     spark: SparkSession, data_dir: str, *, period: Period = MODEL_TEST_DAYS
 ) -> DataFrame:
     """For each watched table and checked day of a period, the chance of failure foreseen."""
-    checks, watch_list = checks_and_list(spark, data_dir)
+    log, watch_list = CHECK_LOG.read(spark, data_dir), WATCH_LIST.read(spark, data_dir)
     folder = scratch_folder(spark, "failure-risk")
-    return failure_risk.train_and_score(checks, watch_list, period, folder).predictions
+    return predictions.train_failure_risk(log, watch_list, period, folder).predictions
+
+
+def coming_day_failure_risk(
+    spark: SparkSession, data_dir: str, *, period: Period = MODEL_TEST_DAYS, run_day: date = RUN_DAY
+) -> DataFrame:
+    """Every watched table's chance of failing on the day after the run day."""
+    log, watch_list = CHECK_LOG.read(spark, data_dir), WATCH_LIST.read(spark, data_dir)
+    folder = scratch_folder(spark, "coming-day-risk")
+    predictions.train_failure_risk(log, watch_list, period, folder)
+    return predictions.predict_failure_risk(log, watch_list, run_day, folder)
 
 
 def failure_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ any other tool can read it.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -16,6 +17,8 @@ from gapwatch.sources.datasets import no_rows
 from gapwatch.sources.folders import Folder
 from gapwatch.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 Partitions = Iterable[object] | DataFrame
 """Partition values, or rows that stand for the partitions they fall into."""
 
@@ -178,13 +181,16 @@ class Table:
             .option("mapreduce.job.application.attempt.id", attempt)
             .save(self.path, self.file_format, mode, self.partition_by)
         )
+        logger.info("Updated %s.", self.path)
 
 
 class RowPerDayTable(Table):
     """A table with one row per `check_day`, whose cost lies in creating files and not in bytes."""
 
     def _distributed(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+        # By the day itself, Spark would reuse an aggregate's shuffle and merge it into one task.
+        day_number = F.unix_date(self.partition_by)
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, day_number)
 
 
 class KeyedTable(Table):

@@ -76,6 +76,15 @@ def test_text_alert_rerun_withdraws_its_own_mail_only(spark, inputs, corrected,
     assert_same_rows(audit.select("check_day"), [(TUESDAY,)])
 
 
+def test_schema_alerts_are_cut_to_size_and_withdrawn_by_a_rerun(spark, inputs, corrected, folder):
+    for day in (TUESDAY, MONDAY, MONDAY):
+        mails = daily.run_schema_alerts(spark, day, inputs, folder, ENVELOPE, tables_per_mail=1)
+    expected = [(name, 1, ENVELOPE.recipient) for name in ("DWH.<R&D>", "DWH.KHO_Đ")]
+    assert_same_rows(mails.select("first_table", "tables", "recipient"), expected)
+    assert daily.run_schema_alerts(spark, MONDAY, corrected, folder, ENVELOPE).isEmpty()
+    assert_same_rows(daily.schema_outbox(spark, folder).read().select("check_day"), [(TUESDAY,)])
+
+
 def test_a_weekend_without_checks_can_stay_quiet(spark, inputs, folder):
     (mail,) = daily.run_text_alert(spark, SATURDAY, inputs, folder, ENVELOPE).collect()
     assert mail.subject == "[DWH_ALERT][TH1] Chưa có dữ liệu kiểm tra table trong ngày 2024-03-23"

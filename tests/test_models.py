@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions.statuses import KNOWN_STATUSES
+from gapwatch.jobs import predictions
 from gapwatch.models import failure_risk, note_status, volume_forecast, weekly_profiles
 from gapwatch.operators import incidents
 from gapwatch.plans.defaults import FORECAST_DAYS, FORECAST_TRAINING_DAYS, MODEL_TEST_DAYS
 from gapwatch.plans.inputs import checks_and_list, read_checks
 from gapwatch.plans.predictions import queries
+from gapwatch.sources.datasets import CHECK_LOG, WATCH_LIST
 from tests import brute_force
 from tests.builders import check, checks, watch_list
 from tests.comparing import assert_same_rows
@@ -63,6 +65,20 @@ def test_failure_risk_depends_on_earlier_days_only(spark, awkward_dir, folder):
     assert_same_rows(original, altered)
 
 
+def test_a_coming_day_gets_the_risk_that_it_has_in_hindsight(spark, awkward_dir, folder):
+    log, listed = CHECK_LOG.read(spark, awkward_dir), WATCH_LIST.read(spark, awkward_dir)
+    run_day, coming_day = date(2024, 3, 21), date(2024, 3, 22)
+    Path(folder, "failure_risk_models", "9999-half-saved", "metadata").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        predictions.predict_failure_risk(log, listed, run_day, folder)
+
+    run = predictions.train_failure_risk(log, listed, MODEL_TEST_DAYS, folder)
+    foreseen = predictions.predict_failure_risk(log, listed, run_day, folder).collect()
+    hindsight = run.predictions.where(F.col("check_day") == coming_day).drop("failed").collect()
+    assert hindsight and set(hindsight) < set(foreseen)
+    assert sorted(row.tbl_name for row in foreseen) == sorted(brute_force.read_listed(awkward_dir))
+
+
 def test_failure_risk_copes_without_any_history(spark, folder):
     logged = checks(spark, check("A", "NO_DATA", "2024-03-25 07:00:00"))
     listed = watch_list(spark, ("A", None))

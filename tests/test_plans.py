@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.operators import verdicts
 from gapwatch.operators.checks import parse_checks
-from gapwatch.operators.watch_list import only_watched_checks, pair_with_list_rows
+from gapwatch.operators.watch_list import checks_in_gaps, pair_with_list_rows
 from gapwatch.plans.catalog import all_queries
 
 # Queries that are one plan from input to result, with the most shuffles each may take.
@@ -84,9 +84,7 @@ def test_notes_are_not_read_where_they_play_no_part(large, awkward_dir):
         assert "note:string" not in plan(all_queries()[name](large, awkward_dir))
 
 
-@pytest.mark.parametrize(
-    "join", [pair_with_list_rows, only_watched_checks, verdicts.judge_failures]
-)
+@pytest.mark.parametrize("join", [pair_with_list_rows, checks_in_gaps, verdicts.judge_failures])
 def test_a_table_with_a_third_of_the_log_is_split_in_joins(large, join):
     number, no_text = F.col("id"), F.lit(None).cast("string")
     name = F.concat(F.lit("S.T"), F.when(number % 3 == 0, 0).otherwise(number % 1000))
