@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gapwatch.functions.statuses import ERROR_DATA, has_status
 from gapwatch.functions.text import schema_of
 from gapwatch.operators.components import connected_components
+from gapwatch.operators.nearest_sets import nearest_sets
 from gapwatch.operators.relational import reduce_by, skew_safe_join, sliced_join
 from gapwatch.operators.set_similarity import Likeness, similar_sets, similarity
 from gapwatch.workspace import checkpointed
@@ -75,8 +76,9 @@ def linked_groups(checks: DataFrame, likeness: Likeness = SHARED_SOURCE) -> Data
         )
     )
     sizes = patterns.select(F.col("set_id").alias("neighbour"), "tables")
+    both_ways = edges.union(edges.select("target", "source")).toDF("set_id", "neighbour")
     neighbours = (
-        skew_safe_join(_both_ways(edges, "source", "target"), sizes, ["neighbour"])
+        skew_safe_join(both_ways, sizes, ["neighbour"])
         .groupBy("set_id")
         .agg(F.sum("tables").alias("neighbours"))
     )
@@ -108,36 +110,23 @@ def look_alikes(checks: DataFrame, min_days: int = 5, likeness: Likeness = LOOK_
     A pattern is represented by its tables in the least and the greatest schema. If any of its
     tables lies outside a given schema, one of those two does.
     """
-    placed = F.struct(schema_of("tbl_name").alias("schema_name"), "tbl_name")
-    tables, patterns = _patterns(
-        checks, min_days, F.lit(""), F.min(placed).alias("first"), F.max(placed).alias("last")
-    )
+    placed = F.struct(schema_of("tbl_name"), "tbl_name")
+    ends = F.min(placed)["tbl_name"].alias("first"), F.max(placed)["tbl_name"].alias("last")
+    tables, patterns = _patterns(checks, min_days, F.lit(""), *ends)
 
-    def outside(schema_name: Column) -> Column:
-        return F.coalesce(
-            *(
-                F.when(F.col(f"{end}.schema_name") != schema_name, F.col(f"{end}.tbl_name"))
-                for end in ("first", "last")
-            )
-        )
+    def if_outside(end: str, table: str) -> Column:
+        return F.when(schema_of(end) != schema_of(table), F.col(end))
 
-    links = similar_sets(patterns, likeness).withColumn("similarity", similarity())
-    ends = patterns.select(F.col("set_id").alias("neighbour"), "first", "last")
-    # Only a pattern confined to one schema needs its neighbours, and its id tells that schema.
-    nearest = (
-        skew_safe_join(_both_ways(links, "set_a", "set_b"), ends, ["neighbour"])
-        .withColumn("similar_table", outside(schema_of("set_id")))
-        .where(F.col("similar_table").isNotNull())
-        .groupBy("set_id")
-        .agg(F.max(F.struct("similarity", "similar_table")).alias("nearest"))
-    )
-    twin = outside(schema_of("tbl_name"))
+    representative = F.explode(F.array_compact(F.array("first", if_outside("last", "first"))))
+    nearest = nearest_sets(patterns.withColumn("set_id", representative), likeness, schema_of)
+    twin = F.coalesce(if_outside("first", "tbl_name"), if_outside("last", "tbl_name"))
+    # Only a pattern confined to one schema needs a neighbour, and its id is its first table.
     return (
         skew_safe_join(tables, patterns.join(nearest, "set_id", "left"), _PATTERN)
         .select(
             "tbl_name",
-            F.coalesce(twin, "nearest.similar_table").alias("similar_table"),
-            F.when(twin.isNull(), F.col("nearest.similarity")).otherwise(1.0).alias("similarity"),
+            F.coalesce(twin, "neighbour").alias("similar_table"),
+            F.when(twin.isNull(), F.col("similarity")).otherwise(1.0).alias("similarity"),
         )
         .where(F.col("similar_table").isNotNull())
     )
@@ -154,12 +143,3 @@ def _patterns(
 
 def _members(tables: DataFrame, patterns: DataFrame) -> DataFrame:
     return skew_safe_join(tables, patterns, _PATTERN).select("tbl_name", "set_id")
-
-
-def _both_ways(links: DataFrame, one: str, other: str) -> DataFrame:
-    """Each link twice, seen from either end as `set_id` and `neighbour`."""
-    views = (
-        F.struct(F.col(near).alias("set_id"), F.col(far).alias("neighbour"))
-        for near, far in ((one, other), (other, one))
-    )
-    return links.select("*", F.inline(F.array(*views)))

@@ -11,7 +11,8 @@ several of their days. Two published filters keep the signatures few without los
   hashed into `c` classes, any `(width - 1) * c + 1` days include `width` of one class. So only
   combinations within a class are needed, and their number grows linearly with a set's size.
 
-Every candidate pair is then verified on the full sets.
+Every candidate pair is then verified on the full sets. The work follows the number of similar
+pairs; where only each set's best partner matters, `nearest_sets` avoids listing them.
 """
 
 from __future__ import annotations
@@ -59,6 +60,27 @@ def similar_sets(sets: DataFrame, likeness: Likeness, width: int | None = None)
     several times, so pass a checkpoint. The result has `set_a`, `set_b`, `days_a`, `days_b` and
     `shared_days`. `width`, the number of days in a signature, affects only the cost.
     """
+    larger, smaller = signed_sets(sets, likeness, width)
+    candidates = sliced_join(
+        larger.toDF("signature", "set_b", "all_b", "passed_b"),
+        smaller.toDF("signature", "set_a", "all_a", "passed_a"),
+        "signature",
+    )
+    size_a, size_b = F.size("all_a"), F.size("all_b")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
+    # Sets that both passed over the same day have already met under an earlier signature.
+    first_meeting = ~F.arrays_overlap("passed_a", "passed_b")
+    return verified(candidates.where(in_order & first_meeting), likeness).distinct()
+
+
+def signed_sets(
+    sets: DataFrame, likeness: Likeness, width: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Each set's signatures as the larger and as the smaller of a pair; similar sets share one.
+
+    Both frames have `signature`, `set_id`, `days` and the days of its class that a signature
+    `passed` over.
+    """
     width = width or _width_for(sets)
     ordered = checkpointed(spread_by(_rarest_first(sets), "set_id"))
     size = F.size("days")
@@ -70,26 +92,20 @@ def similar_sets(sets: DataFrame, likeness: Likeness, width: int | None = None)
     smaller = ordered.withColumn("level", F.explode(F.array_distinct(levels))).withColumn(
         "overlap", F.greatest(likeness.overlap_as_smaller(size), "level")
     )
+    return _signatures(larger, width), _signatures(smaller, width)
 
+
+def verified(candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """The similar pairs among candidates `set_a` and `set_b` with the days `all_a` and `all_b`."""
     size_a, size_b = F.size("all_a"), F.size("all_b")
     shared = F.size(F.array_intersect("all_a", "all_b"))
     needed = likeness.overlap_of(size_a, size_b)
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
-    candidates = sliced_join(
-        _signatures(larger, width).toDF("signature", "set_b", "all_b"),
-        _signatures(smaller, width).toDF("signature", "set_a", "all_a"),
-        "signature",
-    )
-    return (
-        candidates.where(in_order & (size_a >= needed) & (shared >= needed))
-        .select(
-            "set_a",
-            "set_b",
-            size_a.cast("bigint").alias("days_a"),
-            size_b.cast("bigint").alias("days_b"),
-            shared.cast("bigint").alias("shared_days"),
-        )
-        .distinct()
+    return candidates.where((F.least(size_a, size_b) >= needed) & (shared >= needed)).select(
+        "set_a",
+        "set_b",
+        size_a.cast("bigint").alias("days_a"),
+        size_b.cast("bigint").alias("days_b"),
+        shared.cast("bigint").alias("shared_days"),
     )
 
 
@@ -132,19 +148,21 @@ def _signatures(sets: DataFrame, width: int) -> DataFrame:
     rows = (
         sets.where(F.size("days") >= F.col("overlap"))
         .withColumn("day_class", F.explode(F.sequence(F.lit(0), classes - 1)))
-        .withColumns({"signature": F.xxhash64("scope", level), "rest": in_class})
+        .withColumns(
+            {"signature": F.xxhash64("scope", level), "rest": in_class, "passed": F.array()}
+        )
     )
+    carried = ["set_id", "days", "level", "signature", "rest", "passed"]
     for chosen in range(width):
         choices = F.when(level > chosen, rest).otherwise(F.array(F.lit(0)))
-        rows = rows.select(
-            "set_id", "days", level, "signature", rest, F.posexplode(choices).alias("index", "day")
-        ).withColumns(
+        rows = rows.select(*carried, F.posexplode(choices).alias("index", "day")).withColumns(
             {
                 "signature": F.xxhash64("signature", "day"),
                 "rest": F.slice(rest, F.col("index") + 2, F.size(rest)),
+                "passed": F.concat("passed", F.slice(rest, 1, F.col("index"))),
             }
         )
-    return rows.select("signature", "set_id", "days")
+    return rows.select("signature", "set_id", "days", "passed")
 
 
 def _times(number: Column, share: Fraction) -> Column:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 from random import Random
 
 import pytest
 
+from gapwatch.functions.text import schema_of
 from gapwatch.operators import co_failures
 from gapwatch.operators.components import connected_components
+from gapwatch.operators.nearest_sets import nearest_sets
 from gapwatch.operators.relational import sliced_join, with_positions
 from gapwatch.operators.set_similarity import Likeness, similar_sets
 from gapwatch.plans.patterns.queries import approx_similar_tables
@@ -58,6 +60,34 @@ def test_similar_sets_are_exactly_those_found_by_comparing_all(spark, likeness,
     assert_same_rows(pairs, expected)
 
 
+@pytest.mark.parametrize("crowd", [8, 1000])
+def test_nearest_sets_are_the_best_however_crowds_are_divided(spark, crowd):
+    random, likeness = Random(4), co_failures.LOOK_ALIKE
+    near_copies = [
+        {*random.sample(range(8), 7), *random.sample(range(8, 50), random.randint(1, 3))}
+        for _ in range(300)
+    ]
+    sets = {
+        f"{random.choice('AAAABC')}.{number}": days
+        for number, days in enumerate(near_copies + related_sets(random, 100))
+    }
+    partners = brute_force.grouped(
+        (name, jaccard(days, other_days))
+        for (name, days), (other, other_days) in permutations(sets.items(), 2)
+        if name[0] != other[0]
+        and len(days & other_days) >= likeness.min_shared
+        and jaccard(days, other_days) >= likeness.min_similarity
+    )
+    rows = [(name, "", sorted(days)) for name, days in sets.items()]
+    given = frame(spark, "set_id string, scope string, days array<int>", rows)
+    found = nearest_sets(given, likeness, schema_of, crowd).collect()
+    assert sorted(row.set_id for row in found) == sorted(partners)
+    for name, similarity, neighbour in found:
+        assert name[0] != neighbour[0]
+        assert jaccard(sets[name], sets[neighbour]) == max(partners[name])
+        assert similarity == float(max(partners[name]))
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     star = [("star", f"star{n}") for n in range(100)]
