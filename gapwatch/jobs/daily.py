@@ -61,17 +61,23 @@ def run_schema_alerts(
     inputs: AlertInputs,
     folder: str,
     envelope: Envelope,
+    quiet_weekends: bool = False,
     tables_per_mail: int = 200,
 ) -> DataFrame:
-    """Put a day's alerts into the outbox as mails per schema, each of bounded size.
+    """Put a day's plain-text alert into the outbox as mails per schema, each of bounded size.
 
-    This is the form for a large warehouse, as no step gathers all of a day's alerted names.
+    This is the form for a large warehouse, as no step gathers all of a day's alerted names. A day
+    without checks gets its one usual mail.
     """
-    checks = inputs.read_checks(spark, Period.of_day(run_day))
-    alerts = verdicts.alerts(checks, inputs.read_watch_list(spark))
-    parts = mails.mail_parts(alerts, tables_per_mail).withColumn("due", F.lit(True))
+    day = Period.of_day(run_day)
+    checks, watch_list = inputs.read_checks(spark, day), inputs.read_watch_list(spark)
+    due = mails.mail_parts(verdicts.alerts(checks, watch_list), tables_per_mail)
+    if inputs.has_log(spark):
+        unchecked = coverage.unchecked_days(checks, watch_list, day)
+        no_checks = mails.missing_check_mails(unchecked, quiet_weekends)
+        due = due.unionByName(no_checks, allowMissingColumns=True)
     outbox = schema_outbox(spark, folder)
-    outbox.replace(envelope.address(parts), [run_day])
+    outbox.replace(envelope.address(due.withColumn("due", F.lit(True))), [run_day])
     return outbox.read([run_day])
 
 

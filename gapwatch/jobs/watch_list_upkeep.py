@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from gapwatch.operators import deliveries, snapshots
 from gapwatch.sources.tables import KeyedTable
 from gapwatch.workspace import checkpointed
 
+logger = logging.getLogger(__name__)
+
 
 def stored_list(spark: SparkSession, folder: str) -> KeyedTable:
     """One row per watched name; `conflicting` marks names that were listed with two schedules."""
@@ -42,6 +46,8 @@ def sync_watch_list(list_lines: DataFrame, folder: str) -> DataFrame:
     new = checkpointed(snapshots.settled_schedules(deliveries.list_records(lines)))
     actions.overwrite(snapshots.sync_actions(stored.read(), new))
     stored.overwrite(new)
+    if conflicts := new.where("conflicting").count():
+        logger.warning("Names with several schedules: %d, marked in %s.", conflicts, stored.path)
     return actions.read()
 
 

@@ -49,7 +49,7 @@ def checked_days(checks: DataFrame, watch_list: DataFrame | None) -> DataFrame:
     return each_day(months.groupBy("month").agg(F.bit_or("checked").alias("checked")))
 
 
-def unchecked_days(checks: DataFrame, watch_list: DataFrame, period: Period) -> DataFrame:
+def unchecked_days(checks: DataFrame, watch_list: DataFrame | None, period: Period) -> DataFrame:
     """Every `check_day` of the period on which no watched table was checked."""
     calendar = period.calendar(checks.sparkSession)
     return calendar.join(checked_days(checks, watch_list), "check_day", "left_anti")

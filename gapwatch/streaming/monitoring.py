@@ -14,7 +14,7 @@ from gapwatch.operators.checks import parse_checks, with_schema_name
 from gapwatch.operators.relational import reduce_by, unpacked
 from gapwatch.operators.watch_list import only_watched
 from gapwatch.sources.tables import KeyedTable, Table
-from gapwatch.streaming.running import LiveJob, each_batch
+from gapwatch.streaming.running import LiveJob, each_batch, each_update
 
 
 def live_status_board(log: DataFrame, watch_list: DataFrame, folder: str) -> LiveJob:
@@ -35,7 +35,7 @@ def live_status_board(log: DataFrame, watch_list: DataFrame, folder: str) -> Liv
     def update(changed: DataFrame) -> None:
         board.upsert(verdicts.judge(changed, watch_list).withColumn("state", state), ["tbl_name"])
 
-    return LiveJob(each_batch(newest, update, board.path), board.read)
+    return LiveJob(each_update(newest, update, board.path), board.read)
 
 
 def live_hourly_counts(log: DataFrame, folder: str) -> LiveJob:
@@ -66,7 +66,7 @@ def live_hourly_counts(log: DataFrame, folder: str) -> LiveJob:
     def update(changed: DataFrame) -> None:
         table.upsert(changed, ["schema_name", "hour_start"])
 
-    return LiveJob(each_batch(counts, update, table.path), table.read)
+    return LiveJob(each_update(counts, update, table.path), table.read)
 
 
 def live_silences(

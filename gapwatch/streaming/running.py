@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gapwatch.workspace import cached
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -29,7 +31,7 @@ class LiveJob:
 def each_batch(
     stream: DataFrame, apply: Callable[[DataFrame], object], output_path: str
 ) -> DataStreamWriter:
-    """A writer that hands each batch of new or updated rows to `apply`.
+    """A writer that hands each batch of new rows to `apply`.
 
     The stream's checkpoint is kept beside its output, since each is only valid with the other.
     """
@@ -38,3 +40,20 @@ def each_batch(
         .option("checkpointLocation", f"{output_path}_progress")
         .foreachBatch(lambda batch, _batch_id: apply(batch))
     )
+
+
+def each_update(
+    aggregate: DataFrame, apply: Callable[[DataFrame], object], output_path: str
+) -> DataStreamWriter:
+    """`each_batch` for a running aggregate, whose batches are the rows that changed.
+
+    Its state advances only if a batch is computed in full, which `apply` alone cannot promise:
+    Spark skips the rows of a join, say, once it finds the other side empty.
+    """
+
+    def computed_first(changed: DataFrame) -> None:
+        with cached(changed):
+            if changed.count():
+                apply(changed)
+
+    return each_batch(aggregate, computed_first, output_path)

@@ -78,3 +78,17 @@ def test_a_query_is_saved_for_the_given_period(spark, run, awkward_dir, folder):
     period = ("--period", "2024-03-01..2024-03-10")
     run("query", "day_coverage", "--data-dir", awkward_dir, *period, "--save", folder)
     assert spark.read.parquet(folder).count() == 10
+
+
+def test_a_day_from_warehouse_table_to_mail(spark, run, awkward_dir, tmp_path, folder):
+    specs, listed = tmp_path / "tables.json", tmp_path / "watch_list.csv"
+    specs.write_text(json.dumps([{"name": "orders", "date_column": "o_orderdate"}]))
+    listed.write_text("full_tbl_schema_name,data_non_exists_time\norders,* * * * 0,1\n")
+    period = ("--period", "2024-03-26", "--folder", folder)
+    run_day = ("--run-day", "2024-03-26", "--folder", folder)
+    run("check-presence", "--data-dir", awkward_dir, "--specs", specs, *period)
+    run("load-log", "--log", f"{folder}/presence_log", "--parquet", *period)
+    store = ("--log", f"{folder}/checks", "--log-by-day")
+    run("check-stage", *store, "--watch-list", listed, *run_day)
+    run("mail-stage", "--sender", "a@example.com", "--recipient", "b@example.com", *run_day)
+    assert spark.read.parquet(f"{folder}/html_outbox").first().html.endswith("<li>orders</li></ul>")

@@ -85,10 +85,11 @@ def test_schema_alerts_are_cut_to_size_and_withdrawn_by_a_rerun(spark, inputs, c
     assert_same_rows(daily.schema_outbox(spark, folder).read().select("check_day"), [(TUESDAY,)])
 
 
-def test_a_weekend_without_checks_can_stay_quiet(spark, inputs, folder):
-    (mail,) = daily.run_text_alert(spark, SATURDAY, inputs, folder, ENVELOPE).collect()
+@pytest.mark.parametrize("job", [daily.run_text_alert, daily.run_schema_alerts])
+def test_a_weekend_without_checks_can_stay_quiet(spark, inputs, folder, job):
+    (mail,) = job(spark, SATURDAY, inputs, folder, ENVELOPE).collect()
     assert mail.subject == "[DWH_ALERT][TH1] Chưa có dữ liệu kiểm tra table trong ngày 2024-03-23"
-    assert daily.run_text_alert(spark, SATURDAY, inputs, folder, ENVELOPE, True).isEmpty()
+    assert job(spark, SATURDAY, inputs, folder, ENVELOPE, True).isEmpty()
 
 
 def test_an_absent_log_ends_normally(spark, inputs, folder):

@@ -86,6 +86,15 @@ def test_hourly_counts_count_a_replayed_batch_once(spark, awkward_dir, tmp_path)
     assert_matches_sql(counts, sql.statement("stream_hourly_status_counts"), awkward_dir)
 
 
+def test_the_board_remembers_checks_from_while_nothing_was_watched(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CHECK_LOG, monitoring.live_status_board)
+    for listed, status, hour in ((None, "NO_DATA", 9), ("A", "HAS_DATA", 7)):
+        names = watch_list(spark, (listed, None))
+        feed.job = partial(monitoring.live_status_board, watch_list=names)
+        board = feed.land([check("A", status, f"2024-03-25 0{hour}:00:00")]).run()
+    assert_same_rows(board.select("tbl_name", "state"), [("A", "failing")])
+
+
 def test_first_alerts_are_raised_once_by_an_unexcused_check(spark, awkward_dir, tmp_path):
     job = partial(alerts.live_first_alerts, watch_list=WATCH_LIST.read(spark, awkward_dir))
     raised = Feed(spark, tmp_path, CHECK_LOG, job).run_with_interruptions(awkward_dir).collect()

@@ -181,7 +181,7 @@ def test_restated_days_equal_a_full_recomputation(spark, awkward_dir, folder):
     assert_same_rows(table.read(), recomputed.select(*table.read().columns))
 
 
-def test_sync_settles_the_list_and_a_second_sync_keeps_it(spark, folder):
+def test_sync_settles_the_list_and_a_second_sync_keeps_it(spark, folder, caplog):
     watch_list_upkeep.seed_watch_list(watch_list(spark, ("A", "1"), ("GONE", None)), folder)
     snapshots = {"2024-03-01/a.csv": ["OLD,"], "2024-03-25/a.csv": ["A,3", "A,2", "NEW,", '"']}
     actions = [
@@ -194,6 +194,7 @@ def test_sync_settles_the_list_and_a_second_sync_keeps_it(spark, folder):
         stored = watch_list_upkeep.stored_list(spark, folder).read()
         assert_same_rows(stored.select("tbl_name", "schedule"), [("A", "2"), ("NEW", None)])
     assert_same_rows(watch_list_upkeep.conflicting_names(spark, folder), [("A", "2")])
+    assert "Names with several schedules: 1" in caplog.text
     assert_same_rows(set_aside(spark, folder, "watch_list"), [(MONDAY, 5, "broken")])
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from io import StringIO
 
 import pytest
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from gapwatch.operators import verdicts
 from gapwatch.operators.checks import parse_checks
+from gapwatch.operators.warehouse_checks import TableSpec, daily_presence
 from gapwatch.operators.watch_list import checks_in_gaps, pair_with_list_rows
+from gapwatch.period import Period
 from gapwatch.plans.catalog import all_queries
 
 # Queries that are one plan from input to result, with the most shuffles each may take.
@@ -79,6 +82,13 @@ def test_a_daily_query_filters_its_day_in_the_scan(large, awkward_dir):
     assert "LessThanOrEqual(check_date,2024-03-25 23:59:59)" in text
 
 
+def test_the_checker_filters_its_day_in_the_scan(large, awkward_dir):
+    orders = TableSpec("orders", "o_orderdate"), large.read.parquet(f"{awkward_dir}/orders.parquet")
+    text = plan(daily_presence([orders], Period.of_day(date(2024, 1, 2))))
+    assert "GreaterThanOrEqual(o_orderdate,2024-01-01T00:00)" in text
+    assert "LessThan(o_orderdate,2024-01-02T00:00)" in text
+
+
 def test_notes_are_not_read_where_they_play_no_part(large, awkward_dir):
     for name in ("outage_episodes", "failure_spike_days", "check_sweeps", "table_freshness"):
         assert "note:string" not in plan(all_queries()[name](large, awkward_dir))
