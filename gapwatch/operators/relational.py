@@ -53,18 +53,16 @@ def skew_safe_join(
     """An equi-join whose hot keys adaptive execution is always free to split.
 
     Spark doesn't split a skewed join that shares its partitioning with an aggregate before or
-    after it. Comparing the keys as bytes gives the join a partitioning of its own. Whether
-    `right` is small enough to broadcast remains Spark's decision, by its size. Rows with equal
-    keys match only if they `also` meet a further condition, where one is given.
+    after it. A hash as the leading key gives the join a partitioning of its own, and speeds up its
+    sort as in `reduce_by`. Whether `right` is small enough to broadcast remains Spark's decision.
+    Rows with equal keys match only if they `also` meet a further condition, where one is given.
     """
-
-    def as_bytes(name: str) -> Column:
-        return F.col(name).cast("string").cast("binary")
-
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"the keys {unlike} need the same type on both sides to hash alike")
     aliases = {key: f"_right_{key}" for key in keys}
-    first, *others = keys
-    equal = [as_bytes(first) == as_bytes(aliases[first])]
-    equal += [F.col(key) == F.col(aliases[key]) for key in others]
+    equal = [F.xxhash64(*keys) == F.xxhash64(*aliases.values())]
+    equal += [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     condition = equal if also is None else [*equal, also]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 

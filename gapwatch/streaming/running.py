@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gapwatch.workspace import cached
@@ -54,6 +55,19 @@ def each_update(
     def computed_first(changed: DataFrame) -> None:
         with cached(changed):
             if changed.count():
-                apply(changed)
+                with _adaptive_execution(changed.sparkSession):
+                    apply(changed)
 
     return each_batch(aggregate, computed_first, output_path)
+
+
+@contextmanager
+def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """A stream with state turns this off, but table writes need it to split large partitions."""
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -26,7 +26,7 @@ from gapwatch.sources.datasets import (
 from gapwatch.streaming import alerts, monitoring
 from gapwatch.streaming.ingest import live_checks
 from gapwatch.streaming.notifications import live_notifications
-from gapwatch.streaming.running import LiveJob
+from gapwatch.streaming.running import LiveJob, each_batch, each_update
 from tests import awkward, brute_force
 from tests.builders import check, data_files, rewritten, watch_list
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -95,6 +95,22 @@ def test_the_board_remembers_checks_from_while_nothing_was_watched(spark, tmp_pa
     assert_same_rows(board.select("tbl_name", "state"), [("A", "failing")])
 
 
+@pytest.mark.parametrize("stateful", [False, True])
+def test_a_batch_is_applied_with_adaptive_execution(spark, tmp_path, stateful):
+    settings = []
+
+    def record(batch: DataFrame) -> None:
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    def job(log: DataFrame, folder: str) -> LiveJob:
+        rows, each = (log.groupBy("status").count(), each_update) if stateful else (log, each_batch)
+        return LiveJob(each(rows, record, folder), read=lambda: rows)
+
+    rows = [check("A", "NO_DATA", None)]
+    Feed(spark, tmp_path, CHECK_LOG, job).land(rows).land(rows).run()
+    assert settings == ["true", "true"]
+
+
 def test_first_alerts_are_raised_once_by_an_unexcused_check(spark, awkward_dir, tmp_path):
     job = partial(alerts.live_first_alerts, watch_list=WATCH_LIST.read(spark, awkward_dir))
     raised = Feed(spark, tmp_path, CHECK_LOG, job).run_with_interruptions(awkward_dir).collect()

@@ -14,7 +14,7 @@ from gapwatch.functions.text import schema_of
 from gapwatch.operators import co_failures
 from gapwatch.operators.components import connected_components
 from gapwatch.operators.nearest_sets import nearest_sets
-from gapwatch.operators.relational import sliced_join, with_positions
+from gapwatch.operators.relational import skew_safe_join, sliced_join, with_positions
 from gapwatch.operators.set_similarity import Likeness, similar_sets
 from gapwatch.plans.patterns.queries import approx_similar_tables
 from tests import brute_force
@@ -133,6 +133,11 @@ def test_sliced_join_finds_every_match_of_a_crowded_key(spark):
     assert_same_rows(sliced_join(left, right, "key", rows_per_slice=7), left.join(right, "key"))
 
 
+def test_a_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        skew_safe_join(spark.range(3), spark.range(3).selectExpr("CAST(id AS INT) AS id"), ["id"])
+
+
 def test_positions_run_on_across_bands(spark):
     random = Random(2)
     histogram = Counter((random.choice("xy"), random.randrange(100)) for _ in range(300))
