@@ -31,8 +31,7 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
     # Without native libraries Hadoop starts a process for every file it creates; vfork is quicker.
     "spark.driver.extraJavaOptions": (
-        "-Djdk.lang.Process.launchMechanism=vfork "
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+        "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
     ),
 }
 
