@@ -9,8 +9,8 @@ edges fall to one task is finished in a single pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -18,60 +18,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.operators.relational import skew_safe_join
-from gapwatch.workspace import checkpointed
+from gapwatch.session import share_library
+from gapwatch.workspace import stored
 
-# A task holds this many Arrow batches of edges at a time, by default a million edges.
-_BATCHES_AT_ONCE = 100
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label every `node` of the undirected edges `source`-`target` with its `component`.
 
-    The label is one of the component's nodes. No step gathers a component or a node's neighbours.
+    The label is one of the component's nodes. A task holds about `edges_per_task` edges at a time,
+    however large a component or a node's neighbourhood is.
     """
     passes: list[DataFrame] = []
     while True:
-        moves = checkpointed(_moves(edges, seed=len(passes)))
-        passes.append(moves)
-        edges = checkpointed(_contracted(edges, moves))
-        if edges.isEmpty():
+        edges = stored(edges)
+        shares = max(1, math.ceil(edges.count() / edges_per_task))
+        passes.append(stored(_moves(edges, shares, edges_per_task, seed=len(passes))))
+        if shares == 1:
             break
+        edges = _contracted(edges, passes[-1])
     # Going from the last pass back to the first keeps all but the final join small.
     labels = passes.pop()
     while passes:
-        labels = _relabelled(passes.pop(), "component", labels)
+        labels = relabelled(passes.pop(), "component", labels)
     return labels
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    def least_reachable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while share := list(islice(batches, _BATCHES_AT_ONCE)):
-            rows = pd.concat(share)
-            codes, nodes = pd.factorize(rows[["source", "target"]].to_numpy().ravel())
-            ranks = np.empty(len(nodes), dtype=np.int64)
-            ranks[codes] = rows[["source_rank", "target_rank"]].to_numpy().ravel()
-            by_rank = np.argsort(ranks)
-            ends = np.argsort(by_rank)[codes].reshape(-1, 2)
-            root = np.arange(len(nodes))
-            while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-                np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-                while (root[root] != root).any():
-                    root = root[root]
-            least = by_rank[root]
-            yield pd.DataFrame({"node": nodes[by_rank], "rank": ranks[least], "to": nodes[least]})
-
-    ranked = edges.withColumns(
+def least_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes 0 to `nodes` - 1 and one edge per row of `ends`, the least node each reaches."""
+    root = np.arange(nodes)
+    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
+        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their labels; a node without one stays."""
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    found = skew_safe_join(rows, lookup, [column], "left")
+    return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _moves(edges: DataFrame, shares: int, edges_per_task: int, seed: int) -> DataFrame:
+    def by_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        share: list[pd.DataFrame] = []
+        for batch in batches:
+            share.append(batch)
+            if sum(map(len, share)) >= edges_per_task:
+                yield _moves_within(pd.concat(share))
+                share = []
+        if share:
+            yield _moves_within(pd.concat(share))
+
+    share_library(edges.sparkSession)
+    kind = dict(edges.dtypes)["source"]
+    ranked = edges.coalesce(shares).withColumns(
         {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
     )
-    return (
-        ranked.mapInPandas(least_reachable, "node string, rank bigint, `to` string")
-        .groupBy("node")
-        .agg(F.min(F.struct("rank", "to"))["to"].alias("component"))
-    )
+    moves = ranked.mapInPandas(by_share, f"node {kind}, rank bigint, component {kind}")
+    if shares == 1:
+        return moves.drop("rank")
+    least = F.min(F.struct("rank", "component"))["component"]
+    return moves.groupBy("node").agg(least.alias("component"))
+
+
+def _moves_within(edges: pd.DataFrame) -> pd.DataFrame:
+    codes, nodes = pd.factorize(edges[["source", "target"]].to_numpy().ravel())
+    ranks = np.empty(len(nodes), dtype=np.int64)
+    ranks[codes] = edges[["source_rank", "target_rank"]].to_numpy().ravel()
+    by_rank = np.argsort(ranks)
+    least = by_rank[least_reachable(np.argsort(by_rank)[codes].reshape(-1, 2), len(nodes))]
+    return pd.DataFrame({"node": nodes[by_rank], "rank": ranks[least], "component": nodes[least]})
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = _relabelled(_relabelled(edges, "source", moves), "target", moves)
+    moved = relabelled(relabelled(edges, "source", moves), "target", moves)
     return (
         moved.where(F.col("source") != F.col("target"))
         .select(
@@ -80,10 +104,3 @@ def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-
-
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels; a node without one stays."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    found = skew_safe_join(rows, lookup, [column], "left")
-    return found.withColumn(column, F.coalesce("_label", column)).drop("_label")

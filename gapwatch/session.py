@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,16 @@ def local_session(
     """Start or join a session on this one Linux machine, for trials and tests."""
     parallelism = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return build_session(app_name, {**LOCAL_SETTINGS, **parallelism, **(overrides or {})})
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let the session's Python workers also look for this package where this process found it.
+
+    That is enough for a checkout on one machine or a shared disk. Elsewhere, install the package
+    on the executors or pass it with `--py-files`.
+    """
+    environment = spark.sparkContext.environment
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    home = str(Path(__file__).resolve().parent.parent)
+    if home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])

@@ -32,6 +32,10 @@ class Folder:
         """Whether the path, which may be a glob pattern, names anything."""
         return bool(self._files.globStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The names of the direct children; none if the folder is absent."""
         if not self._files.exists(self._location):

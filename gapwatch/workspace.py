@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwatch.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +49,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cut their lineage, as a Parquet table in the shared folder.
+
+    Unlike a checkpoint it is computed once, compressed and read by column, and Spark knows its
+    size when it chooses a join. The shuffle files behind it are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'stored')}/rows"
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting of the session for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lost blocks are recomputed from lineage."""
