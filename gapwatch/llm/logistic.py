@@ -30,10 +30,10 @@ class SparseRows:
     def transposed_times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * weights[self.rows], self.width)
 
-    def only_columns(self, wanted: np.ndarray) -> SparseRows:
-        """The same matrix with zeros in all other columns."""
-        kept = wanted[self.columns]
-        entries = self.rows[kept], self.columns[kept], self.values[kept]
+    def scaled(self, factors: np.ndarray) -> SparseRows:
+        """The same matrix with each column multiplied by its factor."""
+        values = self.values * factors[self.columns]
+        entries = (entry[values != 0] for entry in (self.rows, self.columns, values))
         return SparseRows(*entries, self.height, self.width)
 
     def with_column(self, values: np.ndarray) -> SparseRows:

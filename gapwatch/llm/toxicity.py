@@ -35,6 +35,10 @@ INSULTS = (
 
 # The chi-squared statistic from which a term's excess in a category is taken for more than chance.
 _TELLING = 20.0
+# An earlier category counts like one of the most telling terms.
+_CATEGORY_EVIDENCE = 4.0
+# A term says more about a text that is shorter than the first length, down to the second.
+_ORDINARY_TERMS, _FEWEST_TERMS = 400, 40
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,8 @@ class ClassifierChain:
 
     def probabilities(self, texts: pa.Array) -> dict[str, np.ndarray]:
         words = Words.terms(texts)
-        features = _presence(words.hashes().view(np.int64), words.bounds, self.vocabulary)
+        terms = words.hashes().view(np.int64)
+        features = _presence(terms, words.bounds, words.counts, self.vocabulary)
         found = {}
         for category, link in zip(self.categories, self.links, strict=True):
             found[category] = link.probabilities(features)
@@ -82,7 +87,7 @@ def train_chain(
     max_examples: int = 40_000,
     max_terms: int = 20_000,
     folds: int = 3,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
 ) -> ClassifierChain:
     """Fit a chain to rows with a `text` and a flag for each category, in the order given.
 
@@ -94,17 +99,18 @@ def train_chain(
     if sample.count() > max_examples:
         drawn = sample.select("key").orderBy("key").limit(max_examples)
         sample = sample.join(F.broadcast(drawn), "key")
-    vocabulary, telling = _telling_terms(sample, len(categories), folds, max_terms)
+    vocabulary, evidence = _telling_terms(sample, len(categories), folds, max_terms)
     features, flags, fold = _training_rows(sample, vocabulary, len(categories))
 
     links = []
     for number, labels in enumerate(flags.T):
-        usable = np.pad(telling[:, number], ((0, number), (0, 0)), constant_values=True)
+        models = []
         # The last model holds out a fold that doesn't exist, and so learns from all examples.
-        models = [
-            fit_logistic(features.only_columns(usable[:, held]), labels, penalty, fold != held)
-            for held in range(folds + 1)
-        ]
+        for held in range(folds + 1):
+            # Scaling a term up by the evidence for it eases the penalty on its weight.
+            scales = np.append(evidence[:, number, held], np.full(number, _CATEGORY_EVIDENCE))
+            fitted = fit_logistic(features.scaled(scales), labels, penalty, fold != held)
+            models.append(LogisticModel(fitted.weights * scales, fitted.intercept))
         links.append(models.pop())
         out_of_fold = np.choose(fold, [model.probabilities(features) for model in models])
         features = features.with_column(out_of_fold)
@@ -130,19 +136,21 @@ def with_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.
 
 
 def _distinct_examples(examples: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:
-    """A row per distinct text: its hash `key`, its distinct `terms`, its `flags` and its `fold`."""
+    """A row per distinct text: its hash `key`, distinct `terms`, `length`, `flags` and `fold`."""
 
     def distinct_terms(batch: pa.RecordBatch) -> pa.StructArray:
         counts = TermCounts.of(batch["text"])
-        return arrays.structs_of(terms=arrays.lists_of(counts.terms, counts.bounds))
+        terms = arrays.lists_of(counts.terms, counts.bounds)
+        return arrays.structs_of(terms=terms, length=counts.lengths)
 
     text = frames.text_or_empty("text")
     flags = F.array(*(F.coalesce(F.col(name).cast("int"), F.lit(0)) for name in categories))
     rows = examples.select(*frames.named(key=F.xxhash64(text), text=text, flags=flags))
     merged = F.array(*(F.max(F.col("flags")[number]) for number in range(len(categories))))
+    schema = "terms array<bigint>, length bigint"
     return (
-        frames.with_computed(rows, distinct_terms, "terms array<bigint>", text=F.col("text"))
-        .groupBy("key", "terms")
+        frames.with_computed(rows, distinct_terms, schema, text=F.col("text"))
+        .groupBy("key", "terms", "length")
         .agg(merged.alias("flags"))
         .withColumn("fold", F.pmod("key", F.lit(folds)))
     )
@@ -151,7 +159,7 @@ def _distinct_examples(examples: DataFrame, categories: Sequence[str], folds: in
 def _telling_terms(
     sample: DataFrame, categories: int, folds: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that some model may use, and whether it may, by term, category and held-out fold.
+    """The terms that some model may use, and the evidence by term, category and held-out fold.
 
     Terms are chosen afresh without each fold, or its labels would leak into its own predictions.
     """
@@ -186,8 +194,9 @@ def _telling_terms(
         .limit(limit)
         .toArrow()
     )
-    telling = pc.list_flatten(chosen["scores"]).to_numpy() >= _TELLING
-    return chosen["term"].to_numpy(), telling.reshape(-1, categories, folds + 1)
+    strength = pc.list_flatten(chosen["scores"]).to_numpy() / _TELLING
+    evidence = np.where(strength >= 1, np.log1p(strength), 0.0)
+    return chosen["term"].to_numpy(), evidence.reshape(-1, categories, folds + 1)
 
 
 def _training_rows(
@@ -206,13 +215,21 @@ def _training_rows(
     table = rows.toArrow().sort_by("key")
     terms, bounds = arrays.items_of(table["terms"].combine_chunks())
     flags = pc.list_flatten(table["flags"]).to_numpy().reshape(-1, categories)
-    return _presence(terms.to_numpy(), bounds, vocabulary), flags > 0, table["fold"].to_numpy()
+    features = _presence(terms.to_numpy(), bounds, table["length"].to_numpy(), vocabulary)
+    return features, flags > 0, table["fold"].to_numpy()
 
 
-def _presence(terms: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray) -> SparseRows:
-    """A row per text, with a 1 for each term of the vocabulary that it contains."""
+def _presence(
+    terms: np.ndarray, bounds: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray
+) -> SparseRows:
+    """A row per text, with at least 1 for each term of the vocabulary that it contains.
+
+    Length never takes a value below 1, so abuse can't be hidden in a great deal of harmless text.
+    """
     width = len(vocabulary)
     column = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(column >= 0)
     places = np.unique(arrays.owners(known.searchsorted(bounds)) * width + column[known])
-    return SparseRows(*np.divmod(places, width), np.ones(len(places)), len(bounds) - 1, width)
+    rows, columns = np.divmod(places, width)
+    emphasis = np.sqrt(_ORDINARY_TERMS / lengths.clip(_FEWEST_TERMS, _ORDINARY_TERMS))
+    return SparseRows(rows, columns, emphasis[rows], len(lengths), width)
