@@ -30,7 +30,7 @@ class MinimumCovariance:
     """The estimator for rows with a `group` that is never null and an array `point`.
 
     `least_spread` gives each coordinate a standard deviation that is added to the estimated one.
-    `support` is the share of a group that the estimate rests on. Steps end when none lowers the
+    `support` is the share of a group that the estimate rests on. Steps end when none changes the
     logarithm of any determinant by `tolerance`, or after `max_steps`.
     """
 
@@ -41,10 +41,11 @@ class MinimumCovariance:
 
     def fit(self, points: DataFrame) -> DataFrame:
         """One row per group with its estimate, for `with_distances`."""
-        estimates = stored(self._starts(points))
+        # A rough start is trusted with the nearest half only, where outliers are least likely.
+        estimates = stored(self._concentrated(points, stored(self._starts(points)), 0.5))
         for _ in range(self.max_steps):
-            estimates = stored(self._concentrated(points, estimates))
-            if estimates.where(F.col("before") - F.col("log_det") > self.tolerance).isEmpty():
+            estimates = stored(self._concentrated(points, estimates, self.support))
+            if estimates.where(F.expr("abs(before - log_det)") > self.tolerance).isEmpty():
                 break
         tightest = Window.partitionBy("group").orderBy(F.round("log_det", 9), "start")
         best = estimates.withColumn("place", F.row_number().over(tightest)).where("place = 1")
@@ -89,7 +90,7 @@ class MinimumCovariance:
         starts = [rows.withColumn("start", F.lit(n)) for n, rows in enumerate((classical, ball))]
         return self._estimates(DataFrame.unionByName(*starts), inflation=1.0)
 
-    def _concentrated(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
+    def _concentrated(self, points: DataFrame, estimates: DataFrame, share: float) -> DataFrame:
         """Estimates from each group's nearest points; the bin at the edge counts in part."""
         moments = self._moments()
         bins = (
@@ -99,7 +100,7 @@ class MinimumCovariance:
             .agg(F.count("*").alias("size"), F.max("log_det").alias("before"), *moments.values())
         )
         group, size = Window.partitionBy("group", "start"), F.col("size")
-        wanted = F.ceil(self.support * F.sum(size).over(group))
+        wanted = F.ceil(share * F.sum(size).over(group))
         nearer = F.sum(size).over(group.orderBy("bin")) - size
         averages = [F.expr(f"sum(taken * {name}) / sum(taken) AS {name}") for name in moments]
         nearest = (
