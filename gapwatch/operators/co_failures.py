@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.statuses import ERROR_DATA, has_status
 from gapwatch.functions.text import schema_of
-from gapwatch.operators.components import connected_components
+from gapwatch.operators.components import connected_components, spanning_forest
 from gapwatch.operators.nearest_sets import nearest_sets
 from gapwatch.operators.relational import reduce_by, skew_safe_join, sliced_join
 from gapwatch.operators.set_similarity import Likeness, similar_sets, similarity
-from gapwatch.workspace import checkpointed
+from gapwatch.workspace import checkpointed, stored
 
 SHARED_SOURCE = Likeness(min_similarity=Fraction(1, 2), min_shared=3)
 LOOK_ALIKE = Likeness(min_similarity=Fraction(3, 5), min_shared=4)
@@ -67,21 +67,17 @@ def linked_pairs(checks: DataFrame, likeness: Likeness = SHARED_SOURCE) -> DataF
 def linked_groups(checks: DataFrame, likeness: Likeness = SHARED_SOURCE) -> DataFrame:
     """The groups that chains of `linked_pairs` form, each named after its least table.
 
-    Groups and link counts are worked out between patterns; pairs of tables are never listed.
+    Groups and link counts are worked out between patterns. Their pairs are neither stored nor
+    shuffled: the task that finds them passes on just its counts and a forest that spans them.
     """
     tables, patterns = _patterns(checks, likeness.min_shared, schema_of("tbl_name"))
-    edges = checkpointed(
-        similar_sets(patterns, likeness).select(
-            F.col("set_a").alias("source"), F.col("set_b").alias("target")
-        )
-    )
-    sizes = patterns.select(F.col("set_id").alias("neighbour"), "tables")
-    both_ways = edges.union(edges.select("target", "source")).toDF("set_id", "neighbour")
-    neighbours = (
-        skew_safe_join(both_ways, sizes, ["neighbour"])
-        .groupBy("set_id")
-        .agg(F.sum("tables").alias("neighbours"))
+    weighted = patterns.withColumn("set_id", F.struct("set_id", "tables"))
+    pairs = similar_sets(weighted, likeness).select("set_a.*", "set_b.*")
+    forest = stored(spanning_forest(pairs.toDF("source", "source_weight", "target", "target_weight")))
+    neighbours = forest.groupBy(F.col("source").alias("set_id")).agg(
+        F.sum("neighbour_weight").alias("neighbours")
     )
+    edges = forest.select("source", "target")
     labels = connected_components(edges).withColumnRenamed("node", "set_id")
     linked = checkpointed(
         patterns.join(neighbours, "set_id", "left")

@@ -45,14 +45,24 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
-def least_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
-    """For the nodes 0 to `nodes` - 1 and one edge per row of `ends`, the least node each reaches."""
-    root = np.arange(nodes)
-    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
+def spanning_forest(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Shrink edges where they arise to one row for each node that a task's share of them touches.
+
+    `edges` has `source`, `target` and the weight of each. A row ties its `source` to a `target` of
+    the same component, and holds the `neighbour_weight` that the share's edges give the source.
+    """
+
+    def reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for share in _shares(batches, edges_per_task):
+            codes, nodes = pd.factorize(share[["source", "target"]].to_numpy().ravel())
+            roots = nodes[_least_reachable(codes.reshape(-1, 2), len(nodes))]
+            opposite = share[["target_weight", "source_weight"]].to_numpy().ravel()
+            weights = np.bincount(codes, opposite).astype(np.int64)
+            yield pd.DataFrame({"source": nodes, "target": roots, "neighbour_weight": weights})
+
+    share_library(edges.sparkSession)
+    kind = dict(edges.dtypes)["source"]
+    return edges.mapInPandas(reduced, f"source {kind}, target {kind}, neighbour_weight bigint")
 
 
 def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -62,16 +72,20 @@ def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _shares(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    share: list[pd.DataFrame] = []
+    for batch in batches:
+        share.append(batch)
+        if sum(map(len, share)) >= size:
+            yield pd.concat(share)
+            share = []
+    if share:
+        yield pd.concat(share)
+
+
 def _moves(edges: DataFrame, shares: int, edges_per_task: int, seed: int) -> DataFrame:
     def by_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        share: list[pd.DataFrame] = []
-        for batch in batches:
-            share.append(batch)
-            if sum(map(len, share)) >= edges_per_task:
-                yield _moves_within(pd.concat(share))
-                share = []
-        if share:
-            yield _moves_within(pd.concat(share))
+        return map(_moves_within, _shares(batches, edges_per_task))
 
     share_library(edges.sparkSession)
     kind = dict(edges.dtypes)["source"]
@@ -90,10 +104,20 @@ def _moves_within(edges: pd.DataFrame) -> pd.DataFrame:
     ranks = np.empty(len(nodes), dtype=np.int64)
     ranks[codes] = edges[["source_rank", "target_rank"]].to_numpy().ravel()
     by_rank = np.argsort(ranks)
-    least = by_rank[least_reachable(np.argsort(by_rank)[codes].reshape(-1, 2), len(nodes))]
+    least = by_rank[_least_reachable(np.argsort(by_rank)[codes].reshape(-1, 2), len(nodes))]
     return pd.DataFrame({"node": nodes[by_rank], "rank": ranks[least], "component": nodes[least]})
 
 
+def _least_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes 0 to `nodes` - 1 and one edge per row of `ends`, the least node each reaches."""
+    root = np.arange(nodes)
+    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
+        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
     moved = relabelled(relabelled(edges, "source", moves), "target", moves)
     return (

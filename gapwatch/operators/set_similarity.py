@@ -60,17 +60,32 @@ def similar_sets(sets: DataFrame, likeness: Likeness, width: int | None = None)
     several times, so pass a checkpoint. The result has `set_a`, `set_b`, `days_a`, `days_b` and
     `shared_days`. `width`, the number of days in a signature, affects only the cost.
     """
+    width = width or _width_for(sets)
     larger, smaller = signed_sets(sets, likeness, width)
     candidates = sliced_join(
-        larger.toDF("signature", "set_b", "all_b", "passed_b"),
-        smaller.toDF("signature", "set_a", "all_a", "passed_a"),
+        larger.toDF("signature", "set_b", "all_b", "passed_b", "lower_b", "level"),
+        smaller.drop("level").toDF("signature", "set_a", "all_a", "passed_a", "lower_a"),
         "signature",
     )
     size_a, size_b = F.size("all_a"), F.size("all_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
-    # Sets that both passed over the same day have already met under an earlier signature.
-    first_meeting = ~F.arrays_overlap("passed_a", "passed_b")
-    return verified(candidates.where(in_order & first_meeting), likeness).distinct()
+    # A pair belongs to the first signature under which it meets, so none has to be weeded out.
+    # That is an earlier one if both sets passed over the same day, or if they meet in a lower class.
+    first_in_class = ~F.arrays_overlap("passed_a", "passed_b")
+    return verified(candidates.where(in_order & first_in_class & ~_meet_lower(width)), likeness)
+
+
+def _meet_lower(width: int) -> Column:
+    """Whether the two prefixes have a signature's worth of days in common in some lower class."""
+    needed = F.least("level", F.lit(width))
+    common = F.array_intersect("lower_a", "lower_b")
+    classes = F.array(F.sort_array(F.transform(common, lambda day: _class_of(day, width))))
+
+    def has_run(ordered: Column) -> Column:
+        runs = F.filter(ordered, lambda value, at: value == F.get(ordered, at + needed - 1))
+        return F.size(runs) > 0
+
+    return (F.size(common) >= needed) & F.exists(classes, has_run)
 
 
 def signed_sets(
@@ -78,8 +93,8 @@ def signed_sets(
 ) -> tuple[DataFrame, DataFrame]:
     """Each set's signatures as the larger and as the smaller of a pair; similar sets share one.
 
-    Both frames have `signature`, `set_id`, `days` and the days of its class that a signature
-    `passed` over.
+    Both frames have `signature`, `set_id`, `days`, the days of its class that a signature `passed`
+    over, the prefix's days of `lower` classes, and the `level`.
     """
     width = width or _width_for(sets)
     ordered = checkpointed(spread_by(_rarest_first(sets), "set_id"))
@@ -142,17 +157,18 @@ def _level(overlap: Column, width: int) -> Column:
 def _signatures(sets: DataFrame, width: int) -> DataFrame:
     """Hash each combination of `width` days, or `level` if that is less, from a prefix class."""
     level, rest = F.col("level"), F.col("rest")
-    classes = F.greatest(F.floor((level - 1) / (width - 1)), F.lit(1))
     prefix = F.slice("days", 1, F.size("days") - F.col("overlap") + level)
-    in_class = F.filter(prefix, lambda day: F.pmod(F.hash(day), classes) == F.col("day_class"))
+    in_class = F.filter(prefix, lambda day: _class_of(day, width) == F.col("day_class"))
+    lower = F.filter(prefix, lambda day: _class_of(day, width) < F.col("day_class"))
     rows = (
         sets.where(F.size("days") >= F.col("overlap"))
-        .withColumn("day_class", F.explode(F.sequence(F.lit(0), classes - 1)))
+        .withColumn("day_class", F.explode(F.sequence(F.lit(0), _classes(width) - 1)))
+        .withColumn("lower", lower)
         .withColumns(
             {"signature": F.xxhash64("scope", level), "rest": in_class, "passed": F.array()}
         )
     )
-    carried = ["set_id", "days", "level", "signature", "rest", "passed"]
+    carried = ["set_id", "days", "level", "signature", "rest", "passed", "lower"]
     for chosen in range(width):
         choices = F.when(level > chosen, rest).otherwise(F.array(F.lit(0)))
         rows = rows.select(*carried, F.posexplode(choices).alias("index", "day")).withColumns(
@@ -162,7 +178,15 @@ def _signatures(sets: DataFrame, width: int) -> DataFrame:
                 "passed": F.concat("passed", F.slice(rest, 1, F.col("index"))),
             }
         )
-    return rows.select("signature", "set_id", "days", "passed")
+    return rows.select("signature", "set_id", "days", "passed", "lower", "level")
+
+
+def _classes(width: int) -> Column:
+    return F.greatest(F.floor((F.col("level") - 1) / (width - 1)), F.lit(1))
+
+
+def _class_of(day: Column, width: int) -> Column:
+    return F.pmod(F.hash(day), _classes(width))
 
 
 def _times(number: Column, share: Fraction) -> Column:

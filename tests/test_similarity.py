@@ -88,11 +88,12 @@ def test_nearest_sets_are_the_best_however_crowds_are_divided(spark, crowd):
         assert similarity == float(max(partners[name]))
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 1000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     star = [("star", f"star{n}") for n in range(100)]
     edges = frame(spark, "source string, target string", [*chain, *star, ("pair1", "pair2")])
-    labels = connected_components(edges.repartition(8)).collect()
+    labels = connected_components(edges.repartition(8), edges_per_task).collect()
     members = brute_force.grouped((label, node[:4]) for node, label in labels)
     assert_same_rows(members.values(), [["chai"] * 301, ["star"] * 101, ["pair"] * 2])
 
@@ -105,6 +106,25 @@ def test_a_crowd_that_always_fails_together_is_one_group(spark):
     assert_same_rows(groups, [("S.T0000", 3000, 2999)] * 3000)
 
 
+def test_a_crowd_of_near_copies_stores_rows_per_table_and_not_per_link(spark, monkeypatch):
+    extras = list(combinations(range(10, 45), 2))
+    rows = [
+        check(f"S.T{number:03}", "ERROR_DATA", f"{date(2024, 1, 1) + timedelta(days=day)} 07:00:00")
+        for number, own in enumerate(extras)
+        for day in (*range(10), *own)
+    ]
+    store, sizes = co_failures.stored, []
+
+    def counting(rows):
+        sizes.append((kept := store(rows)).count())
+        return kept
+
+    monkeypatch.setattr(co_failures, "stored", counting)
+    groups = co_failures.linked_groups(checks(spark, *rows)).drop("tbl_name")
+    assert_same_rows(groups, [("S.T000", len(extras), len(extras) - 1)] * len(extras))
+    assert max(sizes) <= 4 * len(extras)
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_every_table_with_a_look_alike_gets_its_best(spark, request, data):
     data_dir = request.getfixturevalue(data)
