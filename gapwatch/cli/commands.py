@@ -11,20 +11,28 @@ from pyspark.sql import SparkSession
 
 from gapwatch.cli import options
 from gapwatch.jobs import (
+    archive,
     backfill,
     checker,
     csv_results,
     daily,
     ingest,
     late_deliveries,
+    mixed_files,
     notifications,
     predictions,
     summaries,
+    warehouse_alert,
     watch_list_upkeep,
 )
 from gapwatch.plans.catalog import all_queries
 from gapwatch.session import build_session
-from gapwatch.streaming.alerts import live_day_results, live_first_alerts, live_recovery_notices
+from gapwatch.streaming.alerts import (
+    live_day_results,
+    live_delivery_alerts,
+    live_first_alerts,
+    live_recovery_notices,
+)
 from gapwatch.streaming.ingest import live_checks
 from gapwatch.streaming.monitoring import live_hourly_counts, live_silences, live_status_board
 from gapwatch.streaming.notifications import live_notifications
@@ -45,6 +53,9 @@ BATCH_JOBS = {
     "load-log-lines": ingest.load_log_lines,
     "validate-log-lines": ingest.validate_log_lines,
     "load-list-lines": ingest.load_list_lines,
+    "load-log-files": mixed_files.load_log_files,
+    "load-list-files": mixed_files.load_list_files,
+    "archive-log": archive.archive_versions,
     "load-export": ingest.load_export,
     "load-documents": ingest.load_documents,
     "seed-merged-log": late_deliveries.seed_merged_log,
@@ -62,12 +73,15 @@ BATCH_JOBS = {
     "check-presence": checker.check_presence,
     "check-content": checker.check_content,
     "check-volume": checker.check_volume,
+    "check-links": checker.check_links,
+    "warehouse-alert": warehouse_alert.run_warehouse_alert,
 }
 
 LIVE_JOBS = {
     "live-checks": live_checks,
     "live-results": live_day_results,
     "live-first-alerts": live_first_alerts,
+    "live-delivery-alerts": live_delivery_alerts,
     "live-recovery-notices": live_recovery_notices,
     "live-status-board": live_status_board,
     "live-hourly-counts": live_hourly_counts,

@@ -10,6 +10,7 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwatch.functions.csv_fields import Reading
 from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.jobs.outputs import Envelope
+from gapwatch.operators.reconciliation import Link
 from gapwatch.operators.warehouse_checks import TableSpec
 from gapwatch.period import Period
-from gapwatch.sources import datasets, raw_files
+from gapwatch.sources import datasets, feeds, raw_files
+from gapwatch.sources.header_csv import read_csv
+from gapwatch.streaming.running import Stream
 
 INPUT_DATASETS = {
     "log": datasets.CHECK_LOG,
@@ -40,6 +44,10 @@ def table_specs(path: str) -> list[TableSpec]:
     return [TableSpec(**fields) for fields in json.loads(Path(path).read_text(encoding="utf-8"))]
 
 
+def links(path: str) -> list[Link]:
+    return [Link(**fields) for fields in json.loads(Path(path).read_text(encoding="utf-8"))]
+
+
 _PERIOD = {"type": period, "metavar": "FIRST..LAST"}
 _SPECS = {"type": table_specs, "metavar": "FILE", "help": "JSON list of the tables and their rules"}
 _OPTIONS = {
@@ -51,6 +59,10 @@ _OPTIONS = {
     "training": {**_PERIOD, "help": "the days to learn from, both included"},
     "specs": _SPECS,
     "tables": _SPECS,
+    "links": {"type": links, "metavar": "FILE", "help": "JSON list of the links between tables"},
+    "files": {"metavar": "PATH", "help": "the folder with the CSV files"},
+    "buckets": {"type": int, "metavar": "N", "help": "folders to spread a new table over"},
+    "tables_per_step": {"type": int, "metavar": "N", "help": "tables to test at a time"},
     "quiet_weekends": {"action": "store_true", "help": "no mail for a weekend day without checks"},
     "escape": {"action": "store_true", "help": "escape markup in names and messages"},
     "resume": {"action": "store_true", "help": "reuse the day's stored result if there is one"},
@@ -90,7 +102,11 @@ def declare(parser: ArgumentParser, function: Callable[..., object]) -> None:
 def arguments(
     function: Callable[..., object], spark: SparkSession, args: Namespace, live: bool = False
 ) -> dict[str, object]:
-    """A function's keyword arguments. If `live`, every input but the watch list is a stream."""
+    """A function's keyword arguments.
+
+    If `live`, its first input is a stream, and any other is read afresh for every batch.
+    """
+    names = list(inspect.signature(function).parameters)
 
     def value(name: str) -> object:
         if name == "spark":
@@ -106,11 +122,13 @@ def arguments(
             )
         if name == "envelope":
             return Envelope(args.sender, args.recipient)
+        if live and name == names[0]:
+            return _follow(spark, args, name)
         if name in INPUT_DATASETS:
-            return _read(spark, args, name, live and name != "watch_list")
+            return partial(_read, spark, args, name) if live else _read(spark, args, name)
         return getattr(args, name)
 
-    values = {name: value(name) for name in inspect.signature(function).parameters}
+    values = {name: value(name) for name in names}
     return {name: given for name, given in values.items() if given is not None}
 
 
@@ -131,16 +149,26 @@ def _declare_file_options(parser: ArgumentParser) -> None:
     )
 
 
-def _read(spark: SparkSession, args: Namespace, name: str, live: bool) -> DataFrame:
+def _read(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
+    dataset, path = INPUT_DATASETS[name], getattr(args, name)
+    if args.parquet:
+        return spark.read.schema(dataset.schema).parquet(path).select(*dataset.columns)
+    if name == "documents":
+        return raw_files.read_result_files(spark, path)
+    if name.endswith("_lines"):
+        return raw_files.read_delivered_lines(spark, path)
+    return read_csv(spark, path, dataset, args.reading, _csv_options(args))
+
+
+def _follow(spark: SparkSession, args: Namespace, name: str) -> Stream:
     dataset, path = INPUT_DATASETS[name], getattr(args, name)
     if args.parquet:
-        return datasets.file_reader(spark, live).schema(dataset.schema).parquet(path)
+        return datasets.file_reader(spark, live=True).schema(dataset.schema).parquet(path)
     if name == "documents":
-        return raw_files.read_result_files(spark, path, live)
+        return feeds.follow_result_files(spark, path, args.folder)
     if name.endswith("_lines"):
-        read = raw_files.follow_delivered_lines if live else raw_files.read_delivered_lines
-        return read(spark, path)
-    return raw_files.read_csv(spark, path, dataset, args.reading, _csv_options(args), live)
+        return feeds.follow_delivered_lines(spark, path)
+    return feeds.follow_csv(spark, path, dataset, args.reading, _csv_options(args))
 
 
 def _csv_options(args: Namespace) -> dict[str, str]:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long a note is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+# A field as a lenient reader takes it: quotes count only if it begins with one.
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
 class Reading(Enum):
@@ -32,6 +34,15 @@ def is_sound(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def has_open_quote(record: Column) -> Column:
+    """Whether a record ends within a quoted field, as one does that a line break has cut short."""
+    return record.contains('"') & record.rlike(rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def has_surplus(record: Column, fields: int) -> Column:
+    return record.rlike(rf"\A(?:{_ANY_FIELD},){{{fields}}}")
+
+
 def split_line(line: Column) -> Column:
     """The fields of a line, still quoted; null unless the line is sound."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -1,30 +1,64 @@
-"""The jobs that test warehouse tables and write the outcomes as a check log.
+"""The jobs that test warehouse tables and write the outcomes to one check log.
 
-Run them once without a `period` for the tables' whole history, and then daily for the run day.
+Run them once without a `period` for the tables' whole history, and then daily for the run day. The
+log has a folder per kind of check and day, and a run replaces only its own checks in its own days.
+Tables are tested `tables_per_step` at a time, so no plan grows with the warehouse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.operators import warehouse_checks
+from gapwatch.operators import reconciliation, warehouse_checks
+from gapwatch.operators.reconciliation import Link
 from gapwatch.operators.warehouse_checks import TableSpec, Warehouse
 from gapwatch.period import Period
 from gapwatch.sources.datasets import CHECK_LOG, parquet_path
-from gapwatch.sources.tables import Table
-from gapwatch.workspace import checkpointed
+from gapwatch.sources.tables import KeyedTable, RowPerDayTable, Table
+from gapwatch.workspace import scratch_folder
 
-PRESENCE_LOG = "presence_log"
-CONTENT_LOG = "content_log"
-VOLUME_LOG = "volume_log"
+PRESENCE = "presence"
+CONTENT = "content"
+VOLUME = "volume"
+RECONCILIATION = "reconciliation"
 
+TABLES_PER_STEP = 25
 
-def outcome_log(spark: SparkSession, folder: str, name: str) -> Table:
-    """A check log that the alert jobs can read as Parquet, with one row per table and day."""
-    return Table(spark, f"{folder}/{name}", f"{CHECK_LOG.schema}, check_year int", "check_year")
+_UNDATED = "undated"
+
+
+def log_path(folder: str) -> str:
+    """The log of all kinds of check, which the alert jobs can read as Parquet."""
+    return f"{folder}/check_log"
+
+
+def outcome_log(spark: SparkSession, folder: str, kind: str) -> Table:
+    """The part of the log that one kind of check writes."""
+    schema = f"{CHECK_LOG.schema}, check_day date"
+    return RowPerDayTable(spark, f"{log_path(folder)}/kind={kind}", schema)
+
+
+def read_log(spark: SparkSession, folder: str, period: Period) -> DataFrame:
+    """The log rows of a period, of all kinds of check. Other days' folders aren't opened."""
+    kinds = (PRESENCE, CONTENT, VOLUME, RECONCILIATION)
+    parts = (outcome_log(spark, folder, kind).read(period.days()) for kind in kinds)
+    return reduce(DataFrame.union, parts).drop("check_day")
+
+
+def undated_table(spark: SparkSession, folder: str) -> Table:
+    """What the content check found in each table's rows without a date, which no day can log."""
+    schema = "tbl_name string, row_count bigint, bad_rows bigint, status string, note string"
+    return KeyedTable(spark, f"{folder}/undated_rows", schema, buckets=1)
+
+
+def missing_key_table(spark: SparkSession, folder: str) -> Table:
+    """Every key that a link's target lacks, with the day and number of the rows that name it."""
+    schema = "link string, data_day date, missing_key string, rows bigint, data_month string"
+    return Table(spark, f"{folder}/missing_keys", schema, "data_month")
 
 
 def check_presence(
@@ -33,10 +67,12 @@ def check_presence(
     specs: Sequence[TableSpec],
     folder: str,
     period: Period | None = None,
+    tables_per_step: int = TABLES_PER_STEP,
 ) -> DataFrame:
     """Log for every day whether each table holds rows for the day before."""
-    outcomes = warehouse_checks.daily_presence(_warehouse(spark, data_dir, specs), period)
-    return _logged(outcomes, outcome_log(spark, folder, PRESENCE_LOG))
+    test = partial(warehouse_checks.daily_presence, period=period)
+    outcomes = tested(spark, data_dir, specs, test, tables_per_step)
+    return _logged(outcomes, outcome_log(spark, folder, PRESENCE), _about(specs), period)
 
 
 def check_content(
@@ -45,10 +81,15 @@ def check_content(
     specs: Sequence[TableSpec],
     folder: str,
     period: Period | None = None,
+    tables_per_step: int = TABLES_PER_STEP,
 ) -> DataFrame:
     """Log for every day with rows whether they keep their table's rules, and which they break."""
-    outcomes = warehouse_checks.daily_content(_warehouse(spark, data_dir, specs), period)
-    return _logged(outcomes, outcome_log(spark, folder, CONTENT_LOG))
+    open_table = _opener(spark, data_dir)
+    test = partial(warehouse_checks.daily_content, period=period, open_table=open_table)
+    outcomes = tested(spark, data_dir, specs, test, tables_per_step)
+    undated = undated_table(spark, folder)
+    undated.supersede(outcomes.where(F.isnull("data_day")), _about(specs), undated.partitions())
+    return _logged(outcomes, outcome_log(spark, folder, CONTENT), _about(specs), period)
 
 
 def check_volume(
@@ -57,19 +98,81 @@ def check_volume(
     specs: Sequence[TableSpec],
     folder: str,
     period: Period | None = None,
+    tables_per_step: int = TABLES_PER_STEP,
 ) -> DataFrame:
     """Log for every day with rows whether there are about as many as usual."""
-    outcomes = warehouse_checks.daily_volume(_warehouse(spark, data_dir, specs), period)
-    return _logged(outcomes, outcome_log(spark, folder, VOLUME_LOG))
+    test = partial(warehouse_checks.daily_volume, period=period)
+    outcomes = tested(spark, data_dir, specs, test, tables_per_step)
+    return _logged(outcomes, outcome_log(spark, folder, VOLUME), _about(specs), period)
+
+
+def check_links(
+    spark: SparkSession,
+    data_dir: str,
+    links: Sequence[Link],
+    folder: str,
+    period: Period | None = None,
+    tables_per_step: int = TABLES_PER_STEP,
+) -> DataFrame:
+    """Log for every day with rows whether they all have their counterparts in related tables."""
+    open_table = _opener(spark, data_dir)
+
+    def findings_of(link: Link) -> DataFrame:
+        source, target = open_table(link.table), open_table(link.target_table)
+        return reconciliation.link_findings(link, source, target, period)
+
+    steps = _steps(links, tables_per_step)
+    findings = _gathered(spark, (reduce(DataFrame.union, map(findings_of, step)) for step in steps))
+    names = [link.name for link in links]
+
+    keys = missing_key_table(spark, folder)
+    month = F.coalesce(F.trunc("data_day", "month").cast("string"), F.lit(_UNDATED))
+    missing = findings.where(F.col("missing_key").isNotNull()).withColumn("data_month", month)
+    outdated, months = F.col("link").isin(names), keys.partitions()
+    if period:
+        outdated &= F.isnull("data_day") | period.shifted(-1).contains(F.col("data_day"))
+        months = {_UNDATED, *(day.replace(day=1) for day in period.shifted(-1).days())}
+    keys.supersede(missing, outdated, months)
+
+    outcomes = reconciliation.daily_reconciliation(findings)
+    own = F.substring_index("note", ": ", 1).isin(names)
+    return _logged(outcomes, outcome_log(spark, folder, RECONCILIATION), own, period)
+
+
+def tested(
+    spark: SparkSession,
+    data_dir: str,
+    specs: Sequence[TableSpec],
+    test: Callable[[Warehouse], DataFrame],
+    tables_per_step: int = TABLES_PER_STEP,
+) -> DataFrame:
+    """The rows that `test` gives for all the tables, which it is handed a few at a time."""
+    open_table, steps = _opener(spark, data_dir), _steps(specs, tables_per_step)
+    return _gathered(spark, (test([(s, open_table(s.name)) for s in step]) for step in steps))
+
+
+def _opener(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
+    return cache(lambda name: spark.read.parquet(parquet_path(data_dir, name)))
+
+
+def _steps(items: Sequence, size: int) -> list[Sequence]:
+    if not items:
+        raise ValueError("there is nothing to check")
+    return [items[start : start + size] for start in range(0, len(items), size)]
+
+
+def _gathered(spark: SparkSession, steps: Iterable[DataFrame]) -> DataFrame:
+    path = scratch_folder(spark, "outcomes")
+    for rows in steps:
+        rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
-def _warehouse(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> Warehouse:
-    return [(spec, spark.read.parquet(parquet_path(data_dir, spec.name))) for spec in specs]
+def _about(specs: Sequence[TableSpec]) -> Column:
+    return F.col("tbl_name").isin([spec.name for spec in specs])
 
 
-def _logged(outcomes: DataFrame, log: Table) -> DataFrame:
-    outcomes = checkpointed(outcomes)
-    year = F.substring_index("check_date", "-", 1).cast("int")
-    rows = warehouse_checks.as_log_rows(outcomes).withColumn("check_year", year)
-    log.upsert(rows, ["tbl_name", "check_date"])
+def _logged(outcomes: DataFrame, log: Table, own: Column, period: Period | None) -> DataFrame:
+    rows = warehouse_checks.as_log_rows(outcomes.where(F.col("check_day").isNotNull()))
+    log.supersede(rows, own, period.days() if period else log.partitions())
     return outcomes

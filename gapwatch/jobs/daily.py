@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.jobs.outputs import ENVELOPE_SCHEMA, Envelope, audit_table, result_table, text_outbox
 from gapwatch.operators import coverage, mails, results, unresolved, verdicts
-from gapwatch.operators.checks import dated_rows, logged_since
 from gapwatch.period import Period
 from gapwatch.sources.tables import RowPerDayTable, Table
 from gapwatch.workspace import cached
@@ -98,9 +97,8 @@ def run_mail_stage(
     if not _has_result(spark, run_day, folder):
         raise FileNotFoundError(f"{folder} holds no result for {run_day}; run the check stage")
     stored = result_table(spark, folder).read([run_day])
-    dated = stored.withColumn("report_date", F.col("check_day").cast("string"))
     outbox = html_outbox(spark, folder)
-    outbox.replace(envelope.address(mails.with_html_mail(dated, escape)))
+    outbox.replace(envelope.address(mails.with_daily_mail(stored, escape)))
     return outbox.read([run_day])
 
 
@@ -123,7 +121,7 @@ def run_unresolved_alert(
     spark: SparkSession, run_day: date, inputs: AlertInputs, folder: str, envelope: Envelope
 ) -> DataFrame:
     """Mail the tables whose newest check still fails, or record a notice that none does."""
-    rows = dated_rows(logged_since(inputs.read_log(spark), run_day))
+    rows = inputs.read_dated_rows(spark, run_day)
     alert = unresolved.unresolved_alert(rows, inputs.require_watch_list(spark), run_day)
     outbox = unresolved_outbox(spark, folder)
     is_mail = ~results.had_outcome(unresolved.COMPLETE)

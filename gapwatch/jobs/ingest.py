@@ -1,6 +1,7 @@
 """Loading raw inputs into typed tables, with a quarantine beside each for what doesn't fit.
 
-A load replaces the deliveries or days that its input holds, so give it each of them whole.
+A load of CSV lines replaces the deliveries that it holds, so give it each of them whole. Logs and
+exports overlap and hold late rows of earlier days, so loading one only adds what isn't stored yet.
 """
 
 from __future__ import annotations
@@ -9,17 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_fields import Reading
-from gapwatch.jobs.outputs import document_quarantine, line_quarantine
+from gapwatch.jobs.outputs import document_quarantine, line_quarantine, rejected_row_table
 from gapwatch.operators import checks, deliveries, exports
 from gapwatch.operators.checks import CHECK_SCHEMA
 from gapwatch.operators.documents import decode_documents
 from gapwatch.period import Period
-from gapwatch.sources.datasets import CHECK_LOG
 from gapwatch.sources.tables import Table
 from gapwatch.workspace import cached
 
-_ROW_REASONS = (checks.NO_NAME, checks.BAD_TIME)
-
 
 def log_row_table(spark: SparkSession, folder: str, name: str = "log_rows") -> Table:
     schema = (
@@ -39,7 +37,7 @@ def list_row_table(spark: SparkSession, folder: str) -> Table:
 
 
 def exported_check_table(spark: SparkSession, folder: str) -> Table:
-    schema = f"{CHECK_SCHEMA}, watched boolean, watched_untrimmed boolean"
+    schema = f"{CHECK_SCHEMA}, watched boolean, watched_untrimmed boolean, exported_name string"
     return Table(spark, f"{folder}/exported_checks", schema)
 
 
@@ -49,9 +47,7 @@ def day_store(spark: SparkSession, folder: str) -> Table:
 
 
 def row_quarantine(spark: SparkSession, folder: str, name: str) -> Table:
-    """The rows that were kept out of the table `name`. Many have no day, so they go by reason."""
-    schema = f"{CHECK_LOG.schema}, reason string"
-    return Table(spark, f"{folder}/{name}_quarantine", schema, "reason")
+    return rejected_row_table(spark, f"{folder}/{name}")
 
 
 def document_table(spark: SparkSession, folder: str) -> Table:
@@ -89,30 +85,41 @@ def validate_log_lines(log_lines: DataFrame, folder: str) -> DataFrame:
 
 
 def load_export(export: DataFrame, watch_list: DataFrame, folder: str) -> DataFrame:
-    """Load the database export as checks by day, with names that match the watch list."""
+    """Load the database export as checks by day, with names that match the watch list.
+
+    A row ends up stored as often as any one export has it, so nothing is lost or doubled.
+    """
     spark = export.sparkSession
+    table = exported_check_table(spark, folder)
     rows = exports.export_rows(export).withColumn("reason", exports.export_objection())
     as_exported = rows.withColumn("tbl_name", F.col("exported_name"))
     rejected = as_exported.where(F.col("reason").isNotNull())
-    row_quarantine(spark, folder, "exported_checks").replace(rejected, _ROW_REASONS)
-    table = exported_check_table(spark, folder)
-    table.replace(exports.with_watch_flags(rows.where(F.col("reason").isNull()), watch_list))
-    return table.read()
+    row_quarantine(spark, folder, "exported_checks").top_up(rejected)
+    accepted = rows.where(F.col("reason").isNull()).select(*checks.CHECK_COLUMNS, "exported_name")
+    new = accepted.exceptAll(table.read(accepted).select(*accepted.columns))
+    table.append(exports.with_watch_flags(new, watch_list))
+    return table.read().drop("exported_name")
 
 
 def load_log(log: DataFrame, folder: str, period: Period | None = None) -> DataFrame:
-    """Store the distinct checks of the whole log by day, or rewrite just the days of a period.
+    """Add a log's distinct checks to the store by day, or rewrite the days of a period from it.
 
-    Rejected rows belong to no day, so only a load of the whole log renews the quarantine.
+    Without a period nothing stored is lost, and a check has the most `copies` that any load gave it.
     """
     spark = log.sparkSession
     store = day_store(spark, folder)
-    distinct = checks.distinct_checks(checks.parse_checks(log, period))
+    rows = log if period is None else checks.logged_in(log, period)
+    row_quarantine(spark, folder, "checks").top_up(checks.rejected_rows(rows))
+    distinct = checks.distinct_checks(checks.parse_checks(rows))
     if period is not None:
         store.replace(distinct, period.days())
         return store.read(period.days())
-    store.replace(distinct)
-    row_quarantine(spark, folder, "checks").replace(checks.rejected_rows(log), _ROW_REASONS)
+
+    def most_copies(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.unionByName(new).groupBy(*checks.CHECK_COLUMNS)
+        return both.agg(F.max("copies").alias("copies"))
+
+    store.merge(distinct, most_copies)
     return store.read()
 
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.functions.csv_fields import Reading
-from gapwatch.operators.checks import CHECK_SCHEMA, parse_checks
+from gapwatch.jobs.outputs import rejected_row_table
+from gapwatch.operators.checks import CHECK_SCHEMA, NO_NAME, dated_rows, logged_since, parse_checks
 from gapwatch.period import Period
 from gapwatch.sources.datasets import CHECK_LOG, WATCH_LIST, Dataset, no_rows
 from gapwatch.sources.folders import Folder
-from gapwatch.sources.raw_files import read_csv
+from gapwatch.sources.header_csv import read_csv
 from gapwatch.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -58,9 +60,19 @@ class AlertInputs:
     def read_checks(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
         """The checks of a period or of the whole log; none if it is absent."""
         if not self.log_by_day:
-            return parse_checks(self.read_log(spark), period)
+            return parse_checks(_pruned(self.read_log(spark), period), period)
         return Table(spark, self.log_path, CHECK_SCHEMA).read(period and period.days())
 
+    def read_dated_rows(self, spark: SparkSession, since: date) -> DataFrame:
+        """The rows with a valid time from a day on, also those that are no checks for want of a name."""
+        if not self.log_by_day:
+            log = _pruned(self.read_log(spark), Period(since, date.max))
+            return dated_rows(logged_since(log, since))
+        store = Table(spark, self.log_path, CHECK_SCHEMA)
+        named = store.read(day for day in store.partitions() if day >= since.isoformat())
+        nameless = rejected_row_table(spark, self.log_path).read([NO_NAME])
+        return named.unionByName(dated_rows(logged_since(nameless, since)), allowMissingColumns=True)
+
     def read_watch_list(self, spark: SparkSession) -> DataFrame | None:
         """The watch list, or None if it is absent."""
         if self._has_watch_list(spark):
@@ -83,3 +95,9 @@ class AlertInputs:
         if self.file_format == "csv":
             return read_csv(spark, path, dataset, self.reading, self.csv_options)
         return spark.read.load(path, self.file_format, dataset.schema)
+
+
+def _pruned(log: DataFrame, period: Period | None) -> DataFrame:
+    """Skip the other days' files of a raw log that has a folder per day, as the checker's has."""
+    by_day = period is not None and ("check_day", "date") in log.dtypes
+    return log.where(period.contains(log["check_day"])) if by_day else log

@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwatch.jobs.ledger import FileLedger
 from gapwatch.jobs.outputs import line_quarantine
 from gapwatch.operators import deliveries, merges, verdicts
-from gapwatch.operators.checks import TABLE_DAY, parse_checks
+from gapwatch.operators.checks import TABLE_DAY, is_check, parse_checks
 from gapwatch.period import Period
 from gapwatch.sources.tables import KeyedTable, Table
-from gapwatch.workspace import checkpointed
+from gapwatch.workspace import cached, checkpointed
 
 
 def merged_log_table(spark: SparkSession, folder: str) -> Table:
@@ -24,11 +25,6 @@ def status_table(spark: SparkSession, folder: str) -> Table:
     return KeyedTable(spark, f"{folder}/table_status", merges.TABLE_STATUS_SCHEMA)
 
 
-def applied_file_table(spark: SparkSession, folder: str) -> Table:
-    """The files whose checks the status table already holds."""
-    return KeyedTable(spark, f"{folder}/table_status_files", "file_name string", "file_name", 1)
-
-
 def judged_day_table(spark: SparkSession, folder: str) -> Table:
     """The deciding checks by day. The rows with an `alert_status` are the day's alerts."""
     return Table(spark, f"{folder}/judged_days", merges.JUDGED_SCHEMA)
@@ -51,10 +47,11 @@ def seed_merged_log(log: DataFrame, folder: str) -> None:
 def merge_into_log(log_lines: DataFrame, folder: str) -> DataFrame:
     """Upsert delivered checks into the stored log, rewriting only the days they fall on."""
     spark = log_lines.sparkSession
-    unusable = deliveries.lines_without_check(deliveries.log_records(log_lines))
-    line_quarantine(spark, folder, "merged_log").add_missing(unusable, deliveries.LINE_KEY)
     table = merged_log_table(spark, folder)
-    table.merge(merges.as_merged_log(deliveries.delivered_checks(log_lines)), merges.merge_logs)
+    with cached(deliveries.log_records(log_lines)) as records:
+        unusable = deliveries.lines_without_check(records)
+        line_quarantine(spark, folder, "merged_log").add_missing(unusable, deliveries.LINE_COLUMNS)
+        table.merge(merges.as_merged_log(records.where(is_check())), merges.merge_logs)
     return table.read().withColumn("origin", merges.origin())
 
 
@@ -72,15 +69,14 @@ def upsert_table_status(
     A step's files are recorded only after its upsert, so a stopped run repeats at most that step.
     """
     spark = log_lines.sparkSession
-    table, applied = status_table(spark, folder), applied_file_table(spark, folder)
-    files = log_lines.select("file_name", "file_date").distinct()
-    pending = checkpointed(files.join(applied.read(), "file_name", "left_anti"))
+    table, ledger = status_table(spark, folder), FileLedger(spark, f"{folder}/table_status_files")
+    pending = ledger.pending(log_lines)
     dates = deliveries.delivery_dates(pending)
     for start in range(0, len(dates), deliveries_per_step):
         in_step = F.col("file_date").isin(dates[start : start + deliveries_per_step])
         changes = merges.table_status(deliveries.delivered_checks(log_lines.where(in_step)))
         table.merge(changes, merges.merge_table_status)
-        applied.add_missing(pending.where(in_step), ["file_name"])
+        ledger.record(pending.where(in_step))
     return table.read()
 
 

@@ -7,10 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.sources.datasets import RESULT_DOCUMENTS
+from gapwatch.sources.datasets import CHECK_LOG, RESULT_DOCUMENTS
 from gapwatch.sources.tables import RowPerDayTable, Table
 
 ENVELOPE_SCHEMA = "sender string, recipient string, charset string"
+RESULT_SCHEMA = (
+    "check_day date, status string, message string, no_data_tables array<string>, "
+    "error_data_tables array<string>, timestamp string"
+)
 
 
 @dataclass(frozen=True)
@@ -27,11 +31,7 @@ class Envelope:
 
 def result_table(spark: SparkSession, folder: str) -> Table:
     """One JSON document per day, in the form that the notifier reads."""
-    schema = (
-        "check_day date, status string, message string, no_data_tables array<string>, "
-        "error_data_tables array<string>, timestamp string"
-    )
-    return RowPerDayTable(spark, f"{folder}/results", schema, file_format="json")
+    return RowPerDayTable(spark, f"{folder}/results", RESULT_SCHEMA, file_format="json")
 
 
 def text_outbox(spark: SparkSession, folder: str) -> Table:
@@ -54,6 +54,12 @@ def line_quarantine(spark: SparkSession, folder: str, name: str) -> Table:
     return Table(spark, f"{folder}/{name}_quarantine", schema, "file_date")
 
 
+def rejected_row_table(spark: SparkSession, table_path: str) -> Table:
+    """The log rows that were kept out of a table. Many have no day, so they go by reason."""
+    schema = f"{CHECK_LOG.schema}, reason string"
+    return Table(spark, f"{table_path.rstrip('/')}_quarantine", schema, "reason")
+
+
 def document_quarantine(spark: SparkSession, folder: str, name: str) -> Table:
     """The result documents that were kept out of the table `name` because they can't be read."""
     schema = f"{RESULT_DOCUMENTS.schema}, written_on date"

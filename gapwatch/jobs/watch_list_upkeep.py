@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwatch.jobs.ledger import FileLedger
 from gapwatch.jobs.outputs import line_quarantine
 from gapwatch.operators import deliveries, snapshots
-from gapwatch.sources.tables import KeyedTable
+from gapwatch.sources.datasets import WATCH_LIST
+from gapwatch.sources.tables import KeyedTable, Table
 from gapwatch.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -32,17 +35,29 @@ def history_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/watch_list_history", schema)
 
 
+def snapshot_table(spark: SparkSession, folder: str) -> Table:
+    """The records behind the history. Each file also has a row without a name, in case it is empty."""
+    schema = f"file_name string, {WATCH_LIST.schema}, file_date date"
+    return Table(spark, f"{folder}/watch_list_snapshots", schema, "file_date")
+
+
 def seed_watch_list(watch_list: DataFrame, folder: str) -> None:
     """Make the stored list equal to a watch list."""
     stored_list(watch_list.sparkSession, folder).overwrite(snapshots.settled_schedules(watch_list))
 
 
 def sync_watch_list(list_lines: DataFrame, folder: str) -> DataFrame:
-    """Bring the stored list in line with the newest snapshot and report the action per name."""
+    """Bring the stored list in line with the newest snapshot and report the action per name.
+
+    A lone header is a snapshot of an empty list. Without any line there is none, and all names stay.
+    """
     spark = list_lines.sparkSession
+    stored, actions = stored_list(spark, folder), action_table(spark, folder)
+    if list_lines.isEmpty():
+        logger.warning("No snapshot was delivered; %s stays as it is.", stored.path)
+        return snapshots.sync_actions(stored.read(), stored.read())
     lines = snapshots.newest_snapshot_lines(list_lines)
     line_quarantine(spark, folder, "watch_list").replace(deliveries.broken_lines(lines), lines)
-    stored, actions = stored_list(spark, folder), action_table(spark, folder)
     new = checkpointed(snapshots.settled_schedules(deliveries.list_records(lines)))
     actions.overwrite(snapshots.sync_actions(stored.read(), new))
     stored.overwrite(new)
@@ -57,12 +72,22 @@ def conflicting_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_history(list_lines: DataFrame, folder: str) -> DataFrame:
-    """Close and open the history's periods for every snapshot later than its last change."""
-    table = history_table(list_lines.sparkSession, folder)
+    """Close and open the history's periods for the snapshot files that it hasn't seen.
+
+    Files may come in any order, and a snapshot in parts. The history is redone from the earliest
+    date that gained or changed a file.
+    """
+    spark, file = list_lines.sparkSession, list(deliveries.FILE_KEY)
+    table, kept = history_table(spark, folder), snapshot_table(spark, folder)
+    ledger = FileLedger(spark, f"{folder}/watch_list_history_files")
     table.recover()
-    history = table.read()
-    (last_change,) = history.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()
-    unseen = list_lines.where(F.col("file_date") > last_change) if last_change else list_lines
-    if dates := deliveries.delivery_dates(unseen):
-        table.rewrite(snapshots.extend_history(history, unseen, dates), table.partitions())
+    pending = ledger.pending(list_lines)
+    if changed := deliveries.delivery_dates(pending):
+        records = deliveries.list_records(list_lines.join(pending, file, "left_semi"))
+        kept.upsert(records.unionByName(pending, allowMissingColumns=True), file)
+        dates = [day for day in map(date.fromisoformat, kept.partitions()) if day >= changed[0]]
+        settled = snapshots.history_before(table.read(), changed[0])
+        history = snapshots.extend_history(settled, kept.read(dates), dates)
+        table.rewrite(history, table.partitions())
+        ledger.record(pending)
     return table.read()

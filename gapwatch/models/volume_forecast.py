@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapwatch.functions.times import weekday
@@ -13,30 +13,38 @@ from gapwatch.period import Period
 
 
 def forecast_failures(
-    checks: DataFrame, watch_list: DataFrame, training: Period, horizon: Period, weeks: int = 8
+    checks: DataFrame,
+    watch_list: DataFrame,
+    training: Period,
+    horizon: Period,
+    half_life_days: int = 56,
 ) -> DataFrame:
     """Per schema that was checked in training and day of the horizon, `forecast` and `actual`.
 
-    Failures follow the week, with rare mass incidents on top. The forecast is therefore the median
-    of the same weekday over the last `weeks` of training, which incidents don't move. Days on which
-    the schema went unchecked are left out, as they say nothing about its tables.
+    Failures follow the week, with rare mass incidents on top. The forecast is therefore a median,
+    which incidents don't move, over all training days of the same weekday, each weighing half as
+    much for every `half_life_days` of its age. Days on which the schema went unchecked say nothing
+    about its tables and are left out; if that leaves none of the weekday, all weekdays count.
     """
     if horizon.first <= training.last:
         raise ValueError("the horizon must begin after the training days")
     day = F.col("check_day")
     volumes = failure_volumes(checks, watch_list).withColumn("checked", F.lit(1))
-    days = fill_days(volumes, "schema_name", Period(training.first, horizon.last))
     observed = training.contains(day) & (F.col("checked") == 1)
-    recent = observed & (F.datediff(F.lit(training.last), day) < 7 * weeks)
-    same_weekday = Window.partitionBy("schema_name", weekday(day))
-    usual = F.median(F.when(recent, F.col("failing_tables"))).over(same_weekday)
-    return (
-        days.select(
-            *SCHEMA_DAY,
-            F.col("failing_tables").alias("actual"),
-            F.coalesce(usual, F.lit(0.0)).alias("forecast"),
-            F.bool_or(observed).over(Window.partitionBy("schema_name")).alias("known"),
-        )
-        .where(F.col("known") & horizon.contains(day))
-        .drop("known")
+    weight = F.when(observed, F.pow(0.5, F.datediff(F.lit(training.last), day) / half_life_days))
+    days = fill_days(volumes, "schema_name", Period(training.first, horizon.last))
+    days = days.withColumn("weight", weight)
+    days = _with_median(days, "of_weekday", Window.partitionBy("schema_name", weekday(day)))
+    days = _with_median(days, "of_schema", Window.partitionBy("schema_name"))
+    return days.where(F.col("of_schema").isNotNull() & horizon.contains(day)).select(
+        *SCHEMA_DAY,
+        F.col("failing_tables").alias("actual"),
+        F.coalesce("of_weekday", "of_schema").cast("double").alias("forecast"),
     )
+
+
+def _with_median(days: DataFrame, name: str, group: WindowSpec) -> DataFrame:
+    """Add the least volume that, with the smaller ones, holds half of its group's `weight`."""
+    up_to_here = F.sum("weight").over(group.orderBy("failing_tables"))
+    upper_half = F.when(2 * up_to_here >= F.sum("weight").over(group), F.col("failing_tables"))
+    return days.withColumn(name, upper_half).withColumn(name, F.min(name).over(group))

@@ -17,8 +17,9 @@ from gapwatch.operators.checks import is_check, why_no_check, with_check_time
 from gapwatch.operators.relational import computed_once
 from gapwatch.period import Period
 
-LINE_COLUMNS = ("file_name", "file_date", "line_no", "line")
-LINE_KEY = ("file_name", "line_no")
+FILE_KEY = ("file_name", "file_date")
+# A file can be delivered again under its name, so it takes all of these to identify a line.
+LINE_COLUMNS = (*FILE_KEY, "line_no", "line")
 
 BROKEN = "broken"
 TOO_FEW_FIELDS = "too_few_fields"
@@ -72,6 +73,12 @@ def strictly_rejected_lines(records: DataFrame) -> DataFrame:
     return _rejected(records, strict_objection())
 
 
+def fingerprint() -> Column:
+    """Aggregate: 128 bits that stand for a file's numbered lines, combined in any order."""
+    halves = (F.xxhash64(F.lit(seed), "line_no", "line").cast("decimal(20, 0)") for seed in range(2))
+    return F.concat_ws(":", *map(F.sum, halves))
+
+
 def delivery_dates(lines: DataFrame) -> list[date]:
     """The days on which anything was delivered, even a lone header, in order."""
     return sorted(day for (day,) in lines.select("file_date").distinct().collect())

@@ -8,17 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.statuses import ERROR_DATA, NO_DATA
-from gapwatch.functions.text import note_outline
+from gapwatch.functions.text import without_numbers
 from gapwatch.functions.times import seconds_between
 from gapwatch.operators.checks import SCHEMA_DAY, TABLE_DAY, with_schema_name
 from gapwatch.operators.day_sets import each_day, watched_months
-from gapwatch.operators.relational import skew_safe_join
+from gapwatch.operators.log_quality import with_pattern
+from gapwatch.operators.relational import skew_safe_join, with_positions
 from gapwatch.operators.trends import schema_days
 from gapwatch.operators.verdicts import deciding_checks, is_alerted, judge
 from gapwatch.workspace import checkpointed
 
 CAUSE_WEIGHTS = {"timing_score": 0.5, "note_score": 0.2, "history_score": 0.3}
 
+_SCORE_STEPS = 1_000_000
+
 
 @dataclass(frozen=True)
 class IncidentRule:
@@ -44,22 +47,23 @@ def incidents(judged: DataFrame, rule: IncidentRule = IncidentRule()) -> DataFra
 
 
 def likely_causes(
-    checks: DataFrame, watch_list: DataFrame, top: int = 3, rule: IncidentRule = IncidentRule()
+    checks: DataFrame, watch_list: DataFrame, rule: IncidentRule = IncidentRule()
 ) -> DataFrame:
-    """For each incident, the `top` alerted tables to look at first.
+    """Every alerted table of each incident, with its `position` among the suspects.
 
-    The `score` weighs three signs, each between 0 and 1:
+    Tables with the same score share a position. The `score` weighs three signs, each between 0 and 1:
 
     * `timing_score`: how early the table first failed, from the incident's start to its end.
-    * `note_score`: how rare its note is within the incident. Tables downstream of a fault report
-      the same symptom, while the faulty one tends to say something else.
+    * `note_score`: how rare its note is within the incident, numbers, case and spacing aside.
+      Tables downstream of a fault report the same symptom; the faulty one says something else.
     * `history_score`: how often its earlier alerts led an incident rather than standing alone.
     """
     failures = deciding_checks(checks, F.min("check_time").alias("first_failed_at"))
+    outline = without_numbers(F.coalesce("note", F.lit(""))).alias("outline")
     alerts = checkpointed(
         judge(failures, watch_list)
         .where(is_alerted())
-        .select(*TABLE_DAY, "status", "first_failed_at", note_outline("note").alias("note_outline"))
+        .select(*TABLE_DAY, "status", "first_failed_at", outline)
     )
     mass_failures = _alert_spans(alerts, watched_months(checks, watch_list)).where(rule.is_met())
 
@@ -77,13 +81,14 @@ def likely_causes(
             "tbl_name",
             "status",
             "first_failed_at",
-            "note_outline",
+            "outline",
             timing.alias("timing_score"),
         )
         .withColumn("history_score", F.coalesce(history, F.lit(0.0)))
         .where(F.col("alerted_tables").isNotNull())
     )
-    return _ranked(_with_note_score(suspects), top)
+    noted = checkpointed(with_pattern(suspects).withColumnRenamed("pattern", "note_outline"))
+    return _ranked(_with_note_score(noted))
 
 
 def _alert_spans(alerts: DataFrame, months: DataFrame) -> DataFrame:
@@ -103,19 +108,23 @@ def _alert_spans(alerts: DataFrame, months: DataFrame) -> DataFrame:
 
 def _with_note_score(suspects: DataFrame) -> DataFrame:
     same_note = [*SCHEMA_DAY, "note_outline"]
-    rarity = 1 - F.col("count") / F.col("alerted_tables")
-    return skew_safe_join(suspects, suspects.groupBy(*same_note).count(), same_note).withColumn(
+    uses = suspects.groupBy(*same_note).agg(F.count("*").alias("note_uses"))
+    rarity = 1 - F.col("note_uses") / F.col("alerted_tables")
+    return skew_safe_join(suspects, uses, same_note).withColumn(
         "note_score", F.when(F.col("note_outline") != "", rarity).otherwise(0.0)
     )
 
 
-def _ranked(suspects: DataFrame, top: int) -> DataFrame:
+def _ranked(suspects: DataFrame) -> DataFrame:
+    """Place the suspects through a histogram of their scores, so that no task sorts an incident."""
     score = sum(F.col(name) * weight for name, weight in CAUSE_WEIGHTS.items())
-    ranking = Window.partitionBy(*SCHEMA_DAY).orderBy(F.desc("score"), "tbl_name")
+    shortfall = F.round((1 - score) * _SCORE_STEPS).cast("bigint")
+    keys = {"incident": F.struct(*SCHEMA_DAY), "shortfall": shortfall}
+    scored = suspects.withColumns({"score": score, **keys})
+    places = with_positions(scored.groupBy(*keys).count(), *keys)
     return (
-        suspects.withColumn("score", score)
-        .withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= top)
+        skew_safe_join(scored, places, list(keys))
+        .withColumn("position", F.col("position") - F.col("count") + 1)
         .select(
             *SCHEMA_DAY,
             "position",

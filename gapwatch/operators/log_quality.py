@@ -9,7 +9,7 @@ from gapwatch.functions.statuses import KNOWN_STATUSES, is_failing
 from gapwatch.functions.text import normalised_note, note_outline, trimmed
 from gapwatch.functions.times import parse_check_time
 from gapwatch.operators.checks import is_check, with_schema_name
-from gapwatch.operators.deliveries import is_broken, log_records
+from gapwatch.operators.deliveries import fingerprint, is_broken, log_records
 from gapwatch.operators.relational import skew_safe_join
 from gapwatch.workspace import checkpointed
 
@@ -70,7 +70,7 @@ def note_patterns(checks: DataFrame) -> DataFrame:
         )
     )
     return (
-        outlines.withColumn("pattern", normalised_note("outline"))
+        with_pattern(outlines)
         .groupBy("status", "pattern")
         .agg(
             F.sum("checks").alias("checks"),
@@ -81,6 +81,12 @@ def note_patterns(checks: DataFrame) -> DataFrame:
     )
 
 
+def with_pattern(rows: DataFrame) -> DataFrame:
+    """Add each row's `outline` normalised, as `pattern`. That is slow, so it is done once each."""
+    patterns = rows.select("outline").distinct().withColumn("pattern", normalised_note("outline"))
+    return skew_safe_join(rows, patterns, ["outline"])
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """Per delivered file, how many lines needed repair or gave no check, and how many came late.
 
@@ -88,7 +94,6 @@ def file_report(lines: DataFrame) -> DataFrame:
     Files are compared by a 128-bit fingerprint that is combined line by line, in any order.
     """
     file = ["file_name", "file_date"]
-    fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2))
     contents = checkpointed(
         log_records(lines)
         .groupBy(*file)
@@ -98,7 +103,7 @@ def file_report(lines: DataFrame) -> DataFrame:
             F.count_if("repaired").alias("repaired_lines"),
             F.count_if(is_check()).alias("checks"),
             F.count_if(is_check() & (F.col("check_day") < F.col("file_date"))).alias("late_checks"),
-            F.concat_ws(":", *fingerprint).alias("content"),
+            fingerprint().alias("content"),
         )
     )
     originals = contents.groupBy("content").agg(

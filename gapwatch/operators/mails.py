@@ -61,16 +61,28 @@ def missing_check_mails(unchecked_days: DataFrame, quiet_weekends: bool = False)
     return text_mails(outcomes, quiet_weekends).where("due").drop("due")
 
 
-def html_subject() -> Column:
-    """The subject for a result with a `report_date`; null if it lists nothing."""
+def html_subject(unchecked: Column | None = None) -> Column:
+    """The subject for a result with a `report_date`; null if it lists nothing.
+
+    By default a result counts as `unchecked` if its list holds just the sentence that says so.
+    """
     report_date = F.col("report_date")
-    return F.when(
-        says_nothing_checked(F.col("no_data_tables")),
-        fill(messages.HTML_NO_CHECKS_SUBJECT, report_date),
-    ).when(lists_tables(), fill(messages.HTML_ALERT_SUBJECT, report_date))
+    return F.when(_or_by_list(unchecked), fill(messages.HTML_NO_CHECKS_SUBJECT, report_date)).when(
+        lists_tables(), fill(messages.HTML_ALERT_SUBJECT, report_date)
+    )
 
 
-def with_html_mail(results: DataFrame, escape: bool = False) -> DataFrame:
+def with_daily_mail(own_results: DataFrame, escape: bool = False) -> DataFrame:
+    """`with_html_mail` for this library's results, whose message no table's name can imitate."""
+    day = F.col("check_day")
+    unchecked = F.col("message") == fill(messages.RESULT_NO_CHECKS, day)
+    dated = own_results.withColumn("report_date", day.cast("string"))
+    return with_html_mail(dated, escape, unchecked)
+
+
+def with_html_mail(
+    results: DataFrame, escape: bool = False, unchecked: Column | None = None
+) -> DataFrame:
     """Add `route`, `due`, `subject` and `html` to results that have a `report_date`.
 
     The lists alone decide the route; a result without lists was unreadable. Markup in names and
@@ -83,11 +95,11 @@ def with_html_mail(results: DataFrame, escape: bool = False) -> DataFrame:
     )
     headline = messages.html_headline(F.col("message"), escape)
     sections = messages.html_sections(*map(F.col, TABLE_LISTS), escape)
-    html = F.when(says_nothing_checked(F.col("no_data_tables")), headline).when(
-        lists_tables(), F.concat(headline, sections)
-    )
+    unchecked = _or_by_list(unchecked)
+    html = F.when(unchecked, headline).when(lists_tables(), F.concat(headline, sections))
+    subject = html_subject(unchecked)
     return results.withColumns(
-        {"route": route, "due": route == SEND_MAIL, "subject": html_subject(), "html": html}
+        {"route": route, "due": route == SEND_MAIL, "subject": subject, "html": html}
     )
 
 
@@ -121,3 +133,7 @@ def mail_parts(alerts: DataFrame, tables_per_mail: int = 200) -> DataFrame:
         )
         .drop("share", "part")
     )
+
+
+def _or_by_list(unchecked: Column | None) -> Column:
+    return says_nothing_checked(F.col("no_data_tables")) if unchecked is None else unchecked

@@ -21,7 +21,10 @@ from gapwatch.operators.verdicts import judge_failures
 from gapwatch.operators.watch_list import only_watched
 from gapwatch.workspace import checkpointed
 
-TIMELINE_SCHEMA = "tbl_name string, check_day date, check_time timestamp_ntz, down boolean"
+RECOVERY_SCHEMA = (
+    "tbl_name string, check_day date, first_failed_at timestamp_ntz, "
+    "last_failed_at timestamp_ntz, recovered_at timestamp_ntz, up_times array<timestamp_ntz>"
+)
 
 
 def timeline(checks: DataFrame, *measures: Column) -> DataFrame:
@@ -33,12 +36,6 @@ def timeline(checks: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def up_and_down_times(checks: DataFrame) -> DataFrame:
-    """The checks that have a status, cut down to table, time and whether they found it `down`."""
-    with_status = checks.where(F.col("status").isNotNull())
-    return with_status.select(*TABLE_DAY, "check_time", is_failing().alias("down"))
-
-
 def outages(checks: DataFrame, watch_list: DataFrame, block_days: int = 16) -> DataFrame:
     """Every run of down times of a watched table, until the up time at which it recovered.
 
@@ -122,24 +119,32 @@ def flapping_days(checks: DataFrame, watch_list: DataFrame, min_flips: int = 3)
     return only_watched(days.where(F.col("flips") >= min_flips), watch_list)
 
 
-def same_day_recoveries(times: DataFrame, watch_list: DataFrame) -> DataFrame:
-    """Watched tables and days whose last down time is followed by an up time on the same day.
+def recovery_states(checks: DataFrame) -> DataFrame:
+    """Per table and day, when it first and last failed, and the distinct times it had data."""
+    failed_at = F.when(is_failing(), F.col("check_time"))
+    return checks.groupBy(*TABLE_DAY).agg(
+        F.min(failed_at).alias("first_failed_at"),
+        F.max(failed_at).alias("last_failed_at"),
+        F.collect_set(F.when(has_status(HAS_DATA), F.col("check_time"))).alias("up_times"),
+    )
+
+
+def merge_recovery_states(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The `new` states with the stored ones folded in, and when each day `recovered_at`.
 
-    `times` are `up_and_down_times`. Repeats among them change nothing.
+    Only the up times after the last failure are kept, as no later check can make the others matter.
     """
-    failures = (
-        times.where("down")
-        .groupBy(*TABLE_DAY)
-        .agg(
-            F.min("check_time").alias("first_failed_at"),
-            F.max("check_time").alias("last_failed_at"),
-        )
-    )
+    earlier = stored.select(*TABLE_DAY, F.struct("*").alias("earlier"))
+    last_failure = F.col("last_failed_at")
+    up_times = F.array_union("up_times", F.coalesce("earlier.up_times", F.array()))
+    after_failure = F.filter(up_times, lambda time: last_failure.isNull() | (time > last_failure))
     return (
-        skew_safe_join(times.where("NOT down"), only_watched(failures, watch_list), TABLE_DAY)
-        .where(F.col("check_time") > F.col("last_failed_at"))
-        .groupBy(*failures.columns)
-        .agg(F.min("check_time").alias("recovered_at"))
+        new.join(earlier, TABLE_DAY, "left")
+        .withColumn("first_failed_at", F.least("first_failed_at", "earlier.first_failed_at"))
+        .withColumn("last_failed_at", F.greatest(last_failure, "earlier.last_failed_at"))
+        .withColumn("up_times", F.sort_array(after_failure))
+        .withColumn("recovered_at", F.when(last_failure.isNotNull(), F.get("up_times", 0)))
+        .drop("earlier")
     )
 
 

@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_fields import Reading
+from gapwatch.functions.statuses import is_alertable
 from gapwatch.operators.checks import TABLE_DAY
-from gapwatch.operators.deliveries import delivery_dates, list_records
-from gapwatch.operators.relational import computed_once
-from gapwatch.operators.verdicts import deciding_checks, is_alerted, judge_by_entries
+from gapwatch.operators.deliveries import delivered_checks, delivery_dates, list_records
+from gapwatch.operators.relational import computed_once, reduce_by, unpacked
+from gapwatch.operators.verdicts import (
+    deciding_checks,
+    is_alerted,
+    judge_by_entries,
+    judge_failures,
+)
 from gapwatch.operators.watch_list import least_entries, list_rows
 
 DELETE = "delete"
@@ -67,15 +73,20 @@ def sync_actions(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def extend_history(history: DataFrame, lines: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Apply the snapshots of `dates`, all later than the history, in one pass.
+def history_before(history: DataFrame, day: date) -> DataFrame:
+    """The history as it was before any snapshot of this day or later had been applied."""
+    closed_by_then = F.when(F.col("valid_to") < day, F.col("valid_to"))
+    return history.where(F.col("valid_from") < day).withColumn("valid_to", closed_by_then)
+
+
+def extend_history(history: DataFrame, records: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Apply the list records of the snapshots of `dates`, all later than the history, in one pass.
 
     A history row says that a name was listed with one `schedule` from `valid_from` until just
     before `valid_to`, which is null while it still is. The open rows act as snapshot number 0, and
     a period is a run of consecutive snapshot numbers with the same schedule.
     """
     all_dates = _date_array(dates)
-    records = list_records(lines.where(F.col("file_date").isin(*dates)))
     listed = settled_schedules(records, "file_date").select(
         "tbl_name",
         "schedule",
@@ -102,8 +113,7 @@ def alerts_as_of_snapshots(checks: DataFrame, lines: DataFrame) -> DataFrame:
 
     The day picks its snapshot first, which turns the lookup into a plain equi-join.
     """
-    dates = _date_array(delivery_dates(lines))
-    in_force = F.array_max(F.filter(dates, lambda day: day <= F.col("check_day")))
+    in_force = _in_force(lines, "check_day")
     keys = ["tbl_name", "list_date"]
     entries = least_entries(list_records(lines).withColumnRenamed("file_date", "list_date"), keys)
     failures = computed_once(deciding_checks(checks), "list_date", in_force)
@@ -114,5 +124,29 @@ def alerts_as_of_snapshots(checks: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def triggers_on_delivery(log_lines: DataFrame, list_lines: DataFrame) -> DataFrame:
+    """`earliest_triggers` among delivered checks, judged by the snapshot in force when they came."""
+    alertable = delivered_checks(log_lines).where(is_alertable())
+    failures = computed_once(alertable, "list_date", _in_force(list_lines, "file_date"))
+    needed = [day for (day,) in failures.select("list_date").dropna().distinct().collect()]
+    listed = list_records(list_lines.where(F.col("file_date").isin(needed)))
+    keys = ["tbl_name", "list_date"]
+    judged = judge_failures(failures, listed.withColumnRenamed("file_date", "list_date"), keys)
+    names = {"file_date": "raised_on", "check_time": "trigger_time", "status": "trigger_status"}
+    return earliest_triggers(judged.where("unexpected").withColumnsRenamed(names))
+
+
+def earliest_triggers(triggers: DataFrame) -> DataFrame:
+    """Per table and day, the oldest unexpected failure of the first delivery that has any."""
+    first = F.min(F.struct("raised_on", "list_date", "trigger_time", "trigger_status"))
+    return unpacked(reduce_by(triggers, TABLE_DAY, first.alias("first")), "first")
+
+
+def _in_force(lines: DataFrame, day: str) -> Column:
+    """The date of the snapshot that is in force on a row's day; null before the first."""
+    dates = _date_array(delivery_dates(lines))
+    return F.array_max(F.filter(dates, lambda snapshot: snapshot <= F.col(day)))
+
+
 def _date_array(dates: Sequence[date]) -> Column:
     return F.lit(list(dates)).cast("array<date>")

@@ -101,12 +101,14 @@ def alerts(checks: DataFrame, watch_list: DataFrame | None) -> DataFrame:
     return judge(deciding_checks(checks), watch_list).where(is_alerted())
 
 
-def judge_failures(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
+def judge_failures(
+    checks: DataFrame, watch_list: DataFrame, keys: Sequence[str] = ("tbl_name",)
+) -> DataFrame:
     """Keep the failing checks of watched tables and judge each alone, whatever else its day holds.
 
     A failure is `unexpected` if at least one schedule in effect for it expects no gap.
     """
-    failures = skew_safe_join(checks.where(is_failing()), shared_entries(watch_list), ["tbl_name"])
+    failures = skew_safe_join(checks.where(is_failing()), shared_entries(watch_list, keys), keys)
     own_masks = F.when(F.col("inherits"), masks_of(OWN_SCHEDULE))
     expected_by_all = gap_expected_by("shared_masks") & (
         ~F.col("inherits") | gap_expected_by("own_masks")

@@ -6,7 +6,7 @@ rows dated the day before it, and with a period the other days are filtered out
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -26,10 +26,10 @@ REPEATED_KEY = "repeated key"
 class TableSpec:
     """A warehouse table under watch and what its rows must satisfy.
 
-    `required` columns may not be null, and `key` columns together may not repeat within a day.
+    `required` columns, or all for `*`, may not be null, and `key` columns together may not repeat.
     `rules` maps the name of a defect to a SQL condition that sound rows meet. As with a SQL
     constraint, a row for which the condition is null passes. `references` maps a column to the
-    `table.column`, among the tables under watch, that must hold each of its non-null values.
+    `table.column` that must hold each of its non-null values.
     """
 
     name: str
@@ -46,9 +46,10 @@ class TableSpec:
         day = F.col(self.date_column).cast("date")
         return day.isNotNull() if data_days is None else data_days.contains(day)
 
-    def row_defects(self) -> dict[str, Column]:
+    def row_defects(self, columns: Sequence[str]) -> dict[str, Column]:
         """The defects that show in a single row, each with its never-null test."""
-        missing = {f"missing {name}": F.col(name).isNull() for name in self.required}
+        required = columns if "*" in self.required else self.required
+        missing = {f"missing {name}": F.col(name).isNull() for name in required}
         broken = {name: F.expr(rule).eqNullSafe(False) for name, rule in self.rules.items()}
         return missing | broken
 
@@ -63,7 +64,7 @@ def daily_presence(warehouse: Warehouse, period: Period | None = None) -> DataFr
     to no day. Each counted day also spells out the empty days that follow it.
     """
     data_days = period and period.shifted(-1)
-    counts = _row_counts(warehouse, data_days)
+    counts = row_counts(warehouse, data_days)
     if data_days:
         counts = _with_both_ends(counts, [spec.name for spec, _ in warehouse], data_days)
     next_day = F.lead("data_day").over(Window.partitionBy("tbl_name").orderBy("data_day"))
@@ -83,18 +84,17 @@ def daily_presence(warehouse: Warehouse, period: Period | None = None) -> DataFr
     )
 
 
-def daily_content(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
+def daily_content(
+    warehouse: Warehouse, open_table: Callable[[str], DataFrame], period: Period | None = None
+) -> DataFrame:
     """Per table and day with rows, the number of `bad_rows` and a `note` that counts each defect.
 
-    The `status` is ERROR_DATA if any row is bad, else HAS_DATA. Rows without a date belong to no
-    day. All rows that share a key are bad, as nothing tells which of them is right.
+    The `status` is ERROR_DATA if any row is bad, else HAS_DATA. A table's rows without a date are
+    reported under a null day, in every period. All rows that share a key are bad, whatever their
+    days, as nothing tells which of them is right. `open_table` gives the tables referred to.
     """
     data_days = period and period.shifted(-1)
-    tables = {spec.name: rows for spec, rows in warehouse}
-    return _union(
-        _table_content(spec, rows.where(spec.is_dated_in(data_days)), tables)
-        for spec, rows in warehouse
-    )
+    return _union(_table_content(spec, rows, open_table, data_days) for spec, rows in warehouse)
 
 
 def daily_volume(
@@ -118,7 +118,7 @@ def daily_volume(
     )
     unusual = (row_count * tolerance < usual) | (row_count > usual * tolerance)
     comparison = F.when(unusual, F.concat(F.lit("usually "), F.floor(usual)))
-    counts = _row_counts(warehouse, period and period.shifted(-1).with_lead_in(look_back))
+    counts = row_counts(warehouse, period and period.shifted(-1).with_lead_in(look_back))
     days = counts.withColumn("usual_rows", median).select(
         "tbl_name",
         "data_day",
@@ -132,17 +132,19 @@ def daily_volume(
 
 
 def as_log_rows(outcomes: DataFrame, clock_time: str = "06:00:00") -> DataFrame:
-    """Outcomes in the five text columns of the check log, dated on their `check_day`."""
+    """Outcomes in the five text columns of the check log, and the `check_day` they are dated on."""
     return outcomes.select(
         "tbl_name",
         "status",
         F.concat_ws(" ", F.col("check_day").cast("string"), F.lit(clock_time)).alias("check_date"),
         "note",
         F.lit(None).cast("string").alias(OWN_SCHEDULE),
+        "check_day",
     )
 
 
-def _row_counts(warehouse: Warehouse, data_days: Period | None) -> DataFrame:
+def row_counts(warehouse: Warehouse, data_days: Period | None = None) -> DataFrame:
+    """The `row_count` of each table and `data_day` that has rows."""
     dated = _union(
         rows.where(spec.is_dated_in(data_days)).select(
             F.lit(spec.name).alias("tbl_name"), spec.data_day()
@@ -159,37 +161,41 @@ def _with_both_ends(counts: DataFrame, names: Sequence[str], data_days: Period)
     return both.groupBy("tbl_name", "data_day").agg(F.sum("row_count").alias("row_count"))
 
 
-def _table_content(spec: TableSpec, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    tests = spec.row_defects()
+def _table_content(
+    spec: TableSpec,
+    table: DataFrame,
+    open_table: Callable[[str], DataFrame],
+    data_days: Period | None,
+) -> DataFrame:
+    rows = table.where(spec.is_dated_in(data_days) | ~spec.is_dated_in(None))
+    tests = spec.row_defects(table.columns)
     for column, target in spec.references.items():
-        table, _, key = target.rpartition(".")
-        found = f"_found_{column}"
-        keys = tables[table].select(F.col(key).try_cast(rows.schema[column].dataType).alias(column))
-        known = keys.distinct().withColumn(found, F.lit(True))
+        other, _, key = target.rpartition(".")
+        found, value = f"_found_{column}", F.col(key).try_cast(rows.schema[column].dataType)
+        known = open_table(other).select(value.alias(column), F.lit(True).alias(found)).distinct()
         rows = skew_safe_join(rows, known, [column], "left")
-        tests[f"{column} not in {table}"] = F.col(column).isNotNull() & F.col(found).isNull()
-    per_key = rows.groupBy(spec.data_day(), *spec.key).agg(
-        F.count("*").alias("_rows"),
-        F.count_if(reduce(or_, tests.values(), F.lit(False))).alias("_bad"),
-        F.array(*(F.count_if(test) for test in tests.values())).alias("_defects"),
-    )
-    repeated = F.when(F.lit(bool(spec.key)) & (F.col("_rows") > 1), F.col("_rows"))
-    defects = {name: F.sum(F.col("_defects")[i]) for i, name in enumerate(tests)}
-    defects[REPEATED_KEY] = F.sum(repeated)
+        tests[f"{column} not in {other}"] = F.col(column).isNotNull() & F.col(found).isNull()
+    if spec.key:
+        key = F.struct(*spec.key)
+        uses = table.groupBy(key.alias("_key")).agg(F.count("*").alias("_uses"))
+        repeated = uses.where(F.col("_uses") > 1)
+        rows = skew_safe_join(rows.withColumn("_key", key), repeated, ["_key"], "left")
+        tests[REPEATED_KEY] = F.col("_uses").isNotNull()
+
     findings = (
-        F.when(count > 0, F.concat(F.lit(f"{name}: "), _rows_note(count)))
-        for name, count in defects.items()
+        F.when(F.count_if(test) > 0, F.concat(F.lit(f"{name}: "), _rows_note(F.count_if(test))))
+        for name, test in tests.items()
     )
-    row_count, bad_rows = F.sum("_rows"), F.sum(F.coalesce(repeated, "_bad"))
+    row_count, bad_rows = F.count("*"), F.count_if(reduce(or_, tests.values(), F.lit(False)))
     note = F.when(bad_rows > 0, F.concat_ws("; ", *findings)).otherwise(_rows_note(row_count))
-    days = per_key.groupBy("data_day").agg(
-        F.date_add("data_day", 1).alias("check_day"),
+    days = rows.groupBy(spec.data_day()).agg(
         row_count.alias("row_count"),
         bad_rows.alias("bad_rows"),
         F.when(bad_rows > 0, ERROR_DATA).otherwise(HAS_DATA).alias("status"),
         note.alias("note"),
     )
-    return days.select(F.lit(spec.name).alias("tbl_name"), "*")
+    check_day = F.date_add("data_day", 1).alias("check_day")
+    return days.select(F.lit(spec.name).alias("tbl_name"), "data_day", check_day, *days.columns[1:])
 
 
 def _rows_note(count: Column) -> Column:

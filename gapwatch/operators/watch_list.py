@@ -61,7 +61,7 @@ def least_entries(
     return with_listed_masks(entries, numbering)
 
 
-def shared_entries(watch_list: DataFrame) -> DataFrame:
+def shared_entries(watch_list: DataFrame, keys: Sequence[str] = ("tbl_name",)) -> DataFrame:
     """One row per name with `inherits` and `shared_masks`, the moments all its schedules cover.
 
     That answers whether *some* schedule leaves a moment uncovered without a row per schedule.
@@ -69,7 +69,7 @@ def shared_entries(watch_list: DataFrame) -> DataFrame:
     shared = schedules.intersection(F.col("listed_masks"), F.col("listed_schedule").isNotNull())
     return (
         with_listed_masks(list_rows(watch_list))
-        .groupBy("tbl_name")
+        .groupBy(*keys)
         .agg(shared.alias("shared_masks"), _inherits())
     )
 

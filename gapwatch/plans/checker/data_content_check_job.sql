@@ -5,7 +5,7 @@ WITH tested AS (
         'missing o_totalprice': o_totalprice IS NULL,
         'price not positive': o_totalprice <= 0,
         'unknown order status': o_orderstatus NOT IN ('F', 'O', 'P'),
-        'repeated key': count(*) OVER (PARTITION BY data_day, o_orderkey) > 1
+        'repeated key': count(*) OVER (PARTITION BY o_orderkey) > 1
     } AS tests
     FROM orders
     UNION ALL
@@ -20,7 +20,7 @@ WITH tested AS (
         'unknown return flag': l_returnflag NOT IN ('A', 'N', 'R'),
         'l_orderkey not in orders':
             l_orderkey NOT IN (SELECT o_orderkey FROM orders WHERE o_orderkey IS NOT NULL),
-        'repeated key': count(*) OVER (PARTITION BY data_day, l_orderkey, l_linenumber) > 1
+        'repeated key': count(*) OVER (PARTITION BY l_orderkey, l_linenumber) > 1
     }
     FROM lineitem
     UNION ALL
@@ -28,11 +28,12 @@ WITH tested AS (
         'missing user_id': user_id IS NULL,
         'missing event_type': event_type IS NULL,
         'negative value': value < 0,
-        'repeated key': count(*) OVER (PARTITION BY data_day, event_id) > 1
+        'repeated key': count(*) OVER (PARTITION BY event_id) > 1
     }
     FROM events
 ), findings AS (
-    SELECT tbl_name, data_day, place, defect || ': ' || count(*) || ' rows' AS finding
+    SELECT tbl_name AS found_in, data_day AS found_on, place,
+        defect || ': ' || count(*) || ' rows' AS finding
     FROM (
         SELECT tbl_name, data_day, unnest(map_keys(tests)) AS defect,
             unnest(map_values(tests)) AS found, generate_subscripts(map_keys(tests), 1) AS place
@@ -44,11 +45,10 @@ WITH tested AS (
     SELECT tbl_name, data_day, count(*) AS row_count,
         count(*) FILTER (list_contains(map_values(tests), true)) AS bad_rows
     FROM tested
-    WHERE data_day IS NOT NULL
     GROUP BY ALL
 )
 SELECT tbl_name, data_day, data_day + 1 AS check_day, row_count, bad_rows,
     CASE WHEN bad_rows > 0 THEN 'ERROR_DATA' ELSE 'HAS_DATA' END AS status,
     coalesce(string_agg(finding, '; ' ORDER BY place), row_count || ' rows') AS note
-FROM days LEFT JOIN findings USING (tbl_name, data_day)
+FROM days LEFT JOIN findings ON found_in = tbl_name AND found_on IS NOT DISTINCT FROM data_day
 GROUP BY tbl_name, data_day, row_count, bad_rows

@@ -6,8 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapwatch.jobs import checker
+from gapwatch.jobs import checker, warehouse_alert
+from gapwatch.operators.reconciliation import Link
+from gapwatch.operators.results import TABLE_LISTS
 from gapwatch.operators.warehouse_checks import TableSpec
+from gapwatch.plans.defaults import ENVELOPE
+from gapwatch.sources.datasets import WATCH_LIST
 from gapwatch.workspace import scratch_folder
 
 SALES_TABLES = (
@@ -43,6 +47,32 @@ SALES_TABLES = (
     ),
 )
 
+SALES_LINKS = (
+    Link("orders", "o_orderdate", "o_custkey", "customer", "c_custkey"),
+    Link("orders", "o_orderdate", "o_orderkey", "lineitem", "l_orderkey"),
+    Link("lineitem", "l_shipdate", "l_orderkey", "orders", "o_orderkey"),
+    Link("lineitem", "l_shipdate", "l_partkey", "part", "p_partkey"),
+    Link("lineitem", "l_shipdate", "l_suppkey", "supplier", "s_suppkey"),
+)
+
+
+def _sound_amounts(*columns: str) -> dict[str, str]:
+    return {f"unsound {name}": f"{name} > 0 AND {name} < double('infinity')" for name in columns}
+
+
+ALERTED_TABLES = (
+    TableSpec("orders", "o_orderdate", ["o_orderkey"], ["*"], _sound_amounts("o_totalprice")),
+    TableSpec(
+        "lineitem",
+        date_column="l_shipdate",
+        key=["l_orderkey", "l_linenumber"],
+        required=["*"],
+        rules=_sound_amounts("l_quantity", "l_extendedprice"),
+    ),
+)
+# No orders are expected at weekends.
+ALERTED_SCHEDULES = {"orders": "* * * * 0,1"}
+
 
 def data_presence_check_job(
     spark: SparkSession, data_dir: str, *, tables: Sequence[TableSpec] = SALES_TABLES
@@ -64,3 +94,20 @@ def data_volume_check_job(
 ) -> DataFrame:
     """For every table and day with rows, a warning if there are far fewer or more than usual."""
     return checker.check_volume(spark, data_dir, tables, scratch_folder(spark, "volume"))
+
+
+def data_reconciliation_check_job(
+    spark: SparkSession, data_dir: str, *, links: Sequence[Link] = SALES_LINKS
+) -> DataFrame:
+    """For every link between two tables and day with rows, how many lack their counterpart."""
+    return checker.check_links(spark, data_dir, links, scratch_folder(spark, "links")).drop("note")
+
+
+def warehouse_check_alert_job(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[TableSpec] = ALERTED_TABLES
+) -> DataFrame:
+    """For every day, the tables alerted or excused for missing or bad data, and the mail's subject."""
+    entries = [(spec.name, ALERTED_SCHEDULES.get(spec.name)) for spec in tables]
+    listed, folder = spark.createDataFrame(entries, WATCH_LIST.schema), scratch_folder(spark, "alert")
+    days = warehouse_alert.run_warehouse_alert(spark, data_dir, tables, listed, folder, ENVELOPE)
+    return days.select("check_day", "status", *TABLE_LISTS, "excused_tables", "subject")

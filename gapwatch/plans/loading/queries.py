@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapwatch.jobs import ingest, late_deliveries, watch_list_upkeep
+from gapwatch.jobs import archive, ingest, late_deliveries, watch_list_upkeep
 from gapwatch.operators.checks import OWN_SCHEDULE
+from gapwatch.operators.deliveries import delivery_dates
 from gapwatch.period import Period
 from gapwatch.plans.defaults import HISTORY
 from gapwatch.sources.datasets import (
@@ -93,3 +94,11 @@ def watch_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which schedule each table had from when to when, from the successive snapshots."""
     folder = scratch_folder(spark, "watch-list-history")
     return watch_list_upkeep.record_history(WATCH_LIST_LINES.read(spark, data_dir), folder)
+
+
+def overwritten_log_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of an archive that is run after each day's files have overwritten the last."""
+    lines, folder = CHECK_LOG_LINES.read(spark, data_dir), scratch_folder(spark, "log-archive")
+    for day in delivery_dates(lines):
+        archive.archive_versions(lines.where(lines["file_date"] == day), folder)
+    return archive.version_ledger(spark, folder).read().drop("content")

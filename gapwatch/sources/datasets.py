@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 FILES_PER_BATCH = 1000
+# By default a stream skips, without a word, a new file that was modified a week before the newest.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,10 @@ class Dataset:
     schema: str
     spread_by: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(",")]
+
     def path(self, data_dir: str) -> str:
         return parquet_path(data_dir, self.name)
 
@@ -42,7 +48,9 @@ def file_reader(
     spark: SparkSession, live: bool = False, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrameReader | DataStreamReader:
     """A reader for the files that are there now or, if `live`, for those that keep coming."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if live else spark.read
+    if not live:
+        return spark.read
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
 
 
 def parquet_path(data_dir: str, name: str) -> str:

@@ -32,6 +32,10 @@ class Folder:
         """Whether the path, which may be a glob pattern, names anything."""
         return bool(self._files.globStatus(self._location))
 
+    def depth(self) -> int:
+        """The number of steps from the root of its file system to this path."""
+        return self._files.makeQualified(self._location).depth()
+
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._location).getLength()

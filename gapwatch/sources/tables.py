@@ -19,6 +19,8 @@ from gapwatch.workspace import cached
 
 logger = logging.getLogger(__name__)
 
+BUCKETS = 8
+
 Partitions = Iterable[object] | DataFrame
 """Partition values, or rows that stand for the partitions they fall into."""
 
@@ -58,9 +60,19 @@ class Table:
         values = rows.select(self._partition_value().cast("string")).distinct().collect()
         return sorted(value for (value,) in values)
 
+    def stored_among(self, partitions: Partitions) -> list[str]:
+        """Those of the given partitions that exist, as text."""
+        if not (stored := self.partitions()):
+            return []
+        values = self.partitions_of(partitions) if isinstance(partitions, DataFrame) else partitions
+        return sorted(set(map(str, values)).intersection(stored))
+
+    def folder_of(self, partition: str) -> Folder:
+        return self._folder.child(f"{self.partition_by}={partition}")
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions or of all. Other folders aren't even listed."""
-        wanted = self.partitions() if partitions is None else self._stored_among(partitions)
+        wanted = self.partitions() if partitions is None else self.stored_among(partitions)
         if not wanted:
             return self._empty
         folders = [f"{self.path}/{self.partition_by}={value}" for value in wanted]
@@ -75,7 +87,7 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty the other given ones."""
         self.recover()
-        self._overwrite(rows, self._stored_among(partitions))
+        self._overwrite(rows, self.stored_among(partitions))
 
     def rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
         """Like `replace`, for rows that were computed from these very partitions.
@@ -83,7 +95,7 @@ class Table:
         The stored rows may be the only copy, and Spark swaps partitions one by one. The new rows
         are therefore staged in full first, so that `recover` can complete a swap cut short.
         """
-        outdated = self._stored_among(partitions)
+        outdated = self.stored_among(partitions)
         if not outdated:
             self.replace(rows)
             return
@@ -92,6 +104,13 @@ class Table:
             with staged.child("swapping").until_success():
                 self._overwrite(self._staged_rows(staged), outdated)
 
+    def supersede(self, rows: DataFrame, outdated: Column, partitions: Partitions) -> None:
+        """Put `rows` in place of the `outdated` ones of the given partitions, and keep the others."""
+        self.recover()
+        concerned = self.stored_among(partitions)
+        others = self.read(concerned).where(~outdated)
+        self.rewrite(others.unionByName(self._own_columns(rows)), concerned)
+
     def recover(self) -> None:
         """Complete a `rewrite` that was stopped while its partitions were being swapped."""
         for staged in map(self._staging.child, self._staging.names()):
@@ -128,16 +147,30 @@ class Table:
         """Add `rows` as they are. A rerun adds them again, so readers must not mind repeats."""
         self._write(rows, "append")
 
-    def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def add_missing(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: Partitions | None = None,
+        within: Column | None = None,
+    ) -> None:
         """Append the rows whose keys aren't stored yet, null equalling null. Nothing is rewritten.
 
-        The keys must be unique among `rows`.
+        The keys must be unique among `rows`. Their `partitions`, if known, save a pass over them,
+        and a range that they all lie `within` lets the scan skip other stored rows.
         """
         self.recover()
-        stored, new = self.read(rows), self._own_columns(rows)
+        stored, new = self.read(rows if partitions is None else partitions), self._own_columns(rows)
+        if within is not None:
+            stored = stored.where(within)
         same = [new[key].eqNullSafe(stored[key]) for key in keys]
         self.append(new.join(stored, same, "left_anti"))
 
+    def top_up(self, rows: DataFrame) -> None:
+        """Append each row as often as it takes to be stored as often as `rows` have it."""
+        self.recover()
+        self.append(self._own_columns(rows).exceptAll(self.read(rows)))
+
     def _partition_value(self) -> Column:
         return F.col(self.partition_by)
 
@@ -148,12 +181,6 @@ class Table:
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._empty.columns)
 
-    def _stored_among(self, partitions: Partitions) -> list[str]:
-        if not (stored := self.partitions()):
-            return []
-        values = self.partitions_of(partitions) if isinstance(partitions, DataFrame) else partitions
-        return sorted(set(map(str, values)).intersection(stored))
-
     def _staged_rows(self, staged: Folder) -> DataFrame:
         return self.spark.read.schema(self._empty.schema).parquet(staged.child("rows").path)
 
@@ -162,7 +189,7 @@ class Table:
 
         Dynamic overwrite leaves such a partition as it was, which shows in an old file surviving.
         """
-        folders = [self._folder.child(f"{self.partition_by}={value}") for value in outdated]
+        folders = list(map(self.folder_of, outdated))
         old_files = [next((n for n in f.names() if n.startswith("part-")), None) for f in folders]
         self._write(rows, "overwrite")
         nothing = self._empty.drop(self.partition_by)
@@ -185,7 +212,7 @@ class Table:
 
 
 class RowPerDayTable(Table):
-    """A table with one row per `check_day`, whose cost lies in creating files and not in bytes."""
+    """A table with few rows per `check_day`, whose cost lies in creating files and not in bytes."""
 
     def _distributed(self, rows: DataFrame) -> DataFrame:
         # By the day itself, Spark would reuse an aggregate's shuffle and merge it into one task.
@@ -196,14 +223,25 @@ class RowPerDayTable(Table):
 class KeyedTable(Table):
     """A table without a date to go by, partitioned into buckets by a hash of `key`.
 
-    The number of buckets sets how much a small change rewrites, not how many tasks write.
+    The number of buckets sets how much a small change reads or rewrites, not how many tasks write.
+    It is stored with the first rows, and from then on overrules the argument.
     """
 
+    _SETTING = "_buckets-"
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str = "tbl_name", buckets: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str = "tbl_name",
+        buckets: int = BUCKETS,
     ) -> None:
         super().__init__(spark, path, schema, partition_by="bucket")
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+        names = (name for name in self._folder.names() if name.startswith(self._SETTING))
+        setting = next(names, f"{self._SETTING}{buckets}")
+        self._setting = self._folder.child(setting)
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(int(setting.removeprefix(self._SETTING))))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
@@ -211,3 +249,8 @@ class KeyedTable(Table):
 
     def _partition_value(self) -> Column:
         return self._bucket
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        if not self._setting.exists():
+            self._setting.create()
+        super()._write(rows, mode)

@@ -1,7 +1,7 @@
 """Live jobs on Structured Streaming.
 
-Checks can arrive months late and must still count, so no job has a watermark. Where the running
-state is small it lives in Spark's state store. Where it would grow with the log it lives in the
-output tables, and a batch reads and rewrites only the partitions it touches. Every batch can be
-applied twice without harm, which makes a restart from the checkpoint exact.
+Checks can arrive months late and must still count, so no job has a watermark, and state that Spark
+held would never shrink. It lives in the output tables instead, where a batch reads only the
+partitions it touches. Every batch can be applied twice without harm, which makes a restart from the
+checkpoint exact.
 """

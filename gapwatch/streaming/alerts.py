@@ -5,74 +5,106 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gapwatch.functions.statuses import is_alertable, is_failing
-from gapwatch.operators import coverage, merges, outages, results, verdicts
+from gapwatch.functions.statuses import is_failing
+from gapwatch.jobs.outputs import line_quarantine
+from gapwatch.operators import coverage, deliveries, merges, outages, results, snapshots, verdicts
 from gapwatch.operators.checks import TABLE_DAY, parse_checks
+from gapwatch.operators.watch_list import only_watched
+from gapwatch.sources.change_tables import BATCH_COLUMN, ChangeTable
 from gapwatch.sources.tables import RowPerDayTable, Table
-from gapwatch.streaming.running import LiveJob, each_batch
+from gapwatch.streaming.running import LiveJob, Reloadable, Stream, as_feed, current, each_batch
 from gapwatch.workspace import cached
 
 
-def live_day_results(log: DataFrame, watch_list: DataFrame, folder: str) -> LiveJob:
+def live_day_results(log: Stream, watch_list: Reloadable, folder: str) -> LiveJob:
     """Keep the JSON result of every checked day current, also when its checks come late.
 
     Only each table's deciding failure of a day is remembered. A passing check can show that the
     checker ran, but never changes a verdict.
     """
-    spark = log.sparkSession
-    judged_days = Table(spark, f"{folder}/live_judged_days", merges.JUDGED_SCHEMA)
+    feed = as_feed(log)
+    judged_days = Table(feed.spark, f"{folder}/live_judged_days", merges.JUDGED_SCHEMA)
     schema = (
         "check_day date, status string, no_data_tables array<string>, "
         "error_data_tables array<string>"
     )
-    day_results = RowPerDayTable(spark, f"{folder}/live_results", schema, file_format="json")
-    rejudge = partial(merges.rejudge, watch_list=watch_list)
+    day_results = RowPerDayTable(feed.spark, f"{folder}/live_results", schema, file_format="json")
 
-    def update(checks: DataFrame) -> None:
-        judged_days.merge(checks.where(is_failing()), rejudge)
-        with cached(coverage.checked_days(checks, watch_list)) as days:
+    def update(rows: DataFrame, _batch: int) -> None:
+        checks, listed = parse_checks(rows), current(watch_list)
+        judged_days.merge(checks.where(is_failing()), partial(merges.rejudge, watch_list=listed))
+        with cached(coverage.checked_days(checks, listed)) as days:
             judged = results.with_checked_days(judged_days.read(days), days)
             day_results.replace(results.checked_day_outcomes(judged))
 
-    return LiveJob(each_batch(parse_checks(log), update, day_results.path), day_results.read)
+    return LiveJob(each_batch(feed, update, day_results.path), day_results.read)
 
 
-def live_first_alerts(log: DataFrame, watch_list: DataFrame, folder: str) -> LiveJob:
+def live_first_alerts(log: Stream, watch_list: Reloadable, folder: str) -> LiveJob:
     """Append one alert per table and day to an outbox, as soon as a check fails unexpectedly.
 
     The outbox is its own record of what has been raised, so a restart repeats nothing.
     """
+    feed = as_feed(log)
     schema = "tbl_name string, check_day date, trigger_time timestamp_ntz, trigger_status string"
-    outbox = Table(log.sparkSession, f"{folder}/first_alert_outbox", schema)
+    outbox = Table(feed.spark, f"{folder}/first_alert_outbox", schema)
 
-    def raise_new(checks: DataFrame) -> None:
-        with cached(verdicts.first_triggers(checks, watch_list)) as alerts:
+    def raise_new(rows: DataFrame, _batch: int) -> None:
+        with cached(verdicts.first_triggers(parse_checks(rows), current(watch_list))) as alerts:
             outbox.add_missing(alerts, TABLE_DAY)
 
-    failures = parse_checks(log).where(is_alertable())
-    return LiveJob(each_batch(failures, raise_new, outbox.path), outbox.read)
+    return LiveJob(each_batch(feed, raise_new, outbox.path), outbox.read)
 
 
-def live_recovery_notices(log: DataFrame, watch_list: DataFrame, folder: str) -> LiveJob:
-    """Keep a notice for each table and day on which data came after the last failure.
+def live_delivery_alerts(log_lines: Stream, list_lines: Reloadable, folder: str) -> LiveJob:
+    """Alert on delivered checks, each under the watch-list snapshot in force when it landed.
 
-    A late failure can fall between two successes, so each day's up and down times are kept and
-    the notices of the days that a batch touches are drawn from them afresh. Times are only ever
-    appended, as one that a replayed batch stores twice changes no notice.
+    An alert goes to the outbox once, in the batch that first shows it, and no later snapshot
+    withdraws it. A delivery can span batches, so what each batch found is also kept apart, and
+    reading the job gives every alert with the oldest trigger of its first delivery.
     """
-    spark = log.sparkSession
-    timelines = Table(spark, f"{folder}/live_timelines", outages.TIMELINE_SCHEMA)
+    feed = as_feed(log_lines)
     schema = (
-        "tbl_name string, check_day date, first_failed_at timestamp_ntz, "
-        "last_failed_at timestamp_ntz, recovered_at timestamp_ntz"
+        "tbl_name string, check_day date, raised_on date, list_date date, "
+        "trigger_time timestamp_ntz, trigger_status string"
     )
-    notices = Table(spark, f"{folder}/recovery_notices", schema)
+    outbox = Table(feed.spark, f"{folder}/delivery_alert_outbox", schema)
+    triggers = Table(feed.spark, f"{folder}/delivery_alerts", f"{schema}, {BATCH_COLUMN}")
+    raised = ChangeTable(triggers, TABLE_DAY)
+    quarantine = line_quarantine(feed.spark, folder, "delivery_alerts")
+
+    def earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return snapshots.earliest_triggers(stored.unionByName(new))
+
+    def raise_new(rows: DataFrame, batch: int) -> None:
+        with cached(rows) as lines:
+            quarantine.add_missing(deliveries.broken_lines(lines), deliveries.LINE_COLUMNS)
+            with cached(snapshots.triggers_on_delivery(lines, current(list_lines))) as alerts:
+                outbox.add_missing(alerts, TABLE_DAY)
+                raised.update(alerts, earliest, batch)
+
+    return LiveJob(each_batch(feed, raise_new, outbox.path), raised.read)
+
+
+def live_recovery_notices(log: Stream, watch_list: Reloadable, folder: str) -> LiveJob:
+    """Keep a notice for each table and day on which data came after the last failure.
+
+    A late failure can fall between two successes, so a watched table's day keeps the times of the
+    successes after its last failure. A batch recomputes only the table days that it has checks for.
+    """
+    feed = as_feed(log)
+    schema = f"{outages.RECOVERY_SCHEMA}, {BATCH_COLUMN}"
+    days = ChangeTable(Table(feed.spark, f"{folder}/recovery_notices", schema), TABLE_DAY)
+
+    def update(rows: DataFrame, batch: int) -> None:
+        new = only_watched(outages.recovery_states(parse_checks(rows)), current(watch_list))
+        days.update(new, outages.merge_recovery_states, batch)
 
-    def update(times: DataFrame) -> None:
-        timelines.append(times)
-        days = timelines.partitions_of(times)
-        notices.replace(outages.same_day_recoveries(timelines.read(days), watch_list), days)
+    def read() -> DataFrame:
+        # A day that has failed once stays so, which lets this filter go before the choice of rows.
+        failed = days.read(only=F.col("last_failed_at").isNotNull())
+        return failed.where(F.col("recovered_at").isNotNull()).drop("up_times")
 
-    times = outages.up_and_down_times(parse_checks(log))
-    return LiveJob(each_batch(times, update, notices.path), notices.read)
+    return LiveJob(each_batch(feed, update, days.table.path), read)

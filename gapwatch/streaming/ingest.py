@@ -3,29 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gapwatch.functions.times import moment_literal
 from gapwatch.jobs.outputs import line_quarantine
 from gapwatch.operators import deliveries
 from gapwatch.operators.checks import CHECK_COLUMNS, CHECK_SCHEMA, is_check
 from gapwatch.sources.tables import Table
-from gapwatch.streaming.running import LiveJob, each_batch
+from gapwatch.streaming.running import LiveJob, Stream, as_feed, each_batch
 from gapwatch.workspace import cached
 
 
-def live_checks(log_lines: DataFrame, folder: str) -> LiveJob:
+def live_checks(log_lines: Stream, folder: str) -> LiveJob:
     """Store each distinct check once, by day, and set aside the lines that give none.
 
     The store itself remembers what has been seen, so a file sent again months later adds nothing
-    and no state grows with the log.
+    and no state grows with the log. A batch is compared with the stored checks of its own times.
     """
-    spark = log_lines.sparkSession
-    store = Table(spark, f"{folder}/live_checks", CHECK_SCHEMA)
-    quarantine = line_quarantine(spark, folder, "live_checks")
-
-    def load(batch: DataFrame) -> None:
-        with cached(batch) as records:
-            checks = records.where(is_check()).select(*CHECK_COLUMNS).distinct()
-            store.add_missing(checks, CHECK_COLUMNS)
-            quarantine.add_missing(deliveries.lines_without_check(records), deliveries.LINE_KEY)
-
-    return LiveJob(each_batch(deliveries.log_records(log_lines), load, store.path), store.read)
+    feed = as_feed(log_lines)
+    store = Table(feed.spark, f"{folder}/live_checks", CHECK_SCHEMA)
+    quarantine = line_quarantine(feed.spark, folder, "live_checks")
+
+    def load(lines: DataFrame, _batch: int) -> None:
+        with cached(deliveries.log_records(lines)) as records:
+            checks, time = records.where(is_check()).select(*CHECK_COLUMNS), F.col("check_time")
+            if spans := checks.groupBy("check_day").agg(F.min(time), F.max(time)).collect():
+                days, firsts, lasts = zip(*spans, strict=True)
+                within = time.between(moment_literal(min(firsts)), moment_literal(max(lasts)))
+                store.add_missing(checks.distinct(), CHECK_COLUMNS, days, within)
+            quarantine.add_missing(deliveries.lines_without_check(records), deliveries.LINE_COLUMNS)
+
+    return LiveJob(each_batch(feed, load, store.path), store.read)

@@ -1,4 +1,4 @@
-"""Live views of the log for dashboards."""
+"""Live views of the log for dashboards. Each batch appends just the rows that it changes."""
 
 from __future__ import annotations
 
@@ -10,101 +10,121 @@ from pyspark.sql import functions as F
 from gapwatch.functions.statuses import HAS_DATA, KNOWN_STATUSES, has_status
 from gapwatch.functions.times import moment_literal
 from gapwatch.operators import activity, verdicts
-from gapwatch.operators.checks import parse_checks, with_schema_name
+from gapwatch.operators.checks import OWN_SCHEDULE, parse_checks, with_schema_name
 from gapwatch.operators.relational import reduce_by, unpacked
-from gapwatch.operators.watch_list import only_watched
-from gapwatch.sources.tables import KeyedTable, Table
-from gapwatch.streaming.running import LiveJob, each_batch, each_update
+from gapwatch.operators.watch_list import only_watched, watched_names
+from gapwatch.sources.change_tables import BATCH_COLUMN, ChangeTable
+from gapwatch.sources.tables import BUCKETS, KeyedTable, Table
+from gapwatch.streaming.running import LiveJob, Reloadable, Stream, as_feed, current, each_batch
 
 
-def live_status_board(log: DataFrame, watch_list: DataFrame, folder: str) -> LiveJob:
-    """Keep one row per watched table with its newest check and the `state` that follows from it."""
+def live_status_board(
+    log: Stream, watch_list: Reloadable, folder: str, buckets: int = BUCKETS
+) -> LiveJob:
+    """Keep one row per watched table with its newest check and the `state` that follows from it.
+
+    Other tables' newest checks are stored without a state, in case they come to be watched.
+    """
+    feed = as_feed(log)
     schema = (
         "tbl_name string, check_time timestamp_ntz, status string, note string, schedule string, "
-        "state string"
+        f"state string, {OWN_SCHEDULE} string, {BATCH_COLUMN}"
     )
-    board = KeyedTable(log.sparkSession, f"{folder}/status_board", schema)
-    checks = parse_checks(log).where(F.col("status").isNotNull())
-    newest = unpacked(reduce_by(checks, ["tbl_name"], verdicts.newest_check().alias("new")), "new")
+    table = KeyedTable(feed.spark, f"{folder}/status_board", schema, buckets=buckets)
+    board = ChangeTable(table, ["tbl_name"])
     state = (
         F.when(has_status(HAS_DATA), "ok")
         .when(F.col("gap_expected"), "expected_gap")
         .otherwise("failing")
     )
 
-    def update(changed: DataFrame) -> None:
-        board.upsert(verdicts.judge(changed, watch_list).withColumn("state", state), ["tbl_name"])
+    def newest(checks: DataFrame) -> DataFrame:
+        per_table = reduce_by(checks, ["tbl_name"], verdicts.newest_check().alias("newest"))
+        return unpacked(per_table, "newest")
+
+    def judged(stored: DataFrame, checks: DataFrame) -> DataFrame:
+        latest = newest(checks.unionByName(stored.select(*checks.columns)))
+        listed = current(watch_list)
+        unwatched = latest.join(watched_names(listed), "tbl_name", "left_anti")
+        watched = verdicts.judge(latest, listed).withColumn("state", state)
+        return watched.unionByName(unwatched, allowMissingColumns=True)
+
+    def update(rows: DataFrame, batch: int) -> None:
+        board.update(newest(parse_checks(rows).where(F.col("status").isNotNull())), judged, batch)
+
+    def read() -> DataFrame:
+        return board.read().where(F.col("state").isNotNull()).drop(OWN_SCHEDULE)
 
-    return LiveJob(each_update(newest, update, board.path), board.read)
+    return LiveJob(each_batch(feed, update, table.path), read)
 
 
-def live_hourly_counts(log: DataFrame, folder: str) -> LiveJob:
+def live_hourly_counts(log: Stream, folder: str) -> LiveJob:
     """Keep the number of checks per schema, clock hour and status.
 
-    The state store holds the running totals, so the table receives totals rather than increments
-    and a batch that is replayed counts nothing twice.
+    A batch adds to the totals as they were before it, so one that is replayed counts nothing twice.
     """
+    feed = as_feed(log)
     schema = (
         "schema_name string, hour_start timestamp_ntz, checks bigint, has_data bigint, "
-        "no_data bigint, error_data bigint, other bigint, check_day date"
+        f"no_data bigint, error_data bigint, other bigint, check_day date, {BATCH_COLUMN}"
     )
-    table = Table(log.sparkSession, f"{folder}/hourly_counts", schema)
+    keys = ["schema_name", "hour_start", "check_day"]
+    totals = ChangeTable(Table(feed.spark, f"{folder}/hourly_counts", schema), keys)
     hour_start = F.col("check_day").cast("timestamp_ntz") + F.make_dt_interval(
         hours=F.hour("check_time")
     )
     known = {status.lower(): F.count_if(has_status(status)) for status in KNOWN_STATUSES}
-    counts = (
-        with_schema_name(parse_checks(log))
-        .groupBy("schema_name", "check_day", hour_start.alias("hour_start"))
-        .agg(
-            F.count("*").alias("checks"),
-            *(count.alias(name) for name, count in known.items()),
-            (F.count("*") - sum(known.values())).alias("other"),
-        )
-    )
+    counts = {"checks": F.count("*"), **known, "other": F.count("*") - sum(known.values())}
+
+    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in counts)
+        return stored.unionByName(new).groupBy(*keys).agg(*sums)
 
-    def update(changed: DataFrame) -> None:
-        table.upsert(changed, ["schema_name", "hour_start"])
+    def update(rows: DataFrame, batch: int) -> None:
+        checks = with_schema_name(parse_checks(rows)).withColumn("hour_start", hour_start)
+        new = checks.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
+        totals.update(new, added, batch)
 
-    return LiveJob(each_update(counts, update, table.path), table.read)
+    return LiveJob(each_batch(feed, update, totals.table.path), totals.read)
 
 
 def live_silences(
-    log: DataFrame,
-    watch_list: DataFrame,
+    log: Stream,
+    watch_list: Reloadable,
     folder: str,
     horizon: datetime | None = None,
     max_pause_hours: int = 36,
+    buckets: int = BUCKETS,
 ) -> LiveJob:
     """Keep every pause of more than `max_pause_hours` in the checks of a watched table.
 
-    A pause that hasn't ended is measured up to `horizon`, by default the time of the batch. Checks
-    from a given horizon on are ignored. A table's past is kept as its few unbroken stretches of
-    checks, which a late check can only extend, join or add to.
+    A table's row holds its few unbroken stretches of checks, which a late check can only extend,
+    join or add to; its silences are what lies between them. The pause after the last is measured up
+    to `horizon`, by default the time of reading. Checks from a given horizon on are ignored.
     """
-    spark, max_pause = log.sparkSession, max_pause_hours * 3600
-    stretches = KeyedTable(
-        spark,
-        f"{folder}/live_stretches",
-        "tbl_name string, started_at timestamp_ntz, ended_at timestamp_ntz",
-    )
-    silences = KeyedTable(
-        spark,
-        f"{folder}/silences",
-        "tbl_name string, silent_from timestamp_ntz, resumed_at timestamp_ntz, "
-        "silent_seconds bigint",
-    )
+    feed, max_pause = as_feed(log), max_pause_hours * 3600
+    stretch = "struct<started_at: timestamp_ntz, ended_at: timestamp_ntz>"
+    schema = f"tbl_name string, stretches array<{stretch}>, {BATCH_COLUMN}"
+    table = KeyedTable(feed.spark, f"{folder}/silences", schema, buckets=buckets)
+    pasts = ChangeTable(table, ["tbl_name"])
+
+    def each_stretch(rows: DataFrame) -> DataFrame:
+        return rows.select("tbl_name", F.inline("stretches"))
+
+    def extended(stored: DataFrame, spans: DataFrame) -> DataFrame:
+        merged = activity.stretches(each_stretch(stored).unionByName(spans), "tbl_name", max_pause)
+        in_order = F.sort_array(F.collect_list(F.struct("started_at", "ended_at")))
+        return merged.groupBy("tbl_name").agg(in_order.alias("stretches"))
+
+    def update(rows: DataFrame, batch: int) -> None:
+        checks = parse_checks(rows)
+        if horizon is not None:
+            checks = checks.where(F.col("check_time") < moment_literal(horizon))
+        spans = activity.slot_spans(checks, "tbl_name", max_pause).drop("slot")
+        pasts.update(only_watched(spans, current(watch_list)), extended, batch)
 
-    def extend(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        return activity.stretches(stored.unionByName(spans), "tbl_name", max_pause)
+    def read() -> DataFrame:
+        watched = only_watched(pasts.read(), current(watch_list))
+        return activity.silences(each_stretch(watched), horizon or datetime.now(), max_pause)
 
-    def update(checks: DataFrame) -> None:
-        spans = activity.slot_spans(checks, "tbl_name", max_pause).drop("slot")
-        stretches.merge(only_watched(spans, watch_list), extend)
-        until = horizon or datetime.now()
-        silences.overwrite(activity.silences(stretches.read(), until, max_pause))
-
-    checks = parse_checks(log).select("tbl_name", "check_time")
-    if horizon is not None:
-        checks = checks.where(F.col("check_time") < moment_literal(horizon))
-    return LiveJob(each_batch(checks, update, silences.path), silences.read)
+    return LiveJob(each_batch(feed, update, table.path), read)

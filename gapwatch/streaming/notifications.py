@@ -9,17 +9,18 @@ from gapwatch.jobs.outputs import document_quarantine
 from gapwatch.operators.documents import decode_documents, last_runs
 from gapwatch.operators.mails import html_subject
 from gapwatch.sources.tables import KeyedTable
-from gapwatch.streaming.running import LiveJob, each_batch
+from gapwatch.streaming.running import LiveJob, Stream, as_feed, each_batch
 from gapwatch.workspace import cached
 
 
-def live_notifications(documents: DataFrame, folder: str) -> LiveJob:
+def live_notifications(documents: Stream, folder: str) -> LiveJob:
     """Keep one pending notification per site and report date, decided by its last run.
 
     A run that lists nothing cancels the notification. Its row stays in the outbox, no longer
     `due`, so that an older run which arrives afterwards cannot bring the notification back.
     """
-    spark = documents.sparkSession
+    feed = as_feed(documents)
+    spark = feed.spark
     schema = (
         "site string, report_date string, run_id bigint, subject string, due boolean, "
         "written_at timestamp_ntz"
@@ -32,12 +33,16 @@ def live_notifications(documents: DataFrame, folder: str) -> LiveJob:
         both = stored.unionByName(runs.select(*stored.columns))
         return last_runs(both, F.col("subject"), F.col("due"))
 
-    def update(batch: DataFrame) -> None:
-        with cached(batch) as decoded:
-            outbox.merge(decoded.where("readable"), last_wins)
-            quarantine.add_missing(decoded.where(~F.col("readable")), ["run_id"])
+    def update(rows: DataFrame, _batch: int) -> None:
+        with cached(_runs(rows)) as runs:
+            outbox.merge(runs.where("readable"), last_wins)
+            quarantine.add_missing(runs.where(~F.col("readable")), ["run_id"])
 
-    runs = decode_documents(documents).select(
+    return LiveJob(each_batch(feed, update, outbox.path), lambda: outbox.read().where("due"))
+
+
+def _runs(documents: DataFrame) -> DataFrame:
+    return decode_documents(documents).select(
         *documents.columns,
         "written_on",
         "readable",
@@ -45,4 +50,3 @@ def live_notifications(documents: DataFrame, folder: str) -> LiveJob:
         html_subject().alias("subject"),
         html_subject().isNotNull().alias("due"),
     )
-    return LiveJob(each_batch(runs, update, outbox.path), lambda: outbox.read().where("due"))

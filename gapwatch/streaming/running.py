@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gapwatch.workspace import cached
+from gapwatch.sources.feeds import Feed
+
+Stream = DataFrame | Feed
+
+Reloadable = DataFrame | Callable[[], DataFrame]
+"""A side input that is fixed, or a function that reads it afresh and is called for every batch."""
 
 
 @dataclass(frozen=True)
@@ -29,45 +33,20 @@ class LiveJob:
         return self.read()
 
 
-def each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame], object], output_path: str
-) -> DataStreamWriter:
-    """A writer that hands each batch of new rows to `apply`.
+def as_feed(stream: Stream) -> Feed:
+    return stream if isinstance(stream, Feed) else Feed(stream)
 
-    The stream's checkpoint is kept beside its output, since each is only valid with the other.
-    """
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output_path}_progress")
-        .foreachBatch(lambda batch, _batch_id: apply(batch))
-    )
+
+def current(side_input: Reloadable) -> DataFrame:
+    return side_input if isinstance(side_input, DataFrame) else side_input()
 
 
-def each_update(
-    aggregate: DataFrame, apply: Callable[[DataFrame], object], output_path: str
+def each_batch(
+    feed: Feed, apply: Callable[[DataFrame, int], object], output_path: str
 ) -> DataStreamWriter:
-    """`each_batch` for a running aggregate, whose batches are the rows that changed.
+    """A writer that hands each batch of new rows, and its number, to `apply`.
 
-    Its state advances only if a batch is computed in full, which `apply` alone cannot promise:
-    Spark skips the rows of a join, say, once it finds the other side empty.
+    The stream's checkpoint is kept beside its output, since each is only valid with the other.
     """
-
-    def computed_first(changed: DataFrame) -> None:
-        with cached(changed):
-            if changed.count():
-                with _adaptive_execution(changed.sparkSession):
-                    apply(changed)
-
-    return each_batch(aggregate, computed_first, output_path)
-
-
-@contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """A stream with state turns this off, but table writes need it to split large partitions."""
-    setting = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    writer = feed.stream.writeStream.option("checkpointLocation", f"{output_path}_progress")
+    return writer.foreachBatch(lambda batch, number: apply(feed.load(batch, number), number))

@@ -260,11 +260,16 @@ def _warehouse(random: Random) -> dict[str, tuple[str, list[tuple]]]:
         "lineitem": (
             "l_orderkey bigint, l_linenumber bigint, l_partkey bigint, l_quantity double, "
             "l_extendedprice double, l_discount double, l_returnflag string, "
-            "l_shipdate timestamp_ntz",
-            rows(keys[:40], [1, 2, None], keys, numbers, numbers, numbers, [*"ANR?"], moments),
+            "l_shipdate timestamp_ntz, l_suppkey bigint",
+            rows(
+                keys[:40], [1, 2, None], keys, numbers, numbers, numbers, [*"ANR?"], moments, keys
+            ),
         ),
         "events": (
             "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
             rows(keys, [None], keys, ["click", None], numbers),
         ),
+        "customer": ("c_custkey bigint", [(key,) for key in keys[100:] * 2]),
+        "part": ("p_partkey bigint", [(key,) for key in keys]),
+        "supplier": ("s_suppkey bigint", []),
     }

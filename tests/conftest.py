@@ -31,6 +31,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic datasets with some sixty thousand checks."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample datasets")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

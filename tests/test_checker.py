@@ -6,11 +6,13 @@ from datetime import date
 
 import pytest
 
-from gapwatch.jobs import checker, daily
+from gapwatch.jobs import checker, daily, warehouse_alert
 from gapwatch.jobs.inputs import AlertInputs
+from gapwatch.operators.reconciliation import Link
 from gapwatch.operators.warehouse_checks import TableSpec
 from gapwatch.period import Period
 from tests import awkward
+from tests.builders import ENVELOPE, data_files, rewritten, watch_list
 from tests.comparing import assert_same_rows
 
 PAYMENTS = TableSpec("payments", "paid_on", ["id"], ["amount"], {"negative": "amount >= 0"})
@@ -35,11 +37,11 @@ def write_payments(tmp_path):
 
 
 def test_a_day_without_rows_is_logged_once_and_alerted(spark, write_payments, folder):
-    log = checker.outcome_log(spark, folder, checker.PRESENCE_LOG)
+    log = checker.outcome_log(spark, folder, checker.PRESENCE)
     for _ in range(2):
         checker.check_presence(spark, write_payments(ROWS), [PAYMENTS], folder)
     assert_same_rows(
-        log.read().drop("check_year"),
+        log.read().drop("check_day"),
         [
             ("payments", "HAS_DATA", "2023-12-31 06:00:00", "1 rows", None),
             ("payments", "NO_DATA", "2024-01-01 06:00:00", "0 rows", None),
@@ -55,13 +57,23 @@ def test_the_note_counts_each_defect(spark, write_payments, folder):
     outcomes = checker.check_content(spark, write_payments(ROWS), [PAYMENTS], folder)
     note = "missing amount: 1 rows; negative: 1 rows; repeated key: 2 rows"
     expected = [("HAS_DATA", 0, "1 rows"), ("ERROR_DATA", 4, note)]
-    assert_same_rows(outcomes.select("status", "bad_rows", "note"), expected)
+    undated = [("ERROR_DATA", 1, "negative: 1 rows")]
+    assert_same_rows(outcomes.select("status", "bad_rows", "note"), expected + undated)
+    reported = checker.undated_table(spark, folder).read()
+    assert_same_rows(reported.select("status", "bad_rows", "note"), undated)
+
+
+def test_a_key_is_repeated_even_if_its_twin_has_another_day(spark, write_payments, folder):
+    data_dir = write_payments([(1, date(2024, 1, 1), 1.0), (1, date(2024, 1, 5), 1.0)])
+    run_day = Period.of_day(date(2024, 1, 6))
+    outcomes = checker.check_content(spark, data_dir, [PAYMENTS], folder, run_day)
+    assert_same_rows(outcomes.select("note"), [("repeated key: 1 rows",)])
 
 
 def test_a_table_without_rules_or_key_is_always_sound(spark, write_payments, folder):
     specs = [TableSpec("payments", "paid_on")]
     outcomes = checker.check_content(spark, write_payments(ROWS), specs, folder)
-    assert_same_rows(outcomes.select("status"), [("HAS_DATA",)] * 2)
+    assert_same_rows(outcomes.select("status"), [("HAS_DATA",)] * 3)
 
 
 def test_a_half_loaded_day_gets_a_warning(spark, write_payments, folder):
@@ -74,7 +86,7 @@ def test_a_half_loaded_day_gets_a_warning(spark, write_payments, folder):
 def test_a_daily_run_logs_a_table_that_stopped_getting_rows(spark, write_payments, folder):
     for day in (date(2024, 1, 2), date(2024, 1, 3), date(2024, 1, 3)):
         checker.check_presence(spark, write_payments(ROWS), [PAYMENTS], folder, Period.of_day(day))
-    log = checker.outcome_log(spark, folder, checker.PRESENCE_LOG).read()
+    log = checker.outcome_log(spark, folder, checker.PRESENCE).read()
     expected = [("2024-01-02 06:00:00", "HAS_DATA"), ("2024-01-03 06:00:00", "NO_DATA")]
     assert_same_rows(log.select("check_date", "status"), expected)
 
@@ -84,7 +96,8 @@ def test_a_daily_run_logs_a_table_that_stopped_getting_rows(spark, write_payment
 )
 def test_a_period_gives_its_part_of_the_whole_history(spark, write_payments, folder, job):
     days = [day for day in awkward.days("2024-01-01", 50) if day.day % 6]
-    data_dir = write_payments([(n % 20, day, 1.0) for day in days for n in range(day.day)])
+    rows = [(day.toordinal() * 20 + n % 20, day, 1.0) for day in days for n in range(day.day)]
+    data_dir = write_payments(rows)
     period = Period(date(2024, 1, 31), date(2024, 2, 7))
     whole = job(spark, data_dir, [PAYMENTS], folder).collect()
     expected = [row for row in whole if row.check_day in period.days()]
@@ -99,4 +112,55 @@ def test_rows_that_refer_to_nothing_are_bad(spark, write_payments, tmp_path, fol
     run_day = Period.of_day(date(2024, 2, 2))
     outcomes = checker.check_content(spark, write_payments(ROWS), specs, folder, run_day)
     expected = [(5, 2, "payment not in payments: 2 rows")]
-    assert_same_rows(outcomes.select("row_count", "bad_rows", "note"), expected)
+    refunded = outcomes.where("tbl_name = 'refunds'")
+    assert_same_rows(refunded.select("row_count", "bad_rows", "note"), expected)
+
+
+def test_five_hundred_tables_are_all_checked_a_few_at_a_time(spark, tmp_path, folder, monkeypatch):
+    specs = [TableSpec(f"t{n}", "day") for n in range(500)]
+    for spec in specs:
+        awkward.write_parquet(tmp_path / f"{spec.name}.parquet", "day date", [(date(2024, 1, 1),)])
+    presence, sizes = checker.warehouse_checks.daily_presence, []
+
+    def counting(warehouse, period):
+        sizes.append(len(warehouse))
+        return presence(warehouse, period)
+
+    monkeypatch.setattr(checker.warehouse_checks, "daily_presence", counting)
+    checker.check_presence(spark, str(tmp_path), specs, folder)
+    logged = checker.outcome_log(spark, folder, checker.PRESENCE).read()
+    assert_same_rows(logged.select("tbl_name"), [(spec.name,) for spec in specs])
+    assert max(sizes) == checker.TABLES_PER_STEP
+
+
+def test_a_link_is_reconciled_anew_and_other_checks_stay(spark, write_payments, tmp_path, folder):
+    refunds = [(7, date(2024, 2, 1)), (7, date(2024, 2, 1)), (8, date(2024, 2, 2)), (9, None)]
+    awkward.write_parquet(tmp_path / "refunds.parquet", "payment bigint, day date", refunds)
+    links, run_day = [Link("refunds", "day", "payment", "payments", "id")], date(2024, 2, 2)
+    checker.check_presence(spark, str(tmp_path), [TableSpec("refunds", "day")], folder)
+    checker.check_links(spark, write_payments(ROWS), links, folder)
+    keys = checker.missing_key_table(spark, folder)
+    assert_same_rows(keys.read().select("missing_key", "rows"), [("7", 2), ("8", 1), ("9", 1)])
+
+    repaired = write_payments([(payment, None, 1.0) for payment in (7, 8)])
+    checker.check_links(spark, repaired, links, folder, Period.of_day(run_day))
+    assert_same_rows(keys.read().select("missing_key", "data_day"), [("8", run_day), ("9", None)])
+    notes = [("2 rows",), ("refunds.payment in payments.id: 0 of 2 rows unmatched",)]
+    assert_same_rows(checker.read_log(spark, folder, Period.of_day(run_day)).select("note"), notes)
+
+
+def test_rerunning_a_day_replaces_its_checks_result_and_mail_only(spark, write_payments, folder):
+    def run(rows: list[tuple], period: Period | None = None) -> None:
+        given = write_payments(rows), [PAYMENTS], watch_list(spark, ("payments", None))
+        warehouse_alert.run_warehouse_alert(spark, *given, folder, ENVELOPE, period)
+
+    run(ROWS)
+    results, outbox = warehouse_alert.result_table(spark, folder), daily.html_outbox(spark, folder)
+    assert_same_rows(results.read().select("status"), [("OK",), ("NO_DATA",), ("ERROR_DATA",)])
+    logs = [checker.outcome_log(spark, folder, kind) for kind in (checker.PRESENCE, checker.CONTENT)]
+    before = {table.path: data_files(table.path) for table in (results, outbox, *logs)}
+
+    run(ROWS[:1], Period.of_day(date(2024, 1, 2)))
+    assert_same_rows(results.read().select("status"), [("OK",), ("NO_DATA",), ("NO_DATA",)])
+    assert outbox.read().where("due AND html NOT LIKE '%ERROR_DATA%'").count() == 2
+    assert all(rewritten(files, path) == ["2024-01-02"] for path, files in before.items())

@@ -12,6 +12,7 @@ from gapwatch.cli.commands import BATCH_JOBS, LIVE_JOBS, build_parser
 from gapwatch.jobs import checker
 from gapwatch.jobs.outputs import text_outbox
 from gapwatch.plans.catalog import all_queries
+from tests import awkward
 from tests.builders import check, csv_inputs
 from tests.comparing import assert_same_rows
 
@@ -70,7 +71,7 @@ def test_the_checker_takes_its_tables_from_a_file(spark, run, awkward_dir, tmp_p
     specs = tmp_path / "tables.json"
     specs.write_text(json.dumps([{"name": "orders", "date_column": "o_orderdate"}]))
     run("check-presence", "--data-dir", awkward_dir, "--specs", specs, "--folder", folder)
-    log = checker.outcome_log(spark, folder, checker.PRESENCE_LOG).read()
+    log = checker.outcome_log(spark, folder, checker.PRESENCE).read()
     assert_same_rows(log.select("status").distinct(), [("HAS_DATA",), ("NO_DATA",)])
 
 
@@ -87,8 +88,62 @@ def test_a_day_from_warehouse_table_to_mail(spark, run, awkward_dir, tmp_path, f
     period = ("--period", "2024-03-26", "--folder", folder)
     run_day = ("--run-day", "2024-03-26", "--folder", folder)
     run("check-presence", "--data-dir", awkward_dir, "--specs", specs, *period)
-    run("load-log", "--log", f"{folder}/presence_log", "--parquet", *period)
+    run("load-log", "--log", f"{folder}/check_log", "--parquet", *period)
     store = ("--log", f"{folder}/checks", "--log-by-day")
     run("check-stage", *store, "--watch-list", listed, *run_day)
     run("mail-stage", "--sender", "a@example.com", "--recipient", "b@example.com", *run_day)
     assert spark.read.parquet(f"{folder}/html_outbox").first().html.endswith("<li>orders</li></ul>")
+
+
+def test_all_kinds_of_check_feed_one_mail(spark, run, tmp_path, folder):
+    for name, day in (("stale", 20), ("dirty", 24)):
+        rows = [(date(2024, 3, day), None)]
+        awkward.write_parquet(tmp_path / f"{name}.parquet", "day date, amount double", rows)
+    specs = tmp_path / "tables.json"
+    tables = [{"name": n, "date_column": "day", "required": ["*"]} for n in ("stale", "dirty")]
+    specs.write_text(json.dumps(tables))
+    for kind in ("presence", "content", "volume"):
+        given = ("--data-dir", tmp_path, "--specs", specs, "--period", "2024-03-25")
+        run(f"check-{kind}", *given, "--folder", folder)
+    run(
+        *("html-alert", "--run-day", "2024-03-25", "--log", f"{folder}/check_log", "--parquet"),
+        *("--folder", folder, "--sender", "a@example.com", "--recipient", "b@example.com"),
+    )
+    (mail,) = spark.read.parquet(f"{folder}/html_outbox").collect()
+    assert mail.html.index("<li>stale") < mail.html.index("ERROR_DATA") < mail.html.index("<li>dirty")
+
+
+def test_two_sites_own_results_give_two_notifications(spark, run, files, tmp_path, folder):
+    for site in ("north", "south east"):
+        day = ("--run-day", "2024-03-25", "--log", files.log_path, "--multi-line")
+        run("check-stage", *day, "--folder", tmp_path / "sites" / site)
+    run("live-notifications", "--documents", tmp_path / "sites", "--folder", folder)
+    pending = spark.read.parquet(f"{folder}/pending_notifications").where("due")
+    assert_same_rows(pending.select("site"), [("north",), ("south east",)])
+
+
+@pytest.mark.parametrize(("day", "outcome"), [(24, "alert"), (26, "complete"), (27, "no_checks")])
+def test_the_unresolved_alert_is_the_same_from_the_store_by_day(spark, run, tmp_path, day, outcome):
+    rows = [check("A", "NO_DATA", "2024-03-25 07:00:00"), check(None, "X", "2024-03-26 07:00:00")]
+    given = csv_inputs(tmp_path / "in", rows, [("A", None)])
+    run("load-log", "--log", given.log_path, "--period", "2024-03-24..2024-03-27", "--folder", tmp_path)
+    logs = {"raw": [given.log_path], "stored": [tmp_path / "checks", "--log-by-day"]}
+    for name, log in logs.items():
+        run(
+            *("unresolved-alert", "--run-day", f"2024-03-{day}", "--folder", tmp_path / name),
+            *("--log", *log, "--watch-list", given.watch_list_path),
+            *("--sender", "a@example.com", "--recipient", "b@example.com"),
+        )
+    raw, stored = (spark.read.parquet(f"{tmp_path}/{name}/unresolved_outbox").first() for name in logs)
+    assert raw == stored and stored.outcome == outcome
+
+
+def test_a_table_named_like_the_sentence_for_no_checks_is_just_a_table(spark, run, tmp_path, folder):
+    name, time = "No data quality check records found", "2024-03-25 07:00:00"
+    given = csv_inputs(tmp_path, [check(name, "NO_DATA", time), check("B", "ERROR_DATA", time)], [])
+    run(
+        *("html-alert", "--run-day", "2024-03-25", "--log", given.log_path, "--folder", folder),
+        *("--sender", "a@example.com", "--recipient", "b@example.com"),
+    )
+    mail = spark.read.parquet(f"{folder}/html_outbox").first()
+    assert "Data Quality Alert" in mail.subject and mail.html.count("<li>") == 2

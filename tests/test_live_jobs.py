@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Callable
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +18,7 @@ from gapwatch.operators.checks import CHECK_COLUMNS
 from gapwatch.operators.documents import decode_documents
 from gapwatch.plans import sql
 from gapwatch.plans.defaults import END_OF_RUN_DAY
-from gapwatch.sources import raw_files
+from gapwatch.sources import feeds
 from gapwatch.sources.datasets import (
     CHECK_LOG,
     CHECK_LOG_LINES,
@@ -26,9 +29,9 @@ from gapwatch.sources.datasets import (
 from gapwatch.streaming import alerts, monitoring
 from gapwatch.streaming.ingest import live_checks
 from gapwatch.streaming.notifications import live_notifications
-from gapwatch.streaming.running import LiveJob, each_batch, each_update
+from gapwatch.streaming.running import LiveJob, as_feed, each_batch
 from tests import awkward, brute_force
-from tests.builders import check, data_files, rewritten, watch_list
+from tests.builders import check, data_files, delivered, rewritten, watch_list
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -43,9 +46,13 @@ class Feed:
         self.files = 0
 
     def land(self, rows: list[tuple]) -> Feed:
+        """Each file was last modified a month before the one that landed ahead of it."""
         self.files += 1
         path = Path(self.dataset.path(str(self.root)), f"{self.files}.parquet")
-        awkward.write_parquet(path, self.dataset.schema, rows)
+        hidden = path.with_name(f"_{path.name}")
+        awkward.write_parquet(hidden, self.dataset.schema, rows)
+        os.utime(hidden, (0, time.time() - self.files * 30 * 86400))
+        hidden.rename(path)
         return self
 
     def run(self) -> DataFrame:
@@ -95,16 +102,14 @@ def test_the_board_remembers_checks_from_while_nothing_was_watched(spark, tmp_pa
     assert_same_rows(board.select("tbl_name", "state"), [("A", "failing")])
 
 
-@pytest.mark.parametrize("stateful", [False, True])
-def test_a_batch_is_applied_with_adaptive_execution(spark, tmp_path, stateful):
+def test_a_batch_is_applied_with_adaptive_execution(spark, tmp_path):
     settings = []
 
-    def record(batch: DataFrame) -> None:
+    def record(batch: DataFrame, _number: int) -> None:
         settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
     def job(log: DataFrame, folder: str) -> LiveJob:
-        rows, each = (log.groupBy("status").count(), each_update) if stateful else (log, each_batch)
-        return LiveJob(each(rows, record, folder), read=lambda: rows)
+        return LiveJob(each_batch(as_feed(log), record, folder), read=lambda: log)
 
     rows = [check("A", "NO_DATA", None)]
     Feed(spark, tmp_path, CHECK_LOG, job).land(rows).land(rows).run()
@@ -158,8 +163,88 @@ def test_csv_files_are_followed_as_they_land(spark, tmp_path, folder):
     landing = tmp_path / "landing"
     landing.mkdir()
     content = f"{awkward.LOG_HEADER}\r\nA,NO_DATA,2024-03-25 07:00:00,,* * * * 0,1\r\n"
-    for name in ("2024-03-25.csv", "2024-03-26-sent-again.csv"):
+    for name in ("2024-03-25.csv", "2024-03-26 [sent again] 100%.csv"):
         (landing / name).write_bytes(content.encode())
-        lines = raw_files.follow_delivered_lines(spark, str(landing))
+        lines = feeds.follow_delivered_lines(spark, str(landing))
         stored = live_checks(lines, folder).catch_up()
         assert_same_rows(stored.select("tbl_name", "data_non_exists_time"), [("A", "* * * * 0,1")])
+
+
+def test_a_large_live_file_is_read_in_splits(spark, tmp_path, folder):
+    lines = [f"T{n},NO_DATA,2024-03-25 07:00:00,," for n in range(300)]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "log.csv").write_text("\n".join([awkward.LOG_HEADER, *lines, '"']))
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    feed = feeds.follow_delivered_lines(small_splits, str(tmp_path / "landing"))
+    assert feed.stream.columns == ["path", "modified_at"]
+    assert live_checks(feed, folder).catch_up().count() == 300
+    assert line_quarantine(spark, folder, "live_checks").read().first().line_no == 302
+
+
+def test_a_result_file_that_is_written_over_is_noticed(spark, tmp_path, folder):
+    result = tmp_path / "sites" / "north" / "result.json"
+    result.parent.mkdir(parents=True)
+
+    def pending_sites() -> list[str]:
+        feed = feeds.follow_result_files(spark, str(tmp_path / "sites"), folder)
+        return [row.site for row in live_notifications(feed, folder).catch_up().collect()]
+
+    result.write_text('{"message": "2024-03-25"}')
+    assert pending_sites() == []
+    result.write_text('{"message": "2024-03-25", "no_data_tables": ["A"]}')
+    assert pending_sites() == ["north"]
+    outbox = Path(folder, "pending_notifications")
+    before = data_files(outbox)
+    assert pending_sites() == ["north"] and rewritten(before, outbox) == []
+
+
+@pytest.mark.parametrize(
+    "job", [monitoring.live_status_board, monitoring.live_silences, alerts.live_recovery_notices]
+)
+def test_a_batch_for_one_table_adds_one_row_and_changes_no_file(spark, tmp_path, job):
+    names = [f"S.T{n}" for n in range(200)]
+    listed = watch_list(spark, *((name, None) for name in names))
+    feed = Feed(spark, tmp_path, CHECK_LOG, partial(job, watch_list=listed))
+    feed.land([check(name, "NO_DATA", "2024-03-25 07:00:00") for name in names]).run()
+    before = set(Path(feed.folder).rglob("part-*"))
+    feed.land([check("S.T7", "HAS_DATA", "2024-03-25 08:00:00")]).run()
+    (added,) = before ^ set(Path(feed.folder).rglob("part-*"))
+    assert_same_rows(spark.read.parquet(str(added)).select("tbl_name"), [("S.T7",)])
+
+
+def test_a_table_is_alerted_from_the_batch_after_it_is_listed(spark, tmp_path):
+    lists = iter([watch_list(spark, ("B", None)), watch_list(spark, ("A", None))])
+    job = partial(alerts.live_first_alerts, watch_list=lambda: next(lists))
+    rows = [check("A", "NO_DATA", "2024-03-25 07:00:00")]
+    assert Feed(spark, tmp_path, CHECK_LOG, job).land(rows).land(rows).run().count() == 1
+
+
+def test_each_delivery_is_judged_by_its_own_snapshot_while_the_job_runs(spark, tmp_path):
+    snapshots = {"2024-03-20/list.csv": ["A,"]}
+    feed = Feed(spark, tmp_path, CHECK_LOG_LINES, alerts.live_delivery_alerts)
+
+    def deliver(name: str, hour: int) -> None:
+        lines = [f"{table},NO_DATA,2024-03-19 0{hour}:00:00,," for table in "AB"] + ['"']
+        feed.land(delivered(spark, {name: lines}).collect())
+
+    deliver("2024-03-19/early.csv", 1)
+    deliver("2024-03-21/a.csv", 7)
+    stream = CHECK_LOG_LINES.read_stream(spark, str(tmp_path))
+    job = feed.job(stream, lambda: delivered(spark, snapshots), feed.folder)
+    running = job.start("100 milliseconds")
+    try:
+        running.processAllAvailable()
+        snapshots["2024-03-22/list.csv"] = ["B,"]
+        deliver("2024-03-21/b.csv", 6)
+        deliver("2024-03-22/a.csv", 5)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    raised = [
+        ("A", date(2024, 3, 21), date(2024, 3, 20), datetime(2024, 3, 19, 6)),
+        ("B", date(2024, 3, 22), date(2024, 3, 22), datetime(2024, 3, 19, 5)),
+    ]
+    assert_same_rows(job.catch_up().drop("check_day", "trigger_status"), raised)
+    assert spark.read.parquet(f"{feed.folder}/delivery_alert_outbox").count() == 2
+    assert line_quarantine(spark, feed.folder, "delivery_alerts").read().count() == 4

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwatch.functions.csv_fields import Reading
-from gapwatch.jobs import csv_results, ingest, late_deliveries, notifications, watch_list_upkeep
+from gapwatch.jobs import (
+    archive,
+    csv_results,
+    ingest,
+    late_deliveries,
+    notifications,
+    watch_list_upkeep,
+)
 from gapwatch.jobs.outputs import document_quarantine, line_quarantine
 from gapwatch.operators import verdicts
 from gapwatch.operators.checks import CHECK_COLUMNS, parse_checks
@@ -145,11 +152,12 @@ def test_status_upsert_resumes_with_the_first_delivery_not_yet_applied(
     late_deliveries.seed_table_status(CHECK_LOG.read(spark, awkward_dir), folder)
     lines, merge, merges = CHECK_LOG_LINES.read(spark, awkward_dir), Table.merge, []
 
-    def stop_at_second_merge(*arguments):
-        merges.append(arguments)
-        if len(merges) == 2:
-            raise InterruptedError
-        return merge(*arguments)
+    def stop_at_second_merge(table, *arguments):
+        if table.path.endswith("table_status"):
+            merges.append(arguments)
+            if len(merges) == 2:
+                raise InterruptedError
+        return merge(table, *arguments)
 
     monkeypatch.setattr(Table, "merge", stop_at_second_merge)
     with pytest.raises(InterruptedError):
@@ -204,3 +212,75 @@ def test_history_is_the_same_snapshot_by_snapshot_and_with_repeats(spark, awkwar
         watch_list_upkeep.record_history(lines.where(F.col("file_date") == day), folder)
     history = watch_list_upkeep.record_history(lines, folder)
     assert_matches_sql(history, sql.statement("watch_list_history"), awkward_dir)
+
+
+def test_history_equals_a_rebuild_after_split_late_and_corrected_snapshots(spark, folder):
+    landings = [
+        {"2024-03-01/a.csv": ["A,1", "B,1"], "2024-03-10/a.csv": ["A,1"]},
+        {"2024-03-10/b.csv": ["B,1"]},
+        {"2024-03-05/a.csv": []},
+        {"2024-03-05/a.csv": ["A,2", "B,1"]},
+    ]
+    everything = {}
+    for number, files in enumerate(landings):
+        everything |= files
+        history = watch_list_upkeep.record_history(delivered(spark, files), folder)
+        rebuilt = watch_list_upkeep.record_history(delivered(spark, everything), f"{folder}{number}")
+        assert_same_rows(history, rebuilt)
+    assert_same_rows(history.where("tbl_name = 'B'"), [("B", date(2024, 3, 1), None, "1")])
+
+
+def test_an_empty_landing_folder_leaves_the_watch_list_alone(spark, folder, caplog):
+    watch_list_upkeep.seed_watch_list(watch_list(spark, ("A", "1")), folder)
+    done = watch_list_upkeep.sync_watch_list(delivered(spark, {}), folder)
+    assert_same_rows(done, [("A", "keep", "1", "1")])
+    assert watch_list_upkeep.stored_list(spark, folder).read().count() == 1
+    assert "No snapshot" in caplog.text
+
+
+def at_fixed_path(spark, day: date, *lines: str):
+    return delivered(spark, {f"{day}/log.csv": lines}).withColumn("file_name", F.lit("in/log.csv"))
+
+
+def test_a_file_name_that_is_used_again_is_a_new_delivery(spark, folder):
+    landings = [(MONDAY, "NO_DATA"), (TUESDAY, "HAS_DATA"), (TUESDAY, "ERROR_DATA")]
+    for hour, (day, status) in enumerate(landings):
+        lines = at_fixed_path(spark, day, f"A,{status},{day} 0{hour}:00:00,,")
+        assert late_deliveries.upsert_table_status(lines, folder).first().status == status
+
+
+@pytest.mark.parametrize("name", ["exported_checks", "checks"])
+def test_a_second_load_with_late_rows_loses_nothing_and_doubles_nothing(spark, folder, name):
+    early, late = (check(table, "NO_DATA", "2023-11-30 07:00:00") for table in "AB")
+    first = log(spark, early, early, check("C", "X", "never"))
+    second = log(spark, early, late, check("D", "X", "never"))
+    for rows in (first, second, second):
+        if name == "checks":
+            stored = ingest.load_log(rows, folder).select("tbl_name", "copies")
+        else:
+            stored = ingest.load_export(rows, watch_list(spark), folder).groupBy("tbl_name").count()
+    assert_same_rows(stored, [("A", 2), ("B", 1)])
+    rejected = ingest.row_quarantine(spark, folder, name).read()
+    assert_same_rows(rejected.select("tbl_name"), [("C",), ("D",)])
+
+
+def test_the_archive_takes_each_version_once_even_after_a_stop(spark, folder, monkeypatch):
+    a, b, late = (f"{name},NO_DATA,2024-03-25 07:00:00,," for name in "ABC")
+    archive.archive_versions(at_fixed_path(spark, MONDAY, a, b, '"'), folder)
+    second, append = at_fixed_path(spark, TUESDAY, b, late, late, '"'), Table.append
+
+    def stop_before_the_ledger(table, rows):
+        if table.path.endswith("log_versions"):
+            raise InterruptedError
+        append(table, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "append", stop_before_the_ledger)
+        archive.archive_versions(second, folder)
+    for lines in (second, second, at_fixed_path(spark, TUESDAY)):
+        ledger = archive.archive_versions(lines, folder)
+    expected = [(MONDAY, 1, 2, 2, 0, 2, 1), (TUESDAY, 2, 2, 1, 1, 3, 1), (TUESDAY, 3, 0, 0, 2, 3, 0)]
+    assert_same_rows(ledger.drop("path"), expected)
+    archived = archive.archive_table(spark, folder).read()
+    assert_same_rows(archived.select("tbl_name", "version"), [("A", 1), ("B", 1), ("C", 2)])
+    assert set_aside(spark, folder, "log_archive").count() == 2

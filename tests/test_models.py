@@ -174,8 +174,36 @@ def test_the_table_that_fails_first_and_differently_is_the_likeliest_cause(spark
     ]
     rows += [check("S.MART1", "NO_DATA", "2024-03-20 07:00:00"), check(None, None, None), rows[0]]
     listed = watch_list(spark, *((row[0], None) for row in rows))
-    causes = incidents.likely_causes(checks(spark, *rows), listed, top=2).collect()
-    expected = [(day, *placed) for day in days for placed in enumerate(["S.SOURCE", "S.MART1"], 1)]
+    causes = incidents.likely_causes(checks(spark, *rows), listed).collect()
+    suspects = ["S.SOURCE", *(f"S.MART{n}" for n in range(1, 5))]
+    expected = [(day, *placed) for day in days for placed in enumerate(suspects, 1)]
     assert_same_rows([(row.check_day, row.position, row.tbl_name) for row in causes], expected)
     history = [row.history_score for row in sorted(causes) if row.position == 1]
     assert history == pytest.approx([0, 1 / 2, 2 / 3])
+
+
+@pytest.mark.parametrize("sign", ["timing", "note", "history"])
+def test_each_sign_alone_can_decide_the_likeliest_cause(spark, sign):
+    # The same note in three spellings, and one that differs only after its first line.
+    notes = dict(zip("ABC", ["lỗi\n0 rows", "Lỗi \n 7 ROWS", "lo\u0302\u0303i\n0 rows"], strict=True))
+    notes["Z"] = "lỗi\ndisk full" if sign == "note" else notes["A"]
+
+    def incident(day: int, z_is_first: bool) -> list[tuple]:
+        hours = {name: 6 if name == "Z" and z_is_first else 7 for name in notes}
+        times = {name: f"2024-03-0{day} 0{hour}:00:00" for name, hour in hours.items()}
+        return [check(f"S.{name}", "NO_DATA", times[name], notes[name]) for name in notes]
+
+    rows = incident(1, sign == "history") + incident(8, sign == "timing")
+    listed = watch_list(spark, *((row[0], None) for row in rows))
+    causes = incidents.likely_causes(checks(spark, *rows), listed).where("check_day = '2024-03-08'")
+    expected = [("S.Z", 1), ("S.A", 2), ("S.B", 2), ("S.C", 2)]
+    assert_same_rows(causes.select("tbl_name", "position"), expected)
+
+
+def test_the_forecast_uses_the_oldest_training_days_too(spark):
+    first_days = [day for day in FORECAST_TRAINING_DAYS.days()[:46] if day.weekday()]
+    logged = checks(spark, *(check("S.A", "NO_DATA", f"{day} 07:00:00") for day in first_days))
+    forecast = volume_forecast.forecast_failures(
+        logged, watch_list(spark, ("S.A", None)), FORECAST_TRAINING_DAYS, FORECAST_DAYS
+    )
+    assert_same_rows(forecast.select("forecast"), [(1.0,)] * len(FORECAST_DAYS))

@@ -10,6 +10,27 @@ from tests.comparing import assert_matches_sql
 
 WITH_SQL = sorted(sql.statement_files())
 
+COLUMNS_WITHOUT_SQL = {
+    "alert_mail_parts": "schema_name string, check_day date, first_table string, tables bigint, "
+    "subject string, body string",
+    "coming_day_failure_risk": "tbl_name string, check_day date, probability double",
+    "incident_root_causes": "schema_name string, check_day date, position bigint, tbl_name string, "
+    "status string, first_failed_at timestamp_ntz, note_outline string, alerted_tables bigint, "
+    "timing_score double, note_score double, history_score double, score double",
+    "next_day_failure_model": "tbl_name string, check_day date, failed boolean, probability double",
+    "note_status_model": "note string, null_status_checks bigint, test_checks bigint, "
+    "predicted_status string",
+    "stream_first_alerts": "tbl_name string, check_day date, trigger_time timestamp_ntz, "
+    "trigger_status string",
+}
+
+
+@pytest.mark.parametrize("name", COLUMNS_WITHOUT_SQL)
+def test_a_query_that_sql_cannot_state_has_its_columns_and_some_rows(spark, awkward_dir, name):
+    result = all_queries()[name](spark, awkward_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS_WITHOUT_SQL[name]
+    assert result.collect()
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_rows(spark, awkward_dir, name):
