@@ -72,36 +72,35 @@ class Template:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = 1024
+    turns: DataFrame,
+    template: Template = Template(),
+    turns_per_part: int = 1024,
+    piece_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text` and `loss`.
+    """Render rows of `conv_id`, `turn`, `role` and `text` as a `text` with the `loss` mask.
 
     `loss` lists the `start` and `end` of each trained role's text, in code points, end exclusive.
-    A part holds `turns_per_part` turn numbers, so that an endless conversation is spread over many
-    rows and tasks. Its parts in order, put end to end, are the whole of it.
+    An ordinary conversation gives one row. An endless one is spread over tasks as a `part` for every
+    `turns_per_part` turn numbers, and a part is cut between turns into a `piece` for about every
+    `piece_bytes`. Its rows in the order of part and piece, put end to end, are the whole of it.
 
-    A null role or text is empty. A null turn number opens part 0, and null ids make one
+    A null role or text is empty. A null turn number comes first in part 0, and null ids make one
     conversation. Turns with one number all stay, ordered by role and text. Other columns are
     ignored, and an empty table gives an empty one.
     """
-    content = frames.named(role=frames.text_or_empty("role"), text=frames.text_or_empty("text"))
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-    parts = (
-        turns.select("conv_id", part.alias("part"), F.struct("turn", *content).alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list("turn")).alias("turns"),
-            F.sum(F.octet_length("turn.text") + F.octet_length("turn.role") + 1).alias("size"),
-        )
+    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
+    content = {name: frames.text_or_empty(name) for name in ("role", "text")}
+    in_order = (
+        turns.select("conv_id", "turn", *frames.named(part=part, **content))
+        .repartition("conv_id", "part")
+        .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+    )
+    return frames.map_batches(
+        in_order,
+        lambda batches: (_assembled(*found, template) for found in _pieces(batches, piece_bytes)),
+        f"conv_id {dict(in_order.dtypes)['conv_id']}, part bigint, piece bigint, text string,"
+        " loss array<struct<start: bigint, end: bigint>>",
     )
-
-    def assemble(batches: frames.Batches) -> frames.Batches:
-        for batch in batches:
-            for rows in arrays.bounded_slices(batch["size"].to_numpy(), frames.SLICE_BYTES):
-                yield _assembled(batch[rows], template)
-
-    schema = "part bigint, text string, loss array<struct<start: bigint, end: bigint>>"
-    return frames.map_batches(parts, assemble, f"conv_id {dict(parts.dtypes)['conv_id']}, {schema}")
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
@@ -112,18 +111,41 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
     parts of a conversation stream through the digests one by one.
     """
     id_type = dict(formatted.dtypes)["conv_id"]
-    parts = formatted.select("conv_id", "part", "text", "loss")
+    parts = formatted.select("conv_id", "part", "piece", "text", "loss")
     return frames.map_batches(
-        parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"),
+        parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece"),
         partial(_summaries, template=template),
         f"conv_id {id_type}, n_turns bigint, turns_sha256 string, loss_chars bigint,"
         " loss_sha256 string, formatted_chars bigint",
     )
 
 
-def _assembled(parts: pa.RecordBatch, template: Template) -> pa.RecordBatch:
-    turns, turn_bounds = arrays.items_of(parts["turns"])
-    _, roles, texts = turns.flatten()
+def _pieces(
+    batches: frames.Batches, piece_bytes: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Regroup sorted turns into whole pieces: their turns, their bounds and their numbers."""
+    unfinished: list[pa.RecordBatch] = []
+    bytes_before_it = 0
+    for batch in frames.text_slices(batches):
+        turns = pa.concat_batches([*unfinished, batch])
+        conversation = turns["conv_id"].dictionary_encode(null_encoding="encode").indices
+        parts = arrays.run_bounds(conversation.to_numpy(), turns["part"].to_numpy())
+        part = arrays.owners(parts)
+        sizes = 1 + sum(pc.binary_length(turns[name]).to_numpy() for name in ("role", "text"))
+        offsets = arrays.bounds_of(sizes)
+        within_part = offsets[:-1] - offsets[parts[part]] + bytes_before_it * (part == 0)
+        bounds = arrays.run_bounds(part, within_part // piece_bytes)
+        if last := bounds[-2]:
+            yield turns[:last], bounds[:-1], within_part[bounds[:-2]] // piece_bytes
+        unfinished, bytes_before_it = [turns[last:]], within_part[last]
+    for turns in unfinished:
+        yield turns, np.array([0, len(turns)]), np.array([bytes_before_it // piece_bytes])
+
+
+def _assembled(
+    turns: pa.RecordBatch, turn_bounds: np.ndarray, pieces: np.ndarray, template: Template
+) -> pa.RecordBatch:
+    roles, texts = turns["role"], turns["text"]
     before_text = [
         pa.repeat(template.turn_start, len(turns)),
         template.escape(roles),
@@ -148,8 +170,9 @@ def _assembled(parts: pa.RecordBatch, template: Template) -> pa.RecordBatch:
     loss = arrays.structs_of(start=positions[text] - origin, end=positions[text + 1] - origin)
     return pa.record_batch(
         {
-            "conv_id": parts["conv_id"],
-            "part": parts["part"],
+            "conv_id": turns["conv_id"].take(turn_bounds[:-1]),
+            "part": turns["part"].take(turn_bounds[:-1]),
+            "piece": pieces,
             "text": arrays.texts_of(buffer, offsets[width * turn_bounds]),
             "loss": arrays.lists_of(loss, trained.searchsorted(turn_bounds)),
         }

@@ -61,7 +61,7 @@ def test_odd_conversations_come_back_whole(spark, template):
     rows += [(None, None, "assistant", "b"), (None, None, "assistant", "a"), (None, 0, "user", "c")]
     rows += [(7, 0, "assistant", text(1, 300_000))] * 2
     turns = frame(spark, rows, TURNS).withColumns({"part": F.lit("x"), "loss": F.lit("y")})
-    formatted = format_conversations(turns, template, turns_per_part=16)
+    formatted = format_conversations(turns, template, turns_per_part=16, piece_bytes=50)
     assert_same_rows(read_back(formatted, template).drop("formatted_chars"), digests(rows))
 
 
@@ -72,5 +72,13 @@ def test_an_endless_conversation_is_cut_into_parts_that_add_up(spark):
     assert "".join(parts) == "".join(f"<s>user<sep>{n}</s>" for n in range(3000))
 
 
+def test_a_crowd_of_turns_with_one_number_is_cut_into_bounded_pieces(spark):
+    rows = [(None, None, "assistant", text(n % 50, 100)) for n in range(6000)] + [(1, -1, "a", "b")]
+    formatted = format_conversations(frame(spark, rows, TURNS), piece_bytes=700_000)
+    lengths = [len(row.text.encode()) for row in formatted.collect()]
+    assert len(lengths) > 4 and max(lengths) < 750_000
+    assert_same_rows(read_back(formatted).drop("formatted_chars"), digests(rows))
+
+
 def test_an_empty_table(spark):
     assert read_back(format_conversations(frame(spark, [], TURNS))).collect() == []
