@@ -6,8 +6,8 @@ number, and is ranked by the odds of the number divided by the odds of the proba
 sampling with probability proportional to size", 1997). The sample's size is fixed in the unit of
 the target, such as words, so that a target is missed by at most half a document.
 
-No source is sorted. The place where its sample ends is narrowed down through sums over ever finer
-groups of ranks.
+No task sorts a source, or holds all sources. The place where a sample ends is narrowed down through
+sums over ever finer groups of ranks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.llm.frames import named, packed, unpacked
-from gapwatch.operators.relational import skew_safe_join
+from gapwatch.operators.relational import skew_safe_join, with_positions
 from gapwatch.workspace import stored
 
 _BANDS = 1 << 14
@@ -28,9 +28,11 @@ _ORDER = (("band",), ("rank", "task"), ("position",))
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: those of `cycle` in turn, by code point and with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    in_order = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    serials = {"all": F.lit(0), "serial": F.monotonically_increasing_id(), "count": F.lit(1)}
+    placed = with_positions(stored(in_order.withColumns(serials)), "all", "serial")
+    turn = ((F.col("position") - 1) % len(cycle)).cast("int")
+    return placed.select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))
 
 
 def mix_sources(
@@ -68,7 +70,7 @@ def mix_sources(
             position=F.monotonically_increasing_id(),
         )
     )
-    plans = stored(_source_plans(rows, weights, share, max_copies))
+    plans = _source_plans(rows, weights, share, max_copies)
     ranked = _with_ranks(skew_safe_join(rows, plans, ["source"]))
 
     place = F.struct(*(name for level in _ORDER for name in level))
@@ -85,37 +87,38 @@ def repeated(mixed: DataFrame) -> DataFrame:
 
 
 def _source_plans(rows: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Per source: its `target`, the `certain` copies, and the `budget` that is left to sample.
-
-    If the sources that fill up first are held at their caps, the rest get an equal amount per unit
-    of weight. The true level is the highest of these amounts. Windows see one row per source.
-    """
-    size, weight, target = F.col("source_size"), F.col("weight"), F.col("target")
+    """Per source: its `target`, the `certain` copies, and the `budget` that is left to sample."""
+    size, weight = F.col("source_size"), F.col("weight")
     # Decimals add up to the same sum in any order.
     mass = F.sum((F.col("preference") * F.col("size")).cast("decimal(28, 6)")).cast("double")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), mass.alias("mass"))
     wanted = weights.groupBy(F.struct("source").alias("source")).agg(F.max(weight).alias("weight"))
-
-    cap = max_copies * size
-    filling = Window.orderBy(F.try_divide(cap, weight), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = F.coalesce(F.sum(F.when(weight > 0, cap)).over(earlier), F.lit(0))
-    weight_left = F.sum(weight).over(everything) - F.sum(weight).over(so_far) + weight
-    level = F.try_divide(share * F.sum(size).over(everything) - held, weight_left)
-    certain = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0)).cast("int")
-    return (
-        sizes.join(wanted, "source", "left")
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("level", level)
-        .withColumn("level", F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-        .withColumn("target", F.least(cap.cast("double"), F.col("level") * weight))
-        .select(
-            *("source", "source_size", "mass", "target"),
-            *named(certain=certain, budget=target - certain * size),
-        )
+    sources = stored(
+        rows.groupBy("source")
+        .agg(F.sum("size").alias("source_size"), mass.alias("mass"))
+        .join(wanted, "source", "left")
+        .withColumn("weight", F.greatest(weight, F.lit(0)).cast("decimal(28, 12)"))
+        .withColumn("cap", max_copies * size)
     )
+    target = F.least(F.col("cap").cast("double"), _level(sources, share) * weight.cast("double"))
+    certain = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0)).cast("int")
+    plan = named(target=target, certain=certain, budget=target - certain * size)
+    return sources.select("source", "source_size", "mass", *plan)
+
+
+def _level(sources: DataFrame, share: float) -> float:
+    """The amount per unit of weight at which the targets, each held to its cap, make up the mix.
+
+    Each pass shares what the full sources can't take among the others, until no more fill up.
+    """
+    level = 0.0
+    while True:
+        full = F.col("cap") < level * F.col("weight").cast("double")
+        parts = F.col("source_size"), F.when(full, F.col("cap")), F.when(~full, F.col("weight"))
+        total, held, open_weight = sources.agg(*map(F.sum, parts)).first()
+        raised = (share * total - (held or 0)) / float(open_weight) if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
 
 
 def _with_ranks(rows: DataFrame) -> DataFrame:
