@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import struct
 from pathlib import Path
 
 import pytest
@@ -67,6 +68,30 @@ def test_segmentations_are_the_n_best_and_all_spell_the_text(spark, model_path,
         assert row.round_trips
 
 
+def test_a_unigram_model_gives_the_librarys_own_n_best(spark, tmp_path):
+    # A tiny model with made-up scores, written out in the library's protocol buffer format.
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(spelling: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, spelling.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    rng, normal, unknown, byte = random.Random(0), 1, 2, 6
+    spellings = "▁ a b c ▁a ab bc ca abc ▁b cab aa ▁ab c▁a".split()
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{n:02X}>", 0, byte) for n in range(256))]
+    pieces += [piece(spelling, -rng.uniform(1, 6), normal) for spelling in spellings]
+    unigram_with_byte_fallback = field(2, b"\x18\x01\x98\x02\x01")
+    path = tmp_path / "unigram.model"
+    path.write_bytes(b"".join(pieces) + unigram_with_byte_fallback)
+
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = ["abc", "abc abca", "cabbc aab", "bca cab abc"]
+    encoded = encode(frame(spark, enumerate(texts)), str(path), n_best=5)
+    for body, *paths in encoded.select("text", *map(segmentation, range(1, 6))).collect():
+        expected = library.nbest_encode_as_ids(body, 5)
+        assert list(map(sorted, paths)) == list(map(sorted, expected))
+
+
 def test_long_and_repeated_rows_come_back_through_decoding(spark, model_path):
     rows = [(1, text(1, 900_000)), (2, "ab" * 10_000), (None, "twice"), (None, "twice"), (3, "")]
     encoded = encode(frame(spark, rows).withColumn("ids", F.lit("clash")), model_path)
