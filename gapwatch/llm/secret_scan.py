@@ -49,7 +49,8 @@ _PUBLIC_FORM = re.compile(
     re.VERBOSE,
 )
 # Between the separators of a name or path: a word, camel case or capitals, and then a number.
-_NAME_PART = re.compile(r"(?:[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[A-Z][a-z]|[A-Z]++)[0-9]*+")
+# More letters in a row than words usually have are left to the token test.
+_NAME_PART = re.compile(r"(?:[a-z]{,23}+(?:[A-Z][a-z]{2,23}+)*+|[A-Z][a-z]|[A-Z]{,23}+)[0-9]*+")
 # Merging byte pairs takes quadratic time, so long strings are encoded in pieces.
 _ENCODED_AT_ONCE = 512
 

@@ -73,6 +73,12 @@ def test_random_keys_are_exposed_by_their_tokens(scanner, signs):
     assert random_share(scanner, keys) >= 0.99
 
 
+def test_a_long_key_of_small_letters_is_not_taken_for_a_word(scanner):
+    rng = random.Random(2)
+    keys = ["".join(rng.choices(string.ascii_lowercase, k=32)) for _ in range(500)]
+    assert random_share(scanner, keys) >= 0.95
+
+
 def test_digests_identifiers_and_language_are_not_random(scanner):
     harmless = [
         hashlib.sha1(b"a").hexdigest().upper(),
