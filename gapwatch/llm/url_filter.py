@@ -51,7 +51,7 @@ def host_and_path(url: str) -> dict[str, Column]:
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 20_000, penalty: float = 0.05
+    labelled: DataFrame, max_examples: int = 20_000, penalty: float = 1.0
 ) -> LogisticModel:
     """Fit the model to rows of `url` and `blocked`, of which at most `max_examples` are drawn.
 
