@@ -35,7 +35,7 @@ def judge_quality(
     groups: Sequence[str] = ("lang", "source"),
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    coverage: float = 0.999,
+    coverage: float = 0.9999,
 ) -> DataFrame:
     """Per row: `doc_id`, the `STATISTICS` of its whole `text`, `base_failed`, `distance` and `kept`.
 
