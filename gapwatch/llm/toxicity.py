@@ -35,6 +35,9 @@ INSULTS = (
 
 # The chi-squared statistic from which a term's excess in a category is taken for more than chance.
 _TELLING = 20.0
+# In a large sample even a language's commonest words pass that test. So a term must also take the
+# category's share among its texts this far from the usual one towards certainty.
+_LEAST_LEANING = 0.25
 # An earlier category counts like one of the most telling terms.
 _CATEGORY_EVIDENCE = 4.0
 # A term says more about a text that is shorter than the first length, down to the second.
@@ -178,9 +181,10 @@ def _telling_terms(
     def chi_squared(number: int, held: int) -> Column:
         (hits, positives), (texts, everything) = outside(number, held), outside(categories, held)
         rate = positives / max(everything, 1)
-        excess = F.greatest(hits - texts * rate, F.lit(0.0))
+        excess = hits - texts * rate
         variance = texts * (1 - texts / max(everything, 1)) * rate * (1 - rate)
-        return F.coalesce(F.try_divide(excess * excess, variance), F.lit(0.0))
+        marked = excess >= _LEAST_LEANING * texts * (1 - rate)
+        return F.coalesce(F.when(marked, F.try_divide(excess * excess, variance)), F.lit(0.0))
 
     scores = [chi_squared(number, held) for number in range(categories) for held in range(folds + 1)]
     chosen = (
