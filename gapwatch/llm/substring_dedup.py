@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
@@ -37,6 +37,7 @@ _SHARD_BYTES = 2 << 20
 
 # Two hashes tell texts apart, so that ids may be null or repeated.
 _KEY = ["owner", "content"]
+_RUNS = "array<struct<first: int, last: int>>"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, crowd: int = 64) -> DataFrame:
@@ -56,10 +57,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowd: int = 64)
     text = frames.text_or_empty("text")
     key = {"owner": F.xxhash64("doc_id"), "content": F.xxhash64("text")}
     texts = docs.select(*frames.named(**key, text=text, copies=F.lit(1).cast("bigint")))
-    repeats = _repeated_windows(texts, window, min(_ANCHOR_WORDS, window), crowd)
-    runs = repeats.groupBy(*_KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    runs = _repeated_windows(texts, window, min(_ANCHOR_WORDS, window), crowd)
     cleaned = frames.with_computed(
-        skew_safe_join(frames.packed(docs, **key), stored(runs), _KEY, "left"),
+        skew_safe_join(frames.packed(docs, **key), runs, _KEY, "left"),
         partial(_without_runs, window=window),
         "n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>,"
         " kept_text string",
@@ -70,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowd: int = 64)
 
 
 def _repeated_windows(texts: DataFrame, window: int, anchor_words: int, crowd: int) -> DataFrame:
-    """Each text's runs of repeated windows, by the words at which the `first` and `last` start."""
+    """Per text, its `runs` of repeated windows, by where the `first` and the `last` start."""
     passages = stored(_passages(texts, window, anchor_words, crowd))
     distinct = passages.groupBy(*_KEY, "home", "crowded", "text").agg(
         F.sum("copies").alias("copies")
@@ -82,11 +82,27 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_words: int, crowd: i
         crowded = stored(distinct.where("crowded").select(*_KEY, "text", "copies"))
         if not crowded.isEmpty():
             found = found.unionByName(_repeated_windows(crowded, window, window, crowd))
-    return skew_safe_join(passages.select(*_KEY, "origin", "offset"), found, _KEY).select(
-        "origin.*", *((F.col("offset") + F.col(end)).alias(end) for end in ("first", "last"))
+    offset = F.col("offset")
+    placed = F.transform("runs", lambda run: F.struct(run["first"] + offset, run["last"] + offset))
+    return stored(
+        skew_safe_join(passages.select(*_KEY, "origin", offset), stored(found), _KEY)
+        .groupBy("origin.owner", "origin.content")
+        .agg(F.sort_array(F.flatten(F.collect_set(placed.cast(_RUNS)))).alias("runs"))
+        .withColumn("runs", _joined_up(F.col("runs")))
     )
 
 
+def _joined_up(runs: Column) -> Column:
+    """Sorted runs of windows, with those that follow each other directly made one."""
+
+    def apart(place: Column) -> Column:
+        return ~(F.get(runs, place - 1)["last"] + 1).eqNullSafe(F.get(runs, place)["first"])
+
+    opening = F.filter(runs, lambda _, place: apart(place))
+    closing = F.filter(runs, lambda _, place: apart(place + 1))
+    return F.arrays_zip(opening["first"], closing["last"]).cast(_RUNS)
+
+
 def _passages(texts: DataFrame, window: int, anchor_words: int, crowd: int) -> DataFrame:
     """The stretches of text whose anchors occur more than once, each with its `home`."""
     spans = stored(
@@ -180,7 +196,7 @@ def _search_shards(passages: DataFrame, window: int) -> DataFrame:
     return frames.map_batches(
         by_home,
         lambda batches: (_long_matches(shard, window) for shard in _shards(batches)),
-        "owner bigint, content bigint, first int, last int",
+        f"owner bigint, content bigint, runs {_RUNS}",
     )
 
 
@@ -210,8 +226,10 @@ def _long_matches(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     passage = arrays.owners(words.bounds)[starts]
     runs = arrays.run_bounds(passage, starts - np.arange(len(starts)))
     within = starts - words.bounds[passage]
-    keys = shard.select(_KEY).take(passage[runs[:-1]])
-    return _rows_for(keys, first=within[runs[:-1]], last=within[runs[1:] - 1])
+    ends = arrays.structs_of(first=within[runs[:-1]], last=within[runs[1:] - 1])
+    by_passage = arrays.run_bounds(passage[runs[:-1]])
+    keys = shard.select(_KEY).take(passage[runs[by_passage[:-1]]])
+    return _rows_for(keys, runs=arrays.lists_of(ends, by_passage))
 
 
 def _without_runs(batch: pa.RecordBatch, window: int) -> pa.StructArray:
