@@ -5,8 +5,9 @@ each is aligned with the bucket's most typical member only, so a crowd of near c
 proportion to its size. That settles a bucket if all its members end up connected.
 
 The other buckets, typically of unrelated texts that quote the same passage, are neither cut short
-nor expanded into pairs. An exact filter on rare shingles (Xiao, Wang, Lin and Yu, 2008) finds the
-members that could still be similar across components, and those are aligned as well.
+nor expanded into pairs. Exact filters on rare shingles (Xiao, Wang, Lin and Yu, 2008) and on
+bitmaps (Sandes, Teodoro and Melo, 2020) find the members that could still be similar across
+components, and those are aligned as well.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from gapwatch.operators.components import connected_components, relabelled
 from gapwatch.operators.relational import skew_safe_join, sliced_join
 from gapwatch.workspace import stored
 
-_ROUNDING = 1e-9
+_SLACK = 1e-9
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -48,11 +50,11 @@ class Similarity:
             raise ValueError("the threshold must be above 0 and at most 1")
 
     def allowed_edits(self, length: int) -> int:
-        return length - math.ceil(self.threshold * length - _ROUNDING)
+        return length - math.ceil(self.threshold * length - _SLACK)
 
     def suffices(self, common: Column, length: Column) -> Column:
         """Whether so many shingles in common could make a text of this length a near duplicate."""
-        return common >= self.threshold * length - _ROUNDING
+        return common >= self.threshold * length - _SLACK
 
 
 def with_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -94,7 +96,8 @@ def _digest() -> Column:
 
 def _connected_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per distinct text: its `digest`, least `doc_id`, `copies` and `component`."""
-    texts = docs.select("doc_id", *frames.named(digest=_digest(), text=frames.text_or_empty("text")))
+    text = frames.text_or_empty("text")
+    texts = docs.select("doc_id", *frames.named(digest=_digest(), text=text))
     nodes = stored(_sketched_nodes(texts, similarity))
     members = stored(_bucket_members(nodes))
     member_texts = stored(_texts_of(nodes.join(members, "node", "left_semi"), texts))
@@ -173,8 +176,9 @@ def _spans_components() -> Column:
 def _rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """For each node, the shingles that could be its rarest in common with a similar outsider.
 
-    Only shingles found in several components count. `reach` is the number of them that are at least
-    as frequent, and so the most that the node can then have in common with the other.
+    Only the `shareable` shingles count, which are found in several components. Each flips one bit
+    of the node's `bitmap`. A shingle's `reach` is the number of them that are at least as frequent,
+    and so the most that the node can then have in common with the other.
     """
 
     def shingle_rows(batches: frames.Batches) -> frames.Batches:
@@ -192,10 +196,17 @@ def _rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("frequency"), _spans_components())
         .where("spans_components")
     )
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle"))
+    node = Window.partitionBy("node")
+    word, bit = F.pmod(F.shiftright("shingle", 6), _BITMAP_WORDS), F.expr("1L << int(shingle & 63)")
+    flips = [F.when(word == n, bit).otherwise(0) for n in range(_BITMAP_WORDS)]
+    summary = frames.named(
+        reach=F.row_number().over(node.orderBy(F.desc("frequency"), "shingle")),
+        shareable=F.count("*").over(node),
+        bitmap=F.array(*(F.bit_xor(flip).over(node) for flip in flips)),
+    )
     return (
         skew_safe_join(shingles, shared, ["shingle"])
-        .select(*shingles.columns, reach.alias("reach"))
+        .select(*shingles.columns, *summary)
         .where(similarity.suffices(F.col("reach"), F.col("length")))
     )
 
@@ -214,11 +225,14 @@ def _pairs_across_components(rare: DataFrame, similarity: Similarity) -> DataFra
         .select("shingle", "largest", F.struct(*rare.columns).alias("other"))
     )
     component = F.col("component")
-    common, length = F.least("reach", "other.reach"), F.greatest("length", "other.length")
+    bitmap, other_bitmap = F.col("bitmap"), F.col("other.bitmap")
+    unshared = sum(F.bit_count(bitmap[n].bitwiseXOR(other_bitmap[n])) for n in range(_BITMAP_WORDS))
+    by_bitmaps = (F.col("shareable") + F.col("other.shareable") - unshared) / 2
+    common = F.least("reach", "other.reach", by_bitmaps)
     return (
         sliced_join(outsiders, rare, "shingle")
         .where((component == F.col("largest")) | (component < F.col("other.component")))
-        .where(similarity.suffices(common, length))
+        .where(similarity.suffices(common, F.greatest("length", "other.length")))
         .select(
             F.least("node", "other.node").alias("source"),
             F.greatest("node", "other.node").alias("target"),

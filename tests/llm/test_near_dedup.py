@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gapwatch.llm import queries
+from gapwatch.llm import near_dedup, queries
 from gapwatch.llm.near_dedup import drop_near_duplicates, with_duplicate_classes
 from gapwatch.llm.order_minhash import Shingles, aligns_within
 from tests.comparing import assert_same_rows
@@ -113,6 +113,19 @@ def test_exactly_one_row_of_each_class_stays(spark, planted):
     assert set(map(tuple, kept)) <= set(planted)
 
 
+def test_a_crowd_just_below_the_threshold_is_not_expanded_into_pairs(spark, monkeypatch):
+    rows = [(seed, " ".join(edited(prose(1, 300), seed, 11))) for seed in range(500)]
+    across, pairs = near_dedup._pairs_across_components, []
+
+    def counting(*arguments):
+        pairs.append((found := across(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(near_dedup, "_pairs_across_components", counting)
+    assert with_duplicate_classes(frame(spark, rows)).where("class_size = 1").count() > 450
+    assert pairs[0] < len(rows)
+
+
 def test_clashing_columns_and_an_empty_table(spark):
     extra = {name: F.lit(name) for name in ("digest", "identity", "class_id")}
     docs = frame(spark, [(1, "a b"), (2, "a  b")]).withColumns(extra)
