@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and count `n_chars` anew. Every row stays, and null is null."""
+    """Replace secrets by a placeholder and count `n_chars` anew. Every row and null stays."""
     scanner = secret_scan.Scanner.from_file(tokenizer_file(RANK_FILE))
     redacted = secret_scan.redact_secrets(docs.select(COLUMNS), scanner)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -80,9 +80,10 @@ def format_conversations(
     """Render rows of `conv_id`, `turn`, `role` and `text` as a `text` with the `loss` mask.
 
     `loss` lists the `start` and `end` of each trained role's text, in code points, end exclusive.
-    An ordinary conversation gives one row. An endless one is spread over tasks as a `part` for every
-    `turns_per_part` turn numbers, and a part is cut between turns into a `piece` for about every
-    `piece_bytes`. Its rows in the order of part and piece, put end to end, are the whole of it.
+    An ordinary conversation gives one row. An endless one is spread over tasks as a `part` for
+    every `turns_per_part` turn numbers, and a part is cut between turns into a `piece` for about
+    every `piece_bytes`. Its rows in the order of part and piece, put end to end, are the whole of
+    it.
 
     A null role or text is empty. A null turn number comes first in part 0, and null ids make one
     conversation. Turns with one number all stay, ordered by role and text. Other columns are

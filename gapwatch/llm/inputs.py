@@ -17,7 +17,7 @@ _TASK_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table. One too small to give every core a split is dealt out, as text is slow work."""
+    """A whole table. One too small to give every core a split is dealt out first."""
     path = parquet_path(data_dir, name)
     rows, size = spark.read.parquet(path), Folder.at(spark, path).size()
     cores = spark.sparkContext.defaultParallelism

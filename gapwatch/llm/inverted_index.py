@@ -1,9 +1,10 @@
 """The inverted index of one shard, searched by block-max WAND (Ding and Suel, 2011).
 
-WAND leaves the cursors of some posting lists behind, the *tail*, for as long as their maximum scores
-can't lift a document to the threshold of the top k. A document is a *pivot* if its score in the
-other, *leading* lists and the tail's maxima together reach the threshold. The maxima of the blocks
-that the pivot lies in then give a tighter bound, and only if that holds as well is the tail read.
+WAND leaves the cursors of some posting lists behind, the *tail*, for as long as their maximum
+scores can't lift a document to the threshold of the top k. A document is a *pivot* if its score in
+the other, *leading* lists and the tail's maxima together reach the threshold. The maxima of the
+blocks that the pivot lies in then give a tighter bound, and only if that holds as well is the tail
+read.
 
 Here each of these steps is taken for all documents of the shard at once, as an array operation, and
 the threshold rises between the steps and from shard to shard.

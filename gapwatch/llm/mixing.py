@@ -45,15 +45,15 @@ def mix_sources(
 ) -> DataFrame:
     """Add each row's `source_size`, its source's `target` and the `copies` of it in the mix.
 
-    `docs` has `doc_id`, `source` and `size`; `weights` has `source` and `weight`. The sources divide
-    `share` times the total size by weight. A target stops at `max_copies` times its source's size,
-    and the others share the excess. Inclusion probabilities are in proportion to `preference`, a
-    positive number such as a quality score; by default it is the logarithm of the size. The same
-    rows and seed give the same mix, however they are partitioned.
+    `docs` has `doc_id`, `source` and `size`; `weights` has `source` and `weight`. The sources
+    divide `share` times the total size by weight. A target stops at `max_copies` times its source's
+    size, and the others share the excess. Inclusion probabilities are in proportion to
+    `preference`, a positive number such as a quality score; by default it is the logarithm of the
+    size. The same rows and seed give the same mix, however they are partitioned.
 
     Null is a source like any other, and a source without a weight gets nothing. A row whose size is
-    null or 0 has no copies. Repeated rows and null ids are documents of their own. Other columns are
-    passed on, unless a result has their name. An empty table gives an empty one.
+    null or 0 has no copies. Repeated rows and null ids are documents of their own. Other columns
+    are passed on, unless a result has their name. An empty table gives an empty one.
     """
     size = F.coalesce(F.col("size").cast("bigint"), F.lit(0))
     liking = F.log1p(size) if preference is None else preference

@@ -64,7 +64,8 @@ class Shingles:
         """
         seeds = mixed(np.arange(1, count + 1, dtype=np.uint64)) | 1
         keys, positions = self.labelled << 32, np.arange(len(self.hashes), dtype=np.uint64)
-        least = [arrays.pop_least(keys * seed + positions, self.bounds[:-1], samples) for seed in seeds]
+        starts = self.bounds[:-1]
+        least = [arrays.pop_least(keys * seed + positions, starts, samples) for seed in seeds]
         in_text_order = np.sort(np.stack(least, axis=1), axis=2)
         sketches = seeds
         for sample in range(samples):

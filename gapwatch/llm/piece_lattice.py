@@ -53,7 +53,7 @@ class Vocabulary:
         self._build_trie(ordinary)
 
     def _build_trie(self, pieces: dict[int, bytes]) -> None:
-        """Node 0 is a dead end and node 1 the root. `bridged` marks the byte pairs inside pieces."""
+        """Node 0 is a dead end and node 1 the root. `bridged` marks byte pairs inside pieces."""
         prefixes = {text[:end] for text in pieces.values() for end in range(len(text) + 1)}
         nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes), start=1)}
         self.children = np.zeros((len(nodes) + 1, 256), dtype=np.min_scalar_type(len(nodes)))

@@ -37,16 +37,17 @@ def judge_quality(
     max_repeat_percent: int = 50,
     coverage: float = 0.9999,
 ) -> DataFrame:
-    """Per row: `doc_id`, the `STATISTICS` of its whole `text`, `base_failed`, `distance` and `kept`.
+    """Per row: `doc_id`, the `STATISTICS` of all its `text`, `base_failed`, `distance` and `kept`.
 
     `word_chars` counts the code points in words, `n_symbols` those of `#*$%&|<>` and `n_capitals`
     the upper-case letters. `n_lines` counts lines with a word, and `n_dup_lines` those equal to an
-    earlier one. `n_repeat_words` counts the words in runs of three that the text has more than once.
+    earlier one. `n_repeat_words` counts the words in runs of three that the text has more than
+    once.
 
     A row is kept if it passes the fixed rules and lies within the ellipsoid that would hold the
     share `coverage` of its group, were that normal. Estimates rest on the distinct statistics of
-    the rows that pass, so that repeated rows and copies all get a verdict but have one vote. A group
-    of three or fewer has no outliers; if none of a group's rows passes, `distance` is null.
+    the rows that pass, so that repeated rows and copies all get a verdict but have one vote. A
+    group of three or fewer has no outliers; if none of a group's rows passes, `distance` is null.
 
     A null text is empty and fails. Null is a language or source like any other. Other columns are
     ignored, and an empty table gives an empty one.
@@ -113,7 +114,7 @@ def _repeated_starts(triples: Column) -> Column:
 
 
 def _point() -> Column:
-    """The statistics on scales where clean text is roughly normal, and length itself is no fault."""
+    """The statistics on scales where clean text is roughly normal, and length is no fault."""
 
     def ratio(part: str, whole: str) -> Column:
         return F.col(part) / F.greatest(whole, F.lit(1))

@@ -27,7 +27,8 @@ PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
 
 # In each pattern, the only group is the secret.
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)"
+_ASSIGNMENT = rf"""{_SECRET_NAME}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _PATTERNS = {
     "assign": re.compile(_ASSIGNMENT, re.ASCII),
     "access": re.compile(r"(AKIA[A-Z0-9]{16,})"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -186,7 +187,7 @@ def _telling_terms(
         marked = excess >= _LEAST_LEANING * texts * (1 - rate)
         return F.coalesce(F.when(marked, F.try_divide(excess * excess, variance)), F.lit(0.0))
 
-    scores = [chi_squared(number, held) for number in range(categories) for held in range(folds + 1)]
+    scores = starmap(chi_squared, product(range(categories), range(folds + 1)))
     chosen = (
         sample.select(F.explode("terms").alias("term"), "fold", "flags")
         .groupBy("term")
@@ -206,7 +207,7 @@ def _telling_terms(
 def _training_rows(
     sample: DataFrame, vocabulary: np.ndarray, categories: int
 ) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The sample's features, flags and folds. Terms outside the vocabulary stay on the executors."""
+    """The sample's features, flags and folds. Only terms of the vocabulary are collected."""
 
     def known_terms(batch: pa.RecordBatch) -> pa.StructArray:
         terms, bounds = arrays.items_of(batch["terms"])

@@ -47,7 +47,7 @@ def brute_force(docs: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("k", "bounds"), [(10, {}), (3, {"terms_per_block": 500, "postings_per_shard": 2000})]
+    ("k", "bounds"), [(10, {}), (3, {"terms_per_block": 500, "postings_per_shard": 1000})]
 )
 def test_results_equal_scoring_every_document(spark, k, bounds):
     rng = random.Random(0)
@@ -64,7 +64,8 @@ def test_results_equal_scoring_every_document(spark, k, bounds):
 
 
 def test_pruning_skips_most_postings_of_common_terms():
-    texts = [f"the of and {text(n, 30)}" + " rare" * (n % 100 == 0) * (1 + n % 7) for n in range(4000)]
+    rare = {n: " rare" * (1 + n % 7) for n in range(0, 4000, 100)}
+    texts = [f"the of and {text(n, 30)}{rare.get(n, '')}" for n in range(4000)]
     (shard,) = shards([pa.record_batch({"doc_id": range(4000), "text": texts})], 10**6)
     ((_, query),) = next(shards([pa.record_batch({"doc_id": [0], "text": ["the of rare"]})], 99))
     frequencies = np.array([sum((b.terms == term).sum() for _, b in shard) for term in query.terms])

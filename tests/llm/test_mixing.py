@@ -19,7 +19,7 @@ WEIGHTS = "source string, weight double"
 
 
 def reshared_targets(sizes: Counter) -> dict:
-    """Targets for weights of 1, 2 and 3 in turn, by capping and sharing again until none is above."""
+    """Targets for weights of 1, 2 and 3 in turn, by capping and resharing until none is above."""
     order = sorted(sizes, key=lambda source: (source is None, source or ""))
     open_weights, targets = {source: 1 + n % 3 for n, source in enumerate(order)}, {}
     while True:
@@ -64,7 +64,8 @@ def test_the_sample_is_the_start_of_each_sources_pareto_order(spark):
 
 
 def test_documents_are_included_in_proportion_to_their_preference(spark):
-    docs = frame(spark, [(n, "s", 10, 1 + 2 * (n % 2)) for n in range(8000)], f"{SIZED}, liking int")
+    rows = [(n, "s", 10, 1 + 2 * (n % 2)) for n in range(8000)]
+    docs = frame(spark, rows, f"{SIZED}, liking int")
     weights = frame(spark, [("s", 1.0)], WEIGHTS)
     mixed = mix_sources(docs, weights, share=1.4, preference=F.col("liking"))
     copies = dict(mixed.groupBy("liking").agg(F.avg("copies")).collect())

@@ -31,13 +31,13 @@ def library(model_path) -> sentencepiece.SentencePieceProcessor:
 def best_scores(body: str, library, scores: list[int], n: int) -> list[int]:
     """The n best scores over the whole text, by keeping the n best at every position."""
     body = f" {body}" if body else ""
+    special = (library.is_unknown, library.is_control, library.is_byte)
     reached = [[0]] + [[] for _ in body]
     for end in range(1, len(body) + 1):
         for start in range(max(end - 16, 0), end):
             part = body[start:end]
             piece = library.piece_to_id(part.replace(" ", "▁"))
-            special = library.is_unknown(piece) or library.is_control(piece) or library.is_byte(piece)
-            if not special and "▁" not in part:
+            if not any(test(piece) for test in special) and "▁" not in part:
                 gain = scores[piece]
             elif len(part) == 1:
                 gain = sum(scores[library.piece_to_id(f"<0x{byte:02X}>")] for byte in part.encode())

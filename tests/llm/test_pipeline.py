@@ -23,7 +23,8 @@ def data_dir(spark, tmp_path_factory) -> str:
     texts = {n: text(n, 100) for n in CLEAN} | {n: f"{text(n, 98)} stupid idiot" for n in TOXIC}
     texts[COPY], texts[NEAR_COPY] = texts[1], " ".join(edited(prose(3, 100), 0, 2))
     texts[LEAKY] = f"{text(LEAKY, 90)} password: hunter2hunter2"
-    rows = [(n, body, "en", "b" if n % 2 or n >= COPY else "a", len(body)) for n, body in texts.items()]
+    sources = {n: "b" if n % 2 or n >= COPY else "a" for n in texts}
+    rows = [(n, body, "en", sources[n], len(body)) for n, body in texts.items()]
     labels = [(n, int(n in TOXIC)) for n in (*CLEAN, *TOXIC) if n % 3]
     folder = tmp_path_factory.mktemp("corpus")
     frame(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")

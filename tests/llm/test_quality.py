@@ -26,7 +26,7 @@ def test_a_fifth_of_outliers_neither_hides_nor_bends_the_estimate(spark):
     clean = rng.multivariate_normal([0, 0, 0], covariance, 2400)
     # Each coordinate of these is unremarkable; only their correlation gives them away.
     points = np.vstack([clean, rng.normal([2.2, -2.2, 0], 0.4, (600, 3))])
-    rows = [(g, n, (scale * p).tolist()) for g, scale in enumerate((1, 9)) for n, p in enumerate(points)]
+    rows = [(scale, n, (scale * p).tolist()) for scale in (1, 9) for n, p in enumerate(points)]
     table = frame(spark, rows, "group int, n int, point array<double>")
 
     estimator = MinimumCovariance([0.01] * 3)

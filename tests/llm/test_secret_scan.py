@@ -26,7 +26,8 @@ def scanner() -> Scanner:
 
 
 def known_forms(body: str) -> list[tuple]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    name = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({name})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [
         ("assign", re.finditer(assignment, body, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.finditer("AKIA[A-Z0-9]+", body), 0, 20),
@@ -47,8 +48,8 @@ def random_share(scanner: Scanner, strings: list[str]) -> float:
 
 
 def test_the_query_matches_brute_force_on_tangled_texts(spark, tmp_path):
-    parts = ["ToKen", "api_key", "pa\u017f\u017fword", "to\u212aen", "=", ": ", '"', " ", "é𝄞", "\n"]
-    parts += ["abc12", "AKIA", "EXAMPLE0", "0123456789ab", "secret=", RANDOM_KEY]
+    parts = ["ToKen", "api_key", "pa\u017f\u017fword", "to\u212aen", "=", ": ", '"', " "]
+    parts += ["é𝄞", "\n", "abc12", "AKIA", "EXAMPLE0", "0123456789ab", "secret=", RANDOM_KEY]
     rng = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=60)) for _ in range(400))]
     texts += [texts[-1], f"{text(1, 300_000)} passwd='at.the.end'"]

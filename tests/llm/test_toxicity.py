@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwatch.llm import queries
+from gapwatch.llm.inputs import read_table
 from gapwatch.llm.toxicity import labelled_sample, train_chain, with_toxicity
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, frame, plan_of, prose, text
@@ -65,7 +66,11 @@ def test_odd_rows_long_texts_and_clashing_columns(spark, chain):
 def test_odd_labels(spark):
     docs = frame(spark, [(1, "you idiot"), (2, None), (3, "hm"), (None, "x"), (4, "you grob")])
     labels = frame(spark, [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (4, 1), (5, 1)], LABELS)
-    expected = [("you idiot", True, False, True), ("", *[False] * 3), ("you grob", False, True, True)]
+    expected = [
+        ("you idiot", True, False, True),
+        ("", False, False, False),
+        ("you grob", False, True, True),
+    ]
     assert_same_rows(labelled_sample(docs, labels), expected)
     assert labelled_sample(docs, labels, max_examples=1).count() <= 1
 
@@ -78,7 +83,7 @@ def test_without_examples_nothing_is_rejected(spark):
 
 def test_accuracy_on_held_out_sample_documents(spark, sample_dir):
     larger_dir = f"{sample_dir}/../sf0.1"
-    docs, labels = (spark.read.parquet(f"{larger_dir}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (read_table(spark, larger_dir, name) for name in ("documents", "labels"))
     # Splitting by the text keeps copies on one side.
     held_out = F.pmod(F.hash("text"), F.lit(4)) == 0
     chain = train_chain(labelled_sample(docs.where(~held_out), labels))
