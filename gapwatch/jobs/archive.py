@@ -7,6 +7,8 @@ row comes last, so a run that is stopped anywhere can simply be repeated.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from gapwatch.operators import deliveries
 from gapwatch.operators.checks import CHECK_COLUMNS, CHECK_SCHEMA, is_check
 from gapwatch.operators.relational import skew_safe_join
 from gapwatch.sources.tables import KeyedTable, Table
-from gapwatch.workspace import cached, stored
+from gapwatch.workspace import stored
 
 
 def version_ledger(spark: SparkSession, folder: str) -> Table:
@@ -47,8 +49,8 @@ def archive_versions(log_lines: DataFrame, folder: str) -> DataFrame:
     pending = stored(landed.join(ledger.read(), landed.columns, "left_anti"))
     for day in deliveries.delivery_dates(pending):
         of_day = F.col("file_date") == day
-        with cached(_numbered(pending.where(of_day), ledger.read())) as versions:
-            ledger.append(_archived(log_lines.where(of_day), versions, folder))
+        versions = stored(_numbered(pending.where(of_day), ledger.read()))
+        ledger.append(_archived(log_lines.where(of_day), day, versions, folder))
     return ledger.read().drop("content")
 
 
@@ -63,8 +65,8 @@ def _numbered(landed: DataFrame, ledger: DataFrame) -> DataFrame:
     return found.withColumn("version", F.coalesce("previous.version", F.lit(0)) + 1)
 
 
-def _archived(lines: DataFrame, versions: DataFrame, folder: str) -> DataFrame:
-    """Store at most one version per path, and give the rows that the ledger is to get."""
+def _archived(lines: DataFrame, day: date, versions: DataFrame, folder: str) -> DataFrame:
+    """Store the versions of one day, and give the rows that the ledger is to get."""
     spark = lines.sparkSession
     archive, contents = archive_table(spark, folder), _content_table(spark, folder)
     numbers = versions.select("path", "version")
@@ -73,12 +75,13 @@ def _archived(lines: DataFrame, versions: DataFrame, folder: str) -> DataFrame:
     records = stored(records.withColumn("digest", digest))
 
     rejected = deliveries.lines_without_check(records)
-    line_quarantine(spark, folder, "log_archive").add_missing(rejected, deliveries.LINE_COLUMNS)
+    quarantine = line_quarantine(spark, folder, "log_archive")
+    quarantine.add_missing(rejected, deliveries.LINE_COLUMNS, [day])
     checks = records.where(is_check()).select("path", "version", "digest", *CHECK_COLUMNS)
     days = archive.partitions_of(checks)
     archive.add_missing(checks.distinct(), ["path", "digest"], days)
     digests = records.where(is_check()).select("path", "version", "digest", "file_date").distinct()
-    contents.add_missing(digests, digests.columns)
+    contents.add_missing(digests, digests.columns, [day])
 
     previous = versions.select("path", "previous.version", "previous.file_date").dropna()
     sightings = {
@@ -97,7 +100,7 @@ def _archived(lines: DataFrame, versions: DataFrame, folder: str) -> DataFrame:
 
 
 def _counted(sightings: dict[str, DataFrame]) -> DataFrame:
-    """Per path, the checks that are `present`, that are so for the `first` time, and that are gone."""
+    """Per path, the checks that are `present`, are so for the `first` time, or are gone."""
     present, first, before = (
         rows.select("path", "digest", F.lit(kind).alias("kind")) for kind, rows in sightings.items()
     )

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from gapwatch.sources.datasets import no_rows
 from gapwatch.sources.folders import Folder
-from gapwatch.workspace import cached
+from gapwatch.workspace import cached, session_setting
 
 logger = logging.getLogger(__name__)
 
 BUCKETS = 8
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 Partitions = Iterable[object] | DataFrame
 """Partition values, or rows that stand for the partitions they fall into."""
 
@@ -76,12 +78,15 @@ class Table:
         if not wanted:
             return self._empty
         folders = [f"{self.path}/{self.partition_by}={value}" for value in wanted]
-        rows = self.spark.read.load(
-            self.path if partitions is None else folders,
-            self.file_format,
-            self._empty.schema,
-            basePath=self.path,
-        )
+        # Left to itself, Spark lists many folders with a task for each.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with session_setting(self.spark, _LISTING_TASKS_SETTING, tasks):
+            rows = self.spark.read.load(
+                self.path if partitions is None else folders,
+                self.file_format,
+                self._empty.schema,
+                basePath=self.path,
+            )
         return self._own_columns(rows)
 
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
@@ -105,7 +110,7 @@ class Table:
                 self._overwrite(self._staged_rows(staged), outdated)
 
     def supersede(self, rows: DataFrame, outdated: Column, partitions: Partitions) -> None:
-        """Put `rows` in place of the `outdated` ones of the given partitions, and keep the others."""
+        """Put `rows` in place of the `outdated` ones of the given partitions, keeping the rest."""
         self.recover()
         concerned = self.stored_among(partitions)
         others = self.read(concerned).where(~outdated)
