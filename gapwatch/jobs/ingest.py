@@ -104,7 +104,8 @@ def load_export(export: DataFrame, watch_list: DataFrame, folder: str) -> DataFr
 def load_log(log: DataFrame, folder: str, period: Period | None = None) -> DataFrame:
     """Add a log's distinct checks to the store by day, or rewrite the days of a period from it.
 
-    Without a period nothing stored is lost, and a check has the most `copies` that any load gave it.
+    Without a period nothing stored is lost, and a check has the most `copies` that any load gave
+    it.
     """
     spark = log.sparkSession
     store = day_store(spark, folder)

@@ -64,14 +64,14 @@ class AlertInputs:
         return Table(spark, self.log_path, CHECK_SCHEMA).read(period and period.days())
 
     def read_dated_rows(self, spark: SparkSession, since: date) -> DataFrame:
-        """The rows with a valid time from a day on, also those that are no checks for want of a name."""
+        """The rows with a valid time from a day on, with or without a name."""
         if not self.log_by_day:
             log = _pruned(self.read_log(spark), Period(since, date.max))
             return dated_rows(logged_since(log, since))
         store = Table(spark, self.log_path, CHECK_SCHEMA)
         named = store.read(day for day in store.partitions() if day >= since.isoformat())
-        nameless = rejected_row_table(spark, self.log_path).read([NO_NAME])
-        return named.unionByName(dated_rows(logged_since(nameless, since)), allowMissingColumns=True)
+        nameless = logged_since(rejected_row_table(spark, self.log_path).read([NO_NAME]), since)
+        return named.unionByName(dated_rows(nameless), allowMissingColumns=True)
 
     def read_watch_list(self, spark: SparkSession) -> DataFrame | None:
         """The watch list, or None if it is absent."""

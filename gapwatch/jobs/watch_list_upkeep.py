@@ -6,7 +6,6 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gapwatch.jobs.ledger import FileLedger
 from gapwatch.jobs.outputs import line_quarantine
@@ -36,7 +35,7 @@ def history_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def snapshot_table(spark: SparkSession, folder: str) -> Table:
-    """The records behind the history. Each file also has a row without a name, in case it is empty."""
+    """The records behind the history. A nameless row stands for each file, even an empty one."""
     schema = f"file_name string, {WATCH_LIST.schema}, file_date date"
     return Table(spark, f"{folder}/watch_list_snapshots", schema, "file_date")
 
@@ -49,7 +48,8 @@ def seed_watch_list(watch_list: DataFrame, folder: str) -> None:
 def sync_watch_list(list_lines: DataFrame, folder: str) -> DataFrame:
     """Bring the stored list in line with the newest snapshot and report the action per name.
 
-    A lone header is a snapshot of an empty list. Without any line there is none, and all names stay.
+    A lone header is a snapshot of an empty list. Without any line there is none, and all names
+    stay.
     """
     spark = list_lines.sparkSession
     stored, actions = stored_list(spark, folder), action_table(spark, folder)

@@ -73,7 +73,8 @@ def linked_groups(checks: DataFrame, likeness: Likeness = SHARED_SOURCE) -> Data
     tables, patterns = _patterns(checks, likeness.min_shared, schema_of("tbl_name"))
     weighted = patterns.withColumn("set_id", F.struct("set_id", "tables"))
     pairs = similar_sets(weighted, likeness).select("set_a.*", "set_b.*")
-    forest = stored(spanning_forest(pairs.toDF("source", "source_weight", "target", "target_weight")))
+    links = pairs.toDF("source", "source_weight", "target", "target_weight")
+    forest = stored(spanning_forest(links))
     neighbours = forest.groupBy(F.col("source").alias("set_id")).agg(
         F.sum("neighbour_weight").alias("neighbours")
     )

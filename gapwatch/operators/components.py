@@ -109,7 +109,7 @@ def _moves_within(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def _least_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
-    """For the nodes 0 to `nodes` - 1 and one edge per row of `ends`, the least node each reaches."""
+    """For the nodes 0 to `nodes` - 1 and an edge per row of `ends`, the least one each reaches."""
     root = np.arange(nodes)
     while (root[ends[:, 0]] != root[ends[:, 1]]).any():
         np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))

@@ -75,8 +75,8 @@ def strictly_rejected_lines(records: DataFrame) -> DataFrame:
 
 def fingerprint() -> Column:
     """Aggregate: 128 bits that stand for a file's numbered lines, combined in any order."""
-    halves = (F.xxhash64(F.lit(seed), "line_no", "line").cast("decimal(20, 0)") for seed in range(2))
-    return F.concat_ws(":", *map(F.sum, halves))
+    halves = (F.xxhash64(F.lit(seed), "line_no", "line") for seed in range(2))
+    return F.concat_ws(":", *(F.sum(half.cast("decimal(20, 0)")) for half in halves))
 
 
 def delivery_dates(lines: DataFrame) -> list[date]:

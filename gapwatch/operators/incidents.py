@@ -51,7 +51,8 @@ def likely_causes(
 ) -> DataFrame:
     """Every alerted table of each incident, with its `position` among the suspects.
 
-    Tables with the same score share a position. The `score` weighs three signs, each between 0 and 1:
+    Tables with the same score share a position. The `score` weighs three signs, each between 0 and
+    1:
 
     * `timing_score`: how early the table first failed, from the incident's start to its end.
     * `note_score`: how rare its note is within the incident, numbers, case and spacing aside.

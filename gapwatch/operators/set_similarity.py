@@ -70,7 +70,7 @@ def similar_sets(sets: DataFrame, likeness: Likeness, width: int | None = None)
     size_a, size_b = F.size("all_a"), F.size("all_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
     # A pair belongs to the first signature under which it meets, so none has to be weeded out.
-    # That is an earlier one if both sets passed over the same day, or if they meet in a lower class.
+    # That is an earlier one if both sets passed over the same day, or meet in a lower class.
     first_in_class = ~F.arrays_overlap("passed_a", "passed_b")
     return verified(candidates.where(in_order & first_in_class & ~_meet_lower(width)), likeness)
 

@@ -125,7 +125,7 @@ def alerts_as_of_snapshots(checks: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def triggers_on_delivery(log_lines: DataFrame, list_lines: DataFrame) -> DataFrame:
-    """`earliest_triggers` among delivered checks, judged by the snapshot in force when they came."""
+    """`earliest_triggers` among delivered checks, under the snapshot in force when they came."""
     alertable = delivered_checks(log_lines).where(is_alertable())
     failures = computed_once(alertable, "list_date", _in_force(list_lines, "file_date"))
     needed = [day for (day,) in failures.select("list_date").dropna().distinct().collect()]

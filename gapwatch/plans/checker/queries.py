@@ -106,8 +106,9 @@ def data_reconciliation_check_job(
 def warehouse_check_alert_job(
     spark: SparkSession, data_dir: str, *, tables: Sequence[TableSpec] = ALERTED_TABLES
 ) -> DataFrame:
-    """For every day, the tables alerted or excused for missing or bad data, and the mail's subject."""
+    """Per day, the tables alerted or excused for missing or bad data, and the mail's subject."""
     entries = [(spec.name, ALERTED_SCHEDULES.get(spec.name)) for spec in tables]
-    listed, folder = spark.createDataFrame(entries, WATCH_LIST.schema), scratch_folder(spark, "alert")
+    listed = spark.createDataFrame(entries, WATCH_LIST.schema)
+    folder = scratch_folder(spark, "warehouse-alert")
     days = warehouse_alert.run_warehouse_alert(spark, data_dir, tables, listed, folder, ENVELOPE)
     return days.select("check_day", "status", *TABLE_LISTS, "excused_tables", "subject")

@@ -157,7 +157,8 @@ def test_rerunning_a_day_replaces_its_checks_result_and_mail_only(spark, write_p
     run(ROWS)
     results, outbox = warehouse_alert.result_table(spark, folder), daily.html_outbox(spark, folder)
     assert_same_rows(results.read().select("status"), [("OK",), ("NO_DATA",), ("ERROR_DATA",)])
-    logs = [checker.outcome_log(spark, folder, kind) for kind in (checker.PRESENCE, checker.CONTENT)]
+    kinds = (checker.PRESENCE, checker.CONTENT)
+    logs = [checker.outcome_log(spark, folder, kind) for kind in kinds]
     before = {table.path: data_files(table.path) for table in (results, outbox, *logs)}
 
     run(ROWS[:1], Period.of_day(date(2024, 1, 2)))

@@ -110,7 +110,8 @@ def test_all_kinds_of_check_feed_one_mail(spark, run, tmp_path, folder):
         *("--folder", folder, "--sender", "a@example.com", "--recipient", "b@example.com"),
     )
     (mail,) = spark.read.parquet(f"{folder}/html_outbox").collect()
-    assert mail.html.index("<li>stale") < mail.html.index("ERROR_DATA") < mail.html.index("<li>dirty")
+    no_data, error_data = mail.html.split("ERROR_DATA")
+    assert "<li>stale" in no_data and "<li>dirty" in error_data
 
 
 def test_two_sites_own_results_give_two_notifications(spark, run, files, tmp_path, folder):
@@ -126,7 +127,8 @@ def test_two_sites_own_results_give_two_notifications(spark, run, files, tmp_pat
 def test_the_unresolved_alert_is_the_same_from_the_store_by_day(spark, run, tmp_path, day, outcome):
     rows = [check("A", "NO_DATA", "2024-03-25 07:00:00"), check(None, "X", "2024-03-26 07:00:00")]
     given = csv_inputs(tmp_path / "in", rows, [("A", None)])
-    run("load-log", "--log", given.log_path, "--period", "2024-03-24..2024-03-27", "--folder", tmp_path)
+    period = ("--period", "2024-03-24..2024-03-27")
+    run("load-log", "--log", given.log_path, *period, "--folder", tmp_path)
     logs = {"raw": [given.log_path], "stored": [tmp_path / "checks", "--log-by-day"]}
     for name, log in logs.items():
         run(
@@ -134,11 +136,11 @@ def test_the_unresolved_alert_is_the_same_from_the_store_by_day(spark, run, tmp_
             *("--log", *log, "--watch-list", given.watch_list_path),
             *("--sender", "a@example.com", "--recipient", "b@example.com"),
         )
-    raw, stored = (spark.read.parquet(f"{tmp_path}/{name}/unresolved_outbox").first() for name in logs)
+    raw, stored = (spark.read.parquet(f"{tmp_path}/{n}/unresolved_outbox").first() for n in logs)
     assert raw == stored and stored.outcome == outcome
 
 
-def test_a_table_named_like_the_sentence_for_no_checks_is_just_a_table(spark, run, tmp_path, folder):
+def test_a_table_named_like_the_no_checks_entry_is_just_a_table(spark, run, tmp_path, folder):
     name, time = "No data quality check records found", "2024-03-25 07:00:00"
     given = csv_inputs(tmp_path, [check(name, "NO_DATA", time), check("B", "ERROR_DATA", time)], [])
     run(

@@ -225,8 +225,8 @@ def test_history_equals_a_rebuild_after_split_late_and_corrected_snapshots(spark
     for number, files in enumerate(landings):
         everything |= files
         history = watch_list_upkeep.record_history(delivered(spark, files), folder)
-        rebuilt = watch_list_upkeep.record_history(delivered(spark, everything), f"{folder}{number}")
-        assert_same_rows(history, rebuilt)
+        afresh = watch_list_upkeep.record_history(delivered(spark, everything), f"{folder}{number}")
+        assert_same_rows(history, afresh)
     assert_same_rows(history.where("tbl_name = 'B'"), [("B", date(2024, 3, 1), None, "1")])
 
 
@@ -279,7 +279,11 @@ def test_the_archive_takes_each_version_once_even_after_a_stop(spark, folder, mo
         archive.archive_versions(second, folder)
     for lines in (second, second, at_fixed_path(spark, TUESDAY)):
         ledger = archive.archive_versions(lines, folder)
-    expected = [(MONDAY, 1, 2, 2, 0, 2, 1), (TUESDAY, 2, 2, 1, 1, 3, 1), (TUESDAY, 3, 0, 0, 2, 3, 0)]
+    expected = [
+        (MONDAY, 1, 2, 2, 0, 2, 1),
+        (TUESDAY, 2, 2, 1, 1, 3, 1),
+        (TUESDAY, 3, 0, 0, 2, 3, 0),
+    ]
     assert_same_rows(ledger.drop("path"), expected)
     archived = archive.archive_table(spark, folder).read()
     assert_same_rows(archived.select("tbl_name", "version"), [("A", 1), ("B", 1), ("C", 2)])

@@ -185,7 +185,7 @@ def test_the_table_that_fails_first_and_differently_is_the_likeliest_cause(spark
 @pytest.mark.parametrize("sign", ["timing", "note", "history"])
 def test_each_sign_alone_can_decide_the_likeliest_cause(spark, sign):
     # The same note in three spellings, and one that differs only after its first line.
-    notes = dict(zip("ABC", ["lỗi\n0 rows", "Lỗi \n 7 ROWS", "lo\u0302\u0303i\n0 rows"], strict=True))
+    notes = {"A": "lỗi\n0 rows", "B": "Lỗi \n 7 ROWS", "C": "lo\u0302\u0303i\n0 rows"}
     notes["Z"] = "lỗi\ndisk full" if sign == "note" else notes["A"]
 
     def incident(day: int, z_is_first: bool) -> list[tuple]:
