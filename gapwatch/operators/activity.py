@@ -17,6 +17,11 @@ from gapwatch.functions.text import schema_of
 from gapwatch.functions.times import moment_literal, seconds_between, time_slot
 from gapwatch.operators.relational import skew_safe_join
 
+PAST_SCHEMA = (
+    "tbl_name string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
+    "silences array<struct<silent_from: timestamp_ntz, resumed_at: timestamp_ntz>>"
+)
+
 
 def slot_spans(checks: DataFrame, key: str, max_pause_seconds: int) -> DataFrame:
     """Per key and `slot`, the oldest and newest check time as `started_at` and `ended_at`."""
@@ -60,6 +65,27 @@ def silences(table_stretches: DataFrame, horizon: datetime, max_pause_seconds: i
     ).where(F.col("silent_seconds") > max_pause_seconds)
 
 
+def as_pasts(table_stretches: DataFrame) -> DataFrame:
+    """A row per table with the two ends of its stretches and the `silences` between them."""
+    in_order = F.sort_array(F.collect_list(F.struct("started_at", "ended_at")))
+    pauses = F.size(in_order) - 1
+    return table_stretches.groupBy("tbl_name").agg(
+        F.min("started_at").alias("first_seen"),
+        F.max("ended_at").alias("last_seen"),
+        F.arrays_zip(
+            F.slice(in_order["ended_at"], 1, pauses).alias("silent_from"),
+            F.slice(in_order["started_at"], 2, pauses).alias("resumed_at"),
+        ).alias("silences"),
+    )
+
+
+def stretches_of_pasts(pasts: DataFrame) -> DataFrame:
+    """The inverse of `as_pasts`."""
+    starts = F.concat(F.array("first_seen"), "silences.resumed_at").alias("started_at")
+    ends = F.concat("silences.silent_from", F.array("last_seen")).alias("ended_at")
+    return pasts.select("tbl_name", F.inline(F.arrays_zip(starts, ends)))
+
+
 def sweeps(checks: DataFrame, max_pause_seconds: int = 600) -> DataFrame:
     """The checker's runs over each schema, with the checks and distinct tables in each."""
     checks = checks.withColumn("schema_name", schema_of("tbl_name"))

@@ -17,10 +17,6 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python line behind every column takes longer than building the plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state goes to disk, as a row per table of a large warehouse outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -98,23 +98,18 @@ def live_silences(
 ) -> LiveJob:
     """Keep every pause of more than `max_pause_hours` in the checks of a watched table.
 
-    A table's row holds its few unbroken stretches of checks, which a late check can only extend,
-    join or add to; its silences are what lies between them. The pause after the last is measured up
-    to `horizon`, by default the time of reading. Checks from a given horizon on are ignored.
+    A table's row holds its ended silences, which a late check can shorten or split, and when it was
+    first and last seen. The pause since then is measured up to `horizon`, by default the time of
+    reading. Checks from a given horizon on are ignored.
     """
     feed, max_pause = as_feed(log), max_pause_hours * 3600
-    stretch = "struct<started_at: timestamp_ntz, ended_at: timestamp_ntz>"
-    schema = f"tbl_name string, stretches array<{stretch}>, {BATCH_COLUMN}"
+    schema = f"{activity.PAST_SCHEMA}, {BATCH_COLUMN}"
     table = KeyedTable(feed.spark, f"{folder}/silences", schema, buckets=buckets)
     pasts = ChangeTable(table, ["tbl_name"])
 
-    def each_stretch(rows: DataFrame) -> DataFrame:
-        return rows.select("tbl_name", F.inline("stretches"))
-
     def extended(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        merged = activity.stretches(each_stretch(stored).unionByName(spans), "tbl_name", max_pause)
-        in_order = F.sort_array(F.collect_list(F.struct("started_at", "ended_at")))
-        return merged.groupBy("tbl_name").agg(in_order.alias("stretches"))
+        both = activity.stretches_of_pasts(stored).unionByName(spans)
+        return activity.as_pasts(activity.stretches(both, "tbl_name", max_pause))
 
     def update(rows: DataFrame, batch: int) -> None:
         checks = parse_checks(rows)
@@ -124,7 +119,7 @@ def live_silences(
         pasts.update(only_watched(spans, current(watch_list)), extended, batch)
 
     def read() -> DataFrame:
-        watched = only_watched(pasts.read(), current(watch_list))
-        return activity.silences(each_stretch(watched), horizon or datetime.now(), max_pause)
+        stretches = activity.stretches_of_pasts(only_watched(pasts.read(), current(watch_list)))
+        return activity.silences(stretches, horizon or datetime.now(), max_pause)
 
     return LiveJob(each_batch(feed, update, table.path), read)
