@@ -14,6 +14,7 @@ from gapwatch.jobs import backfill, daily, ingest
 from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.jobs.outputs import audit_table, result_table, text_outbox
 from gapwatch.period import Period
+from tests.awkward import LIST_HEADER
 from tests.builders import ENVELOPE, WEEKENDS, check, csv_inputs, data_files, log, rewritten
 from tests.comparing import assert_same_rows
 
@@ -125,7 +126,7 @@ def test_the_result_is_unescaped_json_with_its_completion_time(spark, inputs, fo
 
 
 def test_an_unquoted_schedule_excuses_a_sunday_unless_it_is_cut(spark, inputs, folder):
-    Path(inputs.watch_list_path).write_text("name,schedule\nDWH.ORDERS,* * * * 0,1")
+    Path(inputs.watch_list_path).write_text(f"{LIST_HEADER}\nDWH.ORDERS,* * * * 0,1")
     assert daily.run_check_stage(spark, MONDAY, inputs, folder).first().status == "OK"
     cut = replace(inputs, reading=Reading.CUT)
     assert daily.run_check_stage(spark, MONDAY, cut, folder).first().status == "NO_DATA"
