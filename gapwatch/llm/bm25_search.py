@@ -2,11 +2,17 @@
 
 A first pass gathers the corpus's statistics, so that a score means the same in every shard. The
 queries then go out in blocks of bounded size. Each task indexes its documents shard by shard and
-returns its best k per query, and the best k of those are the exact answer. No text is shuffled.
+returns its best k per query, and the best k of those are the exact answer.
+
+The corpus is searched in waves, each many times larger than all before it. A wave starts from the
+k-th best scores so far, so it returns about as few hits as the first, however many tasks it has.
+Only the text of the early waves, a sixteenth of the corpus, is shuffled to fill whole shards.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,10 +27,12 @@ from gapwatch.llm import arrays, frames
 from gapwatch.llm.inverted_index import BM25, SCORE_UNIT, BlockMaxIndex, shards
 from gapwatch.llm.term_counts import TermCounts
 from gapwatch.operators.relational import with_positions
+from gapwatch.sources.datasets import no_rows
 from gapwatch.workspace import scratch_folder, stored
 
 _NULL_ID = np.iinfo(np.int64).max
 _HITS = "query bigint, doc_id bigint, score double"
+_WAVE_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -51,9 +59,9 @@ def search(
     """The `k` best documents for each query, as `query_id`, `rank`, `doc_id` and `score`.
 
     `docs` has a whole-number `doc_id` and a `text`; `queries` has `query_id` and `text`. Terms are
-    runs of letters, marks and digits in lower case, and a query's term counts as often as it occurs.
-    A broadcast holds less than `terms_per_block` query terms plus one query's, and a task holds one
-    shard. Neither bound has an effect on the result.
+    runs of letters, marks and digits in lower case, and a query's term counts as often as it
+    occurs. A broadcast holds less than `terms_per_block` query terms plus one query's, and a task
+    holds one shard. Neither bound has an effect on the result.
 
     Ties go to the lesser id, and a null id comes last. Only documents that share a term with the
     query are returned, so null and empty texts neither find nor are found, though they count as
@@ -66,8 +74,9 @@ def search(
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID))
     corpus = docs.select(*frames.named(doc_id=doc_id, text=frames.text_or_empty("text")))
     statistics = stored(_corpus_statistics(corpus, postings_per_shard))
-    totals = statistics.where(F.isnull("term")).select("documents", "length").first()
-    model = BM25(*(totals or (0, 0)), k1, b)
+    totals = statistics.where(F.isnull("term")).drop("term").first()
+    documents, length, shard_count = totals or (0, 0, 1)
+    model = BM25(documents, length, k1, b)
     bags = stored(_query_terms(queries))
     blocks = _block_limits(bags, terms_per_block)
 
@@ -75,8 +84,12 @@ def search(
     for first, last in blocks:
         own = bags.where(F.col("query").between(first, last))
         block = spark.sparkContext.broadcast(_collected(own, statistics, model))
-        hits = _best_per_task(corpus, block, model, k, postings_per_shard)
-        _best_overall(hits, k).write.mode("append").parquet(folder)
+        best = no_rows(spark, f"{_HITS}, rank int")
+        for wave in _waves(corpus, shard_count):
+            floors = _floors(best, block.value, k)
+            hits = _best_per_task(wave, block, floors, model, k, postings_per_shard)
+            best = stored(_best_overall(hits.union(best.drop("rank")), k))
+        best.write.mode("append").parquet(folder)
         block.destroy()
     return (
         spark.read.schema(f"{_HITS}, rank int")
@@ -87,17 +100,17 @@ def search(
 
 
 def _corpus_statistics(corpus: DataFrame, postings_per_shard: int) -> DataFrame:
-    """The `documents` with each `term`. A row without a term counts them all, and their `length`."""
+    """The `documents` with each `term`. A row without one has the `length` and `shards` of all."""
+    names = ["term", "documents", "length", "shards"]
 
     def count(batches: frames.Batches) -> frames.Batches:
         for shard in shards(batches, postings_per_shard):
             found = pc.value_counts(pa.chunked_array([bags.terms for _, bags in shard]))
             lengths = np.concatenate([bags.lengths for _, bags in shard])
-            names = ["term", "documents", "length"]
-            yield pa.record_batch([*found.flatten(), pa.nulls(len(found))], names)
-            yield pa.record_batch([[None], [len(lengths)], [lengths.sum()]], names)
+            yield pa.record_batch([*found.flatten(), *[pa.nulls(len(found))] * 2], names)
+            yield pa.record_batch([[None], [len(lengths)], [lengths.sum()], [1]], names)
 
-    counts = frames.map_batches(corpus, count, "term bigint, documents bigint, length bigint")
+    counts = frames.map_batches(corpus, count, ", ".join(f"{name} bigint" for name in names))
     return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
 
 
@@ -121,8 +134,8 @@ def _block_limits(bags: DataFrame, terms_per_block: int) -> list[tuple[int, int]
     """The first and last query of each block."""
     sizes = bags.select(F.lit(0).alias("all"), "query", (F.size("terms") + 1).alias("count"))
     block = F.floor((F.col("position") - F.col("count")) / terms_per_block)
-    limits = with_positions(sizes, "all", "query").groupBy(block).agg(F.min("query"), F.max("query"))
-    return [(first, last) for _, first, last in limits.collect()]
+    blocks = with_positions(sizes, "all", "query").groupBy(block)
+    return [row[1:] for row in blocks.agg(F.min("query"), F.max("query")).collect()]
 
 
 def _collected(bags: DataFrame, statistics: DataFrame, model: BM25) -> _QueryBlock:
@@ -140,21 +153,48 @@ def _collected(bags: DataFrame, statistics: DataFrame, model: BM25) -> _QueryBlo
     )
 
 
+def _waves(corpus: DataFrame, shard_count: int) -> Iterator[DataFrame]:
+    """Divide the documents by hash into growing parts, of which the first fills a few shards."""
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shard_count))
+    done = 0
+    for steps in range(int(math.log(shard_count, _WAVE_GROWTH)), 0, -1):
+        end = shard_count // _WAVE_GROWTH**steps
+        yield corpus.where((place >= done) & (place < end)).repartition(end - done)
+        done = end
+    yield corpus.where(place >= done)
+
+
+def _floors(best: DataFrame, queries: _QueryBlock, k: int) -> np.ndarray:
+    """For each query, the score in units that a document must reach to enter its best `k`."""
+    last = best.where(F.col("rank") == k).toArrow()
+    row = pc.index_in(queries.numbers, last["query"].combine_chunks())
+    return last["score"].take(row).fill_null(0).to_numpy() / SCORE_UNIT
+
+
 def _best_per_task(
-    corpus: DataFrame, block: Broadcast[_QueryBlock], model: BM25, k: int, postings_per_shard: int
+    corpus: DataFrame,
+    block: Broadcast[_QueryBlock],
+    floors: np.ndarray,
+    model: BM25,
+    k: int,
+    postings_per_shard: int,
 ) -> DataFrame:
     def best(batches: frames.Batches) -> frames.Batches:
         queries = block.value
         best_ids = np.zeros((len(queries.numbers), k), dtype=np.int64)
         best_scores = np.zeros(best_ids.shape)
-        for shard in shards(batches, postings_per_shard):
-            index = BlockMaxIndex(shard, queries.vocabulary, queries.idf, model)
+
+        def improve(index: BlockMaxIndex) -> None:
             for query, (start, end) in enumerate(pairwise(queries.bounds.tolist())):
                 terms, weights = queries.terms[start:end], queries.weights[start:end].astype(float)
-                ids, scores = index.search(terms, weights, k, best_scores[query, -1])
+                threshold = max(floors[query], best_scores[query, -1])
+                ids, scores = index.search(terms, weights, k, threshold)
                 ids, scores = np.append(best_ids[query], ids), np.append(best_scores[query], scores)
                 order = np.lexsort((ids, -scores))[:k]
                 best_ids[query], best_scores[query] = ids[order], scores[order]
+
+        for shard in shards(batches, postings_per_shard):
+            improve(BlockMaxIndex(shard, queries.vocabulary, queries.idf, model))
         found = np.nonzero(best_scores)
         columns = [queries.numbers[found[0]], best_ids[found], best_scores[found] * SCORE_UNIT]
         yield pa.record_batch(columns, ["query", "doc_id", "score"])
