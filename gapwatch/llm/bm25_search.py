@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
+from gapwatch.llm.columns import named, text_or_empty
 from gapwatch.llm.inverted_index import BM25, SCORE_UNIT, BlockMaxIndex, shards
 from gapwatch.llm.term_counts import TermCounts
 from gapwatch.operators.relational import with_positions
@@ -72,7 +73,7 @@ def search(
         raise ValueError("k must be at least 1")
     spark = docs.sparkSession
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID))
-    corpus = docs.select(*frames.named(doc_id=doc_id, text=frames.text_or_empty("text")))
+    corpus = docs.select(*named(doc_id=doc_id, text=text_or_empty("text")))
     statistics = stored(_corpus_statistics(corpus, postings_per_shard))
     totals = statistics.where(F.isnull("term")).drop("term").first()
     documents, length, shard_count = totals or (0, 0, 1)
@@ -125,7 +126,7 @@ def _query_terms(queries: DataFrame) -> DataFrame:
         )
 
     schema = "terms array<bigint>, counts array<int>"
-    counted = frames.with_computed(queries, count, schema, text=frames.text_or_empty("text"))
+    counted = frames.with_computed(queries, count, schema, text=text_or_empty("text"))
     number = F.monotonically_increasing_id().alias("query")
     return counted.select(number, "query_id", "terms", "counts")
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
+from gapwatch.llm.columns import named, text_or_empty
 
 _SUMMARIES_PER_BATCH = 5000
 
@@ -90,9 +91,9 @@ def format_conversations(
     ignored, and an empty table gives an empty one.
     """
     part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-    content = {name: frames.text_or_empty(name) for name in ("role", "text")}
+    content = {name: text_or_empty(name) for name in ("role", "text")}
     in_order = (
-        turns.select("conv_id", "turn", *frames.named(part=part, **content))
+        turns.select("conv_id", "turn", *named(part=part, **content))
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
     )

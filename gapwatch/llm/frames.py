@@ -1,4 +1,4 @@
-"""Running array code over the texts of a DataFrame, and keeping callers' columns out of its way."""
+"""Running array code over the texts of a DataFrame."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gapwatch.llm.arrays import bounded_slices
+from gapwatch.llm.columns import named
 from gapwatch.session import share_library
 
 # The arrays made from this much text still fit the processor's cache.
@@ -20,11 +21,6 @@ SLICE_BYTES = 1 << 19
 Batches = Iterable[pa.RecordBatch]
 
 
-def text_or_empty(column: str) -> Column:
-    """A text column with null as the empty text and malformed bytes as U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each holds about `limit` bytes in its column `text`."""
     for batch in batches:
@@ -63,18 +59,3 @@ def with_computed(
 
     result = F.arrow_udf(compute, declared)(F.struct(*named(**inputs)))
     return rows.withColumns({name: result[name] for name in declared.names})
-
-
-def named(**columns: Column) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def packed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns as one struct `row`, where no name can clash, and working columns."""
-    return rows.select(F.struct("*").alias("row"), *named(**working))
-
-
-def unpacked(rows: DataFrame, *results: str) -> DataFrame:
-    """The packed columns followed by `results`, which replace any of the same name."""
-    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*(F.col("row")[name].alias(name) for name in own), *results)

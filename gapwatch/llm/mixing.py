@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwatch.llm.frames import named, packed, unpacked
+from gapwatch.llm.columns import named, packed, unpacked
 from gapwatch.operators.relational import skew_safe_join, with_positions
 from gapwatch.workspace import stored
 

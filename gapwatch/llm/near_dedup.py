@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
+from gapwatch.llm.columns import named, packed, text_or_empty, unpacked
 from gapwatch.llm.order_minhash import Shingles, aligns_within
 from gapwatch.operators.components import connected_components, relabelled
 from gapwatch.operators.relational import skew_safe_join, sliced_join
@@ -70,8 +71,8 @@ def with_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size")
     )
     by_text = skew_safe_join(nodes.select("digest", "component"), classes, ["component"])
-    rows = skew_safe_join(frames.packed(docs, digest=_digest()), by_text, ["digest"], "left")
-    return frames.unpacked(rows, "class_id", "class_size")
+    rows = skew_safe_join(packed(docs, digest=_digest()), by_text, ["digest"], "left")
+    return unpacked(rows, "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,18 +87,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .agg(first)
         .select(F.struct("first.doc_id", "first.digest").alias("identity"))
     )
-    rows = frames.packed(docs, identity=F.struct("doc_id", _digest().alias("digest")))
-    return frames.unpacked(rows.dropDuplicates(["identity"]).join(keepers, "identity"))
+    rows = packed(docs, identity=F.struct("doc_id", _digest().alias("digest")))
+    return unpacked(rows.dropDuplicates(["identity"]).join(keepers, "identity"))
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2(frames.text_or_empty("text"), 256))
+    return F.unhex(F.sha2(text_or_empty("text"), 256))
 
 
 def _connected_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per distinct text: its `digest`, least `doc_id`, `copies` and `component`."""
-    text = frames.text_or_empty("text")
-    texts = docs.select("doc_id", *frames.named(digest=_digest(), text=text))
+    text = text_or_empty("text")
+    texts = docs.select("doc_id", *named(digest=_digest(), text=text))
     nodes = stored(_sketched_nodes(texts, similarity))
     members = stored(_bucket_members(nodes))
     member_texts = stored(_texts_of(nodes.join(members, "node", "left_semi"), texts))
@@ -108,7 +109,7 @@ def _connected_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rare = stored(_rare_shingles(unsettled, similarity))
     if not rare.isEmpty():
         more = _verified(_pairs_across_components(rare, similarity), unsettled, similarity)
-        known = components.select(*frames.named(source=F.col("node"), target=F.col("component")))
+        known = components.select(*named(source=F.col("node"), target=F.col("component")))
         components = connected_components(more.unionByName(known))
     alone = nodes.select("digest", "doc_id", "copies", F.col("node").alias("component"))
     return relabelled(alone, "component", components)
@@ -199,7 +200,7 @@ def _rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     node = Window.partitionBy("node")
     word, bit = F.pmod(F.shiftright("shingle", 6), _BITMAP_WORDS), F.expr("1L << int(shingle & 63)")
     flips = [F.when(word == n, bit).otherwise(0) for n in range(_BITMAP_WORDS)]
-    summary = frames.named(
+    summary = named(
         reach=F.row_number().over(node.orderBy(F.desc("frequency"), "shingle")),
         shareable=F.count("*").over(node),
         bitmap=F.array(*(F.bit_xor(flip).over(node) for flip in flips)),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
+from gapwatch.llm.columns import text_or_empty
 from gapwatch.llm.piece_lattice import NO_DETOUR, SCORE_UNIT, Lattice, Vocabulary
 from gapwatch.llm.words import after_space
 
@@ -55,7 +56,7 @@ def encode(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:
         lambda batch: _encoded(batch["text"], _vocabulary(model), n_best),
         _ENCODED,
         _BATCH_BYTES,
-        text=frames.text_or_empty("text"),
+        text=text_or_empty("text"),
     )
 
 

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapwatch.llm.columns import WORD, words_of
 from gapwatch.llm.robust_covariance import MinimumCovariance, chi_squared_quantile
-from gapwatch.llm.words import WORD, words_of
 from gapwatch.workspace import stored
 
 STATISTICS = (

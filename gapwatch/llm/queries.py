@@ -15,8 +15,8 @@ from gapwatch.llm import (
     substring_dedup,
     toxicity,
 )
+from gapwatch.llm.columns import words_of
 from gapwatch.llm.inputs import PIECE_MODEL, RANK_FILE, read_table, tokenizer_file
-from gapwatch.llm.words import words_of
 
 SOURCE_WEIGHTS = (1, 2, 3)
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
+from gapwatch.llm.columns import packed, text_or_empty, unpacked
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -120,7 +121,7 @@ def with_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
         secrets = [found.get(row, []) for row in range(len(batch))]
         return arrays.structs_of(secrets=pa.array(secrets, _ARROW_SECRETS))
 
-    text = frames.text_or_empty("text")
+    text = text_or_empty("text")
     return frames.with_computed(docs, find, f"secrets {_SECRETS}", text=text)
 
 
@@ -136,10 +137,10 @@ def redact_secrets(docs: DataFrame, scanner: Scanner, placeholder: str = "<SECRE
             changed[row] = placeholder.join(_between(text, spans))
         return arrays.structs_of(redacted=pa.array(changed, pa.string()))
 
-    text = frames.text_or_empty("row.text")
-    rows = frames.with_computed(frames.packed(docs), redact, "redacted string", text=text)
+    text = text_or_empty("row.text")
+    rows = frames.with_computed(packed(docs), redact, "redacted string", text=text)
     row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
-    return frames.unpacked(rows.select(row.alias("row")))
+    return unpacked(rows.select(row.alias("row")))
 
 
 def _between(text: str, spans: list[Span]) -> Iterator[str]:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
+from gapwatch.llm.columns import named, packed, text_or_empty, unpacked
 from gapwatch.llm.fm_index import FMIndex
 from gapwatch.llm.words import Words, window_hashes
 from gapwatch.operators.relational import skew_safe_join, spread_by
@@ -54,19 +55,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowd: int = 64)
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    text = frames.text_or_empty("text")
+    text = text_or_empty("text")
     key = {"owner": F.xxhash64("doc_id"), "content": F.xxhash64("text")}
-    texts = docs.select(*frames.named(**key, text=text, copies=F.lit(1).cast("bigint")))
+    texts = docs.select(*named(**key, text=text, copies=F.lit(1).cast("bigint")))
     runs = _repeated_windows(texts, window, min(_ANCHOR_WORDS, window), crowd)
     cleaned = frames.with_computed(
-        skew_safe_join(frames.packed(docs, **key), runs, _KEY, "left"),
+        skew_safe_join(packed(docs, **key), runs, _KEY, "left"),
         partial(_without_runs, window=window),
         "n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>,"
         " kept_text string",
-        text=frames.text_or_empty("row.text"),
+        text=text_or_empty("row.text"),
         runs=F.col("runs"),
     )
-    return frames.unpacked(cleaned, "n_words", "n_removed", "removed", "kept_text")
+    return unpacked(cleaned, "n_words", "n_removed", "removed", "kept_text")
 
 
 def _repeated_windows(texts: DataFrame, window: int, anchor_words: int, crowd: int) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
+from gapwatch.llm.columns import named, text_or_empty
 from gapwatch.llm.logistic import LogisticModel, SparseRows, fit_logistic
 from gapwatch.llm.term_counts import TermCounts
 from gapwatch.llm.words import Words
@@ -78,7 +79,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = 40_0
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", frames.text_or_empty("text").alias("text"))
+    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     toxic, overt = F.col("toxic"), F.col("text").rlike(rf"(?i)\b(?:{'|'.join(INSULTS)})s?\b")
     return texts.join(F.broadcast(drawn), "doc_id").select(
         "text", (toxic & overt).alias("insult"), (toxic & ~overt).alias("veiled"), "toxic"
@@ -135,7 +136,7 @@ def with_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.
         return pa.StructArray.from_arrays(list(chain.probabilities(batch["text"]).values()), names)
 
     schema = ", ".join(f"`{name}` double" for name in names)
-    scored = frames.with_computed(docs, score, schema, text=frames.text_or_empty("text"))
+    scored = frames.with_computed(docs, score, schema, text=text_or_empty("text"))
     return scored.withColumn("rejected", F.col(names[-1]) > threshold)
 
 
@@ -147,9 +148,9 @@ def _distinct_examples(examples: DataFrame, categories: Sequence[str], folds: in
         terms = arrays.lists_of(counts.terms, counts.bounds)
         return arrays.structs_of(terms=terms, length=counts.lengths)
 
-    text = frames.text_or_empty("text")
+    text = text_or_empty("text")
     flags = F.array(*(F.coalesce(F.col(name).cast("int"), F.lit(0)) for name in categories))
-    rows = examples.select(*frames.named(key=F.xxhash64(text), text=text, flags=flags))
+    rows = examples.select(*named(key=F.xxhash64(text), text=text, flags=flags))
     merged = F.array(*(F.max(F.col("flags")[number]) for number in range(len(categories))))
     schema = "terms array<bigint>, length bigint"
     return (

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
+from gapwatch.llm.columns import named, text_or_empty
 from gapwatch.llm.logistic import LogisticModel, SparseRows, fit_logistic
 from gapwatch.llm.words import mixed, window_hashes
 
@@ -46,7 +47,7 @@ class Rule:
 
 def host_and_path(url: str) -> dict[str, Column]:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lowered, and then the path."""
-    host, path = (F.regexp_extract(frames.text_or_empty(url), _HOST_AND_PATH, n) for n in (1, 2))
+    host, path = (F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, n) for n in (1, 2))
     return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
 
 
@@ -59,7 +60,7 @@ def train_url_model(
     every URL a probability of one half.
     """
     examples = (
-        labelled.select(*frames.named(**host_and_path("url")), F.col("blocked").cast("int"))
+        labelled.select(*named(**host_and_path("url")), F.col("blocked").cast("int"))
         .dropna()
         .distinct()
         .orderBy(F.xxhash64("host", "path", "blocked"))

@@ -7,14 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from gapwatch.llm.arrays import bounds_of, bytes_of, lists_of, ranges, texts_of
 
-# To Java's patterns, white space is just space, tab, LF, VT, FF and CR.
-WORD = r"\S+"
-
 _WORD_BYTES = bytes(not bytes([byte]).isspace() for byte in range(256))
 _TERM_BYTES = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
@@ -28,11 +23,6 @@ _GOLDEN, _MIX_1, _MIX_2 = np.array(
 )
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text column as an array; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Those of text `i` have the numbers `bounds[i]` to `bounds[i + 1]`.

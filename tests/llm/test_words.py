@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gapwatch.llm.arrays import bounded_slices
+from gapwatch.llm.columns import words_of
 from gapwatch.llm.term_counts import TermCounts
-from gapwatch.llm.words import Words, words_of
+from gapwatch.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, frame, words_in
 
 
