@@ -52,8 +52,8 @@ def secret_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the least id and the size of its class of near duplicates."""
-    return near_dedup.with_duplicate_classes(_texts(spark, data_dir)).drop("text")
+    """Per document, the least id of its class of near duplicates."""
+    return near_dedup.with_duplicate_classes(_texts(spark, data_dir)).select("doc_id", "class_id")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

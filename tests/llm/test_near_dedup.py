@@ -137,4 +137,5 @@ def test_clashing_columns_and_an_empty_table(spark):
 
 def test_the_query_matches_brute_force(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
-    assert_same_rows(queries.near_duplicate_classes(spark, sample_dir), brute_force(rows))
+    expected = [(doc_id, class_id) for doc_id, class_id, _ in brute_force(rows)]
+    assert_same_rows(queries.near_duplicate_classes(spark, sample_dir), expected)
