@@ -21,7 +21,8 @@ from gapwatch.llm.columns import named, packed, unpacked
 from gapwatch.operators.relational import skew_safe_join, with_positions
 from gapwatch.workspace import stored
 
-_BANDS = 1 << 14
+# The logarithms of the ranks are spread alike for any probability: no band gets over 1 in 8,192.
+_BANDS_PER_LOG_UNIT = 2048
 # The order of the sample, from coarse to fine. The last two only tell repeated rows apart.
 _ORDER = (("band",), ("rank", "task"), ("position",))
 
@@ -127,7 +128,7 @@ def _with_ranks(rows: DataFrame) -> DataFrame:
     probability = F.least(F.greatest(probability, F.lit(1e-15)), F.lit(1.0))
     random, rank = F.col("random"), F.col("rank")
     ranked = rows.withColumn("rank", random / (1 - random) * (1 - probability) / probability)
-    return ranked.withColumn("band", F.floor(_BANDS * (1 - 1 / (1 + rank))))
+    return ranked.withColumn("band", F.floor(_BANDS_PER_LOG_UNIT * F.log(rank + 1e-300)))
 
 
 def _sample_ends(ranked: DataFrame, plans: DataFrame) -> DataFrame:

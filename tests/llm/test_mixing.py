@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gapwatch.llm import queries
+from gapwatch.llm import mixing, queries
 from gapwatch.llm.mixing import cycling_weights, mix_sources, repeated
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, frame, text, words_in
@@ -73,6 +73,13 @@ def test_documents_are_included_in_proportion_to_their_preference(spark):
     assert repeated(mixed).select("doc_id", "copies").distinct().count() == 11_200
 
 
+@pytest.mark.parametrize("budget", [0.0, 1.0, 5000.0, 9999.0])
+def test_no_band_holds_much_of_a_source_whatever_is_left_to_sample(spark, budget):
+    plan = {"budget": F.lit(budget), "mass": F.lit(10_000.0), "preference": F.lit(1.0)}
+    ranked = mixing._with_ranks(spark.range(10_000).withColumns({**plan, "random": F.rand(0)}))
+    assert ranked.groupBy("band").count().where("count > 20").isEmpty()
+
+
 def test_repeated_rows_missing_weights_and_clashing_columns(spark):
     rows = [(None, "same", 10)] * 100 + [(1, None, 100), (2, None, None), (3, "unweighted", 100)]
     docs = frame(spark, rows, SIZED).withColumns({"rank": F.lit("x"), "target": F.lit("y")})
