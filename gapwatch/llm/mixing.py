@@ -23,8 +23,9 @@ from gapwatch.workspace import stored
 
 # The logarithms of the ranks are spread alike for any probability: no band gets over 1 in 8,192.
 _BANDS_PER_LOG_UNIT = 2048
+_BANDS_PER_ZONE = 256
 # The order of the sample, from coarse to fine. The last two only tell repeated rows apart.
-_ORDER = (("band",), ("rank", "task"), ("position",))
+_ORDER = (("zone",), ("band",), ("rank", "task"), ("position",))
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -123,12 +124,13 @@ def _level(sources: DataFrame, share: float) -> float:
 
 
 def _with_ranks(rows: DataFrame) -> DataFrame:
-    """Add the Pareto `rank`, which is 0 for a sure inclusion, and the `band` that it falls in."""
+    """Add the Pareto `rank`, which is 0 for a sure inclusion, and its `band` and `zone`."""
     probability = F.try_divide(F.col("budget") * F.col("preference"), F.col("mass"))
     probability = F.least(F.greatest(probability, F.lit(1e-15)), F.lit(1.0))
     random, rank = F.col("random"), F.col("rank")
     ranked = rows.withColumn("rank", random / (1 - random) * (1 - probability) / probability)
-    return ranked.withColumn("band", F.floor(_BANDS_PER_LOG_UNIT * F.log(rank + 1e-300)))
+    band = F.floor(_BANDS_PER_LOG_UNIT * F.log(rank + 1e-300))
+    return ranked.withColumns({"band": band, "zone": F.floor(band / _BANDS_PER_ZONE)})
 
 
 def _sample_ends(ranked: DataFrame, plans: DataFrame) -> DataFrame:
