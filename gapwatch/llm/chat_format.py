@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from gapwatch.llm import arrays, frames
 from gapwatch.llm.columns import named, text_or_empty
+from gapwatch.operators.relational import skew_safe_join
+from gapwatch.workspace import stored
 
 _SUMMARIES_PER_BATCH = 5000
 
@@ -81,10 +83,10 @@ def format_conversations(
     """Render rows of `conv_id`, `turn`, `role` and `text` as a `text` with the `loss` mask.
 
     `loss` lists the `start` and `end` of each trained role's text, in code points, end exclusive.
-    An ordinary conversation gives one row. An endless one is spread over tasks as a `part` for
-    every `turns_per_part` turn numbers, and a part is cut between turns into a `piece` for about
-    every `piece_bytes`. Its rows in the order of part and piece, put end to end, are the whole of
-    it.
+    An ordinary conversation gives one row, which is marked as `whole`. An endless one is spread
+    over tasks as a `part` for every `turns_per_part` turn numbers, and a part is cut between turns
+    into a `piece` for about every `piece_bytes`. Its rows in the order of part and piece, put end
+    to end, are all of it.
 
     A null role or text is empty. A null turn number comes first in part 0, and null ids make one
     conversation. Turns with one number all stay, ordered by role and text. Other columns are
@@ -92,8 +94,13 @@ def format_conversations(
     """
     part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
     content = {name: text_or_empty(name) for name in ("role", "text")}
+    # A struct equals another even if its field is null.
+    key = F.struct("conv_id")
+    rows = turns.select("conv_id", "turn", *named(key=key, part=part, **content))
+    endless = rows.where(F.col("turn") >= turns_per_part).select("key").distinct()
     in_order = (
-        turns.select("conv_id", "turn", *named(part=part, **content))
+        skew_safe_join(rows, stored(endless).withColumn("endless", F.lit(True)), ["key"], "left")
+        .drop("key")
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
     )
@@ -101,7 +108,7 @@ def format_conversations(
         in_order,
         lambda batches: (_assembled(*found, template) for found in _pieces(batches, piece_bytes)),
         f"conv_id {dict(in_order.dtypes)['conv_id']}, part bigint, piece bigint, text string,"
-        " loss array<struct<start: bigint, end: bigint>>",
+        " loss array<struct<start: bigint, end: bigint>>, whole boolean",
     )
 
 
@@ -109,13 +116,15 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
     """Parse rendered conversations and digest them, to prove that no turn or mask was garbled.
 
     Per `conv_id`: `n_turns`, `turns_sha256` (of role, line feed, text and line feed for each turn),
-    `loss_chars` and `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`. The
-    parts of a conversation stream through the digests one by one.
+    `loss_chars` and `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`. A
+    `whole` row is digested where it lies. Only the others are shuffled, and stream through their
+    conversation's digests one by one.
     """
     id_type = dict(formatted.dtypes)["conv_id"]
-    parts = formatted.select("conv_id", "part", "piece", "text", "loss")
+    rows = formatted.select("conv_id", "part", "piece", "text", "loss", "whole")
+    divided = rows.where(~F.col("whole")).repartition("conv_id")
     return frames.map_batches(
-        parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece"),
+        rows.where("whole").union(divided.sortWithinPartitions("conv_id", "part", "piece")),
         partial(_summaries, template=template),
         f"conv_id {id_type}, n_turns bigint, turns_sha256 string, loss_chars bigint,"
         " loss_sha256 string, formatted_chars bigint",
@@ -125,7 +134,10 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
 def _pieces(
     batches: frames.Batches, piece_bytes: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Regroup sorted turns into whole pieces: their turns, their bounds and their numbers."""
+    """Regroup sorted turns into finished pieces: their turns, their bounds and their numbers.
+
+    The numbers end with that of the piece to follow, which is 0 if a part has ended.
+    """
     unfinished: list[pa.RecordBatch] = []
     bytes_before_it = 0
     for batch in frames.text_slices(batches):
@@ -138,10 +150,10 @@ def _pieces(
         within_part = offsets[:-1] - offsets[parts[part]] + bytes_before_it * (part == 0)
         bounds = arrays.run_bounds(part, within_part // piece_bytes)
         if last := bounds[-2]:
-            yield turns[:last], bounds[:-1], within_part[bounds[:-2]] // piece_bytes
+            yield turns[:last], bounds[:-1], within_part[bounds[:-1]] // piece_bytes
         unfinished, bytes_before_it = [turns[last:]], within_part[last]
     for turns in unfinished:
-        yield turns, np.array([0, len(turns)]), np.array([bytes_before_it // piece_bytes])
+        yield turns, np.array([0, len(turns)]), np.array([bytes_before_it // piece_bytes, 0])
 
 
 def _assembled(
@@ -170,13 +182,15 @@ def _assembled(
     origin = positions[width * turn_bounds[arrays.owners(turn_bounds)[trained]]]
     text = width * trained + len(before_text)
     loss = arrays.structs_of(start=positions[text] - origin, end=positions[text + 1] - origin)
+    opening = turns.select(["conv_id", "part", "endless"]).take(turn_bounds[:-1])
     return pa.record_batch(
         {
-            "conv_id": turns["conv_id"].take(turn_bounds[:-1]),
-            "part": turns["part"].take(turn_bounds[:-1]),
-            "piece": pieces,
+            "conv_id": opening["conv_id"],
+            "part": opening["part"],
+            "piece": pieces[:-1],
             "text": arrays.texts_of(buffer, offsets[width * turn_bounds]),
             "loss": arrays.lists_of(loss, trained.searchsorted(turn_bounds)),
+            "whole": pc.and_(opening["endless"].is_null(), pieces[:-1] + pieces[1:] == 0),
         }
     )
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gapwatch.llm.chat_format import Template, format_conversations, read_back
+from gapwatch.workspace import stored
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, text
 
@@ -80,5 +81,16 @@ def test_a_crowd_of_turns_with_one_number_is_cut_into_bounded_pieces(spark):
     assert_same_rows(read_back(formatted).drop("formatted_chars"), digests(rows))
 
 
+def test_only_a_conversations_single_row_is_whole_wherever_the_rows_end_up(spark):
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    rows += [(conv_id, turn, "assistant", "c") for conv_id in (2, None) for turn in (0, 16)]
+    rows += [(3, turn, "assistant", str(turn) * 60) for turn in range(3)]
+    formatted = format_conversations(frame(spark, rows, TURNS), turns_per_part=16, piece_bytes=50)
+    expected = [(1, True), *[(2, False), (None, False)] * 2, *[(3, False)] * 3]
+    assert_same_rows(formatted.select("conv_id", "whole"), expected)
+    scattered = stored(formatted.repartition(5))
+    assert_same_rows(read_back(scattered).drop("formatted_chars"), digests(rows))
+
+
 def test_an_empty_table(spark):
     assert read_back(format_conversations(frame(spark, [], TURNS))).collect() == []
