@@ -7,7 +7,6 @@ in order of score (Nagata, 1994; Kudo, "Subword regularization", 2018).
 
 from __future__ import annotations
 
-import heapq
 from itertools import count
 
 import numpy as np
@@ -23,6 +22,8 @@ NO_DETOUR = (1 << 31) - 1
 
 _IMPOSSIBLE = -(1 << 60)
 _SPACE_MARK = "▁"
+# A step of array operations costs about as much as this many steps of a plain loop.
+_FEWEST_LANES = 24
 
 
 class Vocabulary:
@@ -97,7 +98,10 @@ class Lattice:
         self._forward = np.zeros(len(data), dtype=np.int64)
         self._best_length = np.zeros(len(data), dtype=np.int64)
         self._detour = np.zeros(len(data), dtype=np.int64)
-        self._run_forward()
+        longest_first = np.argsort(-np.diff(self._bounds))
+        for text in longest_first[:_FEWEST_LANES]:
+            self._forward_alone(text)
+        self._forward_in_lockstep(longest_first[_FEWEST_LANES:])
 
     def _matching_pieces(self, data: np.ndarray) -> np.ndarray:
         vocabulary = self._vocabulary
@@ -122,10 +126,26 @@ class Lattice:
         pieces[spelled, 0] = vocabulary.byte_ids[data[spelled]]
         return pieces
 
-    def _run_forward(self) -> None:
-        """Viterbi, one byte further in all texts at once. The longest texts come first."""
-        lengths = np.diff(self._bounds)
-        starts = self._bounds[np.argsort(-lengths)]
+    def _forward_alone(self, text: int) -> None:
+        """Viterbi, piece by piece, for a text that would outlast the others in lockstep."""
+        rows = slice(self._bounds[text], self._bounds[text + 1])
+        pieces = self._pieces[rows]
+        forward = [0] + [_IMPOSSIBLE] * len(pieces)
+        runner_up, best_length = forward.copy(), [0] * len(forward)
+        ends, columns = np.nonzero(pieces != self._vocabulary.no_piece)
+        gains = self._vocabulary.scores[pieces[ends, columns]]
+        for end, length, gain in zip(*map(memoryview, (ends + 1, columns + 1, gains)), strict=True):
+            total = forward[end - length] + gain
+            if total > forward[end]:
+                forward[end], runner_up[end], best_length[end] = total, forward[end], length
+            elif total > runner_up[end]:
+                runner_up[end] = total
+        self._forward[rows], self._best_length[rows] = forward[1:], best_length[1:]
+        self._detour[rows] = self._forward[rows] - runner_up[1:]
+
+    def _forward_in_lockstep(self, longest_first: np.ndarray) -> None:
+        """Viterbi, one byte further in all of these texts at once."""
+        starts, lengths = self._bounds[longest_first], np.diff(self._bounds)[longest_first]
         unfinished = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         recent = np.zeros((len(starts), 1), dtype=np.int64)
         for step, texts in enumerate(unfinished.tolist()):
@@ -156,7 +176,11 @@ class Lattice:
         )
 
     def n_best(self, text: int, n: int) -> list[tuple[int, list[int]]]:
-        """The scores and ids of up to `n` best paths through one text, by A* from its end."""
+        """The scores and ids of up to `n` best paths through one text, by A* from its end.
+
+        Every partial path can be completed to the very score that it promises, so the agenda never
+        needs more of them than there are paths left to find.
+        """
         rows = slice(self._bounds[text], self._bounds[text + 1])
         heuristic = [0, *self._forward[rows].tolist()]
         pieces, scores = self._pieces[rows], self._vocabulary.scores
@@ -164,8 +188,8 @@ class Lattice:
         # Of equally promising paths the one nearest the start goes on, so ties don't fan out.
         agenda = [(-heuristic[-1], len(pieces), next(serial), 0, None)]
         found = []
-        while agenda and len(found) < n:
-            _, position, _, score, path = heapq.heappop(agenda)
+        while agenda := sorted(agenda)[: n - len(found)]:
+            _, position, _, score, path = agenda.pop(0)
             if position == 0:
                 found.append((score, _unlinked(path)))
                 continue
@@ -173,7 +197,7 @@ class Lattice:
                 if piece != no_piece:
                     start, total = position - length, score + scores.item(piece)
                     promise = total + heuristic[start]
-                    heapq.heappush(agenda, (-promise, start, next(serial), total, (piece, path)))
+                    agenda.append((-promise, start, next(serial), total, (piece, path)))
         return found
 
 

@@ -6,6 +6,7 @@ import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from gapwatch.llm import queries
 from gapwatch.llm.inputs import PIECE_MODEL, tokenizer_file
 from gapwatch.llm.piece_encoding import decode, encode, segmentation
-from gapwatch.llm.piece_lattice import SCORE_UNIT, Vocabulary
+from gapwatch.llm.piece_lattice import SCORE_UNIT, Lattice, Vocabulary
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, text
 
@@ -68,6 +69,16 @@ def test_segmentations_are_the_n_best_and_all_spell_the_text(spark, model_path,
         assert row.round_trips
 
 
+def test_a_text_gets_the_same_paths_alone_and_among_many(model_path):
+    vocabulary, rng = Vocabulary(Path(model_path).read_bytes()), random.Random(0)
+    texts = pa.array(["".join(rng.choices("aeinx -é日𝄞", k=1 + n % 40)) for n in range(200)])
+    together = Lattice(texts, vocabulary)
+    for number, best in enumerate(together.best_paths()):
+        alone = Lattice(texts[number : number + 1], vocabulary)
+        assert alone.best_paths()[0] == best
+        assert alone.n_best(0, 5) == together.n_best(number, 5)
+
+
 def test_a_unigram_model_gives_the_librarys_own_n_best(spark, tmp_path):
     # A tiny model with made-up scores, written out in the library's protocol buffer format.
     def field(number: int, content: bytes) -> bytes:
@@ -94,6 +105,7 @@ def test_a_unigram_model_gives_the_librarys_own_n_best(spark, tmp_path):
 
 def test_long_and_repeated_rows_come_back_through_decoding(spark, model_path):
     rows = [(1, text(1, 900_000)), (2, "ab" * 10_000), (None, "twice"), (None, "twice"), (3, "")]
+    rows += [(4, "x" * 500_000)]
     encoded = encode(frame(spark, rows).withColumn("ids", F.lit("clash")), model_path)
     decoded = decode(encoded.withColumn("text", F.lit(0)), model_path)
     assert_same_rows(decoded.select("doc_id", "text"), rows)
