@@ -49,14 +49,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` now and cut their lineage, as a Parquet table in the shared folder.
 
     Unlike a checkpoint it is computed once, compressed and read by column, and Spark knows its
     size when it chooses a join. The shuffle files behind it are released as soon as it is written.
+    To keep the table beyond the application, name a new `path` for it.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stored')}/rows"
+    path = path or f"{scratch_folder(spark, 'stored')}/rows"
     with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
