@@ -7,12 +7,18 @@ and empty texts, null ids, repeated rows and empty tables are treated as each st
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.llm import mixing, near_dedup, queries, secret_scan, toxicity
 from gapwatch.llm.inputs import RANK_FILE, read_table, tokenizer_file
-from gapwatch.workspace import stored
+from gapwatch.llm.stages import run_stages
+from gapwatch.session import build_session
+from gapwatch.workspace import scratch_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,9 +69,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, writing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, writing each result as Parquet for the next.
+
+    The results go when the application ends, unless they are given a `folder`. A run that was
+    stopped then resumes with the first stage that it had not finished.
+    """
+    return run_stages(spark, STAGES, sf_dir, folder or scratch_folder(spark, "pipeline"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds documents and labels as Parquet")
+    parser.add_argument("--folder", required=True, help="gets the result of every stage")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gapwatch").setLevel(logging.INFO)
+    run(build_session("gapwatch corpus pipeline"), args.data_dir, folder=args.folder)
+
+
+if __name__ == "__main__":
+    main()
