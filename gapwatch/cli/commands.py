@@ -88,6 +88,8 @@ LIVE_JOBS = {
     "live-silences": live_silences,
     "live-notifications": live_notifications,
 }
+# Counts would take in a file's old rows a second time, and result files are always read again.
+_WITHOUT_OVERWRITTEN = (live_hourly_counts, live_notifications)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -103,12 +105,7 @@ def build_parser() -> ArgumentParser:
     for name, job in BATCH_JOBS.items():
         _add_command(commands.add_parser, name, job, _run_batch)
     for name, job in LIVE_JOBS.items():
-        _add_command(commands.add_parser, name, job, _run_live).add_argument(
-            "--every",
-            metavar="INTERVAL",
-            help="keep running with a batch every INTERVAL, such as '1 minute'; "
-            "without it the job catches up and stops",
-        )
+        _declare_live_options(_add_command(commands.add_parser, name, job, _run_live), job)
     query = commands.add_parser("query", help="Run a ready-made query over a folder of datasets.")
     queries = query.add_subparsers(required=True, metavar="QUERY")
     for name, function in all_queries().items():
@@ -131,6 +128,20 @@ def _add_command(
     return parser
 
 
+def _declare_live_options(parser: ArgumentParser, job: Callable[..., object]) -> None:
+    parser.add_argument(
+        "--every",
+        metavar="INTERVAL",
+        help="keep running with a batch every INTERVAL, such as '1 minute'; "
+        "without it the job catches up and stops",
+    )
+    parser.set_defaults(overwritten=False)
+    if job not in _WITHOUT_OVERWRITTEN:
+        parser.add_argument(
+            "--overwritten", action="store_true", help="read a log file again when it has changed"
+        )
+
+
 def _run_batch(spark: SparkSession, args: Namespace) -> None:
     args.function(**options.arguments(args.function, spark, args))
 

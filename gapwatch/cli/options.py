@@ -162,13 +162,16 @@ def _read(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
 
 def _follow(spark: SparkSession, args: Namespace, name: str) -> Stream:
     dataset, path = INPUT_DATASETS[name], getattr(args, name)
+    if args.parquet and args.overwritten:
+        raise ValueError("--overwritten is for text files; Parquet files need new names")
     if args.parquet:
         return datasets.file_reader(spark, live=True).schema(dataset.schema).parquet(path)
     if name == "documents":
         return feeds.follow_result_files(spark, path, args.folder)
+    record = f"{args.folder}/seen_by_{args.function.__name__}" if args.overwritten else None
     if name.endswith("_lines"):
-        return feeds.follow_delivered_lines(spark, path)
-    return feeds.follow_csv(spark, path, dataset, args.reading, _csv_options(args))
+        return feeds.follow_delivered_lines(spark, path, record)
+    return feeds.follow_csv(spark, path, dataset, args.reading, _csv_options(args), record)
 
 
 def _csv_options(args: Namespace) -> dict[str, str]:

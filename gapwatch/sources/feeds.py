@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,54 +30,75 @@ class Feed:
         return self.stream.sparkSession
 
 
-def follow_csv(
+def follow_files(
     spark: SparkSession,
     path: str,
     dataset: Dataset,
-    reading: Reading = Reading.FULL,
-    options: Mapping[str, str] | None = None,
+    read: Callable[[SparkSession, list[str]], DataFrame],
+    record: str | None = None,
+    pattern: str = "*",
 ) -> Feed:
-    """`read_csv` for files as they land, each under a new name."""
+    """The rows that `read` gives for the files below `path`, as they land.
 
-    def load(batch: DataFrame, _number: int) -> DataFrame:
-        if paths := raw_files.literal_paths(batch):
-            return read_csv(batch.sparkSession, paths, dataset, reading, options)
+    Only the names are streamed, so a large file is read in splits by many tasks. Each name is taken
+    once, unless there is a `record`: a folder, for this feed alone, that keeps the files' times of
+    writing. Then a file is read again, in full, whenever it has been written over.
+    """
+    if record:
+        files = _changed_files(spark, path, pattern, record)
+    else:
+        files = Feed(raw_files.listing(spark, path, live=True, pattern=pattern))
+
+    def load(batch: DataFrame, number: int) -> DataFrame:
+        if paths := raw_files.literal_paths(files.load(batch, number)):
+            return read(batch.sparkSession, paths)
         return no_rows(batch.sparkSession, dataset.schema)
 
-    return Feed(raw_files.listing(spark, path, live=True), load)
-
+    return Feed(files.stream, load)
 
-def follow_delivered_lines(spark: SparkSession, path: str) -> Feed:
-    """`read_delivered_lines` for files as they land, each under a new name.
 
-    Only the names are streamed, so a large file is read in splits by many tasks.
-    """
+def follow_csv(
+    spark: SparkSession,
+    path: str,
+    dataset: Dataset,
+    reading: Reading = Reading.FULL,
+    options: Mapping[str, str] | None = None,
+    record: str | None = None,
+) -> Feed:
+    """`follow_files` with `read_csv`."""
+    read = partial(read_csv, dataset=dataset, reading=reading, options=options)
+    return follow_files(spark, path, dataset, read, record)
 
-    def load(batch: DataFrame, _number: int) -> DataFrame:
-        if paths := raw_files.literal_paths(batch):
-            return raw_files.read_delivered_lines(batch.sparkSession, paths)
-        return no_rows(batch.sparkSession, CHECK_LOG_LINES.schema)
 
-    return Feed(raw_files.listing(spark, path, live=True), load)
+def follow_delivered_lines(spark: SparkSession, path: str, record: str | None = None) -> Feed:
+    """`follow_files` with `read_delivered_lines`."""
+    return follow_files(spark, path, CHECK_LOG_LINES, raw_files.read_delivered_lines, record)
 
 
 def follow_result_files(spark: SparkSession, path: str, folder: str) -> Feed:
-    """`read_result_files` for files as they land or are written over.
+    """`read_result_files` for files as they land or are written over, for the job in `folder`."""
 
-    A file stream never looks at a name twice. Here a clock drives the batches instead, and each
-    compares the folder's listing with the times of writing that are on record in `folder`.
-    """
+    def read(session: SparkSession, paths: list[str]) -> DataFrame:
+        return raw_files.read_result_files(session, path, only=paths)
+
+    record = f"{folder}/seen_results"
+    return follow_files(spark, path, RESULT_DOCUMENTS, read, record, raw_files.RESULT_FILES)
+
+
+def _changed_files(spark: SparkSession, path: str, pattern: str, record: str) -> Feed:
+    """A file stream never looks at a name twice, so a clock drives these listings instead."""
     schema = f"path string, modified_at timestamp, {BATCH_COLUMN}"
 
     def load(tick: DataFrame, number: int) -> DataFrame:
-        session = tick.sparkSession
-        seen = ChangeTable(KeyedTable(session, f"{folder}/seen_results", schema, "path"), ["path"])
-        present = raw_files.listing(session, path, pattern=raw_files.RESULT_FILES)
-        earlier = seen.read(only=F.col("batch") < number)
-        changed = checkpointed(present.join(earlier, present.columns, "left_anti"))
-        if not (paths := raw_files.literal_paths(changed)):
-            return no_rows(session, RESULT_DOCUMENTS.schema)
-        seen.update(changed, lambda _stored, files: files, number)
-        return raw_files.read_result_files(session, path, only=paths)
+        seen = ChangeTable(KeyedTable(tick.sparkSession, record, schema, "path"), ["path"])
+        present = raw_files.listing(tick.sparkSession, path, pattern=pattern)
+        # A replayed batch takes the same files again, and leaves what has changed to the next.
+        attempted = seen.read(only=F.col("batch") == number)
+        if not attempted.isEmpty():
+            return present.join(attempted, "path", "left_semi")
+        changed = checkpointed(present.join(seen.read(), present.columns, "left_anti"))
+        if not changed.isEmpty():
+            seen.update(changed, lambda _stored, files: files, number)
+        return changed
 
     return Feed(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), load)

@@ -67,6 +67,19 @@ def test_a_live_job_catches_up_with_csv_files(spark, run, files, folder):
     assert_same_rows(outbox.select("tbl_name", "trigger_status"), [("A", "NO_DATA")])
 
 
+def test_live_jobs_in_one_folder_each_follow_an_overwritten_log(spark, run, files, folder):
+    given = ("--log", files.log_path, "--watch-list", files.watch_list_path, "--folder", folder)
+    days = [date(2024, 3, 25), date(2024, 3, 26)]
+    for day in days:
+        Path(files.log_path).write_text(f"{awkward.LOG_HEADER}\nA,NO_DATA,{day} 07:00:00,,\n")
+        for job in ("live-first-alerts", "live-results"):
+            run(job, *given, "--overwritten")
+    outbox = spark.read.parquet(f"{folder}/first_alert_outbox")
+    results = spark.read.json(f"{folder}/live_results")
+    assert_same_rows(outbox.select("check_day", "tbl_name"), [(day, "A") for day in days])
+    assert_same_rows(results.select("check_day", "status"), [(day, "NO_DATA") for day in days])
+
+
 def test_the_checker_takes_its_tables_from_a_file(spark, run, awkward_dir, tmp_path, folder):
     specs = tmp_path / "tables.json"
     specs.write_text(json.dumps([{"name": "orders", "date_column": "o_orderdate"}]))

@@ -10,6 +10,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.jobs.outputs import document_quarantine, line_quarantine
@@ -19,6 +20,7 @@ from gapwatch.operators.documents import decode_documents
 from gapwatch.plans import sql
 from gapwatch.plans.defaults import END_OF_RUN_DAY
 from gapwatch.sources import feeds
+from gapwatch.sources.change_tables import ChangeTable
 from gapwatch.sources.datasets import (
     CHECK_LOG,
     CHECK_LOG_LINES,
@@ -182,6 +184,29 @@ def test_a_large_live_file_is_read_in_splits(spark, tmp_path, folder):
     assert line_quarantine(spark, folder, "live_checks").read().first().line_no == 302
 
 
+def test_a_log_that_is_written_over_while_the_job_is_down_loses_nothing(
+    spark, tmp_path, folder, monkeypatch
+):
+    log, update = tmp_path / "log.csv", ChangeTable.update
+
+    def notices(**hours: tuple[int, ...]) -> DataFrame:
+        lines = [f"A,{status},2024-03-25 {h:02}:00:00,," for status in hours for h in hours[status]]
+        log.write_text("\n".join([awkward.LOG_HEADER, *lines]))
+        feed = feeds.follow_csv(spark, str(log), CHECK_LOG, record=f"{folder}/seen")
+        return alerts.live_recovery_notices(feed, watch_list(spark, ("A", None)), folder).catch_up()
+
+    def stop_before_the_commit(changes: ChangeTable, *arguments: object) -> None:
+        update(changes, *arguments)
+        if changes.table.path.endswith("recovery_notices"):
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(ChangeTable, "update", stop_before_the_commit)
+        notices(NO_DATA=(7,))
+    notice = notices(NO_DATA=(6, 7), HAS_DATA=(9,)).first()
+    assert (notice.first_failed_at.hour, notice.recovered_at.hour) == (6, 9)
+
+
 def test_a_result_file_that_is_written_over_is_noticed(spark, tmp_path, folder):
     result = tmp_path / "sites" / "north" / "result.json"
     result.parent.mkdir(parents=True)
