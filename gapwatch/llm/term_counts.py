@@ -27,9 +27,13 @@ class TermCounts:
     def of(cls, texts: pa.Array) -> TermCounts:
         """Count terms. Those of a text come in ascending order, whatever its neighbours are."""
         words = Words.terms(texts)
-        terms = words.hashes().view(np.int64)
-        for own in np.split(terms, words.bounds[1:-1]):
+        return cls.of_hashes(words.hashes().view(np.int64), words.bounds)
+
+    @classmethod
+    def of_hashes(cls, terms: np.ndarray, bounds: np.ndarray) -> TermCounts:
+        """Count terms that are hashed already, sorting each text's in place."""
+        for own in np.split(terms, bounds[1:-1]):
             own.sort()
-        runs = arrays.run_bounds(terms, arrays.owners(words.bounds))
+        runs = arrays.run_bounds(terms, arrays.owners(bounds))
         counts = np.diff(runs).astype(np.int32)
-        return cls(terms[runs[:-1]], counts, runs.searchsorted(words.bounds), words.counts)
+        return cls(terms[runs[:-1]], counts, runs.searchsorted(bounds), np.diff(bounds))

@@ -4,6 +4,9 @@ Each category has a logistic model over the terms that a text contains and the p
 categories before it. In training those probabilities come from models that have not seen the
 example, so later links learn how far to trust earlier ones on new text.
 
+A term is a word or its *stem*, the first five characters (McNamee, Nicholas and Mayfield, 2009). In
+any language, stems pool the evidence of related words, and carry it over to forms without a label.
+
 Spark draws the sample and picks the telling terms. Only the sample's few occurrences of those terms
 are fitted in one process, and scoring is a single pass without a shuffle.
 """
@@ -45,6 +48,10 @@ _CATEGORY_EVIDENCE = 4.0
 # A term says more about a text that is shorter than the first length, down to the second.
 _ORDINARY_TERMS, _FEWEST_TERMS = 400, 40
 
+_STEM_CHARACTERS = 5
+# The hashes of words with one stem differ only in these bits. The stem's has all of them set.
+_ENDING = (1 << 24) - 1
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -56,8 +63,7 @@ class ClassifierChain:
 
     def probabilities(self, texts: pa.Array) -> dict[str, np.ndarray]:
         words = Words.terms(texts)
-        terms = words.hashes().view(np.int64)
-        features = _presence(terms, words.bounds, words.counts, self.vocabulary)
+        features = _presence(_hashed(words), words.bounds, words.counts, self.vocabulary)
         found = {}
         for category, link in zip(self.categories, self.links, strict=True):
             found[category] = link.probabilities(features)
@@ -140,22 +146,35 @@ def with_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.
     return scored.withColumn("rejected", F.col(names[-1]) > threshold)
 
 
+def _hashed(words: Words) -> np.ndarray:
+    stems = words.shortened(_STEM_CHARACTERS).hashes().view(np.int64)
+    return stems & ~_ENDING | words.hashes().view(np.int64) & _ENDING
+
+
+def _known(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """The positions of the words that are in the vocabulary, or whose stem is."""
+    related = np.flatnonzero(pc.is_in(words | _ENDING, pa.array(vocabulary | _ENDING)))
+    terms = np.stack([words[related], words[related] | _ENDING])
+    return related[np.isin(terms, vocabulary).any(axis=0)]
+
+
 def _distinct_examples(examples: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:
-    """A row per distinct text: its hash `key`, distinct `terms`, `length`, `flags` and `fold`."""
+    """A row per distinct text: its hash `key`, distinct `words`, `length`, `flags` and `fold`."""
 
-    def distinct_terms(batch: pa.RecordBatch) -> pa.StructArray:
-        counts = TermCounts.of(batch["text"])
-        terms = arrays.lists_of(counts.terms, counts.bounds)
-        return arrays.structs_of(terms=terms, length=counts.lengths)
+    def distinct_words(batch: pa.RecordBatch) -> pa.StructArray:
+        words = Words.terms(batch["text"])
+        counts = TermCounts.of_hashes(_hashed(words), words.bounds)
+        distinct = arrays.lists_of(counts.terms, counts.bounds)
+        return arrays.structs_of(words=distinct, length=counts.lengths)
 
     text = text_or_empty("text")
     flags = F.array(*(F.coalesce(F.col(name).cast("int"), F.lit(0)) for name in categories))
     rows = examples.select(*named(key=F.xxhash64(text), text=text, flags=flags))
     merged = F.array(*(F.max(F.col("flags")[number]) for number in range(len(categories))))
-    schema = "terms array<bigint>, length bigint"
+    schema = "words array<bigint>, length bigint"
     return (
-        frames.with_computed(rows, distinct_terms, schema, text=F.col("text"))
-        .groupBy("key", "terms", "length")
+        frames.with_computed(rows, distinct_words, schema, text=F.col("text"))
+        .groupBy("key", "words", "length")
         .agg(merged.alias("flags"))
         .withColumn("fold", F.pmod("key", F.lit(folds)))
     )
@@ -189,8 +208,9 @@ def _telling_terms(
         return F.coalesce(F.when(marked, F.try_divide(excess * excess, variance)), F.lit(0.0))
 
     scores = starmap(chi_squared, product(range(categories), range(folds + 1)))
+    terms = F.array_union("words", F.transform("words", lambda word: word.bitwiseOR(_ENDING)))
     chosen = (
-        sample.select(F.explode("terms").alias("term"), "fold", "flags")
+        sample.select(F.explode(terms).alias("term"), "fold", "flags")
         .groupBy("term")
         .agg(F.count("*").alias("texts"), *tallies.values())
         .where(F.col("texts") > 2)
@@ -208,34 +228,36 @@ def _telling_terms(
 def _training_rows(
     sample: DataFrame, vocabulary: np.ndarray, categories: int
 ) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The sample's features, flags and folds. Only terms of the vocabulary are collected."""
+    """The sample's features, flags and folds. Only words that have a weight are collected."""
 
-    def known_terms(batch: pa.RecordBatch) -> pa.StructArray:
-        terms, bounds = arrays.items_of(batch["terms"])
-        known = np.flatnonzero(pc.is_in(terms, pa.array(vocabulary)))
-        kept = arrays.lists_of(terms.take(known), known.searchsorted(bounds))
-        return arrays.structs_of(terms=kept)
+    def known_words(batch: pa.RecordBatch) -> pa.StructArray:
+        words, bounds = arrays.items_of(batch["words"])
+        known = _known(words.to_numpy(), vocabulary)
+        kept = arrays.lists_of(words.take(known), known.searchsorted(bounds))
+        return arrays.structs_of(words=kept)
 
-    schema = "terms array<bigint>"
-    rows = frames.with_computed(sample, known_terms, schema, None, terms=F.col("terms"))
+    schema = "words array<bigint>"
+    rows = frames.with_computed(sample, known_words, schema, None, words=F.col("words"))
     table = rows.toArrow().sort_by("key")
-    terms, bounds = arrays.items_of(table["terms"].combine_chunks())
+    words, bounds = arrays.items_of(table["words"].combine_chunks())
     flags = pc.list_flatten(table["flags"]).to_numpy().reshape(-1, categories)
-    features = _presence(terms.to_numpy(), bounds, table["length"].to_numpy(), vocabulary)
+    features = _presence(words.to_numpy(), bounds, table["length"].to_numpy(), vocabulary)
     return features, flags > 0, table["fold"].to_numpy()
 
 
 def _presence(
-    terms: np.ndarray, bounds: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray
+    words: np.ndarray, bounds: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray
 ) -> SparseRows:
     """A row per text, with at least 1 for each term of the vocabulary that it contains.
 
-    Length never takes a value below 1, so abuse can't be hidden in a great deal of harmless text.
+    A stem counts for more the more of the text's different words have it. Length never takes a
+    value below 1, so abuse can't be hidden in a great deal of harmless text.
     """
-    width = len(vocabulary)
+    width, known = len(vocabulary), _known(words, vocabulary)
+    text, word = np.unique([arrays.owners(known.searchsorted(bounds)), words[known]], axis=1)
+    terms = np.append(word, word | _ENDING)
     column = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    known = np.flatnonzero(column >= 0)
-    places = np.unique(arrays.owners(known.searchsorted(bounds)) * width + column[known])
+    places, forms = np.unique((np.tile(text, 2) * width + column)[column >= 0], return_counts=True)
     rows, columns = np.divmod(places, width)
-    emphasis = np.sqrt(_ORDINARY_TERMS / lengths.clip(_FEWEST_TERMS, _ORDINARY_TERMS))
-    return SparseRows(rows, columns, emphasis[rows], len(lengths), width)
+    density = forms * _ORDINARY_TERMS / lengths[rows].clip(_FEWEST_TERMS)
+    return SparseRows(rows, columns, np.sqrt(density.clip(1)), len(lengths), width)

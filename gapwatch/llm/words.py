@@ -17,6 +17,8 @@ _SPACE = pa.scalar(" ", pa.large_string())
 _NOTHING = pa.scalar("", pa.large_string())
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
+# The length of a UTF-8 character, by its first byte.
+_CHARACTER_BYTES = np.searchsorted([0, 0xC0, 0xE0, 0xF0], np.arange(256), "right")
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.array(
     [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64
@@ -69,6 +71,13 @@ class Words:
         """A text for each sequence of word numbers, with one space between its words."""
         return pc.binary_join(lists_of(self.strings(numbers), bounds), _SPACE)
 
+    def shortened(self, characters: int) -> Words:
+        """The same words, each cut after so many characters."""
+        cuts = starts = self.edges[::2]
+        for _ in range(characters):
+            cuts = np.minimum(cuts + _CHARACTER_BYTES.take(self.data.take(cuts)), self.edges[1::2])
+        return Words(self.data, np.column_stack([starts, cuts]).ravel(), self.bounds)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
         starts = self.edges[::2]

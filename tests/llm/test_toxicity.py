@@ -56,6 +56,18 @@ def test_a_link_that_only_memorises_earns_no_trust(spark):
     assert len(chain.vocabulary) > 30 and abs(chain.links[1].weights[-1]) < 1
 
 
+def test_forms_without_a_label_are_known_by_their_stem(spark):
+    def example(n: int) -> tuple[str, bool]:
+        # Each form occurs in one text only. The two stems part at their fifth character.
+        stem = "грюмз" if n % 10 == 0 else "грюмб"
+        return f"{text(n, 60)} {stem}{n}a {stem}{n}b", n % 10 == 0
+
+    schema = "text string, toxic boolean"
+    chain = train_chain(frame(spark, map(example, range(400)), schema), ["toxic"])
+    scored = with_toxicity(frame(spark, map(example, range(400, 500)), schema), chain)
+    assert all(row.rejected == row.toxic for row in scored.collect())
+
+
 def test_odd_rows_long_texts_and_clashing_columns(spark, chain):
     abusive_end = f"{text(1, 200_000)} idiot moron loser"
     rows = [*enumerate(ODD_TEXTS), (20, text(2, 200_000)), (None, abusive_end), (None, abusive_end)]

@@ -29,6 +29,14 @@ def test_words_are_the_runs_between_white_space_and_equal_ones_hash_alike(texts)
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected, strict=True)))
 
 
+@given(st.lists(st.text("ab é語𝄞", max_size=30), max_size=6), st.integers(1, 6))
+@settings(deadline=None)
+def test_words_are_shortened_by_characters_of_any_width(texts, characters):
+    words = Words.split(pa.array(texts, pa.string())).shortened(characters)
+    expected = [word[:characters] for text in texts for word in words_in(text)]
+    assert words.strings(np.arange(len(words))).to_pylist() == expected
+
+
 def test_every_byte_of_a_long_word_counts_in_its_place():
     variants = ["a" * at + "b" + "a" * (99 - at) for at in range(100)]
     assert len(set(Words.split(pa.array(variants)).hashes())) == 100
