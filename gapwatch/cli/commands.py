@@ -88,8 +88,6 @@ LIVE_JOBS = {
     "live-silences": live_silences,
     "live-notifications": live_notifications,
 }
-# Counts would take in a file's old rows a second time, and result files are always read again.
-_WITHOUT_OVERWRITTEN = (live_hourly_counts, live_notifications)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -136,7 +134,8 @@ def _declare_live_options(parser: ArgumentParser, job: Callable[..., object]) ->
         "without it the job catches up and stops",
     )
     parser.set_defaults(overwritten=False)
-    if job not in _WITHOUT_OVERWRITTEN:
+    # Result files are always read again.
+    if job is not live_notifications:
         parser.add_argument(
             "--overwritten", action="store_true", help="read a log file again when it has changed"
         )

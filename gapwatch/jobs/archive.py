@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.jobs.outputs import line_quarantine
 from gapwatch.operators import deliveries
-from gapwatch.operators.checks import CHECK_COLUMNS, CHECK_SCHEMA, is_check
+from gapwatch.operators.checks import CHECK_COLUMNS, CHECK_SCHEMA, check_digest, is_check
 from gapwatch.operators.relational import skew_safe_join
 from gapwatch.sources.tables import KeyedTable, Table
 from gapwatch.workspace import stored
@@ -71,8 +71,7 @@ def _archived(lines: DataFrame, day: date, versions: DataFrame, folder: str) ->
     archive, contents = archive_table(spark, folder), _content_table(spark, folder)
     numbers = versions.select("path", "version")
     records = skew_safe_join(_with_path(deliveries.log_records(lines)), numbers, ["path"])
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*CHECK_COLUMNS)), 256))
-    records = stored(records.withColumn("digest", digest))
+    records = stored(records.withColumn("digest", check_digest()))
 
     rejected = deliveries.lines_without_check(records)
     quarantine = line_quarantine(spark, folder, "log_archive")

@@ -86,6 +86,11 @@ def distinct_checks(checks: DataFrame) -> DataFrame:
     return checks.groupBy(*CHECK_COLUMNS).agg(F.count("*").alias("copies"))
 
 
+def check_digest() -> Column:
+    """A SHA-256 that two checks share if all their values are equal, null equalling null."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*CHECK_COLUMNS)), 256))
+
+
 def with_schema_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("schema_name", schema_of("tbl_name"))
 

@@ -20,10 +20,14 @@ from gapwatch.workspace import checkpointed
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream, and how to get the input's rows from one of its batches and that batch's number."""
+    """A stream, and how to get the input's rows from one of its batches and that batch's number.
+
+    A feed that `rereads` gives a file's old rows again whenever the file has changed.
+    """
 
     stream: DataFrame
     load: Callable[[DataFrame, int], DataFrame] = lambda batch, _number: batch
+    rereads: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -54,7 +58,7 @@ def follow_files(
             return read(batch.sparkSession, paths)
         return no_rows(batch.sparkSession, dataset.schema)
 
-    return Feed(files.stream, load)
+    return Feed(files.stream, load, rereads=bool(record))
 
 
 def follow_csv(

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from gapwatch.functions.statuses import HAS_DATA, KNOWN_STATUSES, has_status
 from gapwatch.functions.times import moment_literal
 from gapwatch.operators import activity, verdicts
-from gapwatch.operators.checks import OWN_SCHEDULE, parse_checks, with_schema_name
+from gapwatch.operators.checks import OWN_SCHEDULE, check_digest, parse_checks, with_schema_name
 from gapwatch.operators.relational import reduce_by, unpacked
 from gapwatch.operators.watch_list import only_watched, watched_names
 from gapwatch.sources.change_tables import BATCH_COLUMN, ChangeTable
 from gapwatch.sources.tables import BUCKETS, KeyedTable, Table
 from gapwatch.streaming.running import LiveJob, Reloadable, Stream, as_feed, current, each_batch
+from gapwatch.workspace import cached, checkpointed
 
 
 def live_status_board(
@@ -62,8 +63,11 @@ def live_hourly_counts(log: Stream, folder: str) -> LiveJob:
     """Keep the number of checks per schema, clock hour and status.
 
     A batch adds to the totals as they were before it, so one that is replayed counts nothing twice.
+    If the feed rereads files, a check counts as often as any one batch has held it.
     """
     feed = as_feed(log)
+    seen_schema = f"digest binary, copies bigint, check_day date, {BATCH_COLUMN}"
+    seen = Table(feed.spark, f"{folder}/hourly_counts_seen", seen_schema)
     schema = (
         "schema_name string, hour_start timestamp_ntz, checks bigint, has_data bigint, "
         f"no_data bigint, error_data bigint, other bigint, check_day date, {BATCH_COLUMN}"
@@ -81,13 +85,27 @@ def live_hourly_counts(log: Stream, folder: str) -> LiveJob:
         return stored.unionByName(new).groupBy(*keys).agg(*sums)
 
     def update(rows: DataFrame, batch: int) -> None:
-        checks = with_schema_name(parse_checks(rows)).withColumn("hour_start", hour_start)
+        checks = parse_checks(rows)
+        if feed.rereads:
+            checks = _unseen_checks(checks, seen, batch)
+        checks = with_schema_name(checks).withColumn("hour_start", hour_start)
         new = checks.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
         totals.update(new, added, batch)
 
     return LiveJob(each_batch(feed, update, totals.table.path), totals.read)
 
 
+def _unseen_checks(checks: DataFrame, seen: Table, batch: int) -> DataFrame:
+    """The copies of each check beyond those that earlier batches had, which are then `seen` too."""
+    identity = ["tbl_name", "status", "check_day", "check_time", check_digest().alias("digest")]
+    with cached(checks.groupBy(*identity).agg(F.count("*").alias("copies"))) as held:
+        earlier = seen.read(held).where(F.col("batch") < batch)
+        before = earlier.groupBy("digest").agg(F.max("copies").alias("before"))
+        gains = checkpointed(held.join(before, "digest", "left").fillna(0).where("copies > before"))
+    seen.append(gains.withColumn("batch", F.lit(batch).cast("bigint")))
+    return gains.withColumn("copy", F.explode(F.sequence(F.col("before") + 1, "copies")))
+
+
 def live_silences(
     log: Stream,
     watch_list: Reloadable,

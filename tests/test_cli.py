@@ -74,10 +74,13 @@ def test_live_jobs_in_one_folder_each_follow_an_overwritten_log(spark, run, file
         Path(files.log_path).write_text(f"{awkward.LOG_HEADER}\nA,NO_DATA,{day} 07:00:00,,\n")
         for job in ("live-first-alerts", "live-results"):
             run(job, *given, "--overwritten")
+        run("live-hourly-counts", "--log", files.log_path, "--folder", folder, "--overwritten")
     outbox = spark.read.parquet(f"{folder}/first_alert_outbox")
     results = spark.read.json(f"{folder}/live_results")
     assert_same_rows(outbox.select("check_day", "tbl_name"), [(day, "A") for day in days])
     assert_same_rows(results.select("check_day", "status"), [(day, "NO_DATA") for day in days])
+    counts = spark.read.parquet(f"{folder}/hourly_counts")
+    assert_same_rows(counts.select("check_day", "checks"), [(day, 1) for day in days])
 
 
 def test_the_checker_takes_its_tables_from_a_file(spark, run, awkward_dir, tmp_path, folder):

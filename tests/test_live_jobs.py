@@ -207,6 +207,31 @@ def test_a_log_that_is_written_over_while_the_job_is_down_loses_nothing(
     assert (notice.first_failed_at.hour, notice.recovered_at.hour) == (6, 9)
 
 
+def test_hourly_counts_take_only_what_a_log_that_is_written_over_has_gained(
+    spark, tmp_path, folder, monkeypatch
+):
+    log, update = tmp_path / "log.csv", ChangeTable.update
+
+    def counts(*hours: int) -> dict[int, int]:
+        lines = [f"S.A,NO_DATA,2024-03-25 {hour:02}:00:00,," for hour in hours]
+        log.write_text("\n".join([awkward.LOG_HEADER, *lines]))
+        feed = feeds.follow_csv(spark, str(log), CHECK_LOG, record=f"{folder}/seen")
+        totals = monitoring.live_hourly_counts(feed, folder).catch_up()
+        return {row.hour_start.hour: row.no_data for row in totals.collect()}
+
+    def stop_before_the_totals(changes: ChangeTable, *arguments: object) -> None:
+        if changes.table.path.endswith("hourly_counts"):
+            raise RuntimeError("stopped")
+        update(changes, *arguments)
+
+    assert counts(7, 7, 8) == {7: 2, 8: 1}
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(ChangeTable, "update", stop_before_the_totals)
+        counts(7, 7, 8, 8, 9)
+    assert counts(7, 7, 8, 8, 9) == {7: 2, 8: 2, 9: 1}
+    assert counts(8, 10) == {7: 2, 8: 2, 9: 1, 10: 1}
+
+
 def test_a_result_file_that_is_written_over_is_noticed(spark, tmp_path, folder):
     result = tmp_path / "sites" / "north" / "result.json"
     result.parent.mkdir(parents=True)
