@@ -64,31 +64,37 @@ Span = tuple[str, int, int]
 
 @dataclass(frozen=True)
 class Scanner:
-    """Reports known forms of secrets, and long strings with few characters per token."""
+    """Reports known forms of secrets, and long strings with few characters per token.
+
+    An assignment's span is its value or, with `whole_assignments`, runs from its keyword on.
+    """
 
     vocabulary: bytes
     shortest_random: int = 20
     characters_per_token: float = 2.0
+    whole_assignments: bool = False
 
     @classmethod
-    def from_file(cls, path: str, **limits: float) -> Scanner:
+    def from_file(cls, path: str, **settings: float | bool) -> Scanner:
         """Use a tiktoken rank file, which only this process has to be able to open."""
-        return cls(Path(path).read_bytes(), **limits)
+        return cls(Path(path).read_bytes(), **settings)
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
         """The position, text and ordered secrets of each text that has any."""
         candidate = re.compile(f"{_KEY_CHARACTER}{{{self.shortest_random},}}={{0,2}}")
+        group = 0 if self.whole_assignments else 1
         # One pass of a compiled automaton spares most texts the way into Python.
         anything = "|".join(form.pattern for form in (*_PATTERNS.values(), candidate))
         for row in np.flatnonzero(pc.match_substring_regex(texts, anything)).tolist():
             text = texts[row].as_py()
-            spans = [
-                (kind, *match.span(1))
+            matches = [
+                (kind, match)
                 for kind, pattern in _PATTERNS.items()
                 for match in pattern.finditer(text)
                 if len(match[1]) >= _SHORTEST_SECRET
             ]
-            known = {span[1:] for span in spans}
+            spans = [(kind, *match.span(group)) for kind, match in matches]
+            known = {match.span(1) for _, match in matches}
             spans += [
                 ("random", *match.span())
                 for match in candidate.finditer(text)
@@ -109,8 +115,8 @@ class Scanner:
 def with_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each secret in the whole of `text`.
 
-    Positions count code points from 0, end exclusive. An assignment's span is its value. Spans of
-    different kinds may overlap; they are ordered by start, and then as in `KINDS`.
+    Positions count code points from 0, end exclusive. Spans of different kinds may overlap; they
+    are ordered by start, and then as in `KINDS`.
 
     A null or empty text has none. Rows are scanned one by one, so repeated rows stay and an empty
     table gives an empty one. Other columns are passed on, but one named `secrets` is replaced.

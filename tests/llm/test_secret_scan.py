@@ -34,7 +34,7 @@ def known_forms(body: str) -> list[tuple]:
         ("hex", re.finditer("[0-9a-f]+", body), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, matches, group, shortest in forms
         for match in matches
         if len(match[group]) >= shortest
@@ -67,6 +67,13 @@ def test_the_query_matches_brute_force_on_tangled_texts(spark, tmp_path):
     assert all(any(row[name] for row in found) for name in ("n_access", "n_hex", "n_random"))
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = [f'é token = "{"0a" * 20}"', f"secret: {RANDOM_KEY}", "password=short"]
+    frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans")
+    assert_same_rows(found, [(0, "assign:2:51,hex:11:51"), (1, "assign:0:32"), (2, "")])
+
+
 @pytest.mark.parametrize("signs", ["", "+/", "_-"])
 def test_random_keys_are_exposed_by_their_tokens(scanner, signs):
     rng, alphabet = random.Random(1), string.ascii_letters + string.digits + signs
