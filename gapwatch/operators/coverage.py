@@ -92,7 +92,9 @@ def unlisted_tables(checks: DataFrame, watch_list: DataFrame) -> DataFrame:
     spellings = names.groupBy(folded_name("tbl_name").alias("folded")).agg(
         F.min("tbl_name").alias("likely_name")
     )
-    unlisted = logged.join(names, "tbl_name", "left_anti")
+    # Spark would move an anti join below the reduction, and sort a table's checks in one task.
+    flagged = logged.join(names.withColumn("watched", F.lit(True)), "tbl_name", "left")
+    unlisted = flagged.where(F.col("watched").isNull()).drop("watched")
     folded = unlisted.withColumn("folded", folded_name("tbl_name"))
     return skew_safe_join(folded, spellings, ["folded"], "left").drop("folded")
 

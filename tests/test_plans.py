@@ -112,3 +112,8 @@ def test_a_table_with_a_third_of_the_log_is_split_in_joins(large, join):
     joined = join(parse_checks(log), watch_list)
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan(joined)
+
+
+def test_checks_are_counted_before_unwatched_tables_are_looked_for(spark, awkward_dir):
+    text = plan(all_queries()["unwatched_tables"](spark, awkward_dir))
+    assert "Join" not in text[text.index("partial_count") :]
