@@ -13,12 +13,12 @@ from gapwatch.jobs.outputs import line_quarantine
 from gapwatch.operators import deliveries, merges, verdicts
 from gapwatch.operators.checks import TABLE_DAY, is_check, parse_checks
 from gapwatch.period import Period
-from gapwatch.sources.tables import KeyedTable, Table
+from gapwatch.sources.tables import KeyedTable, RangedTable, Table
 from gapwatch.workspace import cached, checkpointed
 
 
 def merged_log_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/merged_log", merges.MERGED_LOG_SCHEMA)
+    return RangedTable(spark, f"{folder}/merged_log", merges.MERGED_LOG_SCHEMA)
 
 
 def status_table(spark: SparkSession, folder: str) -> Table:

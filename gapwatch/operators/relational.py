@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from gapwatch.functions.times import newest_first
 from gapwatch.period import Period
 
+ROWS_PER_RANGE = 300_000
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters read it instead of computing it again.
@@ -75,6 +78,18 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows into ranges of about `ROWS_PER_RANGE`, to group them by nearly unique keys.
+
+    Combining such rows on the map side saves next to nothing, but holds or spills a whole split.
+    After this, grouping by the `keys` or more takes no further shuffle, and a larger input makes
+    more tasks instead of larger ones. Only rows that agree in every key have to share a task. The
+    price is two more scans: one to count the rows, right away, and one to choose the bounds.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(cores, math.ceil(rows.count() / ROWS_PER_RANGE)), *keys)
+
+
 def sliced_join(
     left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = 500
 ) -> DataFrame:

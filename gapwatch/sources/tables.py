@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.sources.datasets import no_rows
 from gapwatch.sources.folders import Folder
-from gapwatch.workspace import cached, session_setting
+from gapwatch.workspace import cached, session_setting, small_splits
 
 logger = logging.getLogger(__name__)
 
@@ -225,6 +225,17 @@ class RowPerDayTable(Table):
         return rows.repartition(self.spark.sparkContext.defaultParallelism, day_number)
 
 
+class RangedTable(Table):
+    """A large table whose rows come in ranges led by `check_day`, and are written as they lie."""
+
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        with small_splits(self.spark):
+            super()._write(rows, mode)
+
+
 class KeyedTable(Table):
     """A table without a date to go by, partitioned into buckets by a hash of `key`.
 

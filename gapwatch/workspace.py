@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from gapwatch.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,6 +75,15 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files in splits of 16 MB for the actions inside the block.
+
+    A sort or a wide shuffle holds its whole split in memory, where a log is some fifteen times as
+    large as in Parquet.
+    """
+    return session_setting(spark, _SPLIT_SIZE_SETTING, "16m")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lost blocks are recomputed from lineage."""
