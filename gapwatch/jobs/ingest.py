@@ -15,7 +15,7 @@ from gapwatch.operators import checks, deliveries, exports
 from gapwatch.operators.checks import CHECK_SCHEMA
 from gapwatch.operators.documents import decode_documents
 from gapwatch.period import Period
-from gapwatch.sources.tables import Table
+from gapwatch.sources.tables import RangedTable, Table
 from gapwatch.workspace import cached
 
 
@@ -43,7 +43,7 @@ def exported_check_table(spark: SparkSession, folder: str) -> Table:
 
 def day_store(spark: SparkSession, folder: str) -> Table:
     """The log's distinct checks by day. What `read` returns is a frame of checks."""
-    return Table(spark, f"{folder}/checks", f"{CHECK_SCHEMA}, copies bigint")
+    return RangedTable(spark, f"{folder}/checks", f"{CHECK_SCHEMA}, copies bigint")
 
 
 def row_quarantine(spark: SparkSession, folder: str, name: str) -> Table:
@@ -111,16 +111,11 @@ def load_log(log: DataFrame, folder: str, period: Period | None = None) -> DataF
     store = day_store(spark, folder)
     rows = log if period is None else checks.logged_in(log, period)
     row_quarantine(spark, folder, "checks").top_up(checks.rejected_rows(rows))
-    distinct = checks.distinct_checks(checks.parse_checks(rows))
+    parsed = checks.parse_checks(rows)
     if period is not None:
-        store.replace(distinct, period.days())
+        store.replace(checks.distinct_checks(parsed), period.days())
         return store.read(period.days())
-
-    def most_copies(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new).groupBy(*checks.CHECK_COLUMNS)
-        return both.agg(F.max("copies").alias("copies"))
-
-    store.merge(distinct, most_copies)
+    store.merge(parsed, lambda stored, new: checks.distinct_checks(new, earlier=stored))
     return store.read()
 
 

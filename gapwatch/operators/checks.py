@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gapwatch.functions.reuse import built_once
 from gapwatch.functions.text import schema_of
 from gapwatch.functions.times import parse_check_time
-from gapwatch.operators.relational import computed_once
+from gapwatch.operators.relational import computed_once, in_ranges
 from gapwatch.period import Period
 
 OWN_SCHEDULE = "data_non_exists_time"
@@ -81,9 +81,17 @@ def rejected_rows(log: DataFrame) -> DataFrame:
     return rejected.select(*log.columns, why_no_check().alias("reason"))
 
 
-def distinct_checks(checks: DataFrame) -> DataFrame:
-    """Each check once, with the number of its `copies`."""
-    return checks.groupBy(*CHECK_COLUMNS).agg(F.count("*").alias("copies"))
+def distinct_checks(checks: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each check once, with the number of its `copies`, in sorted ranges of days and names.
+
+    The checks of an `earlier` result are kept, and one on both sides has the greater number.
+    """
+    rows = checks.select(*CHECK_COLUMNS, F.lit(None).cast("bigint").alias("copies"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    copies = F.greatest(F.count_if(F.col("copies").isNull()), F.max("copies"))
+    distinct = in_ranges(rows, CHECK_COLUMNS).groupBy(*CHECK_COLUMNS).agg(copies.alias("copies"))
+    return distinct.sortWithinPartitions("check_day", "tbl_name")
 
 
 def check_digest() -> Column:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from gapwatch.jobs import late_deliveries
+from gapwatch.jobs import ingest, late_deliveries
 from gapwatch.operators import relational
 from gapwatch.workspace import stored
 from tests.builders import delivered
@@ -57,3 +57,9 @@ def test_the_merged_log_is_not_shuffled_again_to_be_written(spark, hot_log, shuf
     merged = late_deliveries.merge_into_log(lines, folder).groupBy("note", "origin").count()
     assert_same_rows(merged, [("old", "stored", 5999), ("new", "both", 1)])
     assert shuffles[late_deliveries.merged_log_table(spark, folder).path] == [1, 0]
+
+
+def test_the_day_store_is_counted_and_written_in_one_shuffle(spark, hot_log, shuffles, folder):
+    loaded = ingest.load_log(hot_log.union(hot_log.where("tbl_name = 'S.T1'")), folder)
+    assert_same_rows(loaded.groupBy("copies").count(), [(1, 5960), (2, 40)])
+    assert shuffles[ingest.day_store(spark, folder).path] == [1]
