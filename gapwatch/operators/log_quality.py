@@ -10,15 +10,16 @@ from gapwatch.functions.text import normalised_note, note_outline, trimmed
 from gapwatch.functions.times import parse_check_time
 from gapwatch.operators.checks import is_check, with_schema_name
 from gapwatch.operators.deliveries import fingerprint, is_broken, log_records
-from gapwatch.operators.relational import skew_safe_join
+from gapwatch.operators.relational import in_ranges, skew_safe_join
 from gapwatch.workspace import checkpointed
 
 
 def defects_by_schema(log: DataFrame) -> DataFrame:
     """Per schema, counts of the rows that the alert jobs would drop or misread.
 
-    One scan is rolled up step by step: equal rows, then times, tables and schemas. Every step
-    combines on the map side, so neither a hot table nor a heap of copies reaches a single task.
+    The log is shuffled once, into ranges of names and times, and rolled up step by step: equal
+    rows, then times, tables and schemas. A hot table spans many ranges. Rows without a name or a
+    valid time can't conflict, so they are spread further by their content.
     """
 
     def total(count: str, where: Column) -> Column:
@@ -27,10 +28,14 @@ def defects_by_schema(log: DataFrame) -> DataFrame:
     name, status = F.col("tbl_name"), F.col("status")
     # Statuses are compared by hash, because a minimum over text would have Spark sort the log.
     status_hash = F.when(status.isNotNull(), F.xxhash64(status))
+    valid = parse_check_time(F.col("check_date")).isNotNull()
+    salted = log.withColumn("salt", F.when(name.isNull() | ~valid, F.xxhash64(*log.columns)))
+    moment = ["tbl_name", "check_date", "salt"]
     times = (
-        log.groupBy(*log.columns)
+        in_ranges(salted, moment)
+        .groupBy(*salted.columns)
         .agg(F.count("*").alias("copies"))
-        .groupBy("tbl_name", "check_date")
+        .groupBy(*moment)
         .agg(
             F.sum("copies").alias("log_rows"),
             total("copies", status.isNull()).alias("null_statuses"),
@@ -38,7 +43,7 @@ def defects_by_schema(log: DataFrame) -> DataFrame:
             F.sum(F.col("copies") - 1).alias("repeated_rows"),
             (F.min(status_hash) != F.max(status_hash)).alias("conflicting"),
         )
-        .withColumn("valid", parse_check_time(F.col("check_date")).isNotNull())
+        .withColumn("valid", valid)
     )
     counts = {
         "log_rows": F.sum("log_rows"),

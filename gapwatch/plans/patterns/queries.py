@@ -10,12 +10,13 @@ from gapwatch.period import Period
 from gapwatch.plans.defaults import HISTORY
 from gapwatch.plans.inputs import checks_and_list, read_checks
 from gapwatch.sources.datasets import CHECK_LOG, CHECK_LOG_LINES
-from gapwatch.workspace import scratch_folder
+from gapwatch.workspace import scratch_folder, small_splits, stored
 
 
 def check_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per schema, the defects of the log that the alert jobs silently drop or misread."""
-    return log_quality.defects_by_schema(CHECK_LOG.read(spark, data_dir))
+    with small_splits(spark):
+        return stored(log_quality.defects_by_schema(CHECK_LOG.read(spark, data_dir)))
 
 
 def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

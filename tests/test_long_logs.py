@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from gapwatch.jobs import ingest, late_deliveries
-from gapwatch.operators import relational
+from gapwatch.operators import log_quality, relational
 from gapwatch.workspace import stored
 from tests.builders import delivered
 from tests.comparing import assert_same_rows
@@ -63,3 +65,17 @@ def test_the_day_store_is_counted_and_written_in_one_shuffle(spark, hot_log, shu
     loaded = ingest.load_log(hot_log.union(hot_log.where("tbl_name = 'S.T1'")), folder)
     assert_same_rows(loaded.groupBy("copies").count(), [(1, 5960), (2, 40)])
     assert shuffles[ingest.day_store(spark, folder).path] == [1]
+
+
+def test_the_profile_groups_ranges_of_the_log_and_never_a_whole_split(hot_log):
+    # These defects are made up for the test.
+    some = hot_log.where("tbl_name = 'S.T1'")
+    conflicting = some.withColumn("status", F.lit("HAS_DATA"))
+    undated = some.withColumns({"note": F.col("check_date"), "check_date": F.lit("never")})
+    rows = hot_log.union(conflicting).union(undated).union(undated)
+    profile = log_quality.defects_by_schema(rows)
+    text = plan(profile)
+    assert "Aggregate" not in text[text.rindex("Exchange") :]
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Broadcast", text)
+    assert text.count("Exchange") == 3
+    assert_same_rows(profile, [("S", 6120, 100, 80, 0, 0, 0, 40, 40)])
