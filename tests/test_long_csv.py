@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gapwatch.functions.csv_fields import Reading
 from gapwatch.jobs import daily, mixed_files
 from gapwatch.jobs.inputs import AlertInputs
+from gapwatch.jobs.outputs import Envelope, audit_table
 from gapwatch.sources.datasets import CHECK_LOG
 from gapwatch.sources.header_csv import read_csv
 from tests.awkward import LOG_HEADER
@@ -84,6 +85,25 @@ def test_the_check_stage_judges_a_long_file(eager_spark, long_inputs, folder):
     assert (result.status, result.no_data_tables) == ("NO_DATA", TABLES[::2])
 
 
+def test_the_text_alert_judges_a_long_file_in_many_tasks(
+    eager_spark, long_inputs, folder, monkeypatch
+):
+    read_log, tasks = AlertInputs.read_log, []
+
+    def counting_tasks(inputs, session):
+        log = read_log(inputs, session)
+        tasks.append(log.rdd.getNumPartitions())
+        return log
+
+    monkeypatch.setattr(AlertInputs, "read_log", counting_tasks)
+    envelope = Envelope("from@example.com", "to@example.com")
+    mail = daily.run_text_alert(eager_spark, DAY, long_inputs, folder, envelope).first()
+    assert [line for line in mail.body.split("\n") if line.startswith("S.")] == TABLES[::2]
+    decisions = audit_table(eager_spark, folder).read().groupBy("verdict").count()
+    assert_same_rows(decisions, [("MATCH", 500), ("UNMATCH", 500)])
+    assert min(tasks) > 1
+
+
 @pytest.mark.parametrize(
     ("line_end", "lines_per_block", "reading", "options"),
     [
