@@ -5,8 +5,8 @@ Here the file is read as plain lines, in blocks. Each block reports how it would
 and a running sum over the reports settles which case holds. The blocks are then cut at the ends of
 records, which are the line feeds outside quotes, and Spark parses each record.
 
-That takes two shuffles and many times the work of a plain read, so it is kept for files of more
-bytes than the session's `LONG_FILE_SETTING`, by default `LONG_FILE_BYTES`.
+That takes two shuffles and several times the work of a plain read, so it is kept for files that
+don't fit into one of Spark's own splits; see `long_file_bytes`.
 """
 
 from __future__ import annotations
@@ -25,12 +25,13 @@ from pyspark.sql.types import StructType
 from gapwatch.functions import csv_fields
 from gapwatch.sources.folders import Folder
 from gapwatch.sources.raw_files import literal_path
+from gapwatch.workspace import split_bytes
 
 logger = logging.getLogger(__name__)
 
 LONG_FILE_SETTING = "spark.gapwatch.csv.longFileBytes"
-LONG_FILE_BYTES = 512 << 20
 LINES_PER_BLOCK = 5_000
+LINES_PER_TAIL = 50
 
 _BYTES_PER_TASK = 32 << 20
 _HEADER_BYTES = 64 << 10
@@ -78,13 +79,20 @@ def split_long_files(
     return rows
 
 
+def long_file_bytes(spark: SparkSession) -> int:
+    """The length above which a file is split: `LONG_FILE_SETTING`, or else Spark's split size.
+
+    However small the splits, a file that one task would parse anyway isn't worth the shuffles.
+    """
+    return int(spark.conf.get(LONG_FILE_SETTING, str(max(split_bytes(spark), _BYTES_PER_TASK))))
+
+
 def _long_files(
     spark: SparkSession, path: str | list[str], options: Mapping[str, str]
 ) -> list[Row]:
     """The `path`, `length` and `uri` of each file that is too long for one task. None is opened."""
-    limit = int(spark.conf.get(LONG_FILE_SETTING, str(LONG_FILE_BYTES)))
     files = spark.read.options(**options).load(path, "binaryFile")
-    long_files = files.where(F.col("_metadata.file_size") > limit)
+    long_files = files.where(F.col("_metadata.file_size") > long_file_bytes(spark))
     return long_files.select("path", "length", F.col("_metadata.file_path").alias("uri")).collect()
 
 
@@ -112,6 +120,10 @@ def _parsed(
     if line_end == "\r\n":
         written = F.regexp_replace("record", r"\r\z", "")
         plain = written if "linesep" in options else F.regexp_replace(written, line_end, "\n")
+    else:
+        # Without the line feed after it, a quoted last field would lose its NUL characters.
+        plain = F.when(plain.endswith('"'), F.concat(plain, F.lit(line_end))).otherwise(plain)
+        options = {**options, "linesep": line_end}
     # Behind a generator, a record is parsed once however many filters mention its fields.
     parsed = F.explode(F.array(F.from_csv(plain, schema.toDDL(), options)))
     rows, fields = records.where(written != "").withColumn("fields", parsed), F.col("fields")
@@ -169,13 +181,17 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     """Whether each block begins `in_quotes`, and how many blocks before it have a record boundary.
 
     A block either ends alike however it begins, or passes its beginning on, as it is or flipped.
+    If its last lines end alike however they begin, the rest of it needn't be searched.
     """
     text = F.col("text")
+    tail = F.substring_index(text, "\n", -LINES_PER_TAIL - 1)
+    tail_opens = csv_fields.ends_in_quotes(tail)
+    by_tail = F.when(tail_opens == csv_fields.ends_in_quotes(_reopened(tail)), tail_opens)
     reports = blocks.select(
         *_BLOCK,
         F.octet_length(text).alias("size"),
-        csv_fields.ends_in_quotes(text).alias("opens"),
-        csv_fields.ends_in_quotes(_reopened(text)).alias("leaves_open"),
+        F.coalesce(by_tail, csv_fields.ends_in_quotes(text)).alias("opens"),
+        F.coalesce(by_tail, csv_fields.ends_in_quotes(_reopened(text))).alias("leaves_open"),
         csv_fields.has_whole_record(_reopened(text)).alias("ends_open_record"),
     )
     in_file = Window.partitionBy("file").orderBy("block")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from gapwatch.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPLIT_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,6 +77,12 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that the session gives to one task."""
+    size = re.search(r"(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_SIZE_SETTING).lower())
+    return int(size[1]) * 1024 ** _SIZE_UNITS.index(size[2])
+
+
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Read files in splits of 16 MB for the actions inside the block.
 

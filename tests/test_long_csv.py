@@ -13,6 +13,7 @@ from gapwatch.functions.csv_fields import Reading
 from gapwatch.jobs import daily, mixed_files
 from gapwatch.jobs.inputs import AlertInputs
 from gapwatch.jobs.outputs import Envelope, audit_table
+from gapwatch.sources import long_csv
 from gapwatch.sources.datasets import CHECK_LOG
 from gapwatch.sources.header_csv import read_csv
 from tests.awkward import LOG_HEADER
@@ -104,6 +105,45 @@ def test_the_text_alert_judges_a_long_file_in_many_tasks(
     assert min(tasks) > 1
 
 
+def test_the_text_alert_splits_a_file_longer_than_the_sessions_splits(spark, tmp_path, folder):
+    note = f'"{"x" * 35_000}\nS.QUOTED,NO_DATA,{DAY} 08:00:00,,\nz"'
+    records = (f"{name},NO_DATA,{DAY} 07:00:00,{note},\n" for name in TABLES)
+    (log := tmp_path / "log.csv").write_text(f"{LOG_HEADER}\n{''.join(records)}")
+    session, inputs = spark.newSession(), AlertInputs(str(log), csv_options=MULTI_LINE)
+
+    def most_records_in_a_task() -> int:
+        shares = inputs.read_log(session).groupBy(F.spark_partition_id()).count()
+        return shares.agg(F.max("count")).first()[0]
+
+    assert most_records_in_a_task() == len(TABLES)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    assert most_records_in_a_task() < 0.6 * len(TABLES)
+
+    envelope = Envelope("from@example.com", "to@example.com")
+    mail = daily.run_text_alert(session, DAY, inputs, folder, envelope).first()
+    assert [line for line in mail.body.split("\n") if line.startswith("S.")] == TABLES
+    decisions = audit_table(session, folder).read().select("tbl_name", "verdict")
+    assert_same_rows(decisions, [(name, "UNMATCH") for name in TABLES])
+
+
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [
+        ({}, 128 << 20),
+        ({"spark.sql.files.maxPartitionBytes": "50000000"}, 50_000_000),
+        ({"spark.sql.files.maxPartitionBytes": "64MB"}, 64 << 20),
+        ({"spark.sql.files.maxPartitionBytes": "1g"}, 1 << 30),
+        ({"spark.sql.files.maxPartitionBytes": "1k"}, 32 << 20),
+        ({"spark.gapwatch.csv.longFileBytes": "536870912"}, 512 << 20),
+    ],
+)
+def test_the_session_says_which_files_are_long(spark, settings, expected):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    assert long_csv.long_file_bytes(session) == expected
+
+
 @pytest.mark.parametrize(
     ("line_end", "lines_per_block", "reading", "options"),
     [
@@ -127,6 +167,16 @@ def test_a_split_file_gives_the_same_rows_as_a_whole_one(
     assert_same_rows(split, whole)
 
 
+@pytest.mark.parametrize(("line_end", "lines_per_tail"), [("\n", 1), ("\r\n", 2), ("\n", 5)])
+def test_records_are_found_whether_or_not_the_last_lines_settle_a_block(
+    spark, splitting, tmp_path, monkeypatch, line_end, lines_per_tail
+):
+    monkeypatch.setattr(long_csv, "LINES_PER_TAIL", lines_per_tail)
+    (tmp_path / "a.csv").write_bytes(tangled_log(lines_per_tail, line_end, records=3000))
+    whole = read_csv(spark, str(tmp_path), CHECK_LOG, options=MULTI_LINE).collect()
+    assert_same_rows(read_csv(splitting(11), str(tmp_path), CHECK_LOG, options=MULTI_LINE), whole)
+
+
 @pytest.mark.parametrize("options", [{}, {"lineSep": "\r\n"}])
 def test_either_line_end_closes_a_record_of_a_split_file(splitting, tmp_path, options):
     (tmp_path / "a.csv").write_bytes((f"{LOG_HEADER}\r\n" + 'A,X,t,,a\nB,"b"x\r\n' * 9).encode())
@@ -134,6 +184,18 @@ def test_either_line_end_closes_a_record_of_a_split_file(splitting, tmp_path, op
     assert_same_rows(log, [("A", "X", "t", None, "a"), ("B", '"b"x', None, None, None)] * 9)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("named", [False, True])
+def test_a_nul_in_a_quoted_field_is_read_alike_in_a_split_file(
+    spark, splitting, tmp_path, line_end, named
+):
+    lines = [LOG_HEADER, *['A,X,t,"a,\0","b,\0"'] * 9, ""]
+    (tmp_path / "a.csv").write_bytes(line_end.join(lines).encode())
+    options = MULTI_LINE | ({"lineSep": line_end} if named else {})
+    whole = read_csv(spark, str(tmp_path), CHECK_LOG, options=options).collect()
+    assert_same_rows(read_csv(splitting(), str(tmp_path), CHECK_LOG, options=options), whole)
+
+
 def test_split_files_of_mixed_layouts_are_loaded_alike(spark, splitting, tmp_path, folder):
     (files := tmp_path / "in").mkdir()
     records = 'two,"a\n""b""",c,d,e,f\n' * 300
